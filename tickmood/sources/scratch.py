@@ -1,0 +1,36 @@
+"""Intermediate results on shared storage, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, unused location inside the session's checkpoint folder."""
+    return f"{_checkpoint_root(spark).rstrip('/')}/tickmood/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to scratch and read them back.
+
+    This cuts the lineage and gives the result a true size, on which Spark bases its choice
+    between broadcasting and shuffling it in later joins.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickmood-"))
+    return context.getCheckpointDir()
