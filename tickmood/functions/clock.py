@@ -4,7 +4,7 @@
 which moves times that fall into a daylight-saving gap. These functions never do.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,7 +17,20 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = datetime(1970, 1, 1)
+
+# Earlier than any landing, yet far enough from the first datetime to subtract from.
+LONG_AGO = datetime(1000, 1, 1)
+
+
+def floor_time(time: datetime, width: timedelta) -> datetime:
+    """A ``datetime`` truncated to the start of its clock interval."""
+    return time - (time - EPOCH) % width
+
+
+def time_literal(time: datetime) -> Column:
+    """A naive UTC ``datetime`` as a constant column."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
 
 
 def in_micros(length: timedelta) -> int:
@@ -33,7 +46,7 @@ def floor_div(number: ColumnOrName, divisor: int) -> Column:
 
 def micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    return F.call_function("div", column(time) - F.expr(_EPOCH), F.lit(MICROSECOND))
+    return F.call_function("div", column(time) - time_literal(EPOCH), F.lit(MICROSECOND))
 
 
 def from_micros(number: Column | int) -> Column:
@@ -48,7 +61,7 @@ def bucket_number(time: ColumnOrName, width: timedelta = MINUTE) -> Column:
 
 def bucket_start(number: ColumnOrName, width: timedelta = MINUTE) -> Column:
     """The start of the clock interval with that number."""
-    return F.expr(_EPOCH) + F.lit(width) * column(number)
+    return time_literal(EPOCH) + F.lit(width) * column(number)
 
 
 def time_bucket(time: ColumnOrName, width: timedelta = MINUTE) -> Column:

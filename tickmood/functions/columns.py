@@ -20,6 +20,11 @@ def finite(number: ColumnOrName) -> Column:
     return F.when(F.abs(number) < math.inf, column(number))
 
 
+def clipped(number: ColumnOrName, limit: float) -> Column:
+    """The number, moved into [-limit, limit]."""
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), number))
+
+
 def settled(number: ColumnOrName) -> Column:
     """The number rounded to nine decimals, so that summation noise cannot cross a threshold."""
     return F.rint(column(number) * BILLION) / BILLION

@@ -1,0 +1,146 @@
+"""Scoring posts with a bigram language model that is fine-tuned to each mood.
+
+A base model is learned from all texts, labelled or not. It is the prior of two adapted models,
+one of bullish and one of bearish posts, to which a post contributes by the strength of its score
+(count merging; Bacchiani and Roark, "Unsupervised language model adaptation", 2003). A text's
+evidence is its log-likelihood ratio under the two, and a fitted line turns that into a score.
+
+The model is two tables and is applied by joins, so its vocabulary need not fit on one machine.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickmood.functions.clock import time_literal
+from tickmood.functions.columns import clipped, evaluate_once
+from tickmood.functions.text import words
+from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
+from tickmood.schemas import ASSET, LANDED, SENTIMENT_FEED, SEQ, TEXT, TIME
+from tickmood.sources.scratch import materialize
+from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
+from tickmood.streaming.jobs import StreamJob
+
+WORD_RATIOS = "language_model_words"
+PAIR_RATIOS = "language_model_pairs"
+
+_CALIBRATION = "language_model_calibration"
+_MOODS = ("bullish", "bearish")
+
+# The weight, in words, of the base model within a mood, and of a mood within a word's context.
+_BASE_WEIGHT = 2000.0
+_BACKOFF_WEIGHT = 200.0
+
+# Rarer pairs back off to their word, and rarer words give no evidence.
+_MIN_OCCURRENCES = 3
+
+
+def word_pairs(posts: DataFrame) -> DataFrame:
+    """Every word of every post with the word before it. A post without words keeps one row."""
+    in_order = F.col("words")
+    pairs = F.transform(
+        in_order,
+        lambda word, index: F.struct(
+            F.coalesce(F.get(in_order, index - 1), F.lit("")).alias("previous"), word.alias("word")
+        ),
+    )
+    labelled = posts.select(SEQ, ASSET, TIME, valid_score().alias("given_score"), TEXT)
+    return (
+        evaluate_once(labelled, words=words(TEXT))
+        .select("*", F.inline_outer(pairs))
+        .drop(TEXT, "words")
+    )
+
+
+def fine_tune(draft: Draft, posts: DataFrame) -> None:
+    """Learn the model from staged posts and store it in a draft."""
+    measures = ("seen", *_MOODS)
+    pairs = materialize(
+        word_pairs(posts)
+        .where(F.col("word").isNotNull())
+        .groupBy("previous", "word")
+        .agg(
+            F.count("*").alias("seen"),
+            F.sum(F.greatest(F.col("given_score"), F.lit(0.0))).alias("bullish"),
+            F.sum(F.greatest(-F.col("given_score"), F.lit(0.0))).alias("bearish"),
+        )
+    )
+    totals = pairs.agg(*[F.sum(name).alias(name) for name in measures]).fillna(0).first()
+
+    def chance_of_word(mood: str) -> Column:
+        base = F.sum("seen") / totals["seen"]
+        return (F.sum(mood) + _BASE_WEIGHT * base) / (totals[mood] + _BASE_WEIGHT)
+
+    def chance_in_context(mood: str) -> Column:
+        smoothed = F.col(mood) + _BACKOFF_WEIGHT * F.col(f"{mood}_word")
+        return smoothed / (F.col(f"{mood}_context") + _BACKOFF_WEIGHT)
+
+    singles = pairs.groupBy("word").agg(
+        F.sum("seen").alias("seen"),
+        *[chance_of_word(mood).alias(f"{mood}_word") for mood in _MOODS],
+    )
+    contexts = pairs.groupBy("previous").agg(
+        *[F.sum(mood).alias(f"{mood}_context") for mood in _MOODS]
+    )
+    is_common = F.col("seen") >= _MIN_OCCURRENCES
+    word_ratio = F.log(F.col("bullish_word") / F.col("bearish_word")).alias("word_ratio")
+    pair_ratio = F.log(chance_in_context("bullish") / chance_in_context("bearish"))
+    known_pairs = (
+        pairs.where(is_common)
+        .join(singles, "word")
+        .join(contexts, "previous")
+        .withColumn("pair_ratio", pair_ratio)
+    )
+    draft.write(
+        {
+            WORD_RATIOS: Write(singles.where(is_common).select("word", word_ratio)),
+            PAIR_RATIOS: Write(known_pairs.select("previous", "word", "pair_ratio")),
+        }
+    )
+    line = _weigh_evidence(posts.where(has_valid_score()), draft).agg(
+        F.regr_slope("given_score", "evidence").alias("slope"),
+        F.regr_intercept("given_score", "evidence").alias("intercept"),
+    )
+    draft.progress[_CALIBRATION] = line.fillna(0.0).first().asDict()
+
+
+def score_texts(posts: DataFrame, release: Release) -> DataFrame:
+    """Each staged post's ``model_score`` in [-1, 1], from its whole text and the stored model."""
+    line = release.progress[_CALIBRATION]
+    score = clipped(line["intercept"] + line["slope"] * F.col("evidence"), 1.0)
+    return _weigh_evidence(posts, release).withColumn("model_score", score).drop("evidence")
+
+
+def _weigh_evidence(posts: DataFrame, release: Release) -> DataFrame:
+    """Per post the net log-likelihood ratio over the gross, so that length does not inflate it."""
+    ratio = F.coalesce("pair_ratio", "word_ratio", F.lit(0.0))
+    return (
+        word_pairs(posts)
+        .join(release.read(PAIR_RATIOS), ["previous", "word"], "left")
+        .join(release.read(WORD_RATIOS), "word", "left")
+        .groupBy(SEQ, ASSET, TIME, "given_score")
+        .agg(
+            F.count("word").alias("words"),
+            (F.sum(ratio) / (F.sum(F.abs(ratio)) + 1)).alias("evidence"),
+        )
+    )
+
+
+class LiveScoring(StreamJob):
+    """Appends each arriving post with its score under the warehouse's newest model."""
+
+    name = "scored_posts"
+    feeds = (SENTIMENT_FEED,)
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        draft.write({self.name: Write(score_texts(batch, draft), "append")})
+
+
+def score_posts_with_language_model(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Fine-tune the language model on the earlier landing dates, store it and score every post."""
+    warehouse = Warehouse.at(spark, target)
+    posts = read_posts(spark, data_dir)
+    with warehouse.drafting() as draft:
+        fine_tune(draft, posts.where(F.col(LANDED) < time_literal(last_landing_midnight(posts))))
+    return score_texts(posts, warehouse.current())

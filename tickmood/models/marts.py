@@ -53,16 +53,19 @@ def add_signals(
 
 
 def tick_signals(
-    ticks: DataFrame, posts: DataFrame, settings: Settings = DEFAULTS, *, few_rows: bool = False
+    ticks: DataFrame,
+    posts: DataFrame,
+    settings: Settings = DEFAULTS,
+    tick_series: Series | None = None,
+    post_series: Series | None = None,
 ) -> DataFrame:
     """Every staged tick with all its measures, from one shuffle and one sort of the ticks.
 
     A tick's sentiment is the rolling score of the last post in its clock minute, even a post
-    made after the tick, and 0 in a minute without posts. Pass ``few_rows`` for input that is
-    already trimmed to a bounded number of rows per asset, to skip measuring it.
+    made after the tick, and 0 in a minute without posts.
     """
-    series = Series() if few_rows else Series.plan(ticks, before=settings.lookback)
-    moods = bucket_moods(posts, settings, Series() if few_rows else None)
+    series = tick_series or Series.plan(ticks, before=settings.lookback)
+    moods = bucket_moods(posts, settings, post_series)
     return series.rejoin(add_signals(series, series.split(ticks), moods, settings))
 
 

@@ -63,6 +63,11 @@ def rolling_prices(
     return series.rejoin(add_price_measures(series.split(ticks), series.window(), settings))
 
 
+def anomalous_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The flagged ticks, with their measures."""
+    return rolling_prices(ticks, settings).where(ANOMALY)
+
+
 def rolling_sentiment(
     posts: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
 ) -> DataFrame:
@@ -89,16 +94,20 @@ def last_per_bucket(scored: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     )
 
 
-def price_layer(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def price_layer(
+    ticks: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
+) -> DataFrame:
     """The columns of the intermediate price view."""
-    return rolling_prices(ticks, settings).select(
+    return rolling_prices(ticks, settings, series).select(
         SEQ, TIME, ASSET, PRICE, VOLUME, MEAN_PRICE, DEVIATION, PRIOR_PRICE, DROP
     )
 
 
-def sentiment_layer(posts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def sentiment_layer(
+    posts: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
+) -> DataFrame:
     """The columns of the intermediate sentiment view."""
-    return rolling_sentiment(posts, settings).select(
+    return rolling_sentiment(posts, settings, series).select(
         SEQ, TIME, ASSET, TEXT, SCORE, SOURCE, ROLLING_SCORE, "is_last_in_minute"
     )
 

@@ -1,16 +1,19 @@
 """The staging layer: both feeds under their analytical names, and which rows are fit for use."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.functions.clock import DAY, EPOCH, floor_time
 from tickmood.functions.columns import finite
-from tickmood.operators.joins import stack
+from tickmood.operators.unions import stack
 from tickmood.schemas import (
     ASSET,
     FEED,
     FEED_FIELDS,
+    LANDED,
     PRICE,
     PRICE_FEED,
     RAW_PRICES,
@@ -103,6 +106,16 @@ def read_valid_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_valid_ticks(spark, data_dir), read_valid_posts(spark, data_dir)
 
 
+def last_landing(rows: DataFrame) -> datetime:
+    """When the last row landed; the start of 1970 if there is none."""
+    return rows.agg(F.max(LANDED)).first()[0] or EPOCH
+
+
+def last_landing_midnight(rows: DataFrame) -> datetime:
+    """The start of the last landing date, which parts the history from the newest day."""
+    return floor_time(last_landing(rows), DAY)
+
+
 def merge_feeds(ticks: DataFrame, posts: DataFrame) -> DataFrame:
     """The rows of both feeds in one frame, told apart by ``feed``."""
     return stack(

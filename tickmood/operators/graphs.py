@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickmood.operators.unions import stack
 from tickmood.settings import max_local_rows
 from tickmood.sources.scratch import materialize
 
@@ -43,7 +44,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     least = _least_neighbours(links)
     siblings = links.join(least, "node").where("component <> least").select("component", "least")
-    return siblings.union(least).toDF("node", "component").distinct()
+    return stack(siblings.toDF("node", "least"), least).toDF("node", "component").distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -70,8 +71,7 @@ def page_rank(
     else:
         arrivals = _arrivals_by_joins(steps, tolerance)
     visits = materialize(
-        nodes.select("node", F.lit(1.0).alias("visits"))
-        .unionByName(arrivals)
+        stack(nodes.select("node", F.lit(1.0).alias("visits")), arrivals)
         .groupBy("node")
         .agg(F.sum("visits").alias("visits"))
     )

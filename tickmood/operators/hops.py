@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.operators.joins import stack
 from tickmood.operators.series import with_running
 from tickmood.operators.totals import min_of
+from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET
 from tickmood.settings import max_local_rows
 from tickmood.sources.scratch import materialize
@@ -23,8 +23,9 @@ def follow_hops(stops: DataFrame) -> DataFrame:
     if crowded.isEmpty():
         return _walk_in_one_task(stops)
     crowded = materialize(crowded)
-    return _walk_in_one_task(stops.join(crowded, ASSET, "left_anti")).unionByName(
-        _walk_by_doubling(stops.join(crowded, ASSET, "left_semi"))
+    return stack(
+        _walk_in_one_task(stops.join(crowded, ASSET, "left_anti")),
+        _walk_by_doubling(stops.join(crowded, ASSET, "left_semi")),
     )
 
 
@@ -57,7 +58,7 @@ def _walk_by_doubling(stops: DataFrame) -> DataFrame:
         )
         if reached.isEmpty():
             return visited
-        visited = visited.unionByName(reached)
+        visited = stack(visited, reached)
         first_leg = links.withColumnRenamed("next", "via")
         second_leg = links.withColumnRenamed("place", "via")
         links = materialize(first_leg.join(second_leg, [ASSET, "via"]).drop("via"))

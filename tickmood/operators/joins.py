@@ -5,7 +5,6 @@ Each merges both sides into one timeline and carries values along it.
 
 from collections.abc import Mapping
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,16 +12,12 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import floor_div, in_micros, micros
 from tickmood.operators.series import Series, with_running
 from tickmood.operators.totals import Total, max_of
+from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
 
 _EVENT, _PROBE, _ECHO = range(3)
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of all frames. A column that a frame lacks is null in its rows."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
-
-
 def interval_join(series: Series, rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Give split rows, for each lookup, the ``value`` of the interval that holds their time.
 
@@ -67,7 +62,8 @@ def as_of_join(rows: DataFrame, others: DataFrame, name: str, tolerance: timedel
     timeline = stack(rows, offered).withColumn("_is_row", F.col("_other").isNull())
     carried = with_running(timeline, {name: max_of("_other")}, order=(TIME, "_is_row", SEQ))
     is_recent = F.col(name)[TIME] >= F.col(TIME) - F.lit(tolerance)
-    return carried.where("_is_row").select(*rows.columns, F.when(is_recent, F.col(name)).alias(name))
+    match = F.when(is_recent, F.col(name)).alias(name)
+    return carried.where("_is_row").select(*rows.columns, match)
 
 
 def with_span_totals(

@@ -100,9 +100,7 @@ class Series:
         last = home + _one_if(position >= F.get(self.cuts.lead_ins, home))
         located = self._locate(rows, self._position(), "_home")
         spread = located.select(*rows.columns, home, first.alias("_first"), last.alias("_last"))
-        return (
-            _explode_segments(spread).withColumn(_OWN, F.col(_SEGMENT) == home).drop("_home")
-        )
+        return _explode_segments(spread).withColumn(_OWN, F.col(_SEGMENT) == home).drop("_home")
 
     def cover(self, rows: DataFrame, until: str) -> DataFrame:
         """Copy each row into every segment between its own position and the ``until`` column."""
@@ -179,7 +177,7 @@ class Series:
         wanted = max(_MIN_SAMPLES_PER_SEGMENT, _ROWS_PER_COPIED_ROW * reach)
         stride = max(min(wanted, target), reach + 1)
         in_order = Window.partitionBy(*self.keys).orderBy("start")
-        found = (
+        cuts = (
             rows.select(*self.keys, self._position().alias("start"))
             .sample(fraction=min(1.0, stride / target), seed=0)
             .distinct()
@@ -192,16 +190,22 @@ class Series:
             .where((F.pmod("rank", F.lit(stride)) == 0) & F.col("run_out").isNotNull())
             .orderBy("start")
             .limit(2 * MAX_CUTS)
-            .toArrow()
         )
+        found = cuts.toArrow()
         if not found.num_rows:
             return None
-        spark = rows.sparkSession
+        schema = cuts.select(F.array("lead_in").alias("positions")).schema
+
+        def constant(positions: pa.ChunkedArray) -> Column:
+            array = pa.ListArray.from_arrays([0, len(positions)], positions.combine_chunks())
+            one_row = pa.table([array], schema.names)
+            return rows.sparkSession.createDataFrame(one_row, schema).scalar()
+
         steps = [2**level for level in reversed(range(found.num_rows.bit_length()))]
         return _Cuts(
-            levels=[_constant(spark, found["start"][step - 1 :: 2 * step]) for step in steps],
-            lead_ins=_constant(spark, found["lead_in"]),
-            run_outs=_constant(spark, found["run_out"]),
+            levels=[constant(found["start"][step - 1 :: 2 * step]) for step in steps],
+            lead_ins=constant(found["lead_in"]),
+            run_outs=constant(found["run_out"]),
         )
 
     def _locate(self, rows: DataFrame, position: Column, name: str) -> DataFrame:
@@ -256,12 +260,6 @@ def _segment_rows(spark: SparkSession, total: int) -> int:
     return max(min_segment_rows(spark), total // segments)
 
 
-def _constant(spark: SparkSession, values: pa.ChunkedArray) -> Column:
-    """The values as one array that all rows of a task share."""
-    array = pa.ListArray.from_arrays([0, len(values)], values.combine_chunks())
-    return spark.createDataFrame(pa.table({"positions": array})).scalar()
-
-
 def _explode_segments(rows: DataFrame) -> DataFrame:
     segments = F.explode(F.sequence("_first", "_last")).alias(_SEGMENT)
     return rows.select("*", segments).drop("_first", "_last")

@@ -1,0 +1,49 @@
+"""The whole path in one run: broker messages, landing tables, marts and the overview."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickmood.models.layers import Layers
+from tickmood.models.staging import is_valid, merge_feeds, stage
+from tickmood.operators.newest import newest_value
+from tickmood.plans.build import read_asset_names, write_marts
+from tickmood.schemas import ASSET, LANDING_TABLES, PANIC, PANIC_MART, PRICE, SENTIMENT, SEQ, TIME
+from tickmood.settings import DEFAULTS, Settings
+from tickmood.sources.warehouse import Release, Warehouse, Write
+from tickmood.streaming.ingest import Ingestion
+
+INVALID_ROWS = "invalid_rows"
+
+
+def land_and_build(warehouse: Warehouse, data_dir: str, settings: Settings = DEFAULTS) -> Release:
+    """Land the messages not yet landed, then rebuild the marts from the valid rows.
+
+    Rows of equal time keep the broker's order, so the marts do not depend on how they landed.
+    """
+    Ingestion(warehouse).run_to_end(data_dir)
+    broker_order = F.struct("partition_no", "msg_offset", SEQ)
+    with warehouse.drafting() as draft:
+        staged = {feed: stage(draft.read(name), feed) for feed, name in LANDING_TABLES.items()}
+        invalid = merge_feeds(*[rows.where(~is_valid(feed)) for feed, rows in staged.items()])
+        ticks, posts = (
+            rows.where(is_valid(feed)).withColumn(SEQ, broker_order)
+            for feed, rows in staged.items()
+        )
+        draft.write({INVALID_ROWS: Write(invalid)})
+        names = read_asset_names(warehouse.spark, data_dir)
+        write_marts(draft, Layers(ticks, posts, settings), names)
+    return warehouse.current()
+
+
+def messages_to_scorecard(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """From broker messages to each asset's newest price, tick count, sentiment and panic."""
+    panic = land_and_build(Warehouse.at(spark, target), data_dir).read(PANIC_MART)
+    newest = newest_value(F.struct(TIME, PRICE, SENTIMENT, PANIC))
+    return (
+        panic.groupBy(ASSET)
+        .agg(newest.alias("newest"), F.count("*").alias("ticks"))
+        .select(ASSET, "newest.*", "ticks")
+        .select(ASSET, TIME, PRICE, "ticks", SENTIMENT, PANIC)
+    )

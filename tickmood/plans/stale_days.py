@@ -1,0 +1,84 @@
+"""Finding the part of a mart that newly landed rows change, without reading its history.
+
+A row's measures depend on the few rows before it, however old these are. So the last few rows of
+each asset and day are kept in a small table of *tails*. It tells which later days a late row
+reaches into, and supplies the rows that lead into any day that is computed again.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickmood.functions.clock import date_of
+from tickmood.operators.newest import newest_per_key
+from tickmood.operators.unions import stack
+from tickmood.schemas import ASSET, EVENT_DATE, SEQ, TIME
+from tickmood.sources.warehouse import Draft, Release, Write
+
+
+@dataclass(frozen=True)
+class StaleDays:
+    """The pairs of asset and day whose rows must be computed again, and their distinct dates."""
+
+    tails: DataFrame
+    dates: Sequence[date]
+
+    @property
+    def context(self) -> DataFrame:
+        """The last rows of all other days, which is all that the stale ones depend on."""
+        return self.tails.where(~F.col("is_stale")).drop(EVENT_DATE, "is_stale")
+
+    def inside(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie in a stale day of their asset."""
+        return self._match(rows, "left_semi")
+
+    def stored(self, release: Release, name: str, like: DataFrame) -> DataFrame:
+        """The stale rows of a table that is laid out by event date. Other dates are not read."""
+        return self.inside(release.read(name, self.dates, like=like).select(like.columns))
+
+    def patch(self, draft: Draft, name: str, fresh: DataFrame) -> Write:
+        """Replace a table's stale rows with ``fresh`` ones. Other dates are not rewritten."""
+        untouched = self._match(draft.read(name, self.dates, like=fresh), "left_anti")
+        return Write(stack(fresh, untouched), "replace_partitions", date_of(TIME))
+
+    def _match(self, rows: DataFrame, how: str) -> DataFrame:
+        stale = self.tails.where("is_stale").select(ASSET, EVENT_DATE).toDF("_asset", "_date")
+        is_same = (F.col(ASSET) == F.col("_asset")) & (date_of(TIME) == F.col("_date"))
+        return rows.join(stale, is_same, how)
+
+
+def find_stale_days(
+    draft: Draft,
+    tails_table: str,
+    arrivals: DataFrame,
+    lookback: int,
+    keys: Sequence[str] = (ASSET,),
+    resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StaleDays:
+    """Add placed ``arrivals`` to the stored tails and tell which days they change.
+
+    ``keys`` name a series. Arrivals may replace stored rows, but not each other; ``resolve`` then
+    picks the survivors.
+    """
+
+    def day_tails(rows: DataFrame, is_new: bool) -> DataFrame:
+        dated = rows.select(*arrivals.columns, date_of(TIME).alias(EVENT_DATE))
+        tails = newest_per_key(dated, lookback, (*keys, EVENT_DATE))
+        return tails.withColumn("is_new", F.lit(is_new))
+
+    known = draft.read(tails_table, like=arrivals)
+    within_reach = Window.partitionBy(*keys).orderBy(TIME, SEQ).rowsBetween(-lookback, 0)
+    marked = (
+        resolve(stack(day_tails(known, False), day_tails(arrivals, True)))
+        .repartition(ASSET)
+        .withColumn("is_reached", F.max("is_new").over(within_reach))
+        .withColumn("is_stale", F.max("is_reached").over(Window.partitionBy(ASSET, EVENT_DATE)))
+        .drop("is_new", "is_reached")
+    )
+    draft.write({tails_table: Write(marked)})
+    tails = draft.read(tails_table)
+    dates = tails.where("is_stale").agg(F.collect_set(EVENT_DATE)).first()[0]
+    return StaleDays(tails, sorted(dates))

@@ -11,7 +11,7 @@ MAX_LOCAL_ROWS = "spark.tickmood.maxLocalRows"
 
 @dataclass(frozen=True)
 class Settings:
-    """How the rolling measures, the panic index and the anomaly flag are defined."""
+    """How the measures are defined, and how long the streaming jobs wait."""
 
     frame_rows: int = 5
     sentiment_bucket: timedelta = timedelta(minutes=1)
@@ -23,6 +23,14 @@ class Settings:
     quiet_below: float = 0.3
     neutral_band: float = 0.2
 
+    # Streams set a row aside if its event time and its landing time differ by more than this.
+    clock_tolerance: timedelta = timedelta(minutes=5)
+    gate_interval: timedelta = timedelta(minutes=5)
+    mood_window: timedelta = timedelta(minutes=5)
+    reaction_span: timedelta = timedelta(minutes=1)
+    alert_cooldown: timedelta = timedelta(minutes=15)
+    silence_after: timedelta = timedelta(minutes=5)
+
     @property
     def lookback(self) -> int:
         """How many earlier rows a row's measures depend on."""

@@ -11,9 +11,9 @@ class Files:
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
 
-    def qualified(self, location: str) -> str:
-        """The location as an absolute address with its scheme."""
-        return self._system.makeQualified(self._path(location)).toString()
+    def exists(self, location: str) -> bool:
+        """Whether there is a file or folder at the location."""
+        return self._system.exists(self._path(location))
 
     def is_file(self, location: str) -> bool:
         """Whether the location is a single file."""

@@ -4,7 +4,11 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder. It may
 warehouse, so the output of ingestion or compaction serves as the input of every other job.
 """
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickmood.schemas import TABLE_SCHEMAS
@@ -21,6 +25,12 @@ def table_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[name])
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds the table."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse.current().has(name) or warehouse.files.exists(table_location(data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema.
 
@@ -53,3 +63,10 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(location)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A handful of rows as a constant of the plan, which takes no Python worker to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -11,19 +11,22 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Literal
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
+from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickmood.functions.clock import LONG_AGO
+from tickmood.operators.unions import stack
 from tickmood.sources.files import Files
 from tickmood.sources.scratch import scratch_folder
+from tickmood.threads import side_by_side
 
 _MANIFEST = "_manifest.json"
 _PARTITION = "part"
@@ -63,10 +66,18 @@ class Release:
         """The names of all tables, in order."""
         return sorted(self._tables)
 
+    def progress_time(self, key: str) -> datetime:
+        """A time that a job noted in ``progress``; long ago if it has not."""
+        return datetime.fromisoformat(self.progress.get(key, LONG_AGO.isoformat()))
+
     def has(self, name: str) -> bool:
         """Whether the table has ever been written."""
         return name in self._tables
 
+    def partitions(self, name: str) -> list[str]:
+        """The partition values of a table, as text and in order."""
+        return sorted(self._tables[name]["partitions"])
+
     def read(
         self, name: str, partitions: Iterable | None = None, *, like: DataFrame | None = None
     ) -> DataFrame:
@@ -84,6 +95,14 @@ class Release:
         schema = StructType.fromJson(self._tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def plus(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows of a table, if it exists, together with the given ones."""
+        return stack(self.read(name), rows) if self.has(name) else rows
+
+    def model_folder(self, name: str) -> str:
+        """Where the newest Spark ML model of that name lies."""
+        return self._locate(self.progress[f"model.{name}"])
+
     def _locate(self, folder: str) -> str:
         return f"{self._warehouse.root}/{folder}" if folder.startswith("releases/") else folder
 
@@ -101,21 +120,27 @@ class Draft(Release):
 
     def write(self, writes: Mapping[str, Write]) -> None:
         """Write tables, as concurrent Spark jobs."""
-        with ThreadPoolExecutor() as pool:
-            running = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._save), name, write)
-                for name, write in writes.items()
-            }
-        for name, write in writes.items():
-            self._record(name, write, running[name].result())
-
-    def adopt(self, name: str, location: str, schema: StructType) -> None:
-        """Start a table from Parquet files that lie elsewhere, without copying them."""
-        address = Files(self.spark, location).qualified(location)
-        self._tables[name] = {
-            "schema": schema.jsonValue(),
-            "partitions": {_NO_PARTITION: [address]},
-        }
+        written = side_by_side(self.spark, lambda name: self._save(name, writes[name]), writes)
+        for name, folders in zip(writes, written):
+            self._record(name, writes[name], folders)
+
+    def save_model(self, name: str, model: MLWritable) -> None:
+        """Store a Spark ML model, to be published with the tables."""
+        self.progress[f"model.{name}"] = f"{self._name}/{name}"
+        model.save(self.model_folder(name))
+
+    def advance_time(self, key: str, time: datetime) -> None:
+        """Note a time in ``progress``, unless a later one is noted."""
+        self.progress[key] = max(time, self.progress_time(key)).isoformat()
+
+    def unseen(self, name: str, rows: DataFrame, keys: list[str]) -> Write:
+        """An append of only those rows whose keys the table does not hold yet."""
+        return Write(rows.join(self.read(name, like=rows), keys, "left_anti"), "append")
+
+    def create(self, name: str, schema: StructType, files: Iterable[str] = ()) -> None:
+        """Start a table if it is absent: empty, or from Parquet files that stay where they are."""
+        table = {"schema": schema.jsonValue(), "partitions": {_NO_PARTITION: list(files)}}
+        self._tables.setdefault(name, table)
 
     def _save(self, name: str, write: Write) -> dict[str, str]:
         """Run one write and return the new folder of each partition."""
@@ -167,9 +192,9 @@ class Warehouse:
         self.files = Files(spark, root)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+    def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """The warehouse at ``root``, or else a new one in the session's checkpoint folder."""
+        return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def current(self) -> Release:
         """The newest release. Read tables that must agree with each other from one release."""
