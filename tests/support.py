@@ -1,6 +1,9 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -8,10 +11,13 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tickmood.schemas import TABLE_SCHEMAS
+from tickmood.models.staging import stage
+from tickmood.schemas import PRICE_FEED, RAW_PRICES, RAW_SENTIMENT, SENTIMENT_FEED, TABLE_SCHEMAS
+from tickmood.sources.tables import literal_table
 from tickmood.sql import expand
 
 START = datetime(2025, 3, 30, 1, 50)
+TRACKED = [("AAA", "Triple A", "AAA"), ("BBB", "Triple B", "BBB")]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -39,16 +45,23 @@ def post(seq, seconds, score, tag="AAA", text="some text", landed=None):
     return seq, at(seconds), tag, text, score, "scorer", landed_at
 
 
+def message(offset, value, topic="market_prices", key=b"AAA"):
+    """A row of the message table; a dictionary is sent as JSON."""
+    payload = json.dumps(value).encode() if isinstance(value, dict) else value
+    return topic, 0, offset, key, payload, at(offset)
+
+
 def write_tables(folder, **tables):
     """Add one file with the given rows to each named table of a data folder."""
     for name, rows in tables.items():
         fields = [field.split() for field in TABLE_SCHEMAS[name].split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        named = [dict(zip(schema.names, row, strict=True)) for row in rows]
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        number = len(list(target.iterdir()))
-        pq.write_table(pa.Table.from_pylist(records, schema), target / f"{number:03d}.parquet")
+        # Spark skips hidden files, so a running stream never sees this one half-written.
+        pq.write_table(pa.Table.from_pylist(named, schema), target / ".arriving")
+        (target / ".arriving").rename(target / f"{len(list(target.iterdir())):03d}.parquet")
     return str(folder)
 
 
@@ -63,6 +76,34 @@ def run_sql(data_dir, statement):
         return connection.sql(expand(statement)).to_arrow_table()
 
 
+@contextmanager
+def cases_in_background(request, compute):
+    """Start ``compute`` for each selected case that uses the requesting fixture.
+
+    On small data a Spark job mostly waits, so running several at once shortens the suite.
+    """
+    cases = [
+        item.callspec.params["case"]
+        for item in request.session.items
+        if item.module is request.module and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(compute, case) for case in dict.fromkeys(cases)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def staged_ticks(spark, *rows):
+    """Rows made by :func:`tick` as staged ticks."""
+    return stage(literal_table(spark, rows, TABLE_SCHEMAS[RAW_PRICES]), PRICE_FEED)
+
+
+def staged_posts(spark, *rows):
+    """Rows made by :func:`post` as staged posts."""
+    return stage(literal_table(spark, rows, TABLE_SCHEMAS[RAW_SENTIMENT]), SENTIMENT_FEED)
+
+
 def records(result):
     """The rows of a DataFrame or Arrow table as dictionaries."""
     return _as_arrow(result).to_pylist()

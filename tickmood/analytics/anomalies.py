@@ -6,14 +6,15 @@ All functions take valid ticks and posts.
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import MINUTE, bucket_number
 from tickmood.models.rolling import anomalous_ticks, rolling_prices
 from tickmood.models.staging import read_valid_feeds, read_valid_ticks
+from tickmood.operators.frames import with_frame_moments
 from tickmood.operators.joins import with_span_totals
-from tickmood.operators.series import with_frames
+from tickmood.operators.series import Series
 from tickmood.operators.totals import count_of, min_of, sum_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, DEVIATION, MEAN_PRICE, PRICE, SCORE, SEQ, TIME, VOLUME
@@ -106,19 +107,13 @@ def sweep_thresholds(
         return F.coalesce(*[F.when(exceeds(one), one) for one in sorted(limits, reverse=True)])
 
     def highest_ratio(rows: int) -> Column:
-        deviation, mean = F.col(f"deviation{rows}"), F.col(f"mean{rows}")
+        deviation, mean = F.sqrt(f"last{rows}.variance"), F.col(f"last{rows}.mean")
         return highest(ratio_percents, lambda percent: deviation > mean * (percent / 100))
 
-    def frame_statistics(window: WindowSpec) -> dict[str, Column]:
-        return {
-            f"{name}{rows}": statistic(PRICE).over(window.rowsBetween(1 - rows, 0))
-            for rows in frames
-            for name, statistic in {"mean": F.avg, "deviation": F.stddev_pop}.items()
-        }
-
+    series = Series.plan(ticks, before=max(frames) - 1)
     ratios = {f"ratio{rows}": highest_ratio(rows) for rows in frames}
     tallies = (
-        with_frames(ticks, frame_statistics, before=max(frames) - 1)
+        series.rejoin(with_frame_moments(series.split(ticks), PRICE, series.window(), frames))
         .withColumns({**ratios, "volume": highest(min_volumes, lambda low: F.col(VOLUME) > low)})
         .groupBy(ASSET, "volume", *ratios)
         .agg(F.count("*").alias("ticks"))

@@ -9,7 +9,14 @@ from tickmood.functions.clock import date_of
 from tickmood.functions.columns import settled
 from tickmood.functions.measures import mood_label
 from tickmood.functions.text import NEGATION_MARK, words, words_with_negation
-from tickmood.models.staging import has_valid_score, is_placed, read_posts, valid_posts, valid_score
+from tickmood.models.staging import (
+    has_valid_score,
+    is_placed,
+    read_post_texts,
+    read_posts,
+    valid_posts,
+    valid_score,
+)
 from tickmood.operators.unions import stack
 from tickmood.schemas import (
     ASSET,
@@ -151,13 +158,14 @@ def sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which assets each tag's posts mention, to audit the tags and see what is named together."""
-    return count_mentions(read_posts(spark, data_dir), read_table(spark, data_dir, TRACKED_ASSETS))
+    tracked = read_table(spark, data_dir, TRACKED_ASSETS)
+    return count_mentions(read_post_texts(spark, data_dir), tracked)
 
 
 def lexicon_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post scored from its own text with the word list, and the gap to its given score."""
     lexicon = read_table(spark, data_dir, SENTIMENT_LEXICON)
-    return score_with_lexicon(read_posts(spark, data_dir), lexicon)
+    return score_with_lexicon(read_post_texts(spark, data_dir), lexicon)
 
 
 def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,4 +175,4 @@ def approx_distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's dominant words per mood: all with 0.5% of the words, and none under 0.4%."""
-    return estimate_frequent_words(read_posts(spark, data_dir))
+    return estimate_frequent_words(read_post_texts(spark, data_dir))

@@ -19,7 +19,6 @@ from tickmood.operators.series import Series
 from tickmood.operators.totals import count_of, max_of, sum_of
 from tickmood.schemas import ANOMALY, ASSET, EVENT_DATE, PANIC, SEQ, TIME, TRACKED_ASSETS
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table
 
 
@@ -38,9 +37,8 @@ def panic_trend(signals: DataFrame, span: timedelta = 5 * MINUTE) -> DataFrame:
     """For each tick, the count, mean and peak of its asset's panic over the last ``span``."""
     totals = {"ticks": count_of(), "total": sum_of(PANIC), "max_panic": max_of(PANIC)}
     mean = (F.col("total") / F.col("ticks")).alias("mean_panic")
-    return with_span_totals(
-        materialize(signals.select(SEQ, ASSET, TIME, PANIC)), totals, span
-    ).select(SEQ, ASSET, TIME, "ticks", mean, "max_panic")
+    spans = with_span_totals(signals.select(SEQ, ASSET, TIME, PANIC), totals, span)
+    return spans.select(SEQ, ASSET, TIME, "ticks", mean, "max_panic")
 
 
 def daily_summary(signals: DataFrame, tracked: DataFrame) -> DataFrame:

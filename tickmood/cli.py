@@ -110,10 +110,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         job = kind(warehouse, read_table(spark, options.data, TRACKED_ASSETS), options.checkpoint)
     else:
         job = kind(warehouse, options.checkpoint)
-    if options.brokers:
-        source = kafka.subscribe(spark, options.brokers)
-    else:
-        source = job.open(options.data, options.files_per_batch)
+    job.batch_bytes = options.batch_bytes or job.batch_bytes
+    source = kafka.subscribe(spark, options.brokers) if options.brokers else job.open(options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
     job.start(source, every).awaitTermination()
     if options.close:
@@ -185,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help=folders["data"])
     source.add_argument("--brokers", help="Kafka servers, for the jobs that read messages")
     stream.add_argument("--checkpoint", help="progress folder; by default inside the warehouse")
-    stream.add_argument("--files-per-batch", type=int, help="most input files per micro-batch")
+    stream.add_argument("--batch-bytes", type=int, help="most input per batch, oldest files first")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", type=float, help="keep running, one batch in so many seconds")
     ending.add_argument("--close", action="store_true", help="the input has ended: emit all rows")

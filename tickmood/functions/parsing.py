@@ -44,26 +44,27 @@ def read_json_fields(text: Column, fields: tuple[str, ...]) -> Column:
     return _single_object(text, f"struct<{members}>")
 
 
-def read_json_types(text: Column) -> Column:
-    """The ``(field_name, json_type)`` of each top-level field of exactly one JSON object.
-
-    Of a name that is repeated, the last counts.
-    """
+def read_json_shape(text: Column) -> Column:
+    """The outline of exactly one JSON object, for :func:`field_types`; equal for alike objects."""
     # Values are read as text, so each JSON string gets a leading "s" to keep "1" apart from 1.
     marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
-    last_first = F.reverse(F.map_entries(_single_object(marked, "map<string, string>")))
-    return F.get(F.transform(F.array(last_first), _first_of_each_name), 0)
+    return F.transform(
+        F.map_entries(_single_object(marked, "map<string, string>")),
+        lambda entry: F.struct(entry["key"].alias("key"), _json_type(entry["value"]).alias("type")),
+    )
 
 
-def _first_of_each_name(entries: Column) -> Column:
-    firsts = F.filter(
-        entries, lambda entry, index: F.array_position(entries["key"], entry["key"]) == index + 1
+def field_types(shape: Column) -> Column:
+    """The ``(field_name, json_type)`` of each top-level field; of a repeated name the last."""
+    last_first = F.reverse(shape)
+    standing = F.filter(
+        last_first,
+        lambda field, index: F.array_position(last_first["key"], field["key"]) == index + 1,
     )
     return F.transform(
-        firsts,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("field_name"),
-            _json_type(entry["value"]).alias("json_type"),
+        standing,
+        lambda field: F.struct(
+            F.substr(field["key"], F.lit(2)).alias("field_name"), field["type"].alias("json_type")
         ),
     )
 

@@ -17,8 +17,9 @@ from tickmood.functions.text import words
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
 from tickmood.schemas import ASSET, LANDED, SENTIMENT_FEED, SEQ, TEXT, TIME
 from tickmood.sources.scratch import materialize
+from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
-from tickmood.streaming.jobs import StreamJob
+from tickmood.streaming.jobs import BACKLOG_BATCH_BYTES, StreamJob
 
 WORD_RATIOS = "language_model_words"
 PAIR_RATIOS = "language_model_pairs"
@@ -36,18 +37,11 @@ _MIN_OCCURRENCES = 3
 
 def word_pairs(posts: DataFrame) -> DataFrame:
     """Every word of every post with the word before it. A post without words keeps one row."""
-    in_order = F.col("words")
-    pairs = F.transform(
-        in_order,
-        lambda word, index: F.struct(
-            F.coalesce(F.get(in_order, index - 1), F.lit("")).alias("previous"), word.alias("word")
-        ),
-    )
-    labelled = posts.select(SEQ, ASSET, TIME, valid_score().alias("given_score"), TEXT)
-    return (
-        evaluate_once(labelled, words=words(TEXT))
-        .select("*", F.inline_outer(pairs))
-        .drop(TEXT, "words")
+    in_order = F.col("word")
+    previous = F.slice(F.array_prepend(in_order, ""), 1, F.size(in_order)).alias("previous")
+    labelled = posts.withColumn("given_score", valid_score())
+    return evaluate_once(labelled, word=words(TEXT)).select(
+        SEQ, ASSET, TIME, "given_score", F.inline_outer(F.arrays_zip(previous, in_order))
     )
 
 
@@ -130,6 +124,7 @@ class LiveScoring(StreamJob):
 
     name = "scored_posts"
     feeds = (SENTIMENT_FEED,)
+    batch_bytes = BACKLOG_BATCH_BYTES
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         draft.write({self.name: Write(score_texts(batch, draft), "append")})
@@ -141,6 +136,7 @@ def score_posts_with_language_model(
     """Fine-tune the language model on the earlier landing dates, store it and score every post."""
     warehouse = Warehouse.at(spark, target)
     posts = read_posts(spark, data_dir)
+    history = posts.where(F.col(LANDED) < time_literal(last_landing_midnight(posts)))
     with warehouse.drafting() as draft:
-        fine_tune(draft, posts.where(F.col(LANDED) < time_literal(last_landing_midnight(posts))))
-    return score_texts(posts, warehouse.current())
+        fine_tune(draft, on_all_cores(history))
+    return score_texts(on_all_cores(posts), warehouse.current())

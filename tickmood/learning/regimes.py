@@ -1,5 +1,7 @@
 """Market regimes, found by k-means over each asset's hourly range, activity and mood."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -35,16 +37,14 @@ def assign_regimes(hours: DataFrame, regimes: int = 4, attempts: int = 4) -> Dat
     Features are scaled to deviation 1. Of several starts, the tightest clustering is kept.
     """
     hours = materialize(hours)
-    deviations = hours.agg(*[F.stddev_pop(name) for name in FEATURES]).first()
-    if not any(deviations):
+    clusters = hours.select(*FEATURES).distinct().limit(regimes).count()
+    if clusters < 2:
         return hours.withColumn("regime", F.lit(0))
+    deviations = hours.agg(*[F.stddev_pop(name) for name in FEATURES]).first()
     scaled = [F.col(name) / (deviation or 1.0) for name, deviation in zip(FEATURES, deviations)]
     points = hours.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit(seed: int):
-        return KMeans(k=regimes, maxIter=100, tol=1e-3, seed=seed).fit(points)
-
-    models = side_by_side(hours.sparkSession, fit, range(attempts))
+    starts = [KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed) for seed in range(attempts)]
+    models = side_by_side(hours.sparkSession, *[partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = best.clusterCenters()
     by_price_range = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

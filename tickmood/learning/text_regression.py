@@ -12,6 +12,7 @@ from tickmood.functions.text import words_with_negation
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
 from tickmood.schemas import LANDED, SCORE, SEQ, TEXT
 from tickmood.sources.scratch import materialize
+from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Release, Warehouse
 
 POST_SCORER = "post_scorer"
@@ -55,8 +56,8 @@ def learn_post_sentiment(
     posts = read_posts(spark, data_dir)
     is_history = F.col(LANDED) < time_literal(last_landing_midnight(posts))
     with warehouse.drafting() as draft:
-        draft.save_model(POST_SCORER, train_scorer(posts.where(is_history)))
-    newest = posts.where(~is_history & F.col(TEXT).isNotNull())
+        draft.save_model(POST_SCORER, train_scorer(on_all_cores(posts.where(is_history))))
+    newest = on_all_cores(posts.where(~is_history & F.col(TEXT).isNotNull()))
     return score_posts(newest, warehouse.current()).select(
         SEQ, valid_score().alias("given_score"), "predicted_score"
     )

@@ -42,7 +42,8 @@ def clip_outliers(values: DataFrame, deviations: float = 3.0) -> DataFrame:
         "total": sum_of(exact * count),
         "squares": sum_of(exact * exact * count),
     }
-    candidates = with_running(values.groupBy(ASSET, "value").count(), moments, order=("value",))
+    distinct = materialize(values.groupBy(ASSET, "value").count())
+    candidates = with_running(distinct, moments, order=("value",))
     greatest_kept = F.floor(F.col("limit") + _MARGIN)
     stops = materialize(
         candidates.withColumn("limit", _limit(deviations)).select(
@@ -78,4 +79,4 @@ def _limit(deviations: float) -> Column:
 
 def calibrate_anomaly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each asset a limit on relative volatility that fits it, in place of the fixed 2%."""
-    return clip_outliers(materialize(relative_volatilities(read_valid_ticks(spark, data_dir))))
+    return clip_outliers(relative_volatilities(read_valid_ticks(spark, data_dir)))

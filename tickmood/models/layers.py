@@ -9,6 +9,7 @@ from tickmood.models.marts import tick_signals
 from tickmood.models.rolling import price_layer, sentiment_layer
 from tickmood.operators.series import Series
 from tickmood.settings import DEFAULTS, Settings
+from tickmood.threads import side_by_side
 
 STAGED_PRICES = "stg_market_prices"
 STAGED_SENTIMENT = "stg_sentiment"
@@ -26,17 +27,16 @@ class Layers:
 
     def signals(self) -> DataFrame:
         """Every tick with the measures of both fact marts."""
-        return tick_signals(
-            self.ticks, self.posts, self.settings, self._tick_series, self._post_series
-        )
+        return tick_signals(self.ticks, self.posts, self.settings, *self._series)
 
     def views(self) -> dict[str, DataFrame]:
         """The staging and rolling layers by name."""
+        tick_series, post_series = self._series
         return {
             STAGED_PRICES: self.ticks,
             STAGED_SENTIMENT: self.posts,
-            ROLLING_PRICES: price_layer(self.ticks, self.settings, self._tick_series),
-            ROLLING_SENTIMENT: sentiment_layer(self.posts, self.settings, self._post_series),
+            ROLLING_PRICES: price_layer(self.ticks, self.settings, tick_series),
+            ROLLING_SENTIMENT: sentiment_layer(self.posts, self.settings, post_series),
         }
 
     def register_views(self) -> None:
@@ -45,9 +45,9 @@ class Layers:
             view.createOrReplaceTempView(name)
 
     @cached_property
-    def _tick_series(self) -> Series:
-        return Series.plan(self.ticks, before=self.settings.lookback)
-
-    @cached_property
-    def _post_series(self) -> Series:
-        return Series.plan(self.posts, before=self.settings.lookback, after=1)
+    def _series(self) -> list[Series]:
+        return side_by_side(
+            self.ticks.sparkSession,
+            lambda: Series.plan(self.ticks, before=self.settings.lookback),
+            lambda: Series.plan(self.posts, before=self.settings.lookback, after=1),
+        )

@@ -26,6 +26,7 @@ from tickmood.schemas import (
     VOLUME,
 )
 from tickmood.settings import DEFAULTS, Settings
+from tickmood.threads import side_by_side
 
 # What the dimension calls an asset that is not tracked, and the class of every asset.
 UNKNOWN_ASSET_NAME = "Unknown Crypto Asset"
@@ -64,8 +65,11 @@ def tick_signals(
     A tick's sentiment is the rolling score of the last post in its clock minute, even a post
     made after the tick, and 0 in a minute without posts.
     """
-    series = tick_series or Series.plan(ticks, before=settings.lookback)
-    moods = bucket_moods(posts, settings, post_series)
+    series, moods = side_by_side(
+        ticks.sparkSession,
+        lambda: tick_series or Series.plan(ticks, before=settings.lookback),
+        lambda: bucket_moods(posts, settings, post_series),
+    )
     return series.rejoin(add_signals(series, series.split(ticks), moods, settings))
 
 

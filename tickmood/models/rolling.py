@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MINUTE, bucket_number, time_bucket
+from tickmood.functions.clock import MICROSECOND, MINUTE, bucket_number, time_bucket
 from tickmood.functions.columns import finite
 from tickmood.functions.measures import anomaly_flag, price_drop_ratio, volatility_score
 from tickmood.models.staging import is_placed, read_posts, read_ticks
@@ -71,13 +71,12 @@ def anomalous_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def rolling_sentiment(
     posts: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
 ) -> DataFrame:
-    """Every staged post with its rolling score, and whether it is the last of its minute."""
+    """Every staged post with its rolling score and the time of its asset's next post."""
 
     def columns(window: WindowSpec) -> dict[str, Column]:
-        next_minute = bucket_number(F.lead(TIME).over(window))
         return {
             ROLLING_SCORE: F.avg(SCORE).over(window.rowsBetween(1 - settings.frame_rows, 0)),
-            "is_last_in_minute": is_placed() & ~next_minute.eqNullSafe(bucket_number(TIME)),
+            "next_post_at": F.lead(TIME).over(window),
         }
 
     cleaned = posts.withColumn(SCORE, finite(SCORE))
@@ -94,6 +93,17 @@ def last_per_bucket(scored: DataFrame, width: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def until_next_post(scored: DataFrame, max_age: timedelta) -> DataFrame:
+    """Per post, the interval in which it is its asset's latest and at most ``max_age`` old."""
+    expiry = F.col(TIME) + F.lit(max_age + MICROSECOND)
+    return scored.select(
+        ASSET,
+        F.col(TIME).alias("valid_from"),
+        F.least("next_post_at", expiry).alias("valid_until"),
+        F.struct(SEQ, ROLLING_SCORE).alias("value"),
+    ).where("valid_from < valid_until")
+
+
 def price_layer(
     ticks: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
 ) -> DataFrame:
@@ -107,8 +117,9 @@ def sentiment_layer(
     posts: DataFrame, settings: Settings = DEFAULTS, series: Series | None = None
 ) -> DataFrame:
     """The columns of the intermediate sentiment view."""
+    is_last = is_placed() & ~bucket_number("next_post_at").eqNullSafe(bucket_number(TIME))
     return rolling_sentiment(posts, settings, series).select(
-        SEQ, TIME, ASSET, TEXT, SCORE, SOURCE, ROLLING_SCORE, "is_last_in_minute"
+        SEQ, TIME, ASSET, TEXT, SCORE, SOURCE, ROLLING_SCORE, is_last.alias("is_last_in_minute")
     )
 
 

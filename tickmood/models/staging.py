@@ -25,7 +25,7 @@ from tickmood.schemas import (
     TIME,
     VOLUME,
 )
-from tickmood.sources.tables import read_table
+from tickmood.sources.tables import on_all_cores, read_table
 
 STAGED_NAMES = {
     "timestamp": TIME,
@@ -55,6 +55,11 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(read_table(spark, data_dir, RAW_SENTIMENT), SENTIMENT_FEED)
 
 
+def read_post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All landed posts, staged and laid out for work on their texts."""
+    return on_all_cores(read_posts(spark, data_dir))
+
+
 def is_placed() -> Column:
     """Whether a staged row has both an asset and a time."""
     return F.col(ASSET).isNotNull() & F.col(TIME).isNotNull()

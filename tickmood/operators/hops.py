@@ -59,7 +59,9 @@ def _walk_by_doubling(stops: DataFrame) -> DataFrame:
         if reached.isEmpty():
             return visited
         visited = stack(visited, reached)
-        first_leg = links.withColumnRenamed("next", "via")
+        # Only places that are visited, or that some link leads to, can lie on the walk.
+        possible = stack(visited, links.select(ASSET, F.col("next").alias("place")).distinct())
+        first_leg = links.join(possible, [ASSET, "place"], "left_semi").toDF(ASSET, "place", "via")
         second_leg = links.withColumnRenamed("place", "via")
         links = materialize(first_leg.join(second_leg, [ASSET, "via"]).drop("via"))
         stride *= 2

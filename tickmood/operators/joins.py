@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import floor_div, in_micros, micros
-from tickmood.operators.series import Series, with_running
-from tickmood.operators.totals import Total, max_of
+from tickmood.operators.series import Series
+from tickmood.operators.totals import Total
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
 
@@ -52,20 +52,6 @@ def interval_join(series: Series, rows: DataFrame, lookups: Mapping[str, DataFra
     )
 
 
-def as_of_join(rows: DataFrame, others: DataFrame, name: str, tolerance: timedelta) -> DataFrame:
-    """Give each row, as a struct, its asset's last other row at or before its own time.
-
-    The struct is null if there is none within ``tolerance``.
-    """
-    details = [column for column in others.columns if column not in (ASSET, TIME, SEQ)]
-    offered = others.select(ASSET, TIME, SEQ, F.struct(TIME, SEQ, *details).alias("_other"))
-    timeline = stack(rows, offered).withColumn("_is_row", F.col("_other").isNull())
-    carried = with_running(timeline, {name: max_of("_other")}, order=(TIME, "_is_row", SEQ))
-    is_recent = F.col(name)[TIME] >= F.col(TIME) - F.lit(tolerance)
-    match = F.when(is_recent, F.col(name)).alias(name)
-    return carried.where("_is_row").select(*rows.columns, match)
-
-
 def with_span_totals(
     rows: DataFrame,
     totals: Mapping[str, Total],

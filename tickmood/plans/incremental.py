@@ -1,12 +1,12 @@
 """Keeping the panic mart current by computing only what newly landed rows change."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, MICROSECOND, date_of, floor_time, time_literal
+from tickmood.functions.clock import DAY, MICROSECOND, floor_time, time_literal
 from tickmood.models.marts import PANIC_COLUMNS, tick_signals
 from tickmood.models.staging import (
     last_landing,
@@ -19,7 +19,7 @@ from tickmood.models.staging import (
 )
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
-from tickmood.plans.stale_days import StaleDays, find_stale_days
+from tickmood.plans.stale import StaleParts, find_stale_parts
 from tickmood.schemas import (
     ASSET,
     FEED,
@@ -36,7 +36,7 @@ from tickmood.schemas import (
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
-MART_INPUTS = "mart_inputs"
+MART_POSTS = "mart_posts"
 MART_INPUT_TAILS = "mart_input_tails"
 
 _MARK = LandingMark("panic_mart_landed_before")
@@ -44,17 +44,21 @@ _TOLERANCE = 1e-9
 
 
 def absorb_arrivals(
-    draft: Draft, arrivals: DataFrame, settings: Settings = DEFAULTS
-) -> tuple[StaleDays, DataFrame]:
-    """Store placed rows of the merged feeds; return the days they change and these days' ticks.
+    draft: Draft, arrivals: DataFrame, fact_table: str, settings: Settings = DEFAULTS
+) -> tuple[StaleParts, DataFrame]:
+    """The parts of a fact table that placed rows of the merged feeds change, and their ticks.
 
-    The ticks carry all measures, equal to those of a full rebuild.
+    The ticks carry all measures, equal to those of a full rebuild. Earlier ticks are taken from
+    the fact table itself; the posts' scores are stored beside it.
     """
     inputs = arrivals.select(FEED, SEQ, TIME, ASSET, PRICE, VOLUME, SCORE)
-    draft.write({MART_INPUTS: Write(inputs, "append", date_of(TIME))})
-    stale = find_stale_days(draft, MART_INPUT_TAILS, inputs, settings.lookback, (FEED, ASSET))
-    needed = stack(stale.stored(draft, MART_INPUTS, inputs), stale.context)
-    return stale, stale.inside(tick_signals(*split_feeds(needed), settings))
+    stale = find_stale_parts(draft, MART_INPUT_TAILS, inputs, settings, (FEED, ASSET))
+    new_ticks, new_posts = split_feeds(inputs)
+    tick_context, post_context = split_feeds(stale.context)
+    ticks = stack(stale.with_stored(draft, fact_table, new_ticks), tick_context)
+    posts = stack(stale.with_stored(draft, MART_POSTS, new_posts), post_context)
+    draft.write({MART_POSTS: Write(new_posts, "append", stale.period)})
+    return stale, stale.inside(tick_signals(ticks, posts, settings))
 
 
 def refresh_panic_mart(
@@ -63,8 +67,8 @@ def refresh_panic_mart(
     posts: DataFrame,
     until: datetime | None = None,
     settings: Settings = DEFAULTS,
-) -> Sequence[date]:
-    """Merge in the valid rows landed since the last run, and return the rewritten dates.
+) -> Sequence:
+    """Merge in the valid rows landed since the last run, and return the rewritten periods.
 
     Takes the rows landed before ``until``, by default all.
     """
@@ -74,16 +78,16 @@ def refresh_panic_mart(
         if until <= _MARK.position(draft):
             return []
         arrivals = _MARK.pending(draft, valid).where(F.col(LANDED) < time_literal(until))
-        stale, signals = absorb_arrivals(draft, arrivals, settings)
+        stale, signals = absorb_arrivals(draft, arrivals, PANIC_MART, settings)
         draft.write({PANIC_MART: stale.patch(draft, PANIC_MART, signals.select(*PANIC_COLUMNS))})
         _MARK.advance(draft, until)
-    return stale.dates
+    return stale.periods
 
 
-def panic_changes(before: Release, after: Release, dates: Sequence[date]) -> DataFrame:
-    """The ticks of the given dates that are new, or whose panic or sentiment moved."""
-    new = after.read(PANIC_MART, dates)
-    old = before.read(PANIC_MART, dates, like=new).select(SEQ, PANIC, SENTIMENT)
+def panic_changes(before: Release, after: Release, periods: Sequence) -> DataFrame:
+    """The ticks of the given periods that are new, or whose panic or sentiment moved."""
+    new = after.read(PANIC_MART, periods)
+    old = before.read(PANIC_MART, periods, like=new).select(SEQ, PANIC, SENTIMENT)
 
     def moved(name: str, earlier: str) -> Column:
         return F.abs(F.col(name) - F.col(earlier)) > _TOLERANCE
@@ -113,5 +117,5 @@ def incremental_panic_refresh(
     latest = last_landing(merge_feeds(ticks, posts))
     refresh_panic_mart(warehouse, ticks, posts, until=floor_time(latest, DAY))
     before = warehouse.current()
-    dates = refresh_panic_mart(warehouse, ticks, posts, until=latest + MICROSECOND)
-    return panic_changes(before, warehouse.current(), dates)
+    periods = refresh_panic_mart(warehouse, ticks, posts, until=latest + MICROSECOND)
+    return panic_changes(before, warehouse.current(), periods)

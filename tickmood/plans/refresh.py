@@ -5,8 +5,9 @@ again replaces its report, and no row is quarantined twice.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from tickmood.schemas import (
 )
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.warehouse import Draft, Warehouse, Write
+from tickmood.threads import side_by_side
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +54,8 @@ def refresh_marts(
 ) -> DataFrame:
     """Run one gated refresh and return its report. The marts see exactly the gated rows."""
     spark = warehouse.spark
-    ticks, posts = checked = [CheckedFeed.read(spark, data_dir, feed) for feed in FEEDS]
+    checks = [partial(CheckedFeed.read, spark, data_dir, feed) for feed in FEEDS]
+    ticks, posts = checked = side_by_side(spark, *checks)
     with warehouse.drafting() as draft:
         if decide(checked) == PUBLISH:
             draft.write(_report(checked, run_id))
@@ -71,9 +74,8 @@ def republish_clean_rows(
     staged = {PRICE_FEED: read_ticks(spark, data_dir), SENTIMENT_FEED: read_posts(spark, data_dir)}
     rules = {feed: staged_rules(spark, data_dir, feed) for feed in FEEDS}
     rules[PRICE_FEED].append(FINITE_PRICE)
-    ticks, posts = checked = [
-        CheckedFeed.of(feed, passing_rows(staged[feed], rules[feed]), rules[feed]) for feed in FEEDS
-    ]
+    kept = {feed: passing_rows(staged[feed], rules[feed]) for feed in FEEDS}
+    ticks, posts = checked = _check(spark, kept, rules)
     if decide(checked) != PUBLISH:
         raise PublishRefusedError("the remaining rows do not pass the gate")
     unkept = merge_feeds(*[failing_rows(staged[feed], rules[feed]) for feed in FEEDS])
@@ -83,6 +85,13 @@ def republish_clean_rows(
         _write_checked_marts(draft, layers, read_asset_names(spark, data_dir))
 
 
+def _check(
+    spark: SparkSession, rows: Mapping[str, DataFrame], rules: Mapping[str, Sequence[Rule]]
+) -> list[CheckedFeed]:
+    checks = [partial(CheckedFeed.of, feed, rows[feed], rules[feed]) for feed in FEEDS]
+    return side_by_side(spark, *checks)
+
+
 def _write_checked_marts(draft: Draft, layers: Layers, tracked: DataFrame) -> None:
     write_marts(draft, layers, tracked)
     if not out_of_bounds(draft.read(PANIC_MART)).isEmpty():
@@ -116,10 +125,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str, target: str | None = Non
     """Store every tick and post that breaks its contract, with the rules that it breaks."""
     warehouse = Warehouse.at(spark, target)
     staged = {PRICE_FEED: read_ticks(spark, data_dir), SENTIMENT_FEED: read_posts(spark, data_dir)}
-    checked = [
-        CheckedFeed.of(feed, rows, staged_rules(spark, data_dir, feed))
-        for feed, rows in staged.items()
-    ]
+    checked = _check(spark, staged, {feed: staged_rules(spark, data_dir, feed) for feed in FEEDS})
     with warehouse.drafting() as draft:
         _quarantine(draft, checked, run_id=None)
     return warehouse.read(QUARANTINED_ROWS).select(FEED, SEQ, TIME, ASSET, LANDED, FAILED_RULES)

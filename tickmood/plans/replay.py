@@ -6,22 +6,23 @@ from pyspark.sql import functions as F
 from tickmood.operators.unions import stack
 from tickmood.schemas import (
     FEED_FIELDS,
-    FEED_MESSAGES,
     LANDING_TABLES,
     MESSAGE_ID,
     PRICE_FEED,
     RAW_PRICES,
     SENTIMENT_FEED,
+    SEQ,
 )
 from tickmood.sources.landing import stamp_landing
 from tickmood.sources.messages import (
     accepted_rows,
     decode_messages,
     encode_messages,
+    read_messages,
     rejected_messages,
 )
 from tickmood.sources.scratch import materialize
-from tickmood.sources.tables import read_table
+from tickmood.sources.tables import read_table, table_folders, table_schema
 from tickmood.sources.warehouse import Warehouse, Write
 
 DEAD_LETTERS = "dead_letters"
@@ -43,13 +44,19 @@ def store_dead_letters(warehouse: Warehouse, messages: DataFrame) -> None:
 
 def find_missing_ticks(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """The distinct ticks of the price topic that the landing table lacks; nulls are equal."""
-    fields = list(FEED_FIELDS[PRICE_FEED])
-    sent = (
-        accepted_rows(decode_messages(messages), PRICE_FEED, "broker_time")
-        .groupBy(*fields)
-        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first_broker_time"))
+    sent = accepted_rows(decode_messages(messages), PRICE_FEED, "broker_time")
+    # One aggregate rather than an anti-join, so copies on either side merge before the shuffle.
+    return (
+        stack(sent, landed)
+        .groupBy(*FEED_FIELDS[PRICE_FEED])
+        .agg(
+            F.count("broker_time").alias("messages"),
+            F.min("broker_time").alias("first_broker_time"),
+            F.count(SEQ).alias("landings"),
+        )
+        .where("landings = 0")
+        .drop("landings")
     )
-    return sent.join(landed, [sent[name].eqNullSafe(landed[name]) for name in fields], "left_anti")
 
 
 def replay_ticks(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
@@ -71,13 +78,13 @@ def landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_price_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tick in each accepted message of the price topic, without landing it."""
-    decoded = decode_messages(read_table(spark, data_dir, FEED_MESSAGES))
+    decoded = decode_messages(read_messages(spark, data_dir))
     return accepted_rows(decoded, PRICE_FEED, *MESSAGE_ID)
 
 
 def decode_sentiment_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post in each accepted message of the sentiment topic, without landing it."""
-    decoded = decode_messages(read_table(spark, data_dir, FEED_MESSAGES))
+    decoded = decode_messages(read_messages(spark, data_dir))
     return accepted_rows(decoded, SENTIMENT_FEED, *MESSAGE_ID)
 
 
@@ -86,7 +93,7 @@ def dead_letter_messages(
 ) -> DataFrame:
     """Keep each message that ingestion cannot store, with its bytes and a reason, for repair."""
     warehouse = Warehouse.at(spark, target)
-    store_dead_letters(warehouse, read_table(spark, data_dir, FEED_MESSAGES))
+    store_dead_letters(warehouse, read_messages(spark, data_dir))
     return warehouse.read(DEAD_LETTERS).select(
         *MESSAGE_ID, "reason", "deliveries", "msg_key", "msg_value", "broker_time"
     )
@@ -97,10 +104,10 @@ def replay_missing_ticks(
 ) -> DataFrame:
     """Recover from lost writes: land and return the sent ticks that the landing table lacks."""
     warehouse = Warehouse.at(spark, target)
-    landed = read_table(spark, data_dir, RAW_PRICES)
+    folders = table_folders(spark, data_dir, RAW_PRICES)
     with warehouse.drafting() as draft:
-        draft.create(RAW_PRICES, landed.schema, landed.inputFiles())
-    return replay_ticks(warehouse, read_table(spark, data_dir, FEED_MESSAGES))
+        draft.create(RAW_PRICES, table_schema(RAW_PRICES), folders)
+    return replay_ticks(warehouse, read_messages(spark, data_dir))
 
 
 def publish_feed_messages(

@@ -10,7 +10,7 @@ from tickmood.models.rolling import rolling_prices
 from tickmood.models.staging import last_landing, read_ticks, valid_ticks
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
-from tickmood.plans.stale_days import find_stale_days
+from tickmood.plans.stale import find_stale_parts
 from tickmood.schemas import ANOMALY, ASSET, LANDED, PRICE, SEQ, TIME, VOLATILITY, VOLUME
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.scratch import cached
@@ -56,11 +56,11 @@ def upsert_landings(warehouse: Warehouse, ticks: DataFrame, settings: Settings =
 
 
 def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> None:
-    stale = find_stale_days(
-        draft, CURRENT_ANOMALY_TAILS, arrivals, settings.lookback, resolve=latest_versions
+    stale = find_stale_parts(
+        draft, CURRENT_ANOMALY_TAILS, arrivals, settings, resolve=latest_versions
     )
-    stored = stale.stored(draft, CURRENT_ANOMALIES, arrivals)
-    with cached(latest_versions(stack(stored, arrivals, stale.context))) as winners:
+    ticks = stack(stale.with_stored(draft, CURRENT_ANOMALIES, arrivals), stale.context)
+    with cached(latest_versions(ticks)) as winners:
         measured = rolling_prices(winners, settings).select(*_TICK_COLUMNS, VOLATILITY, ANOMALY)
         fresh = stale.inside(measured)
         draft.write({CURRENT_ANOMALIES: stale.patch(draft, CURRENT_ANOMALIES, fresh)})

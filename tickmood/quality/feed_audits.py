@@ -2,18 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND, floor_div, in_micros, micros
 from tickmood.models.staging import is_placed, merge_feeds, read_posts, read_ticks
-from tickmood.operators.series import with_position, with_running
+from tickmood.operators.quantiles import exact_quantiles
+from tickmood.operators.series import Series
 from tickmood.operators.totals import max_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, LANDED, PRICE_FEED, SEQ, TIME, TRACKED_ASSETS
 from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table
+from tickmood.threads import side_by_side
 
+DELAY_QUANTILES = {"median_delay_us": 50, "p99_delay_us": 99, "max_delay_us": 100}
 JOIN_BUCKETS = {"exact": MICROSECOND, "second": SECOND, "minute": MINUTE, "hour": HOUR}
 
 
@@ -25,33 +28,26 @@ def profile_lateness(
     delay = F.col("delay")
     rows = merge_feeds(ticks, posts).where(is_placed())
     rows = rows.withColumn("delay", micros(LANDED) - micros(TIME))
-    counts = materialize(
-        rows.groupBy(*keys).agg(
-            F.count("*").alias("row_count"),
-            F.count_if(delay > in_micros(late_after)).alias("late_rows"),
-            F.count_if(delay < 0).alias("early_rows"),
-        )
-    )
-    disorder = (
-        with_running(rows, {"newest": max_of(TIME)}, keys, (LANDED, SEQ))
-        .groupBy(*keys)
-        .agg(F.count_if(F.col(TIME) < F.col("newest")).alias("out_of_order_rows"))
+    series, quantiles = side_by_side(
+        rows.sparkSession,
+        lambda: Series.plan(rows, keys, (LANDED, SEQ)),
+        lambda: exact_quantiles(rows, keys, "delay", list(DELAY_QUANTILES.values())),
     )
-
-    def quantile(percent: int) -> Column:
-        return F.min(F.when(F.col("position") * 100 >= F.col("row_count") * percent, delay))
-
-    quantiles = (
-        with_position(rows, keys, ("delay", SEQ))
-        .join(counts, keys)
+    counts = (
+        series.running(series.split(rows), {"newest": max_of(TIME)})
         .groupBy(*keys)
         .agg(
-            quantile(50).alias("median_delay_us"),
-            quantile(99).alias("p99_delay_us"),
-            F.max(delay).alias("max_delay_us"),
+            F.count("*").alias("row_count"),
+            F.count_if(delay > in_micros(late_after)).alias("late_rows"),
+            F.count_if(delay < 0).alias("early_rows"),
+            F.count_if(F.col(TIME) < F.col("newest")).alias("out_of_order_rows"),
         )
     )
-    return counts.join(disorder, keys).join(quantiles, keys)
+    delays = [
+        F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(name)
+        for name, percent in DELAY_QUANTILES.items()
+    ]
+    return counts.join(quantiles.groupBy(*keys).agg(*delays), keys)
 
 
 def cover_assets(

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once
-from tickmood.functions.parsing import read_json_types, read_utf8
+from tickmood.functions.parsing import field_types, read_json_shape, read_utf8
 from tickmood.operators.series import Series
 from tickmood.operators.totals import count_of, max_of
 from tickmood.schemas import FEED_MESSAGES, MESSAGE_ID
-from tickmood.sources.messages import decode_messages
+from tickmood.sources.messages import decode_messages, read_messages
 from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table
 
@@ -70,12 +70,12 @@ def audit_offsets(messages: DataFrame) -> DataFrame:
 
 def count_payload_fields(messages: DataFrame) -> DataFrame:
     """How often each top-level field and JSON type occurs among a topic's distinct messages."""
-    described = evaluate_once(messages, fields=read_json_types(read_utf8(F.col("msg_value"))))
+    described = evaluate_once(messages, shape=read_json_shape(read_utf8(F.col("msg_value"))))
     shapes = materialize(
-        described.where(F.col("fields").isNotNull())
-        .select(*MESSAGE_ID, "broker_time", "fields")
+        described.where(F.col("shape").isNotNull())
+        .select(*MESSAGE_ID, "broker_time", "shape")
         .distinct()
-        .groupBy("topic", "fields")
+        .groupBy("topic", "shape")
         .agg(
             F.count("*").alias("messages"),
             F.min("broker_time").alias("first_seen"),
@@ -84,7 +84,7 @@ def count_payload_fields(messages: DataFrame) -> DataFrame:
     )
     share = (F.col("messages") / F.col("total")).alias("share")
     return (
-        shapes.select("*", F.inline("fields"))
+        shapes.select("*", F.inline(field_types(F.col("shape"))))
         .groupBy("topic", "field_name", "json_type")
         .agg(
             F.sum("messages").alias("messages"),
@@ -98,7 +98,7 @@ def count_payload_fields(messages: DataFrame) -> DataFrame:
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored and skipped broker messages by topic and key."""
-    return count_outcomes(read_table(spark, data_dir, FEED_MESSAGES))
+    return count_outcomes(read_messages(spark, data_dir))
 
 
 def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +108,4 @@ def offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each topic carries, to reveal schema drift."""
-    return count_payload_fields(read_table(spark, data_dir, FEED_MESSAGES))
+    return count_payload_fields(read_messages(spark, data_dir))

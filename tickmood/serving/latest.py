@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import bucket_number
-from tickmood.models.marts import PANIC_COLUMNS, tick_signals
+from tickmood.models.marts import tick_signals
 from tickmood.models.rolling import rolling_prices
 from tickmood.models.staging import is_placed, read_posts, read_ticks
-from tickmood.operators.newest import newest_per_key
+from tickmood.operators.newest import newest, newest_per_key
 from tickmood.operators.series import Series
-from tickmood.schemas import ASSET, SCORE, SEQ, TIME
+from tickmood.operators.unions import stack
+from tickmood.schemas import ASSET, LANDED, SCORE, SEQ, TIME
 from tickmood.serving import pages
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.scratch import materialize
@@ -31,33 +32,37 @@ def posts_in_reach(posts: DataFrame, ticks: DataFrame, settings: Settings = DEFA
     return newest_per_key(slots, settings.frame_rows, (ASSET, "_slot")).select(posts.columns)
 
 
-def newest_panic(
-    ticks: DataFrame, posts: DataFrame, per_asset: int, settings: Settings = DEFAULTS
+def lead_in(ticks: DataFrame, newest_ticks: DataFrame, rows: int) -> DataFrame:
+    """For each asset among some newest placed ticks, the ``rows`` ticks that precede them."""
+    others = ticks.join(newest_ticks, ASSET, "left_semi").join(newest_ticks, SEQ, "left_anti")
+    return newest_per_key(others, rows)
+
+
+def signals_of_last_ticks(
+    last_ticks: DataFrame, posts: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The panic mart's rows for the newest ``per_asset`` ticks of each asset."""
-    needed = materialize(newest_per_key(ticks.where(is_placed()), per_asset + 1))
+    """Measures and panic of each asset's last few ticks, which must be stored rows."""
     scores = posts.where(is_placed()).select(SEQ, TIME, ASSET, SCORE)
-    traded = scores.join(needed, ASSET, "left_semi")
-    reaching = posts_in_reach(traded, needed, settings)
-    signals = tick_signals(needed, reaching, settings, Series(), Series())
-    return newest_per_key(signals.select(*PANIC_COLUMNS), per_asset)
+    reaching = posts_in_reach(scores.join(last_ticks, ASSET, "left_semi"), last_ticks, settings)
+    return tick_signals(last_ticks, reaching, settings, Series(), Series())
 
 
-def newest_anomalies(ticks: DataFrame, per_asset: int, settings: Settings = DEFAULTS) -> DataFrame:
-    """The anomaly measures of the newest ``per_asset`` ticks of each asset."""
-    needed = newest_per_key(ticks.where(is_placed()), per_asset + settings.lookback)
-    return newest_per_key(rolling_prices(needed, settings, Series()), per_asset)
+def _page_with_lead_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    ticks = read_ticks(spark, data_dir).where(is_placed()).drop(LANDED)
+    page = materialize(newest(ticks, pages.PAGE_TICKS).drop("position"))
+    return stack(page, lead_in(ticks, page, DEFAULTS.lookback))
 
 
 def asset_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page: each asset's newest price and panic index."""
-    return pages.overview(newest_panic(read_ticks(spark, data_dir), read_posts(spark, data_dir), 1))
+    last_two = materialize(newest_per_key(read_ticks(spark, data_dir).where(is_placed()), 2))
+    return pages.overview(signals_of_last_ticks(last_two, read_posts(spark, data_dir)))
 
 
 def recent_panic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panic page: the newest 200 ticks across all assets, with their panic index."""
-    ticks, posts = read_ticks(spark, data_dir), read_posts(spark, data_dir)
-    return pages.panic_page(newest_panic(ticks, posts, pages.PAGE_TICKS))
+    last_ticks = materialize(_page_with_lead_in(spark, data_dir))
+    return pages.panic_page(signals_of_last_ticks(last_ticks, read_posts(spark, data_dir)))
 
 
 def panic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,8 @@ def recent_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility page: the newest 200 ticks across all assets, with volatility and flag."""
-    return pages.volatility_page(newest_anomalies(read_ticks(spark, data_dir), pages.PAGE_TICKS))
+    last_ticks = _page_with_lead_in(spark, data_dir)
+    return pages.volatility_page(rolling_prices(last_ticks, series=Series()))
 
 
 def volatility_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

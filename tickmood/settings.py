@@ -23,6 +23,9 @@ class Settings:
     quiet_below: float = 0.3
     neutral_band: float = 0.2
 
+    # The stretch of event time that an incremental refresh rewrites at once.
+    mart_period: timedelta = timedelta(days=1)
+
     # Streams set a row aside if its event time and its landing time differ by more than this.
     clock_tolerance: timedelta = timedelta(minutes=5)
     gate_interval: timedelta = timedelta(minutes=5)
@@ -47,4 +50,4 @@ def min_segment_rows(spark: SparkSession) -> int:
 
 def max_local_rows(spark: SparkSession) -> int:
     """The most rows that an iterative algorithm may solve within one task."""
-    return int(spark.conf.get(MAX_LOCAL_ROWS, "262144"))
+    return int(spark.conf.get(MAX_LOCAL_ROWS, "1048576"))

@@ -13,7 +13,7 @@ from tickmood.functions.parsing import read_local_time, read_number
 from tickmood.operators.series import with_position
 from tickmood.schemas import CSV_LINE_TABLES, FEED_FIELDS, LANDING_TABLES
 from tickmood.sources.scratch import materialize
-from tickmood.sources.tables import has_table, read_table
+from tickmood.sources.tables import has_table, on_all_cores, read_table
 
 _MALFORMED = "_malformed"
 _DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
@@ -62,7 +62,7 @@ def read_csv_history(spark: SparkSession, data_dir: str, feed: str) -> DataFrame
     Otherwise they come from the file, or folder of files, named ``<landing table>.csv``.
     """
     if has_table(spark, data_dir, CSV_LINE_TABLES[feed]):
-        return parse_lines(read_table(spark, data_dir, CSV_LINE_TABLES[feed]), feed)
+        return parse_lines(on_all_cores(read_table(spark, data_dir, CSV_LINE_TABLES[feed])), feed)
     return parse_lines(read_file_lines(spark, f"{data_dir}/{LANDING_TABLES[feed]}.csv"), feed)
 
 

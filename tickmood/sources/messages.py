@@ -1,11 +1,12 @@
 """The wire format of the two feeds: UTF-8 JSON objects, keyed by ticker."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once, finite
 from tickmood.functions.parsing import read_json_fields, read_number, read_utc_time, read_utf8
-from tickmood.schemas import FEED_FIELDS, FEEDS, PRICE_FEED, SENTIMENT_FEED, SEQ
+from tickmood.schemas import FEED_FIELDS, FEED_MESSAGES, FEEDS, PRICE_FEED, SENTIMENT_FEED, SEQ
+from tickmood.sources.tables import on_all_cores, read_table
 
 REPLAY_SOURCE = "landing_replay"
 
@@ -13,6 +14,11 @@ _PAYLOAD_FIELDS = tuple({**FEED_FIELDS[PRICE_FEED], **FEED_FIELDS[SENTIMENT_FEED
 _WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'"}
 
 
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's broker log, laid out for decoding."""
+    return on_all_cores(read_table(spark, data_dir, FEED_MESSAGES))
+
+
 def resolve_ticker(ticker: Column, asset_tag: Column) -> Column:
     """A tick's asset: its ``ticker``, or its ``asset_tag`` if that is missing or empty."""
     return F.when(ticker != "", ticker).otherwise(asset_tag)

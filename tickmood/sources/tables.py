@@ -31,6 +31,14 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return warehouse.current().has(name) or warehouse.files.exists(table_location(data_dir, name))
 
 
+def table_folders(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The absolute locations that hold a table's files."""
+    warehouse = Warehouse(spark, data_dir)
+    release = warehouse.current()
+    folders = release.folders(name) if release.has(name) else [table_location(data_dir, name)]
+    return [warehouse.files.qualified(folder) for folder in folders]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema.
 
@@ -44,12 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """An append-only table as a stream: first what it holds, then each file that lands.
 
-    ``files_per_batch`` cuts a backlog into micro-batches by file age. Use it only where the files
-    were written in landing order.
+    ``batch_bytes`` cuts a backlog into micro-batches of about that size, oldest files first.
     """
     schema = table_schema(name)
     warehouse = Warehouse(spark, data_dir)
@@ -60,11 +67,20 @@ def stream_table(
         # A file stream takes folders and patterns, but no plain file name.
         location = table_location(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(location)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A table's rows in enough tasks to occupy every core, ahead of costly work per row.
+
+    Only an input of a few megabytes per core is read in fewer, so large ones are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a constant of the plan, which takes no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -14,12 +14,12 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmood.functions.clock import LONG_AGO
@@ -89,12 +89,16 @@ class Release:
             if like is None:
                 raise LookupError(f"{self._warehouse.root} has no table {name}")
             return self.spark.read.schema(like.schema).parquet()
-        stored = self._tables[name]["partitions"]
-        wanted = stored if partitions is None else map(str, partitions)
-        folders = [self._locate(folder) for label in wanted for folder in stored.get(label, [])]
         schema = StructType.fromJson(self._tables[name]["schema"])
+        folders = self.folders(name, partitions)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
+    def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
+        """Where the files of a table, or of some of its partitions, lie."""
+        stored = self._tables[name]["partitions"]
+        wanted = stored if partitions is None else map(str, partitions)
+        return [self._locate(folder) for label in wanted for folder in stored.get(label, [])]
+
     def plus(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows of a table, if it exists, together with the given ones."""
         return stack(self.read(name), rows) if self.has(name) else rows
@@ -120,8 +124,8 @@ class Draft(Release):
 
     def write(self, writes: Mapping[str, Write]) -> None:
         """Write tables, as concurrent Spark jobs."""
-        written = side_by_side(self.spark, lambda name: self._save(name, writes[name]), writes)
-        for name, folders in zip(writes, written):
+        saves = [partial(self._save, name, write) for name, write in writes.items()]
+        for name, folders in zip(writes, side_by_side(self.spark, *saves)):
             self._record(name, writes[name], folders)
 
     def save_model(self, name: str, model: MLWritable) -> None:
@@ -137,9 +141,9 @@ class Draft(Release):
         """An append of only those rows whose keys the table does not hold yet."""
         return Write(rows.join(self.read(name, like=rows), keys, "left_anti"), "append")
 
-    def create(self, name: str, schema: StructType, files: Iterable[str] = ()) -> None:
+    def create(self, name: str, schema: StructType, folders: Iterable[str] = ()) -> None:
         """Start a table if it is absent: empty, or from Parquet files that stay where they are."""
-        table = {"schema": schema.jsonValue(), "partitions": {_NO_PARTITION: list(files)}}
+        table = {"schema": schema.jsonValue(), "partitions": {_NO_PARTITION: list(folders)}}
         self._tables.setdefault(name, table)
 
     def _save(self, name: str, write: Write) -> dict[str, str]:
@@ -149,8 +153,7 @@ class Draft(Release):
         if write.partition is None:
             (write.rows.hint("rebalance") if write.rebalance else write.rows).write.parquet(target)
             return {_NO_PARTITION: folder}
-        label = F.coalesce(write.partition.cast("string"), F.lit(_NO_PARTITION))
-        rows = write.rows.withColumn(_PARTITION, label)
+        rows = write.rows.withColumn(_PARTITION, write.partition)
         rows = rows.hint("rebalance", _PARTITION) if write.rebalance else rows
         rows.write.partitionBy(_PARTITION).parquet(target)
         written = self._warehouse.files.names(f"{target}/{_PARTITION}=*")

@@ -92,7 +92,7 @@ class GatedRefresh(HoldingJob):
             self._merge_into_marts(complete.join(passing, "batch_start", "left_semi"), draft)
 
     def _merge_into_marts(self, published: DataFrame, draft: Draft) -> None:
-        stale, signals = absorb_arrivals(draft, published, self.settings)
+        stale, signals = absorb_arrivals(draft, published, ANOMALY_MART, self.settings)
         tick_tails, _ = split_feeds(stale.tails)
         with cached(signals.select(*FACT_COLUMNS)) as facts:
             draft.write(

@@ -19,9 +19,10 @@ from tickmood.schemas import (
 )
 from tickmood.sources.landing import stamp_landing
 from tickmood.sources.messages import accepted_rows, decode_messages, rejected_messages
-from tickmood.sources.tables import stream_table, table_schema
+from tickmood.sources.scratch import cached
+from tickmood.sources.tables import on_all_cores, stream_table, table_schema
 from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import StreamJob
+from tickmood.streaming.jobs import BACKLOG_BATCH_BYTES, StreamJob
 
 REJECTED_MESSAGES = "rejected_messages"
 
@@ -29,8 +30,10 @@ REJECTED_MESSAGES = "rejected_messages"
 class MessageJob(StreamJob):
     """A job over broker messages, from a message table or from Kafka."""
 
-    def open(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        return stream_table(self.warehouse.spark, data_dir, FEED_MESSAGES, files_per_batch)
+    batch_bytes = BACKLOG_BATCH_BYTES
+
+    def open(self, data_dir: str) -> DataFrame:
+        return stream_table(self.warehouse.spark, data_dir, FEED_MESSAGES, self.batch_bytes)
 
 
 class Ingestion(MessageJob):
@@ -50,16 +53,14 @@ class Ingestion(MessageJob):
                 draft.create(table, schema)
         return super().start(stream, every)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        bytes_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
-        return decode_messages(stream).withColumn("msg_value", bytes_if_rejected)
-
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        stamped = stamp_landing(draft, batch)
-        writes = {REJECTED_MESSAGES: Write(rejected_messages(batch), "append")}
-        for feed, table in LANDING_TABLES.items():
-            writes[table] = Write(accepted_rows(stamped, feed, SEQ, LANDED, *MESSAGE_ID), "append")
-        draft.write(writes)
+        decoded = decode_messages(on_all_cores(stamp_landing(draft, batch)))
+        bytes_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        with cached(decoded.withColumn("msg_value", bytes_if_rejected)) as rows:
+            writes = {REJECTED_MESSAGES: Write(rejected_messages(rows), "append")}
+            for feed, table in LANDING_TABLES.items():
+                writes[table] = Write(accepted_rows(rows, feed, SEQ, LANDED, *MESSAGE_ID), "append")
+            draft.write(writes)
 
 
 class Deduplication(MessageJob):

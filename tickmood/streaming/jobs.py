@@ -22,21 +22,19 @@ from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, FEEDS, LANDED, LANDING_TABLES, SOURCE, TEXT, TIME
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import cached
 from tickmood.sources.tables import stream_table
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
+BACKLOG_BATCH_BYTES = 2**38
+
 
 def stream_feeds(
-    spark: SparkSession,
-    data_dir: str,
-    feeds: Sequence[str] = FEEDS,
-    files_per_batch: int | None = None,
+    spark: SparkSession, data_dir: str, feeds: Sequence[str] = FEEDS, batch_bytes: int | None = None
 ) -> DataFrame:
     """The staged rows of the landing tables as one stream, told apart by ``feed``."""
     streams = []
     for feed in feeds:
-        raw = stream_table(spark, data_dir, LANDING_TABLES[feed], files_per_batch)
+        raw = stream_table(spark, data_dir, LANDING_TABLES[feed], batch_bytes)
         streams.append(stage(raw, feed).select(F.lit(feed).alias(FEED), "*"))
     return stack(*streams)
 
@@ -58,6 +56,10 @@ class StreamJob(ABC):
     feeds: ClassVar[Sequence[str]] = FEEDS
     output_mode: ClassVar[str] = "append"
 
+    # The most input per micro-batch. A job that needs landing order takes all that has landed at
+    # once; give it a limit only if older files hold earlier landings.
+    batch_bytes: int | None = None
+
     def __init__(
         self, warehouse: Warehouse, checkpoint: str | None = None, settings: Settings = DEFAULTS
     ):
@@ -65,9 +67,9 @@ class StreamJob(ABC):
         self.checkpoint = checkpoint or f"{warehouse.root}/checkpoints/{self.name}"
         self.settings = settings
 
-    def open(self, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    def open(self, data_dir: str) -> DataFrame:
         """The job's input as a stream over a data folder."""
-        return stream_feeds(self.warehouse.spark, data_dir, self.feeds, files_per_batch)
+        return stream_feeds(self.warehouse.spark, data_dir, self.feeds, self.batch_bytes)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as streaming operators."""
@@ -92,9 +94,9 @@ class StreamJob(ABC):
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{in_micros(every)} microseconds").start()
 
-    def run_to_end(self, data_dir: str, files_per_batch: int | None = None) -> Release:
+    def run_to_end(self, data_dir: str) -> Release:
         """Stream all that a data folder holds, close the job and return its tables."""
-        self.start(self.open(data_dir, files_per_batch)).awaitTermination()
+        self.start(self.open(data_dir)).awaitTermination()
         self.close()
         return self.warehouse.current()
 
@@ -108,8 +110,7 @@ class StreamJob(ABC):
                 # Stateful operators store their state only if the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
                 return
-            with cached(batch):
-                self.apply(batch, draft)
+            self.apply(batch, draft)
             draft.progress[self.name] = {"stream": stream_id, "batch": number}
 
 

@@ -1,20 +1,14 @@
 """Running independent Spark jobs at the same time."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
-
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """The action's result for each item. The jobs keep the caller's job group and pool."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The result of each action. Their jobs keep the caller's job group and pool."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [job.result() for job in running]
