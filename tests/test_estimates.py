@@ -36,7 +36,7 @@ from tickmood.learning.forecast import (
     minute_examples,
 )
 from tickmood.learning.garch import fit_volatility_models
-from tickmood.learning.language_model import LiveScoring, score_posts_with_language_model
+from tickmood.learning.language_model import score_posts_with_language_model
 from tickmood.learning.outliers import score_outliers, tick_surprises
 from tickmood.learning.regimes import assign_regimes, hourly_features, market_regime_clusters
 from tickmood.learning.text_regression import learn_post_sentiment
@@ -44,6 +44,7 @@ from tickmood.learning.thresholds import calibrate_anomaly_thresholds
 from tickmood.models.marts import tick_signals
 from tickmood.models.staging import read_valid_feeds
 from tickmood.schemas import ASSET, RAW_SENTIMENT, SEQ, TIME
+from tickmood.streaming.posts import LiveScoring
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -181,8 +181,9 @@ def test_the_command_line_builds_and_reads_every_layer(spark, tmp_path, warehous
         JOIN fact_market_panic_index USING (seq) WHERE ticker = :asset
     """
     output = str(tmp_path / "answer")
-    main(["sql", statement, *folders, "--param", "asset=BBB", "--output", output])
+    main(["sql", statement, *folders, "--param", "asset", "BBB", "--output", output])
     assert [tuple(row) for row in spark.read.parquet(output).collect()] == [(7.0, 7.0, 0.0)]
 
-    main(["run", "recent_volatility", "--data", data])
-    assert "spot_price" in capsys.readouterr().out
+    main(["run", "asset_series", "--data", data, "--param", "asset", "BBB"])
+    shown = capsys.readouterr().out
+    assert "BBB" in shown and "AAA" not in shown

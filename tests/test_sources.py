@@ -167,6 +167,8 @@ def test_writes_replace_append_or_replace_partitions(spark, warehouse):
     assert stored(last, "t") == [1, 2, 13, 21]
     assert stored(last, "t", [0, 7]) == [1, 2]
     assert stored(first, "t") == [1, 11]
+    assert warehouse.unused_folders(keep=1) == [f"{warehouse.root}/releases/0000000001/t"]
+    assert warehouse.unused_folders(keep=4) == []
 
 
 def test_a_draft_that_fails_leaves_no_trace(spark, warehouse):

@@ -110,8 +110,9 @@ def streamed(request, spark, tmp_path_factory):
         warehouse = Warehouse(spark, str(root / name / "warehouse"))
 
         def new_job():
-            tracked = [read_table(spark, data, TRACKED_ASSETS)] if kind is GatedRefresh else []
-            return kind(warehouse, *tracked)
+            if kind is GatedRefresh:
+                return kind(warehouse, tracked=read_table(spark, data, TRACKED_ASSETS))
+            return kind(warehouse)
 
         first, second, third = instalments(kind)
         write_tables(data, **first)

@@ -4,7 +4,7 @@ All functions take valid ticks and posts.
 """
 
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -17,16 +17,14 @@ from tickmood.functions.measures import panic_band, panic_score
 from tickmood.models.marts import read_valid_signals
 from tickmood.models.minutes import by_minute
 from tickmood.models.rolling import (
-    add_price_measures,
     last_per_bucket,
+    rolling_prices_with,
     rolling_sentiment,
     until_next_post,
 )
 from tickmood.models.staging import read_valid_feeds
-from tickmood.operators.joins import interval_join
 from tickmood.operators.minutes import minutes_away, with_nearby_minutes
 from tickmood.operators.newest import newest_value
-from tickmood.operators.series import Series
 from tickmood.schemas import ASSET, DROP, PANIC, PRICE, ROLLING_SCORE, SENTIMENT, SEQ, TIME
 from tickmood.settings import DEFAULTS, Settings
 
@@ -40,7 +38,7 @@ def point_in_time_panic(
     """A panic index in which a tick sees only the last recent post at or before it."""
     latest_posts = until_next_post(rolling_sentiment(posts, settings), max_post_age)
     sentiment = F.coalesce(F.col("post")[ROLLING_SCORE], F.lit(0.0))
-    return _measure_with(ticks, {"post": latest_posts}, settings).select(
+    return rolling_prices_with(ticks, {"post": latest_posts}, settings).select(
         SEQ,
         ASSET,
         TIME,
@@ -60,7 +58,7 @@ def sweep_panic_parameters(
     """The mean panic and the ticks per band for each join bucket and weight, from one sort."""
     scored = rolling_sentiment(posts, settings)
     moods = {f"mood{width}": last_per_bucket(scored, width * MINUTE) for width in bucket_minutes}
-    measured = _measure_with(ticks, moods, settings)
+    measured = rolling_prices_with(ticks, moods, settings)
 
     def outcome(width: int, percent: int) -> Column:
         weighted = replace(settings, drop_weight=percent / 100, sentiment_weight=1 - percent / 100)
@@ -114,15 +112,6 @@ def returns_after_bands(
     )
 
 
-def _measure_with(
-    ticks: DataFrame, lookups: Mapping[str, DataFrame], settings: Settings
-) -> DataFrame:
-    """The ticks with their price measures and the value of each lookup at their time."""
-    series = Series.plan(ticks, before=settings.lookback)
-    joined = interval_join(series, series.split(ticks), lookups)
-    return series.rejoin(add_price_measures(joined, series.window(), settings))
-
-
 def panic_index_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panic index without the mart's look-ahead within a minute, so safe for backtests."""
     return point_in_time_panic(*read_valid_feeds(spark, data_dir))

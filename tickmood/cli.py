@@ -9,7 +9,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.catalog import CATALOG
-from tickmood.learning.language_model import LiveScoring
 from tickmood.models.layers import Layers
 from tickmood.models.staging import read_posts, read_ticks
 from tickmood.plans.build import build_marts, read_asset_names
@@ -29,7 +28,7 @@ from tickmood.streaming.alerts import AnomalyAlerts, FeedSilences
 from tickmood.streaming.gate import GatedRefresh
 from tickmood.streaming.ingest import Deduplication, Ingestion, MessageJob
 from tickmood.streaming.marts import LiveAnomalies, LivePanic, LiveScorecard
-from tickmood.streaming.posts import MoodWindows, PostReactions
+from tickmood.streaming.posts import LiveScoring, MoodWindows, PostReactions
 
 STREAM_JOBS = {
     job.name: job
@@ -69,12 +68,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job or report of the catalogue."""
     job = CATALOG[options.name]
-    if options.warehouse is None:
-        _deliver(job(spark, options.data), options)
-    elif "target" in inspect.signature(job).parameters:
-        _deliver(job(spark, options.data, target=options.warehouse), options)
-    else:
-        raise SystemExit(f"{options.name} stores no tables; keep its result with --output")
+    arguments = dict(options.param)
+    if options.warehouse is not None:
+        arguments["target"] = options.warehouse
+    if unknown := set(arguments) - set(inspect.signature(job).parameters):
+        raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}")
+    _deliver(job(spark, options.data, **arguments), options)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -103,14 +102,15 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    kind, warehouse = STREAM_JOBS[options.job], Warehouse(spark, options.warehouse)
+    kind, extras = STREAM_JOBS[options.job], {}
     if options.brokers and not issubclass(kind, MessageJob):
         raise SystemExit(f"{options.job} reads landing tables; give their folder with --data")
     if kind is GatedRefresh:
-        job = kind(warehouse, read_table(spark, options.data, TRACKED_ASSETS), options.checkpoint)
-    else:
-        job = kind(warehouse, options.checkpoint)
-    job.batch_bytes = options.batch_bytes or job.batch_bytes
+        extras["tracked"] = read_table(spark, options.data, TRACKED_ASSETS)
+    if kind is LiveScoring:
+        extras["model_dir"] = options.model_dir
+    warehouse = Warehouse(spark, options.warehouse)
+    job = kind(warehouse, options.checkpoint, batch_bytes=options.batch_bytes, **extras)
     source = kafka.subscribe(spark, options.brokers) if options.brokers else job.open(options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
     job.start(source, every).awaitTermination()
@@ -135,8 +135,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
         register_inputs(spark, options.data)
     if options.warehouse:
         register_release(Warehouse(spark, options.warehouse).current())
-    parameters = dict(assignment.split("=", 1) for assignment in options.param)
-    _deliver(query(spark, options.statement, parameters), options)
+    _deliver(query(spark, options.statement, dict(options.param)), options)
+
+
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that only older releases read, for a retention job to expire."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
+        print(folder)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--brokers", help="Kafka servers, for the jobs that read messages")
     stream.add_argument("--checkpoint", help="progress folder; by default inside the warehouse")
     stream.add_argument("--batch-bytes", type=int, help="most input per batch, oldest files first")
+    stream.add_argument("--model-dir", help="exported classifier, for scored_posts")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", type=float, help="keep running, one batch in so many seconds")
     ending.add_argument("--close", action="store_true", help="the input has ended: emit all rows")
@@ -193,5 +199,9 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command(_sql, takes=["data", "warehouse"], delivers=True)
     sql.add_argument("statement")
-    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+    for sub in (run, sql):
+        sub.add_argument("--param", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"))
+
+    unused = command(_unused, needs=["warehouse"])
+    unused.add_argument("--keep", type=int, default=2, help="releases that must stay readable")
     return parser

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import time_literal
 from tickmood.functions.columns import clipped, evaluate_once
 from tickmood.functions.text import words
+from tickmood.learning.transformer import score_with_transformer
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
-from tickmood.schemas import ASSET, LANDED, SENTIMENT_FEED, SEQ, TEXT, TIME
+from tickmood.schemas import ASSET, LANDED, SEQ, TEXT, TIME
 from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
-from tickmood.streaming.jobs import BACKLOG_BATCH_BYTES, StreamJob
 
 WORD_RATIOS = "language_model_words"
 PAIR_RATIOS = "language_model_pairs"
@@ -112,30 +112,22 @@ def _weigh_evidence(posts: DataFrame, release: Release) -> DataFrame:
         .join(release.read(PAIR_RATIOS), ["previous", "word"], "left")
         .join(release.read(WORD_RATIOS), "word", "left")
         .groupBy(SEQ, ASSET, TIME, "given_score")
-        .agg(
-            F.count("word").alias("words"),
-            (F.sum(ratio) / (F.sum(F.abs(ratio)) + 1)).alias("evidence"),
-        )
+        .agg((F.sum(ratio) / (F.sum(F.abs(ratio)) + 1)).alias("evidence"))
     )
 
 
-class LiveScoring(StreamJob):
-    """Appends each arriving post with its score under the warehouse's newest model."""
-
-    name = "scored_posts"
-    feeds = (SENTIMENT_FEED,)
-    batch_bytes = BACKLOG_BATCH_BYTES
-
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write({self.name: Write(score_texts(batch, draft), "append")})
-
-
 def score_posts_with_language_model(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Fine-tune the language model on the earlier landing dates, store it and score every post."""
-    warehouse = Warehouse.at(spark, target)
+    """Every post's given score, and its score under a fine-tuned language model.
+
+    The model is the exported classifier in ``model_dir`` if one is given. Otherwise the bigram
+    model is learned from the earlier landing dates and stored.
+    """
     posts = read_posts(spark, data_dir)
+    if model_dir is not None:
+        return score_with_transformer(on_all_cores(posts), model_dir)
+    warehouse = Warehouse.at(spark, target)
     history = posts.where(F.col(LANDED) < time_literal(last_landing_midnight(posts)))
     with warehouse.drafting() as draft:
         fine_tune(draft, on_all_cores(history))

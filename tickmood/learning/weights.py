@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import bucket_number
+from tickmood.functions.clock import bucket_start
 from tickmood.functions.measures import negative_intensity
-from tickmood.models.marts import tick_signals
+from tickmood.models.marts import bucket_moods
 from tickmood.models.minutes import minute_closes
+from tickmood.models.rolling import rolling_prices_with
 from tickmood.models.staging import read_valid_feeds
-from tickmood.schemas import ASSET, DROP, PRICE, SENTIMENT, TIME
+from tickmood.schemas import ASSET, DROP, PRICE, SENTIMENT
 from tickmood.settings import DEFAULTS, Settings
 
 # Predictors whose squared correlation is this close to 1 count as collinear.
@@ -19,15 +20,20 @@ def later_losses(
     ticks: DataFrame, posts: DataFrame, horizon: int = 5, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each valid tick's drop and intensity, and its loss by the close ``horizon`` minutes on."""
-    closes = minute_closes(ticks).withColumn("minute", F.col("minute") - horizon)
+    later_closes = minute_closes(ticks).select(
+        ASSET,
+        bucket_start(F.col("minute") - horizon).alias("valid_from"),
+        bucket_start(F.col("minute") - horizon + 1).alias("valid_until"),
+        F.col("close").alias("value"),
+    )
+    lookups = {SENTIMENT: bucket_moods(posts, settings), "later_close": later_closes}
     return (
-        tick_signals(ticks, posts, settings)
-        .withColumn("minute", bucket_number(TIME))
-        .join(closes, [ASSET, "minute"])
+        rolling_prices_with(ticks, lookups, settings)
+        .where(F.col("later_close").isNotNull())
         .select(
             F.col(DROP).alias("drop"),
             negative_intensity(SENTIMENT).alias("intensity"),
-            F.log(F.col(PRICE) / F.col("close")).alias("loss"),
+            F.log(F.col(PRICE) / F.col("later_close")).alias("loss"),
         )
     )
 

@@ -3,6 +3,7 @@
 Frames count rows, not time, and rows without a usable value still take up a place in them.
 """
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
@@ -12,6 +13,7 @@ from tickmood.functions.clock import MICROSECOND, MINUTE, bucket_number, time_bu
 from tickmood.functions.columns import finite
 from tickmood.functions.measures import anomaly_flag, price_drop_ratio, volatility_score
 from tickmood.models.staging import is_placed, read_posts, read_ticks
+from tickmood.operators.joins import interval_join
 from tickmood.operators.newest import newest_value
 from tickmood.operators.series import Series, with_frames
 from tickmood.schemas import (
@@ -63,6 +65,15 @@ def rolling_prices(
     return series.rejoin(add_price_measures(series.split(ticks), series.window(), settings))
 
 
+def rolling_prices_with(
+    ticks: DataFrame, lookups: Mapping[str, DataFrame], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """:func:`rolling_prices` plus, in the same shuffle, each lookup's value at the tick's time."""
+    series = Series.plan(ticks, before=settings.lookback)
+    joined = interval_join(series, series.split(ticks), lookups)
+    return series.rejoin(add_price_measures(joined, series.window(), settings))
+
+
 def anomalous_ticks(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The flagged ticks, with their measures."""
     return rolling_prices(ticks, settings).where(ANOMALY)

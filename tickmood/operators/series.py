@@ -25,8 +25,10 @@ from tickmood.operators.totals import Total, count_of
 from tickmood.schemas import ASSET, SEQ, TIME
 from tickmood.settings import min_segment_rows
 
-# Bounds the cuts that are collected and broadcast, whatever the size of the data.
-MAX_CUTS = 32_768
+MAX_SEGMENTS = 32_768
+
+# Bounds what is collected and broadcast, whatever the sample. Any subset of the cuts is exact.
+_MAX_CUTS = 2 * MAX_SEGMENTS
 
 _SEGMENTS_PER_PARTITION = 4
 _MIN_SAMPLES_PER_SEGMENT = 64
@@ -189,7 +191,7 @@ class Series:
             )
             .where((F.pmod("rank", F.lit(stride)) == 0) & F.col("run_out").isNotNull())
             .orderBy("start")
-            .limit(2 * MAX_CUTS)
+            .limit(_MAX_CUTS)
         )
         found = cuts.toArrow()
         if not found.num_rows:
@@ -256,7 +258,7 @@ def with_position(
 
 def _segment_rows(spark: SparkSession, total: int) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = min(MAX_CUTS, _SEGMENTS_PER_PARTITION * partitions)
+    segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * partitions)
     return max(min_segment_rows(spark), total // segments)
 
 

@@ -80,20 +80,18 @@ def find_stale_parts(
         raise ValueError("the period and frame of a stored mart cannot change; build a new one")
     period = date_of(TIME) if width == DAY else bucket_number(TIME, width)
 
-    def last_rows(rows: DataFrame, is_new: bool) -> DataFrame:
-        placed = rows.select(*arrivals.columns, period.alias("period"))
-        tails = newest_per_key(placed, lookback, (*keys, "period"))
-        return tails.withColumn("is_new", F.lit(is_new))
+    def last_rows(rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, lookback, (*keys, "period"))
 
-    known = draft.read(tails_table, like=arrivals)
+    new = last_rows(arrivals.withColumn("period", period)).withColumn("is_new", F.lit(True))
     within_reach = Window.partitionBy(*keys).orderBy(TIME, SEQ).rowsBetween(-lookback, 0)
     marked = (
-        resolve(stack(last_rows(known, False), last_rows(arrivals, True)).repartition(ASSET))
-        .withColumn("is_reached", F.max("is_new").over(within_reach))
+        resolve(draft.plus(tails_table, new).drop("is_stale").repartition(ASSET))
+        .withColumn("is_reached", F.count("is_new").over(within_reach) > 0)
         .withColumn("is_stale", F.max("is_reached").over(Window.partitionBy(ASSET, "period")))
         .drop("is_new", "is_reached")
     )
-    draft.write({tails_table: Write(marked)})
+    draft.write({tails_table: Write(last_rows(marked))})
     tails = draft.read(tails_table)
     periods, rows = tails.where("is_stale").agg(F.collect_set("period"), F.count("*")).first()
     return StaleParts(tails, period, sorted(periods), rows <= _MAX_BROADCAST_ROWS)

@@ -2,18 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import DAY, MICROSECOND, date_of
-from tickmood.models.rolling import rolling_prices
+from tickmood.models.rolling import add_price_measures
 from tickmood.models.staging import last_landing, read_ticks, valid_ticks
+from tickmood.operators.series import Series
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
 from tickmood.plans.stale import find_stale_parts
 from tickmood.schemas import ANOMALY, ASSET, LANDED, PRICE, SEQ, TIME, VOLATILITY, VOLUME
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import cached
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 
 CURRENT_ANOMALIES = "current_anomalies"
@@ -60,10 +60,17 @@ def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> None:
         draft, CURRENT_ANOMALY_TAILS, arrivals, settings, resolve=latest_versions
     )
     ticks = stack(stale.with_stored(draft, CURRENT_ANOMALIES, arrivals), stale.context)
-    with cached(latest_versions(ticks)) as winners:
-        measured = rolling_prices(winners, settings).select(*_TICK_COLUMNS, VOLATILITY, ANOMALY)
-        fresh = stale.inside(measured)
-        draft.write({CURRENT_ANOMALIES: stale.patch(draft, CURRENT_ANOMALIES, fresh)})
+    series = Series.plan(ticks, order=(TIME,), before=settings.lookback)
+    # A time has at most a stored row and an arrival, so one sort serves to merge and to measure.
+    same_time = series.window().rangeBetween(Window.currentRow, Window.currentRow)
+    merged = {
+        "versions": F.sum("versions").over(same_time),
+        "wins": F.col(LANDED) == F.max(LANDED).over(same_time),
+    }
+    winners = series.split(ticks).withColumns(merged).where("wins")
+    measured = series.rejoin(add_price_measures(winners, series.window(), settings))
+    fresh = stale.inside(measured.select(*_TICK_COLUMNS, VOLATILITY, ANOMALY))
+    draft.write({CURRENT_ANOMALIES: stale.patch(draft, CURRENT_ANOMALIES, fresh)})
 
 
 def upsert_anomalies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -29,9 +29,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors for the block. Lost parts are computed again."""
-    rows.persist()
+    """Compute the rows and keep them for the block. Lost parts are computed again."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -9,6 +9,7 @@ earlier ones, that make up each table. Nothing is ever changed or removed.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -204,8 +205,7 @@ class Warehouse:
         name = self.files.last_name(f"{self.root}/releases/[0-9]*")
         if name is None:
             return Release(self, 0, {"tables": {}, "progress": {}})
-        manifest = self.files.read_text(f"{self.root}/releases/{name}/{_MANIFEST}")
-        return Release(self, int(name), json.loads(manifest))
+        return self._load(name)
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest release."""
@@ -227,3 +227,28 @@ class Warehouse:
         with self.drafting() as draft:
             draft.write(writes)
         return self.current()
+
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The table folders of older releases that none of the newest ``keep`` releases reads.
+
+        They can be expired once no reader or stream still works on an older release.
+        """
+        if keep < 1:
+            raise ValueError("the newest release is always kept")
+        names = self.files.names(f"{self.root}/releases/[0-9]*")
+        used = {
+            re.sub(f"/{_PARTITION}=[^/]*$", "", folder)
+            for release in map(self._load, names[-keep:])
+            for table in release.table_names
+            for folder in release.folders(table)
+        }
+        written = [
+            f"{self.root}/releases/{name}/{table}"
+            for name in names[:-keep]
+            for table in self.files.names(f"{self.root}/releases/{name}/[!_]*")
+        ]
+        return [folder for folder in written if folder not in used]
+
+    def _load(self, name: str) -> Release:
+        manifest = self.files.read_text(f"{self.root}/releases/{name}/{_MANIFEST}")
+        return Release(self, int(name), json.loads(manifest))

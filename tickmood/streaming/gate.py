@@ -1,5 +1,6 @@
 """The quality gate on a stream: each landing interval is judged on its own."""
 
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,6 @@ from tickmood.quality.contracts import on_staged_names, price_rules, sentiment_r
 from tickmood.quality.gate import PUBLISH, QUARANTINE
 from tickmood.quality.rules import count_failures
 from tickmood.schemas import ANOMALY_MART, ASSET_DIMENSION, LANDED, PANIC_MART, TRACKED_ASSETS
-from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.scratch import cached, materialize
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Draft, Warehouse, Write
@@ -50,6 +50,7 @@ def judge_batches(rows: DataFrame, tracked: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(kw_only=True)
 class GatedRefresh(HoldingJob):
     """Merges each complete landing interval into the marts, or quarantines it whole.
 
@@ -58,15 +59,7 @@ class GatedRefresh(HoldingJob):
 
     name = "gated_refresh"
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        tracked: DataFrame,
-        checkpoint: str | None = None,
-        settings: Settings = DEFAULTS,
-    ):
-        super().__init__(warehouse, checkpoint, settings)
-        self.tracked = tracked
+    tracked: DataFrame
 
     @property
     def longest_hold(self) -> timedelta:
@@ -108,5 +101,6 @@ def stream_gated_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Gate each five-minute batch of landed rows, publish or quarantine it, and report on it."""
-    job = GatedRefresh(Warehouse.at(spark, target), read_table(spark, data_dir, TRACKED_ASSETS))
+    tracked = read_table(spark, data_dir, TRACKED_ASSETS)
+    job = GatedRefresh(Warehouse.at(spark, target), tracked=tracked)
     return job.run_to_end(data_dir).read(BATCH_REPORTS)

@@ -22,7 +22,7 @@ from tickmood.sources.messages import accepted_rows, decode_messages, rejected_m
 from tickmood.sources.scratch import cached
 from tickmood.sources.tables import on_all_cores, stream_table, table_schema
 from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import BACKLOG_BATCH_BYTES, StreamJob
+from tickmood.streaming.jobs import StreamJob
 
 REJECTED_MESSAGES = "rejected_messages"
 
@@ -30,7 +30,7 @@ REJECTED_MESSAGES = "rejected_messages"
 class MessageJob(StreamJob):
     """A job over broker messages, from a message table or from Kafka."""
 
-    batch_bytes = BACKLOG_BATCH_BYTES
+    needs_landing_order = False
 
     def open(self, data_dir: str) -> DataFrame:
         return stream_table(self.warehouse.spark, data_dir, FEED_MESSAGES, self.batch_bytes)

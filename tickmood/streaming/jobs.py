@@ -9,6 +9,7 @@ split over many tasks by the same operators as in batch, which also makes the re
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import ClassVar
 
@@ -22,10 +23,11 @@ from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, FEEDS, LANDED, LANDING_TABLES, SOURCE, TEXT, TIME
 from tickmood.settings import DEFAULTS, Settings
+from tickmood.sources.scratch import cached
 from tickmood.sources.tables import stream_table
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
-BACKLOG_BATCH_BYTES = 2**38
+_BACKLOG_BATCH_BYTES = 2**38
 
 
 def stream_feeds(
@@ -49,23 +51,29 @@ def is_on_time(tolerance: timedelta) -> Column:
     return F.abs(F.col(TIME) - F.col(LANDED)) <= F.lit(tolerance)
 
 
+@dataclass
 class StreamJob(ABC):
-    """Applies each micro-batch of a stream to a warehouse exactly once."""
+    """Applies each micro-batch of a stream to a warehouse exactly once.
+
+    ``checkpoint`` is Spark's progress folder, by default inside the warehouse. ``batch_bytes``
+    limits a micro-batch. Without it, a job that needs landing order takes all that has landed at
+    once; give such a job a limit only if older files hold earlier landings.
+    """
 
     name: ClassVar[str]
     feeds: ClassVar[Sequence[str]] = FEEDS
     output_mode: ClassVar[str] = "append"
+    needs_landing_order: ClassVar[bool] = True
 
-    # The most input per micro-batch. A job that needs landing order takes all that has landed at
-    # once; give it a limit only if older files hold earlier landings.
+    warehouse: Warehouse
+    checkpoint: str | None = None
+    settings: Settings = DEFAULTS
     batch_bytes: int | None = None
 
-    def __init__(
-        self, warehouse: Warehouse, checkpoint: str | None = None, settings: Settings = DEFAULTS
-    ):
-        self.warehouse = warehouse
-        self.checkpoint = checkpoint or f"{warehouse.root}/checkpoints/{self.name}"
-        self.settings = settings
+    def __post_init__(self):
+        self.checkpoint = self.checkpoint or f"{self.warehouse.root}/checkpoints/{self.name}"
+        if not self.needs_landing_order:
+            self.batch_bytes = self.batch_bytes or _BACKLOG_BATCH_BYTES
 
     def open(self, data_dir: str) -> DataFrame:
         """The job's input as a stream over a data folder."""
@@ -135,9 +143,10 @@ class HoldingJob(StreamJob):
         """Take in a batch that moves the time before which all landings are known to ``until``."""
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        for feed, landed_at in batch.groupBy(FEED).agg(F.max(LANDED)).collect():
-            draft.advance_time(f"{self.name}.{feed}", landed_at)
-        self._advance_to(batch, draft, min(self._last_landings(draft)))
+        with cached(batch):
+            for feed, landed_at in batch.groupBy(FEED).agg(F.max(LANDED)).collect():
+                draft.advance_time(f"{self.name}.{feed}", landed_at)
+            self._advance_to(batch, draft, min(self._last_landings(draft)))
 
     def close(self) -> None:
         with self.warehouse.drafting() as draft:

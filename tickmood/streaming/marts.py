@@ -10,7 +10,7 @@ from tickmood.operators.series import Series
 from tickmood.schemas import ASSET, PANIC, PRICE, PRICE_FEED, SENTIMENT, SEQ, SOURCE, TEXT, TIME
 from tickmood.serving.latest import posts_in_reach
 from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import BACKLOG_BATCH_BYTES, EventTimeJob, StreamJob, is_valid_row
+from tickmood.streaming.jobs import EventTimeJob, StreamJob, is_valid_row
 
 
 class LiveAnomalies(EventTimeJob):
@@ -42,7 +42,7 @@ class LiveScorecard(StreamJob):
     """
 
     name = "live_scorecard"
-    batch_bytes = BACKLOG_BATCH_BYTES
+    needs_landing_order = False
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         tick_state, post_state = f"{self.name}_ticks", f"{self.name}_posts"

@@ -1,5 +1,6 @@
-"""Live views of the posts: the current mood of each asset, and how prices react to a post."""
+"""Live views of the posts: each asset's mood, model scores, and how prices react."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import MICROSECOND, date_of, from_micros, in_micros, micros
 from tickmood.functions.columns import settled
 from tickmood.functions.measures import mood_label
+from tickmood.learning.language_model import score_texts
+from tickmood.learning.transformer import score_with_transformer
 from tickmood.models.staging import split_feeds, valid_posts
 from tickmood.operators.joins import with_span_totals
 from tickmood.operators.totals import count_of, max_of, min_of
@@ -93,6 +96,27 @@ class MoodWindows(StreamJob):
                 draft.write({self.name: Write(merged, "replace_partitions", date, rebalance=True)})
 
 
+@dataclass
+class LiveScoring(StreamJob):
+    """Appends each arriving post with its score under a language model.
+
+    That is the exported classifier in ``model_dir``, or else the warehouse's bigram model.
+    """
+
+    name = "scored_posts"
+    feeds = (SENTIMENT_FEED,)
+    needs_landing_order = False
+
+    model_dir: str | None = None
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        if self.model_dir is None:
+            scored = score_texts(batch, draft)
+        else:
+            scored = score_with_transformer(batch, self.model_dir)
+        draft.write({self.name: Write(scored, "append")})
+
+
 def stream_post_price_reaction(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
