@@ -21,11 +21,11 @@ from tickmood.operators.hops import follow_hops
 from tickmood.operators.joins import with_span_totals
 from tickmood.operators.moments import pair_moments
 from tickmood.operators.quantiles import exact_quantiles
-from tickmood.operators.series import Series, with_frames, with_running
+from tickmood.operators.series import Series, with_frames
 from tickmood.operators.totals import count_of, max_of, min_of, sum_of
 from tickmood.schemas import ASSET, SEQ, TIME
+from tickmood.scratch import materialize
 from tickmood.settings import MAX_LOCAL_ROWS
-from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import literal_table
 
 SERIES = "seq bigint, asset_ticker string, fact_timestamp timestamp_ntz, value bigint"
@@ -61,16 +61,26 @@ def test_split_frames_equal_a_plain_window(strained, cells, before, after):
     assert_same_table(split, rows.withColumns(frame(plain)))
 
 
-@pytest.mark.parametrize("reverse, inclusive", [(False, True), (False, False), (True, True)])
-def test_split_running_totals_equal_a_plain_window(strained, reverse, inclusive):
+@pytest.mark.parametrize("inclusive", [True, False])
+def test_split_running_totals_equal_a_plain_window(strained, inclusive):
     rows = literal_table(strained, random_series(300, seconds=[None, *range(9)]), SERIES)
     rows = rows.replace("B", None, ASSET)
     rare = F.when(F.col("value") == 9, F.col(SEQ))
     totals = {"sum": sum_of("value"), "max": max_of(rare), "min": min_of(rare), "n": count_of()}
-    options = {"reverse": reverse, "inclusive": inclusive}
-    assert_same_table(
-        with_running(rows, totals, **options), Series().running(rows, totals, **options)
-    )
+    totals |= {f"later_{name}": total.from_the_end() for name, total in totals.items()}
+    series = Series.plan(rows)
+    split = series.rejoin(series.running(series.split(rows), totals, inclusive=inclusive))
+
+    plain = Window.partitionBy(ASSET).orderBy(F.asc_nulls_last(TIME), SEQ)
+    nearest = 0 if inclusive else 1
+    earlier = plain.rowsBetween(Window.unboundedPreceding, -nearest)
+    later = plain.rowsBetween(nearest, Window.unboundedFollowing)
+    expected = {
+        name: total.aggregate(total.value).over(later if total.reverse else earlier)
+        for name, total in totals.items()
+    }
+    assert series.cuts is not None
+    assert_same_table(split, rows.withColumns(expected))
 
 
 @pytest.mark.parametrize(

@@ -28,7 +28,6 @@ from tickmood.plans.backfill import (
     merge_price_backfill,
 )
 from tickmood.plans.compaction import compact
-from tickmood.plans.end_to_end import INVALID_ROWS, messages_to_scorecard
 from tickmood.plans.incremental import panic_changes, refresh_panic_mart
 from tickmood.plans.load import REJECTED_LINES, load_price_csv
 from tickmood.plans.replay import dead_letter_messages, replay_missing_ticks
@@ -51,6 +50,7 @@ from tickmood.settings import Settings
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Warehouse
 from tickmood.sql import plain_sql
+from tickmood.streaming.end_to_end import INVALID_ROWS, messages_to_scorecard
 from tickmood.streaming.ingest import REJECTED_MESSAGES, Ingestion
 
 ONE_DAY = 86_400

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tests.support import TRACKED, at, by_key, post, staged_posts, staged_ticks, tick, write_tables
-from tickmood.cli import main
+from tickmood.cli import CHECK_FAILED, main
 from tickmood.plans.refresh import (
     QUALITY_REPORTS,
     QUARANTINED_ROWS,
@@ -104,12 +104,12 @@ def test_a_bad_row_blocks_the_refresh_until_it_is_set_aside(spark, tmp_path, war
 
     write_tables(tmp_path, raw_market_prices=[tick(3, 2, -500.0, "ZZZ"), tick(4, 3, 8.0)])
     for _ in range(2):
-        assert main(["refresh", *folders, "--run-id", "10:05"]) == 1
+        assert main(["refresh", *folders, "--run-id", "10:05"]) == CHECK_FAILED
     assert {name: warehouse.read(name).inputFiles() for name in MARTS} == published
     assert by_key(warehouse.read(QUARANTINED_ROWS), SEQ, PRICE) == {3: -500.0}
     decisions = map(tuple, warehouse.read(QUALITY_REPORTS).select("run_id", "decision").collect())
     assert sorted(decisions) == [("10:00", "publish")] * 2 + [("10:05", "quarantine")] * 2
-    assert main(["check", *folders]) == 1
+    assert main(["check", *folders]) == CHECK_FAILED
 
     republish_clean_rows(warehouse, data)
     assert sorted(by_key(warehouse.read(ANOMALY_MART), SEQ, PRICE)) == [1, 2, 4]

@@ -12,26 +12,31 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
-from tests.support import at, by_key, message, records, tick
+from tests.support import assert_same_table, at, by_key, message, records, tick
 from tickmood.functions.clock import EPOCH, SECOND
+from tickmood.functions.columns import finite
 from tickmood.plans.replay import publish_feed_messages
 from tickmood.quality.message_audits import count_outcomes, count_payload_fields
 from tickmood.schemas import (
     FEED_FIELDS,
     FEED_MESSAGES,
+    LANDED,
     LANDING_TABLES,
     PRICE_FEED,
     RAW_PRICES,
+    RAW_SENTIMENT,
     SENTIMENT_CSV_LINES,
     SENTIMENT_FEED,
+    SEQ,
     TABLE_SCHEMAS,
 )
+from tickmood.scratch import scratch_folder
 from tickmood.sources.csv_history import parse_lines, read_file_lines
 from tickmood.sources.kafka import from_records, to_records
 from tickmood.sources.messages import REPLAY_SOURCE, accepted_rows, decode_messages, encode_messages
-from tickmood.sources.scratch import scratch_folder
-from tickmood.sources.tables import literal_table
-from tickmood.sources.warehouse import ConcurrentReleaseError, Write
+from tickmood.sources.tables import literal_table, read_table
+from tickmood.sources.warehouse import ConcurrentReleaseError, Warehouse, Write
+from tickmood.streaming.ingest import Ingestion
 
 
 def decode(spark, *messages):
@@ -118,15 +123,20 @@ def test_published_messages_decode_to_the_landed_values(strained, awkward_dir):
         }
 
 
+def test_ingesting_the_published_messages_gives_back_the_posts(spark, awkward_dir, warehouse):
+    publish_feed_messages(spark, awkward_dir, warehouse.root)
+    again = Ingestion(Warehouse.at(spark)).run_to_end(warehouse.root).read(RAW_SENTIMENT)
+    posts = read_table(spark, awkward_dir, RAW_SENTIMENT)
+    assert_same_table(
+        again.select(F.col("msg_offset").alias(SEQ), *FEED_FIELDS[SENTIMENT_FEED]),
+        posts.withColumn("sentiment_score", finite("sentiment_score")).drop(LANDED),
+    )
+
+
 def test_ticks_survive_the_trip_through_kafka_records(strained):
     landed = literal_table(strained, [tick(1, 600.000001, 1e-5)], TABLE_SCHEMAS[RAW_PRICES])
     delivered = to_records(encode_messages(landed, PRICE_FEED)).selectExpr(
-        "topic",
-        "binary(key) AS key",
-        "binary(value) AS value",
-        "2 AS partition",
-        "7L AS offset",
-        "timestamp_seconds(1) AS timestamp",
+        "*", "2 AS partition", "7L AS offset", "timestamp_seconds(1) AS timestamp"
     )
     decoded = accepted_rows(decode_messages(from_records(delivered)), PRICE_FEED, "broker_time")
     assert tuple(decoded.first()) == (EPOCH + SECOND, at(600.000001), "AAA", 1e-5, 1.0)

@@ -35,6 +35,7 @@ from tickmood.schemas import (
     RAW_PRICES,
     RAW_SENTIMENT,
     SEQ,
+    TIME,
     TRACKED_ASSETS,
     VOLATILITY,
 )
@@ -46,7 +47,13 @@ from tickmood.streaming.alerts import AnomalyAlerts, FeedSilences, stream_feed_s
 from tickmood.streaming.gate import QUARANTINED_BATCHES, GatedRefresh
 from tickmood.streaming.ingest import Deduplication, Ingestion
 from tickmood.streaming.jobs import EventTimeJob
-from tickmood.streaming.marts import LiveAnomalies, LivePanic, LiveScorecard, stream_asset_scorecard
+from tickmood.streaming.marts import (
+    LiveAnomalies,
+    LivePanic,
+    LiveScorecard,
+    stream_asset_scorecard,
+    stream_panic_index,
+)
 from tickmood.streaming.posts import MoodWindows, PostReactions
 
 JOBS = {
@@ -166,6 +173,21 @@ def test_the_marts_hold_exactly_the_published_batches(case, streamed, tmp_path):
     assert run.warehouse.read(QUARANTINED_BATCHES).count() == refused > 0
 
 
+def test_a_backlog_is_worked_off_by_landing_date_and_resumes_midway(awkward_dir, warehouse):
+    class StopsAfterOneStep(LivePanic):
+        def steps(self, batch, resume_at):
+            yield next(super().steps(batch, resume_at))
+            raise Crash
+
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        StopsAfterOneStep(warehouse, step_rows=1).run_to_end(awkward_dir)
+    emitted_until = warehouse.read(LivePanic.name).agg(F.max(TIME)).first()[0]
+    assert datetime(2025, 3, 29, 23, 45) < emitted_until < datetime(2025, 3, 30)
+
+    result = LivePanic(warehouse, step_rows=1).run_to_end(awkward_dir).read(LivePanic.name)
+    assert_same_table(result, run_sql(awkward_dir, plain_sql(stream_panic_index)))
+
+
 def test_a_silence_is_recorded_while_it_lasts_and_then_completed(spark, tmp_path, warehouse):
     def silences(*ticks):
         data = write_tables(tmp_path, raw_market_prices=ticks)

@@ -18,8 +18,8 @@ from tickmood.operators.series import Series
 from tickmood.operators.totals import count_of, min_of, sum_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, DEVIATION, MEAN_PRICE, PRICE, SCORE, SEQ, TIME, VOLUME
+from tickmood.scratch import materialize
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 
 # percentile_approx misses a rank by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000

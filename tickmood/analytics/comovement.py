@@ -15,10 +15,10 @@ from tickmood.operators.graphs import connected_components, page_rank
 from tickmood.operators.minutes import with_nearby_minutes
 from tickmood.operators.moments import pair_moments
 from tickmood.schemas import ASSET, SCORE
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 
 # A variance below this fraction of the mean square is rounding noise of a constant series.
-_NOISE = 1e-13
+_NOISE = 1e-12
 
 
 def lead_lag(

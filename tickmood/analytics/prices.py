@@ -17,8 +17,8 @@ from tickmood.operators.series import Series, with_running
 from tickmood.operators.totals import count_of, max_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, PRICE, ROLLING_SCORE, SEQ, TIME, VOLUME
+from tickmood.scratch import materialize
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 
 COARSER_BARS = {"hour": HOUR, "day": DAY}
 

@@ -19,28 +19,30 @@ from tickmood.models import rolling
 from tickmood.plans import (
     backfill,
     build,
+    checks,
     compaction,
-    end_to_end,
     incremental,
     load,
     refresh,
     replay,
     upsert,
 )
-from tickmood.quality import contracts, feed_audits, mart_checks, message_audits
+from tickmood.quality import contracts, feed_audits, message_audits
 from tickmood.serving import explore, latest
-from tickmood.streaming import alerts, gate, ingest, marts, posts
+from tickmood.streaming import alerts, end_to_end, gate, ingest, marts, posts
 
 CATALOG: dict[str, Callable[..., DataFrame]] = {
-    query.__name__: query
-    for query in (
+    job.__name__: job
+    for job in (
         backfill.merge_price_backfill,
         build.build_marts_from_csv,
         build.panic_index_mart,
         build.market_anomalies_mart,
         build.asset_dimension_mart,
+        checks.model_checks,
+        checks.panic_violations,
+        checks.panic_index_range,
         compaction.compact_landing_tables,
-        end_to_end.messages_to_scorecard,
         incremental.incremental_panic_refresh,
         load.load_price_csv,
         load.load_sentiment_csv,
@@ -63,9 +65,6 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
         feed_audits.lateness_profile,
         feed_audits.asset_coverage,
         feed_audits.sentiment_join_coverage,
-        mart_checks.model_checks,
-        mart_checks.panic_violations,
-        mart_checks.panic_index_range,
         message_audits.ingest_outcomes,
         message_audits.offset_audit,
         message_audits.payload_field_census,
@@ -113,6 +112,7 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
         weights.fit_panic_weights,
         alerts.stream_anomaly_alerts,
         alerts.stream_feed_silences,
+        end_to_end.messages_to_scorecard,
         gate.stream_gated_refresh,
         ingest.ingest_feeds_to_landing,
         ingest.stream_deduplicate_messages,

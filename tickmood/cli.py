@@ -1,4 +1,4 @@
-"""The command line, for people and schedulers. Exit status 1 means that a quality check failed."""
+"""The command line, for people and schedulers. Exit status 3 means that a quality check failed."""
 
 import argparse
 import inspect
@@ -17,19 +17,21 @@ from tickmood.plans.replay import landed_messages
 from tickmood.quality.gate import PUBLISH
 from tickmood.quality.mart_checks import check_release, find_violations
 from tickmood.schemas import ANOMALY_MART, PANIC_MART, RAW_PRICES, TRACKED_ASSETS
+from tickmood.scratch import materialize
 from tickmood.serving.explore import query, register_inputs, register_release
 from tickmood.serving.pages import overview, panic_page, volatility_page
 from tickmood.session import open_session
 from tickmood.sources import kafka
-from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table
-from tickmood.sources.warehouse import Warehouse
+from tickmood.sources.warehouse import MissingTableError, Warehouse
 from tickmood.streaming.alerts import AnomalyAlerts, FeedSilences
 from tickmood.streaming.gate import GatedRefresh
 from tickmood.streaming.ingest import Deduplication, Ingestion, MessageJob
 from tickmood.streaming.marts import LiveAnomalies, LivePanic, LiveScorecard
 from tickmood.streaming.posts import LiveScoring, MoodWindows, PostReactions
 
+CHECK_FAILED = 3
+
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -62,7 +64,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, job in sorted(CATALOG.items()):
             print(f"{name:32} {_summary(job)}")
         return 0
-    return options.handler(open_session(), options) or 0
+    try:
+        return options.handler(open_session(), options) or 0
+    except MissingTableError as error:
+        raise SystemExit(str(error)) from error
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +90,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Gate the landing tables, then publish the marts or quarantine the run."""
     report = refresh_marts(Warehouse(spark, options.warehouse), options.data, options.run_id)
     report.show(truncate=60)
-    return 0 if report.first()["decision"] == PUBLISH else 1
+    return 0 if report.first()["decision"] == PUBLISH else CHECK_FAILED
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -97,7 +102,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     outcomes.orderBy("passed", "model", "column_name", "rule").show(100, truncate=False)
     violations = find_violations(release.read(PANIC_MART)).count()
     print(f"{violations} violations of the panic mart's invariants")
-    return 0 if violations == 0 and outcomes.where("NOT passed").isEmpty() else 1
+    return 0 if violations == 0 and outcomes.where("NOT passed").isEmpty() else CHECK_FAILED
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

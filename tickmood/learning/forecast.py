@@ -21,8 +21,8 @@ from tickmood.schemas import (
     SCORE,
     VOLUME,
 )
+from tickmood.scratch import materialize
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 from tickmood.sources.warehouse import Warehouse, Write
 
 FORECAST_MODEL = "anomaly_forecast_model"

@@ -17,7 +17,7 @@ from tickmood.functions.text import words
 from tickmood.learning.transformer import score_with_transformer
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
 from tickmood.schemas import ASSET, LANDED, SEQ, TEXT, TIME
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import clipped
 from tickmood.models.marts import read_valid_signals
 from tickmood.schemas import ANOMALY, ASSET, PRICE, PRIOR_PRICE, SENTIMENT, SEQ, TIME, VOLUME
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 
 FEATURES = ("move", "volume", "sentiment")
 

@@ -11,7 +11,7 @@ from tickmood.functions.clock import HOUR, time_bucket
 from tickmood.models.staging import read_valid_feeds
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, PRICE, SCORE, TIME
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 from tickmood.threads import side_by_side
 
 FEATURES = ("price_range", "activity", "mood")
@@ -31,7 +31,7 @@ def hourly_features(ticks: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def assign_regimes(hours: DataFrame, regimes: int = 4, attempts: int = 4) -> DataFrame:
+def assign_regimes(hours: DataFrame, regimes: int = 4, attempts: int = 3) -> DataFrame:
     """Add each hour's ``regime``, numbered from 0 by rising price range.
 
     Features are scaled to deviation 1. Of several starts, the tightest clustering is kept.

@@ -11,7 +11,7 @@ from tickmood.functions.columns import clipped
 from tickmood.functions.text import words_with_negation
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
 from tickmood.schemas import LANDED, SCORE, SEQ, TEXT
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Release, Warehouse
 
@@ -21,21 +21,23 @@ POST_SCORER = "post_scorer"
 _ANY_POST = "<post>"
 
 
-def train_scorer(posts: DataFrame, vocabulary: int = 1024, penalty: float = 0.01) -> PipelineModel:
+def train_scorer(posts: DataFrame, vocabulary: int = 1024, prior: float = 0.25) -> PipelineModel:
     """Fit the model to the staged posts that have a text and a valid score.
 
-    Up to 4,096 words the fit is exact and takes one pass; beyond that Spark iterates. Without
-    such posts the model always scores 0.
+    Up to 4,096 words the fit is exact and takes one pass; beyond that Spark iterates. ``prior``
+    pulls the weights of rare words to 0. Without such posts the model always scores 0.
     """
     labelled = _with_words(posts.where(F.col(TEXT).isNotNull() & has_valid_score()))
-    if labelled.isEmpty():
+    examples = materialize(labelled.select("words", SCORE))
+    count = examples.count()
+    if count == 0:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
     stages = [
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary),
         Normalizer(inputCol="counts", outputCol="features"),
-        LinearRegression(labelCol=SCORE, regParam=penalty),
+        LinearRegression(labelCol=SCORE, regParam=prior / count, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(materialize(labelled.select("words", SCORE)))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def score_posts(posts: DataFrame, release: Release) -> DataFrame:

@@ -10,8 +10,8 @@ from tickmood.operators.hops import follow_hops
 from tickmood.operators.series import Series, with_running
 from tickmood.operators.totals import sum_of
 from tickmood.schemas import ASSET, DEVIATION, MEAN_PRICE, PRICE
+from tickmood.scratch import materialize
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 
 # A value goes only if it is more than 1e-12 above the limit. Values are kept in billionths.
 _MARGIN = 1e-12 * BILLION

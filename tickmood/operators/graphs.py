@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.operators.unions import stack
+from tickmood.scratch import materialize
 from tickmood.settings import max_local_rows
-from tickmood.sources.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 8
 

@@ -7,8 +7,8 @@ from tickmood.operators.series import with_running
 from tickmood.operators.totals import min_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET
+from tickmood.scratch import materialize
 from tickmood.settings import max_local_rows
-from tickmood.sources.scratch import materialize
 
 
 def follow_hops(stops: DataFrame) -> DataFrame:
@@ -71,10 +71,6 @@ def _next_stops(stops: DataFrame) -> DataFrame:
     """For each stop that has one, the ``next`` place of a walk through it."""
     offers = stops.select(ASSET, F.col("place").alias("at"), F.col("place").alias("offered"))
     requests = stops.select(ASSET, F.col("skip_to").alias("at"), "place").dropna(subset="at")
-    answered = with_running(
-        stack(offers, requests),
-        {"next": min_of("offered")},
-        order=("at", "offered", "place"),
-        reverse=True,
-    )
+    nearest = {"next": min_of("offered").from_the_end()}
+    answered = with_running(stack(offers, requests), nearest, order=("at", "offered", "place"))
     return answered.select(ASSET, "place", "next").dropna()

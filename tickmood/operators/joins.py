@@ -10,14 +10,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import floor_div, in_micros, micros
-from tickmood.operators.series import Series
+from tickmood.operators.series import Series, with_running
 from tickmood.operators.totals import Total
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
+from tickmood.settings import max_local_rows
 
 _EVENT, _PROBE, _ECHO = range(3)
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows marked for a broadcast join, if their counted number allows one."""
+    return F.broadcast(rows) if count <= max_local_rows(rows.sparkSession) else rows
+
+
 def interval_join(series: Series, rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Give split rows, for each lookup, the ``value`` of the interval that holds their time.
 
@@ -77,16 +83,11 @@ def with_span_totals(
         .where(F.when(role == _PROBE, probes).otherwise(events))
         .withColumns({"_at": at, "_bucket": floor_div(at, width)})
     )
-
-    def only(wanted: int, prefix: str) -> dict[str, Total]:
-        return {
-            prefix + name: Total(F.when(role == wanted, total.value), total.aggregate, total.merge)
-            for name, total in totals.items()
-        }
-
-    series = Series.plan(timeline, (ASSET, "_bucket"), ("_at", "_role", SEQ))
-    timeline = series.running(series.split(timeline), only(_EVENT, "_start_"))
-    timeline = series.running(timeline, only(_ECHO, "_end_"), reverse=True)
+    halves = {}
+    for name, total in totals.items():
+        halves[f"_start_{name}"] = total.where(role == _EVENT)
+        halves[f"_end_{name}"] = total.where(role == _ECHO).from_the_end()
+    timeline = with_running(timeline, halves, (ASSET, "_bucket"), ("_at", "_role", SEQ))
     merged = [
         total.merge(F.col(f"_end_{name}"), F.col(f"_start_{name}")).alias(name)
         for name, total in totals.items()

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import floor_div
 from tickmood.operators.series import with_running
 from tickmood.operators.totals import sum_of
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 
-# Bins are logarithmic and about 1% wide, so all 64-bit integers take fewer than 9,000 of them.
-_BINS_PER_LOG = 100
+# Bins are logarithmic and about 5% wide, so all 64-bit integers take fewer than 2,000 of them.
+_BINS_PER_LOG = 20
 
 
 def exact_quantiles(

@@ -121,25 +121,21 @@ class Series:
         return self.originals(rows).drop(_SEGMENT, _OWN)
 
     def running(
-        self,
-        rows: DataFrame,
-        totals: Mapping[str, Total],
-        *,
-        reverse: bool = False,
-        inclusive: bool = True,
+        self, rows: DataFrame, totals: Mapping[str, Total], *, inclusive: bool = True
     ) -> DataFrame:
-        """Add to split rows their totals since the start of the series, or until its end."""
+        """Add to split rows their running totals, with or without the row's own value."""
         rows = self.originals(rows)
-        frame = self.window(reverse=reverse).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow if inclusive else -1
-        )
-        within = rows.withColumns(
-            {name: total.aggregate(total.value).over(frame) for name, total in totals.items()}
-        )
+        frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+        def within_segment(total: Total) -> Column:
+            window = self.window(reverse=total.reverse)
+            return total.aggregate(total.value).over(window.rowsBetween(*frame))
+
+        within = rows.withColumns({name: within_segment(total) for name, total in totals.items()})
         if self.cuts is None:
             return within
         segment = F.struct(*self.keys, _SEGMENT).alias("_key")
-        carried = self._carried_totals(rows, totals, reverse).select(segment, "_carried")
+        carried = self._carried_totals(rows, totals).select(segment, "_carried")
         merged = {
             name: total.merge(F.col("_carried")[name], F.col(name))
             for name, total in totals.items()
@@ -147,21 +143,23 @@ class Series:
         joined = within.select("*", segment).join(F.broadcast(carried), "_key", "left")
         return joined.withColumns(merged).drop("_key", "_carried")
 
-    def _carried_totals(
-        self, rows: DataFrame, totals: Mapping[str, Total], reverse: bool
-    ) -> DataFrame:
-        """The totals that enter a segment across a cut: at most one row per cut."""
+    def _carried_totals(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
+        """The totals that enter a segment across a cut: at most two rows per cut."""
         per_segment = rows.groupBy(*self.keys, _SEGMENT).agg(
             *[total.aggregate(total.value).alias(name) for name, total in totals.items()]
         )
-        segments = Window.partitionBy(*self.keys).orderBy(F.desc(_SEGMENT) if reverse else _SEGMENT)
-        passed = segments.rowsBetween(Window.unboundedPreceding, -1)
-        carried = [
-            total.aggregate(F.col(name)).over(passed).alias(name) for name, total in totals.items()
-        ]
-        return per_segment.withColumns(
-            {"_carried": F.struct(*carried), "_rank": F.row_number().over(segments)}
-        ).where("_rank > 1")
+        per_key = Window.partitionBy(*self.keys)
+
+        def carried(name: str, total: Total) -> Column:
+            in_order = per_key.orderBy(F.desc(_SEGMENT) if total.reverse else _SEGMENT)
+            passed = in_order.rowsBetween(Window.unboundedPreceding, -1)
+            return total.aggregate(F.col(name)).over(passed).alias(name)
+
+        return (
+            per_segment.withColumn("_carried", F.struct(*map(carried, totals, totals.values())))
+            .withColumn("_segments", F.count("*").over(per_key))
+            .where("_segments > 1")
+        )
 
     def _position(self, leading: str | None = None) -> Column:
         """A struct that sorts like the rows, optionally with another leading order column."""
@@ -238,15 +236,10 @@ def with_running(
     totals: Mapping[str, Total],
     keys: Sequence[str] = (ASSET,),
     order: Sequence[str] = (TIME, SEQ),
-    *,
-    reverse: bool = False,
-    inclusive: bool = True,
 ) -> DataFrame:
     """Add running totals over each key's whole series."""
     series = Series.plan(rows, keys, order)
-    return series.rejoin(
-        series.running(series.split(rows), totals, reverse=reverse, inclusive=inclusive)
-    )
+    return series.rejoin(series.running(series.split(rows), totals))
 
 
 def with_position(

@@ -1,7 +1,8 @@
 """Aggregates whose partial results can be merged, so that their rows can be split up."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,15 @@ class Total:
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    reverse: bool = False
+
+    def where(self, condition: Column) -> Self:
+        """The same total over only the rows that meet the condition."""
+        return replace(self, value=F.when(condition, self.value))
+
+    def from_the_end(self) -> Self:
+        """The same total, running from the last row of a series to its first."""
+        return replace(self, reverse=True)
 
 
 def sum_of(value: ColumnOrName) -> Total:

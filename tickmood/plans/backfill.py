@@ -9,8 +9,8 @@ from tickmood.models.staging import last_landing
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
 from tickmood.schemas import PRICE_FEED, RAW_PRICES, SEQ
+from tickmood.scratch import cached
 from tickmood.sources.csv_history import read_csv_history, rejected_lines
-from tickmood.sources.scratch import cached
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Warehouse, Write
 

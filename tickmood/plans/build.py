@@ -32,8 +32,8 @@ from tickmood.schemas import (
     TIME,
     TRACKED_ASSETS,
 )
+from tickmood.scratch import cached
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import cached
 from tickmood.sources.tables import has_table, literal_table, read_table
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 

@@ -16,8 +16,8 @@ from tickmood.schemas import (
     SENTIMENT_FEED,
     SEQ,
 )
+from tickmood.scratch import cached
 from tickmood.sources.csv_history import read_csv_history, rejected_lines
-from tickmood.sources.scratch import cached
 from tickmood.sources.warehouse import Release, Warehouse, Write
 
 REJECTED_LINES = {PRICE_FEED: "rejected_price_lines", SENTIMENT_FEED: "rejected_sentiment_lines"}
@@ -32,9 +32,7 @@ def load_csv(warehouse: Warehouse, data_dir: str, feeds: Sequence[str] = FEEDS)
             records = read_csv_history(warehouse.spark, data_dir, feed)
             slim = records.withColumn("line_text", F.when(~is_readable, F.col("line_text")))
             parsed = held.enter_context(cached(slim))
-            loaded = parsed.where(is_readable).select(
-                F.monotonically_increasing_id().alias(SEQ), *FEED_FIELDS[feed]
-            )
+            loaded = parsed.where(is_readable).select(SEQ, *FEED_FIELDS[feed])
             writes[LANDING_TABLES[feed]] = Write(loaded)
             writes[REJECTED_LINES[feed]] = Write(rejected_lines(parsed))
         return warehouse.publish(writes)

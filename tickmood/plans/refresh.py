@@ -53,7 +53,7 @@ def refresh_marts(
     warehouse: Warehouse, data_dir: str, run_id: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run one gated refresh and return its report. The marts see exactly the gated rows."""
-    spark = warehouse.spark
+    spark, run_id = warehouse.spark, run_id or _new_run_id()
     checks = [partial(CheckedFeed.read, spark, data_dir, feed) for feed in FEEDS]
     ticks, posts = checked = side_by_side(spark, *checks)
     with warehouse.drafting() as draft:
@@ -63,7 +63,7 @@ def refresh_marts(
             _write_checked_marts(draft, layers, read_asset_names(spark, data_dir))
         else:
             _quarantine(draft, checked, run_id)
-    return gate_report(checked)
+    return warehouse.current().read(QUALITY_REPORTS, [run_id]).drop("run_id")
 
 
 def republish_clean_rows(
@@ -106,8 +106,12 @@ def _quarantine(draft: Draft, checked: Sequence[CheckedFeed], run_id: str | None
             logger.warning("%s passed %d of %d rules", feed.feed, feed.passed, len(feed.rules))
 
 
+def _new_run_id() -> str:
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+
+
 def _report(checked: Sequence[CheckedFeed], run_id: str | None) -> dict[str, Write]:
-    run = F.lit(run_id or datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ"))
+    run = F.lit(run_id or _new_run_id())
     report = gate_report(checked).withColumn("run_id", run).coalesce(1)
     return {QUALITY_REPORTS: Write(report, "replace_partitions", F.col("run_id"))}
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickmood.operators.unions import stack
 from tickmood.schemas import (
     FEED_FIELDS,
+    FEED_MESSAGES,
     LANDING_TABLES,
     MESSAGE_ID,
     PRICE_FEED,
@@ -13,6 +14,7 @@ from tickmood.schemas import (
     SENTIMENT_FEED,
     SEQ,
 )
+from tickmood.scratch import materialize
 from tickmood.sources.landing import stamp_landing
 from tickmood.sources.messages import (
     accepted_rows,
@@ -21,12 +23,10 @@ from tickmood.sources.messages import (
     read_messages,
     rejected_messages,
 )
-from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table, table_folders, table_schema
 from tickmood.sources.warehouse import Warehouse, Write
 
 DEAD_LETTERS = "dead_letters"
-PUBLISHED_MESSAGES = "published_messages"
 
 
 def store_dead_letters(warehouse: Warehouse, messages: DataFrame) -> None:
@@ -113,6 +113,11 @@ def replay_missing_ticks(
 def publish_feed_messages(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Replay both landing tables as JSON messages keyed by ticker, into one folder per topic."""
+    """Replay both landing tables as JSON messages keyed by ticker, into one folder per topic.
+
+    The target stands for the broker: ingestion can read it as its data folder.
+    """
     write = Write(landed_messages(spark, data_dir), partition=F.col("topic"))
-    return Warehouse.at(spark, target).publish({PUBLISHED_MESSAGES: write}).read(PUBLISHED_MESSAGES)
+    messages = Warehouse.at(spark, target).publish({FEED_MESSAGES: write}).read(FEED_MESSAGES)
+    texts = [F.col(name).cast("string") for name in ("msg_key", "msg_value")]
+    return messages.select("topic", F.col("msg_offset").alias(SEQ), *texts)

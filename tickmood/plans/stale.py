@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import DAY, bucket_number, date_of, in_micros
+from tickmood.operators.joins import broadcast_if_few
 from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
 from tickmood.settings import Settings
 from tickmood.sources.warehouse import Draft, Release, Write
 
-_MAX_BROADCAST_ROWS = 200_000
-
 
 @dataclass(frozen=True)
 class StaleParts:
@@ -29,7 +28,7 @@ class StaleParts:
     tails: DataFrame
     period: Column
     periods: Sequence
-    are_few: bool
+    stale_tails: int
 
     @property
     def context(self) -> DataFrame:
@@ -56,7 +55,7 @@ class StaleParts:
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         stale = self.tails.where("is_stale").select(ASSET, "period").toDF("_asset", "_period")
         is_same = (F.col(ASSET) == F.col("_asset")) & (self.period == F.col("_period"))
-        return rows.join(F.broadcast(stale) if self.are_few else stale, is_same, how)
+        return rows.join(broadcast_if_few(stale, self.stale_tails), is_same, how)
 
 
 def find_stale_parts(
@@ -94,4 +93,4 @@ def find_stale_parts(
     draft.write({tails_table: Write(last_rows(marked))})
     tails = draft.read(tails_table)
     periods, rows = tails.where("is_stale").agg(F.collect_set("period"), F.count("*")).first()
-    return StaleParts(tails, period, sorted(periods), rows <= _MAX_BROADCAST_ROWS)
+    return StaleParts(tails, period, sorted(periods), rows)

@@ -43,7 +43,8 @@ def upsert_landings(warehouse: Warehouse, ticks: DataFrame, settings: Settings =
     """
     counted = valid_ticks(ticks).withColumn("versions", F.lit(1).cast("bigint"))
     waiting = _MARK.pending(warehouse.current(), counted).select(*_TICK_COLUMNS)
-    by_date = Write(latest_versions(waiting, date_of(LANDED)), partition=date_of(LANDED))
+    landed_on = date_of(LANDED)
+    by_date = Write(latest_versions(waiting, landed_on), partition=landed_on, rebalance=True)
     queue = Warehouse.at(warehouse.spark).publish({"ticks": by_date})
     end = last_landing(queue.read("ticks")) + MICROSECOND
     for landing_date in queue.partitions("ticks"):

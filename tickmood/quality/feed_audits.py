@@ -12,7 +12,7 @@ from tickmood.operators.series import Series
 from tickmood.operators.totals import max_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, LANDED, PRICE_FEED, SEQ, TIME, TRACKED_ASSETS
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 from tickmood.sources.tables import read_table
 from tickmood.threads import side_by_side
 

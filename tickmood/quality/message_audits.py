@@ -8,8 +8,8 @@ from tickmood.functions.parsing import field_types, read_json_shape, read_utf8
 from tickmood.operators.series import Series
 from tickmood.operators.totals import count_of, max_of
 from tickmood.schemas import FEED_MESSAGES, MESSAGE_ID
+from tickmood.scratch import materialize
 from tickmood.sources.messages import decode_messages, read_messages
-from tickmood.sources.scratch import materialize
 from tickmood.sources.tables import read_table
 
 UNKNOWN_KEY = "UNKNOWN"

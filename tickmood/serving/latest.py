@@ -15,9 +15,9 @@ from tickmood.operators.newest import newest, newest_per_key
 from tickmood.operators.series import Series
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, LANDED, SCORE, SEQ, TIME
+from tickmood.scratch import materialize
 from tickmood.serving import pages
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 
 
 def posts_in_reach(posts: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

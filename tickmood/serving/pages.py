@@ -25,8 +25,8 @@ from tickmood.schemas import (
     VOLATILITY,
     VOLUME,
 )
+from tickmood.scratch import materialize
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import materialize
 
 PAGE_TICKS = 200
 PAGE_POSTS = 100

@@ -49,5 +49,5 @@ def min_segment_rows(spark: SparkSession) -> int:
 
 
 def max_local_rows(spark: SparkSession) -> int:
-    """The most rows that an iterative algorithm may solve within one task."""
+    """The most narrow rows that one task may hold, to walk them or to join against them."""
     return int(spark.conf.get(MAX_LOCAL_ROWS, "1048576"))

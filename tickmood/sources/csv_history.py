@@ -5,14 +5,14 @@ nothing is trimmed. Records have ``file_name``, ``line_no``, ``line_text``, the
 and a ``reason``, which is null if they can be loaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once
 from tickmood.functions.parsing import read_local_time, read_number
-from tickmood.operators.series import with_position
-from tickmood.schemas import CSV_LINE_TABLES, FEED_FIELDS, LANDING_TABLES
-from tickmood.sources.scratch import materialize
+from tickmood.operators.joins import broadcast_if_few
+from tickmood.schemas import CSV_LINE_TABLES, FEED_FIELDS, LANDING_TABLES, SEQ
+from tickmood.scratch import materialize
 from tickmood.sources.tables import has_table, on_all_cores, read_table
 
 _MALFORMED = "_malformed"
@@ -43,26 +43,39 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of the text files at a path. Large files are read in parallel splits."""
-    in_read_order = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line_text"),
-        )
+    """The numbered lines of the text files at a path, each with a unique ``seq``.
+
+    Large files are read in parallel splits. A first pass counts the lines of each split, so
+    numbering them takes no shuffle.
+    """
+    lines = spark.read.text(path).select(
+        F.monotonically_increasing_id().alias(SEQ),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    splits = materialize(
+        lines.groupBy("file_name", "split_start")
+        .agg(F.count("*").alias("lines"), F.max(SEQ).alias("last_seq"))
+        .select("file_name", "split_start", (last_line_no - F.col("last_seq")).alias("shift"))
+    )
+    return (
+        lines.join(broadcast_if_few(splits, splits.count()), ["file_name", "split_start"])
+        .withColumn("line_no", F.col(SEQ) + F.col("shift"))
+        .select(SEQ, "file_name", "line_no", "line_text")
     )
-    numbered = with_position(in_read_order, ("file_name",), ("split_start", "read_order"))
-    return numbered.select("file_name", F.col("position").alias("line_no"), "line_text")
 
 
 def read_csv_history(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """A feed's records, from the data folder's table of lines if it has one.
+    """A feed's records with a unique ``seq``, from the data folder's table of lines if any.
 
     Otherwise they come from the file, or folder of files, named ``<landing table>.csv``.
     """
     if has_table(spark, data_dir, CSV_LINE_TABLES[feed]):
-        return parse_lines(on_all_cores(read_table(spark, data_dir, CSV_LINE_TABLES[feed])), feed)
+        lines = read_table(spark, data_dir, CSV_LINE_TABLES[feed])
+        numbered = lines.withColumn(SEQ, F.monotonically_increasing_id())
+        return parse_lines(on_all_cores(numbered), feed)
     return parse_lines(read_file_lines(spark, f"{data_dir}/{LANDING_TABLES[feed]}.csv"), feed)
 
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once, finite
 from tickmood.functions.parsing import read_json_fields, read_number, read_utc_time, read_utf8
-from tickmood.schemas import FEED_FIELDS, FEED_MESSAGES, FEEDS, PRICE_FEED, SENTIMENT_FEED, SEQ
+from tickmood.schemas import (
+    FEED_FIELDS,
+    FEED_MESSAGES,
+    FEEDS,
+    LANDED,
+    PRICE_FEED,
+    SENTIMENT_FEED,
+    SEQ,
+)
 from tickmood.sources.tables import on_all_cores, read_table
 
 REPLAY_SOURCE = "landing_replay"
@@ -77,7 +85,10 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def encode_messages(raw: DataFrame, feed: str) -> DataFrame:
-    """One message per row of a landing table. Null and non-finite values are left out."""
+    """Each row of a landing table as a row of the message table, with its ``seq`` as the offset.
+
+    Null and non-finite values are left out of the payload.
+    """
     if feed == PRICE_FEED:
         fields = {
             "timestamp": F.col("timestamp"),
@@ -92,7 +103,9 @@ def encode_messages(raw: DataFrame, feed: str) -> DataFrame:
     payload = F.struct(*[value.alias(name) for name, value in fields.items()])
     return raw.select(
         F.lit(feed).alias("topic"),
-        SEQ,
-        fields["asset_tag"].alias("msg_key"),
-        F.to_json(payload, _WRITE_OPTIONS).alias("msg_value"),
+        F.lit(0).cast("bigint").alias("partition_no"),
+        F.col(SEQ).alias("msg_offset"),
+        fields["asset_tag"].cast("binary").alias("msg_key"),
+        F.to_json(payload, _WRITE_OPTIONS).cast("binary").alias("msg_value"),
+        F.col(LANDED).alias("broker_time"),
     )

@@ -25,8 +25,8 @@ from pyspark.sql.types import StructType
 
 from tickmood.functions.clock import LONG_AGO
 from tickmood.operators.unions import stack
+from tickmood.scratch import scratch_folder
 from tickmood.sources.files import Files
-from tickmood.sources.scratch import scratch_folder
 from tickmood.threads import side_by_side
 
 _MANIFEST = "_manifest.json"
@@ -34,6 +34,10 @@ _PARTITION = "part"
 _NO_PARTITION = "none"
 
 
+class MissingTableError(LookupError):
+    """The table has not been published yet."""
+
+
 class ConcurrentReleaseError(RuntimeError):
     """Another job published first. Nothing of this draft is visible; run the job again."""
 
@@ -88,7 +92,7 @@ class Release:
         """
         if not self.has(name):
             if like is None:
-                raise LookupError(f"{self._warehouse.root} has no table {name}")
+                raise MissingTableError(f"{self._warehouse.root} has no table {name}")
             return self.spark.read.schema(like.schema).parquet()
         schema = StructType.fromJson(self._tables[name]["schema"])
         folders = self.folders(name, partitions)

@@ -13,7 +13,7 @@ from tickmood.operators.series import with_running
 from tickmood.operators.totals import sum_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, LANDED, PRICE, PRICE_FEED, SEQ, TIME
-from tickmood.sources.scratch import materialize
+from tickmood.scratch import materialize
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 from tickmood.streaming.jobs import EventTimeJob, StreamJob
 
@@ -37,7 +37,7 @@ def apply_cooldown(candidates: DataFrame, cooldown: timedelta) -> DataFrame:
     since_previous = F.lag("ticks").over(Window.partitionBy(ASSET).orderBy("hop"))
     suppressed = F.coalesce(since_previous - F.col("ticks") - 1, F.lit(0))
     return (
-        with_running(instants, {"ticks": sum_of("here")}, reverse=True)
+        with_running(instants, {"ticks": sum_of("here").from_the_end()})
         .join(alerts, [ASSET, "place"])
         .select(SEQ, ASSET, TIME, PRICE, suppressed.alias("suppressed_before"), "ticks")
     )

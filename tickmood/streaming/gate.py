@@ -15,7 +15,7 @@ from tickmood.quality.contracts import on_staged_names, price_rules, sentiment_r
 from tickmood.quality.gate import PUBLISH, QUARANTINE
 from tickmood.quality.rules import count_failures
 from tickmood.schemas import ANOMALY_MART, ASSET_DIMENSION, LANDED, PANIC_MART, TRACKED_ASSETS
-from tickmood.sources.scratch import cached, materialize
+from tickmood.scratch import cached, materialize
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 from tickmood.streaming.jobs import HoldingJob

@@ -17,15 +17,18 @@ from tickmood.schemas import (
     RAW_SENTIMENT,
     SEQ,
 )
+from tickmood.scratch import cached
 from tickmood.sources.landing import stamp_landing
 from tickmood.sources.messages import accepted_rows, decode_messages, rejected_messages
-from tickmood.sources.scratch import cached
 from tickmood.sources.tables import on_all_cores, stream_table, table_schema
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 from tickmood.streaming.jobs import StreamJob
 
 REJECTED_MESSAGES = "rejected_messages"
 
+# A task writes one file per date, so a batch that spans more dates is regrouped by date first.
+_MAX_DATES_PER_TASK = 2
+
 
 class MessageJob(StreamJob):
     """A job over broker messages, from a message table or from Kafka."""
@@ -80,7 +83,8 @@ class Deduplication(MessageJob):
             F.col("broker_time") >= time_literal(earliest or LONG_AGO)
         )
         new = batch.dropDuplicates(list(MESSAGE_ID)).join(known, list(MESSAGE_ID), "left_anti")
-        draft.write({FEED_MESSAGES: Write(new, "append", date_of("broker_time"), rebalance=True)})
+        is_scattered = len(dates) > _MAX_DATES_PER_TASK
+        draft.write({FEED_MESSAGES: Write(new, "append", date_of("broker_time"), is_scattered)})
 
 
 def ingest_feeds_to_landing(

@@ -8,7 +8,7 @@ split over many tasks by the same operators as in batch, which also makes the re
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import ClassVar
@@ -17,16 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import floor_time, in_micros, time_literal
+from tickmood.functions.clock import date_of, floor_time, in_micros, time_literal
 from tickmood.models.staging import is_valid, stage
 from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, FEEDS, LANDED, LANDING_TABLES, SOURCE, TEXT, TIME
+from tickmood.scratch import cached
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.scratch import cached
 from tickmood.sources.tables import stream_table
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
+Step = tuple[DataFrame, str | None]
+
 _BACKLOG_BATCH_BYTES = 2**38
 
 
@@ -108,26 +110,44 @@ class StreamJob(ABC):
         self.close()
         return self.warehouse.current()
 
+    def steps(self, batch: DataFrame, resume_at: str | None) -> Iterator[Step]:
+        """The parts of a batch to publish one by one, each with where to resume after it.
+
+        The last part has no such place.
+        """
+        yield batch, None
+
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         stream_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with self.warehouse.drafting() as draft:
-            done = draft.progress.get(self.name, {"stream": stream_id, "batch": -1})
-            if done["stream"] != stream_id:
-                raise RuntimeError(f"{self.name} began with another checkpoint; rows would double")
-            if number <= done["batch"]:
-                # Stateful operators store their state only if the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
-                return
-            self.apply(batch, draft)
-            draft.progress[self.name] = {"stream": stream_id, "batch": number}
+        beginning = {"stream": stream_id, "batch": 0, "resume_at": None}
+        position = self.warehouse.current().progress.get(self.name, beginning)
+        if position["stream"] != stream_id or number > position["batch"]:
+            raise RuntimeError(f"{self.name} began with another checkpoint or another warehouse")
+        if number < position["batch"]:
+            # Stateful operators store their state only if the batch is read to its end.
+            batch.write.format("noop").mode("append").save()
+            return
+        for rows, resume_at in self.steps(batch, position["resume_at"]):
+            with self.warehouse.drafting() as draft:
+                self.apply(rows, draft)
+                draft.progress[self.name] = {
+                    "stream": stream_id,
+                    "batch": number if resume_at else number + 1,
+                    "resume_at": resume_at,
+                }
 
 
+@dataclass
 class HoldingJob(StreamJob):
     """Holds rows back until nothing that lands later can change their results.
 
-    Each feed must arrive in landing order; the job moves at the pace of the slower one.
+    Each feed's batches must come in landing order; the job moves at the pace of the slower feed.
+    A batch of more than ``step_rows``, such as a first backlog, is worked off in landing order in
+    steps of whole days, however its files are ordered.
     """
 
+    step_rows: int = 2_000_000_000
+
     @property
     def held_table(self) -> str:
         """The table of rows that later batches still need."""
@@ -142,6 +162,24 @@ class HoldingJob(StreamJob):
     def advance(self, batch: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:
         """Take in a batch that moves the time before which all landings are known to ``until``."""
 
+    def steps(self, batch: DataFrame, resume_at: str | None) -> Iterator[Step]:
+        landed_on = date_of(LANDED)
+        waiting = batch.where(landed_on >= resume_at) if resume_at else batch
+        groups, room = [], 0
+        for date, count in sorted(waiting.groupBy(landed_on).count().collect()):
+            if count > room:
+                groups.append([])
+                room = self.step_rows
+            groups[-1].append(str(date))
+            room -= count
+        if len(groups) <= 1:
+            yield waiting, None
+            return
+        by_date = Write(waiting, partition=landed_on)
+        queue = Warehouse.at(self.warehouse.spark).publish({"rows": by_date})
+        for dates, later_dates in zip(groups, [*groups[1:], [None]]):
+            yield queue.read("rows", dates), later_dates[0]
+
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         with cached(batch):
             for feed, landed_at in batch.groupBy(FEED).agg(F.max(LANDED)).collect():

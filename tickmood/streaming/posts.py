@@ -16,7 +16,7 @@ from tickmood.operators.joins import with_span_totals
 from tickmood.operators.totals import count_of, max_of, min_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, PRICE, SCORE, SENTIMENT_FEED, SEQ, TIME
-from tickmood.sources.scratch import cached
+from tickmood.scratch import cached
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 from tickmood.streaming.jobs import EventTimeJob, StreamJob, is_on_time
 
