@@ -27,8 +27,9 @@ from tickmood.plans.backfill import (
     SKIPPED_TICKS,
     merge_price_backfill,
 )
+from tickmood.plans.build import panic_index_mart
 from tickmood.plans.compaction import compact
-from tickmood.plans.incremental import panic_changes, refresh_panic_mart
+from tickmood.plans.incremental import incremental_panic_refresh, panic_changes, refresh_panic_mart
 from tickmood.plans.load import REJECTED_LINES, load_price_csv
 from tickmood.plans.replay import dead_letter_messages, replay_missing_ticks
 from tickmood.plans.upsert import CURRENT_ANOMALIES, upsert_landings
@@ -95,6 +96,13 @@ def test_hourly_periods_give_the_same_mart_and_cannot_change_later(spark, awkwar
     assert_same_table(warehouse.read(PANIC_MART), rebuilt)
 
 
+def test_a_mart_that_another_job_built_is_not_merged_into(spark, tmp_path, warehouse):
+    data = write_tables(tmp_path, raw_market_prices=[tick(1, 0, 1.0)], raw_sentiment=[])
+    panic_index_mart(spark, data, warehouse.root)
+    with pytest.raises(ValueError, match="another job"):
+        incremental_panic_refresh(spark, data, warehouse.root)
+
+
 def test_a_resent_tick_replaces_the_stored_one_and_corrects_its_followers(spark, warehouse):
     first = [tick(1, 0, 10.0), tick(2, ONE_DAY, 10.0, volume=3.0, landed=0)]
     upsert_landings(warehouse, staged_ticks(spark, *first))
@@ -168,12 +176,15 @@ def test_a_query_cannot_write(spark, statement):
 
 def test_the_command_line_builds_and_reads_every_layer(spark, tmp_path, warehouse, capsys):
     ticks = [tick(1, 0, 1234.5), tick(2, 0, 7.0, "BBB")]
-    data = write_tables(tmp_path, raw_market_prices=ticks, raw_sentiment=[])
+    data = write_tables(tmp_path, raw_market_prices=ticks, raw_sentiment=[post(1, 100, -1.0)])
+    settings = tmp_path / "settings.toml"
+    settings.write_text("sentiment_weight = 0.125\nsentiment_bucket = 120")
     folders = ["--data", data, "--warehouse", warehouse.root]
-    assert main(["build", *folders, "--source", "landing"]) == 0
+    assert main(["build", *folders, "--source", "landing", "--settings", str(settings)]) == 0
 
     main(["page", "overview", "--warehouse", warehouse.root])
-    assert "$1,234.5" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert "$1,234.5" in shown and "0.125" in shown
 
     statement = """
         SELECT price, rolling_avg_price, market_panic_index

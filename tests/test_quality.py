@@ -21,7 +21,14 @@ from tickmood.quality.contracts import (
 )
 from tickmood.quality.gate import CheckedFeed
 from tickmood.quality.mart_checks import find_violations
-from tickmood.quality.rules import FAILED_RULES, expect_between, expect_in_set, with_failed_rules
+from tickmood.quality.rules import (
+    FAILED_RULES,
+    expect_between,
+    expect_in_set,
+    expect_unique,
+    failing_rows,
+    with_failed_rules,
+)
 from tickmood.schemas import (
     ANOMALY_MART,
     MARTS,
@@ -30,6 +37,7 @@ from tickmood.schemas import (
     SENTIMENT_FEED,
     SEQ,
     TABLE_SCHEMAS,
+    TIME,
     TRACKED_ASSETS,
 )
 from tickmood.settings import Settings
@@ -86,6 +94,13 @@ def test_a_caller_can_add_rules(spark, tmp_path):
     assert set(report["suite_passed"].to_pylist()) == {False}
 
 
+def test_every_copy_of_a_repeated_value_breaks_uniqueness_but_nulls_do_not(spark):
+    times = [0, 0, 1, None, None]
+    ticks = staged_ticks(spark, *[tick(seq, time, 1.0) for seq, time in enumerate(times)])
+    repeated = failing_rows(ticks, [expect_unique("time_unique", TIME, among=ticks)])
+    assert by_key(repeated, SEQ, FAILED_RULES) == {0: ["time_unique"], 1: ["time_unique"]}
+
+
 def test_violations_report_both_invariants(spark):
     rows = [("A", at(0), 1.5), ("A", at(1), 1.0), (None, None, 0.0), (None, None, 0.5)]
     schema = "asset_ticker string, fact_timestamp timestamp_ntz, market_panic_index double"

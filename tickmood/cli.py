@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,16 @@ from tickmood.quality.mart_checks import check_release, find_violations
 from tickmood.schemas import ANOMALY_MART, PANIC_MART, RAW_PRICES, TRACKED_ASSETS
 from tickmood.scratch import materialize
 from tickmood.serving.explore import query, register_inputs, register_release
-from tickmood.serving.pages import overview, panic_page, volatility_page
+from tickmood.serving.pages import (
+    flagged_rows,
+    last_rows_per_asset,
+    overview,
+    panic_page,
+    volatility_metrics,
+    volatility_page,
+)
 from tickmood.session import open_session
+from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources import kafka
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import MissingTableError, Warehouse
@@ -52,7 +61,10 @@ STREAM_JOBS = {
 PAGES = {
     "overview": (PANIC_MART, overview),
     "panic": (PANIC_MART, panic_page),
+    "panic_tail": (PANIC_MART, panic_page, last_rows_per_asset),
     "volatility": (ANOMALY_MART, volatility_page),
+    "volatility_snapshot": (ANOMALY_MART, volatility_page, volatility_metrics),
+    "ranked_anomalies": (ANOMALY_MART, volatility_page, flagged_rows),
 }
 
 
@@ -83,12 +95,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild the three marts without the quality gate."""
-    build_marts(Warehouse(spark, options.warehouse), options.data, options.source)
+    build_marts(Warehouse(spark, options.warehouse), options.data, options.source, options.settings)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Gate the landing tables, then publish the marts or quarantine the run."""
-    report = refresh_marts(Warehouse(spark, options.warehouse), options.data, options.run_id)
+    warehouse = Warehouse(spark, options.warehouse)
+    report = refresh_marts(warehouse, options.data, options.run_id, options.settings)
     report.show(truncate=60)
     return 0 if report.first()["decision"] == PUBLISH else CHECK_FAILED
 
@@ -115,7 +128,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if kind is LiveScoring:
         extras["model_dir"] = options.model_dir
     warehouse = Warehouse(spark, options.warehouse)
-    job = kind(warehouse, options.checkpoint, batch_bytes=options.batch_bytes, **extras)
+    job = kind(warehouse, options.checkpoint, options.settings, options.batch_bytes, **extras)
     source = kafka.subscribe(spark, options.brokers) if options.brokers else job.open(options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
     job.start(source, every).awaitTermination()
@@ -130,8 +143,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read a dashboard page from the published marts."""
-    mart, page = PAGES[options.page]
-    _deliver(page(Warehouse(spark, options.warehouse).read(mart)), options)
+    mart, *steps = PAGES[options.page]
+    rows = Warehouse(spark, options.warehouse).read(mart)
+    for step in steps:
+        rows = step(rows)
+    _deliver(rows, options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -156,6 +172,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _read_settings(path: str) -> Settings:
+    return Settings.from_toml(Path(path).read_text(encoding="utf-8"))
+
+
 def _summary(function) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -199,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     ending.add_argument("--every", type=float, help="keep running, one batch in so many seconds")
     ending.add_argument("--close", action="store_true", help="the input has ended: emit all rows")
 
+    for sub in (build, refresh, stream):
+        sub.add_argument("--settings", type=_read_settings, default=DEFAULTS, metavar="TOML_FILE")
+
     command(_publish, needs=["data"]).add_argument("--brokers", required=True)
     command(_page, needs=["warehouse"], delivers=True).add_argument("page", choices=PAGES)
 

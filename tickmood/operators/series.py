@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import evaluate_once
 from tickmood.operators.totals import Total, count_of
 from tickmood.schemas import ASSET, SEQ, TIME
-from tickmood.settings import min_segment_rows
+from tickmood.settings import min_segment_rows, shuffle_partitions
 
 MAX_SEGMENTS = 32_768
 
@@ -250,8 +250,7 @@ def with_position(
 
 
 def _segment_rows(spark: SparkSession, total: int) -> int:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * partitions)
+    segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
     return max(min_segment_rows(spark), total // segments)
 
 

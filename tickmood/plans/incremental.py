@@ -37,7 +37,6 @@ from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
 MART_POSTS = "mart_posts"
-MART_INPUT_TAILS = "mart_input_tails"
 
 _MARK = LandingMark("panic_mart_landed_before")
 _TOLERANCE = 1e-9
@@ -52,7 +51,7 @@ def absorb_arrivals(
     the fact table itself; the posts' scores are stored beside it.
     """
     inputs = arrivals.select(FEED, SEQ, TIME, ASSET, PRICE, VOLUME, SCORE)
-    stale = find_stale_parts(draft, MART_INPUT_TAILS, inputs, settings, (FEED, ASSET))
+    stale = find_stale_parts(draft, fact_table, inputs, settings, (FEED, ASSET))
     new_ticks, new_posts = split_feeds(inputs)
     tick_context, post_context = split_feeds(stale.context)
     ticks = stack(stale.with_stored(draft, fact_table, new_ticks), tick_context)

@@ -60,19 +60,22 @@ class StaleParts:
 
 def find_stale_parts(
     draft: Draft,
-    tails_table: str,
+    mart: str,
     arrivals: DataFrame,
     settings: Settings,
     keys: Sequence[str] = (ASSET,),
     resolve: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StaleParts:
-    """Add placed ``arrivals`` to the stored tails and tell which parts they change.
+    """Add placed ``arrivals`` to a mart's tails and tell which of its parts they change.
 
     ``keys`` name a series. Arrivals may replace stored rows, but not each other; ``resolve`` then
-    picks the survivors.
+    picks the survivors. The mart must be patched in the same draft.
     """
     width, lookback = settings.mart_period, settings.lookback
+    tails_table = f"{mart}_tails"
     layout = [in_micros(width), lookback]
+    if draft.written_in(mart) != draft.written_in(tails_table):
+        raise ValueError(f"another job has written {mart}; give this one its own warehouse")
     if width % settings.sentiment_bucket:
         raise ValueError("a mart period must hold a whole number of sentiment buckets")
     if draft.progress.setdefault(f"{tails_table}.layout", layout) != layout:

@@ -17,7 +17,6 @@ from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 
 CURRENT_ANOMALIES = "current_anomalies"
-CURRENT_ANOMALY_TAILS = "current_anomaly_tails"
 
 _MARK = LandingMark("current_anomalies_landed_before")
 _TICK_COLUMNS = (ASSET, TIME, SEQ, PRICE, VOLUME, LANDED, "versions")
@@ -57,9 +56,7 @@ def upsert_landings(warehouse: Warehouse, ticks: DataFrame, settings: Settings =
 
 
 def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> None:
-    stale = find_stale_parts(
-        draft, CURRENT_ANOMALY_TAILS, arrivals, settings, resolve=latest_versions
-    )
+    stale = find_stale_parts(draft, CURRENT_ANOMALIES, arrivals, settings, resolve=latest_versions)
     ticks = stack(stale.with_stored(draft, CURRENT_ANOMALIES, arrivals), stale.context)
     series = Series.plan(ticks, order=(TIME,), before=settings.lookback)
     # A time has at most a stored row and an arrival, so one sort serves to merge and to measure.

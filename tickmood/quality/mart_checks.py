@@ -3,13 +3,14 @@
 They are stricter than the gate, which lets null volumes, null texts and unknown tags through.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.models.layers import STAGED_PRICES, STAGED_SENTIMENT, Layers
 from tickmood.operators.unions import stack
+from tickmood.quality.rules import duplicate_grain
 from tickmood.schemas import (
     ANOMALY,
     ANOMALY_MART,
@@ -41,11 +42,6 @@ UNIQUE = {ASSET_DIMENSION: ("asset_key", ASSET), ANOMALY_MART: ("anomaly_key",)}
 TRACKED_ONLY = (STAGED_PRICES, STAGED_SENTIMENT, ASSET_DIMENSION, PANIC_MART)
 
 
-def duplicate_grain(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their number of ``copies``; nulls are equal."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
-
-
 def out_of_bounds(panic: DataFrame) -> DataFrame:
     """The rows of the panic mart whose index lies outside [0, 1]."""
     return panic.where(~F.col(PANIC).between(0, 1))

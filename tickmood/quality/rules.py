@@ -17,13 +17,13 @@ FAILED_RULES = "failed_rules"
 class Rule:
     """A row breaks the rule if ``holds`` is false, not null, for the value in ``column``.
 
-    With a one-column ``allowed`` table, ``holds`` gets whether that table lists the value.
+    With a one-column ``lookup`` table, ``holds`` gets whether that table lists the value.
     """
 
     name: str
     column: str
     holds: Callable[[Column], Column]
-    allowed: DataFrame | None = None
+    lookup: DataFrame | None = None
 
 
 def expect_not_null(name: str, column: str) -> Rule:
@@ -64,6 +64,17 @@ def expect_length(name: str, column: str, minimum: int) -> Rule:
     return Rule(name, column, lambda value: F.length(value) >= minimum)
 
 
+def expect_unique(name: str, column: str, among: DataFrame) -> Rule:
+    """The value occurs only once ``among`` some rows, usually those that are checked."""
+    repeated = duplicate_grain(among, [column]).select(column)
+    return Rule(name, column, lambda is_repeated: ~is_repeated, repeated)
+
+
+def duplicate_grain(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, with their number of ``copies``; nulls are equal."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where("copies > 1")
+
+
 def with_failed_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``failed_rules``: the names of the rules that the row breaks, in alphabetical order."""
     checked, broken = _check(rows, rules)
@@ -110,7 +121,7 @@ def run_contract(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _check(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[str, Column]]:
-    """The rows joined to the allow-lists, and per rule whether a row breaks it."""
+    """The rows joined to the lookups, and per rule whether a row breaks it."""
     broken = {}
     for index, rule in enumerate(rules):
         if rule.name in broken:
@@ -118,9 +129,9 @@ def _check(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, dict[str,
         value = F.col(rule.column)
         if isinstance(rows.schema[rule.column].dataType, DoubleType | FloatType):
             value = F.when(~F.isnan(value), value)
-        if rule.allowed is not None:
+        if rule.lookup is not None:
             listed = f"_listed{index}"
-            rows = rows.join(rule.allowed.toDF(listed).distinct(), value == F.col(listed), "left")
+            rows = rows.join(rule.lookup.toDF(listed).distinct(), value == F.col(listed), "left")
             value = F.when(value.isNotNull(), F.col(listed).isNotNull())
         broken[rule.name] = ~F.coalesce(rule.holds(value), F.lit(True))
     return rows, broken

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickmood.session import session_setting
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Without it a cached result keeps every shuffle partition, and each becomes a file when written.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused location inside the session's checkpoint folder."""
@@ -30,8 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows and keep them for the block. Lost parts are computed again."""
+    with session_setting(rows.sparkSession, _ADAPT_CACHED_PLANS, True):
+        rows.persist()
     try:
-        rows.persist().count()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -10,7 +11,6 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -22,3 +22,14 @@ def open_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master comes from ``spark-submit`` unless overridden."""
     conf = SparkConf().setAll(list({**RECOMMENDED, **(overrides or {})}.items()))
     return SparkSession.builder.appName("tickmood").config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of Spark's own settings for the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

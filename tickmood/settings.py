@@ -1,10 +1,13 @@
 """Parameters of the measures, and the session settings that bound the work of one task."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Self
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_SEGMENT_ROWS = "spark.tickmood.minSegmentRows"
 MAX_LOCAL_ROWS = "spark.tickmood.maxLocalRows"
 
@@ -34,6 +37,19 @@ class Settings:
     alert_cooldown: timedelta = timedelta(minutes=15)
     silence_after: timedelta = timedelta(minutes=5)
 
+    def __post_init__(self):
+        if self.frame_rows < 1:
+            raise ValueError("a frame holds at least one row")
+
+    @classmethod
+    def from_toml(cls, text: str) -> Self:
+        """The defaults with some fields changed. Durations are given in seconds."""
+        values = tomllib.loads(text)
+        for name, value in values.items():
+            if isinstance(getattr(cls, name, None), timedelta):
+                values[name] = timedelta(seconds=value)
+        return cls(**values)
+
     @property
     def lookback(self) -> int:
         """How many earlier rows a row's measures depend on."""
@@ -43,6 +59,11 @@ class Settings:
 DEFAULTS = Settings()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def min_segment_rows(spark: SparkSession) -> int:
     """The length up to which a series is never cut into segments."""
     return int(spark.conf.get(MIN_SEGMENT_ROWS, "32768"))

@@ -79,6 +79,10 @@ class Release:
         """Whether the table has ever been written."""
         return name in self._tables
 
+    def written_in(self, name: str) -> int | None:
+        """The number of the release that last wrote the table, if any did."""
+        return self._tables.get(name, {}).get("release")
+
     def partitions(self, name: str) -> list[str]:
         """The partition values of a table, as text and in order."""
         return sorted(self._tables[name]["partitions"])
@@ -128,7 +132,7 @@ class Draft(Release):
         self._unchanged = self._manifest()
 
     def write(self, writes: Mapping[str, Write]) -> None:
-        """Write tables, as concurrent Spark jobs."""
+        """Write tables, as concurrent Spark jobs. A draft writes each table at most once."""
         saves = [partial(self._save, name, write) for name, write in writes.items()]
         for name, folders in zip(writes, side_by_side(self.spark, *saves)):
             self._record(name, writes[name], folders)
@@ -170,7 +174,8 @@ class Draft(Release):
         for label, folder in written.items():
             earlier = partitions.get(label, []) if write.mode == "append" else []
             partitions[label] = [*earlier, folder]
-        self._tables[name] = {"schema": write.rows.schema.jsonValue(), "partitions": partitions}
+        schema = write.rows.schema.jsonValue()
+        self._tables[name] = {"schema": schema, "partitions": partitions, "release": self.number}
 
     def _locate(self, folder: str) -> str:
         if folder.startswith(self._name):

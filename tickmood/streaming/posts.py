@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickmood.functions.clock import MICROSECOND, date_of, from_micros, in_micros, micros
 from tickmood.functions.columns import settled
@@ -17,6 +18,8 @@ from tickmood.operators.totals import count_of, max_of, min_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, PRICE, SCORE, SENTIMENT_FEED, SEQ, TIME
 from tickmood.scratch import cached
+from tickmood.session import session_setting
+from tickmood.settings import SHUFFLE_PARTITIONS, shuffle_partitions
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 from tickmood.streaming.jobs import EventTimeJob, StreamJob, is_on_time
 
@@ -66,6 +69,13 @@ class MoodWindows(StreamJob):
     feeds = (SENTIMENT_FEED,)
     output_mode = "update"
 
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        # Every batch commits one state store per shuffle partition, so one per core is enough.
+        spark = stream.sparkSession
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        with session_setting(spark, SHUFFLE_PARTITIONS, stores):
+            return super().start(stream, every)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         tolerance = self.settings.clock_tolerance
         length = f"{in_micros(self.settings.mood_window)} microseconds"
