@@ -42,7 +42,15 @@ ODD_PAYLOADS = (
     b'{"asset_tag": "HOT", "timestamp": "2025"}',
     b'{"asset_tag": "HOT", "timestamp": null, "relay": {"price": "n/a"}}',
 )
-ODD_LINES = ("", "timestamp,ticker,price,volume", "too,few", "31/02/2025,HOT,1,1", ",,,", ",,,,")
+ODD_LINES = (
+    "",
+    "timestamp,ticker,price,volume",
+    "too,few",
+    "31/02/2025,HOT,1,1",
+    ",,,",
+    ",,,,",
+    "," * 21_000,
+)
 
 
 def awkward_tables(seed=7):

@@ -131,6 +131,16 @@ def test_a_bad_row_blocks_the_refresh_until_it_is_set_aside(spark, tmp_path, war
     assert warehouse.read(QUARANTINED_ROWS).count() == 1
 
 
+def test_a_repeated_tick_passes_the_gate_but_fails_the_model_checks(spark, tmp_path, capsys):
+    write_tables(tmp_path, **CLEAN)
+    data = write_tables(tmp_path, raw_market_prices=[tick(3, 1, 9.0)])
+    assert CheckedFeed.read(spark, data, PRICE_FEED).success
+    assert main(["check", "--data", data]) == CHECK_FAILED
+    shown = capsys.readouterr().out
+    assert (shown.count("true"), shown.count("false")) == (22, 1)
+    assert "1 violations" in shown
+
+
 @pytest.mark.parametrize("damage", ["missing", "corrupt"])
 def test_an_unreadable_feed_quarantines_the_run(spark, tmp_path, warehouse, damage):
     data = write_tables(tmp_path, raw_market_prices=[tick(1, 0, 1.0)], tracked_assets=TRACKED)

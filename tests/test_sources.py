@@ -73,6 +73,7 @@ def test_each_bad_message_gets_the_first_reason_that_applies(spark):
         b'{"ticker": "A", "price": "1d"}': "bad_number",
         b'{"ticker": "A", "volume": ""}': "bad_number",
         b'{"ticker": "A", "price": "?", "price": 2}': None,
+        b'{"ticker": "A", "price": -1e999}': None,
         b' {"asset_tag": "", "sentiment_score": "?"}\n': None,
     }
     decoded = decode(spark, *[message(offset, value) for offset, value in enumerate(reasons)])
@@ -146,7 +147,7 @@ def test_ticks_survive_the_trip_through_kafka_records(strained):
 def test_any_text_survives_the_trip_through_csv(spark, quoting):
     pieces = ['"', ",", "\\", " ", "é"]
     texts = ["".join(text) for n in range(1, 6) for text in itertools.product(pieces, repeat=n)]
-    texts += ["#hash", "\ttab\t", "null", "\U0001f600" * 30_000]
+    texts += ["#hash", "\ttab\t", "null", "\U0001f600," * 30_000]
     lines = []
     for text in texts:
         line = io.StringIO()

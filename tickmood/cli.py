@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickmood.catalog import CATALOG
 from tickmood.models.layers import Layers
 from tickmood.models.staging import read_posts, read_ticks
-from tickmood.plans.build import build_marts, read_asset_names
+from tickmood.plans.build import build_marts, read_asset_names, rebuild_marts
 from tickmood.plans.refresh import refresh_marts
 from tickmood.plans.replay import landed_messages
 from tickmood.quality.gate import PUBLISH
@@ -107,11 +107,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Test the staging layer and the published marts."""
-    release = Warehouse(spark, options.warehouse).current()
-    raw_dir = options.warehouse if release.has(RAW_PRICES) else options.data
+    """Test the staging layer and a warehouse's marts, or without one freshly built marts."""
+    warehouse = Warehouse.at(spark, options.warehouse)
+    release, tracked = warehouse.current(), read_asset_names(spark, options.data)
+    raw_dir = warehouse.root if release.has(RAW_PRICES) else options.data
     layers = Layers(read_ticks(spark, raw_dir), read_posts(spark, raw_dir))
-    outcomes = materialize(check_release(layers, release, read_asset_names(spark, options.data)))
+    if options.warehouse is None:
+        release = rebuild_marts(warehouse, layers, tracked)
+    outcomes = materialize(check_release(layers, release, tracked))
     outcomes.orderBy("passed", "model", "column_name", "rule").show(100, truncate=False)
     violations = find_violations(release.read(PANIC_MART)).count()
     print(f"{violations} violations of the panic mart's invariants")
@@ -205,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, needs=["data", "warehouse"])
     refresh.add_argument("--run-id", help="the same for each retry of a run")
 
-    command(_check, needs=["data", "warehouse"])
+    command(_check, needs=["data"], takes=["warehouse"])
 
     stream = command(_stream, needs=["warehouse"])
     stream.add_argument("job", choices=STREAM_JOBS)

@@ -4,6 +4,8 @@ Each gives null for input that it cannot read. Spark's own casts are more lenien
 ``NaN``, ``1d`` or a bare year, and its JSON reader ignores whatever follows the first value.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def read_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def read_json_number(field: Column) -> Column:
+    """A field of :func:`read_json_fields` that is a number or a quoted number."""
+    # Spark renders a JSON number beyond the range of doubles as "Infinity", quotes included.
+    overflowed = F.when(field == '"Infinity"', math.inf).when(field == '"-Infinity"', -math.inf)
+    return overflowed.otherwise(read_number(field))
+
+
 def read_local_time(text: Column) -> Column:
     """An ISO 8601 date and time without a zone; the fraction is optional."""
     return F.when(text.rlike(rf"{_LOCAL_TIME}\z"), text.try_cast("timestamp_ntz"))
@@ -29,7 +38,7 @@ def read_local_time(text: Column) -> Column:
 
 def read_utc_time(text: Column) -> Column:
     """An ISO 8601 date and time converted to UTC; no zone means UTC."""
-    in_utc = from_micros(F.unix_micros(text.try_cast("timestamp")))
+    in_utc = from_micros(F.unix_micros(text.try_cast("timestamp_ltz")))
     return F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), in_utc).otherwise(read_local_time(text))
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, MICROSECOND, date_of
+from tickmood.functions.clock import DAY, MICROSECOND, date_of, time_literal
 from tickmood.models.rolling import add_price_measures
 from tickmood.models.staging import last_landing, read_ticks, valid_ticks
 from tickmood.operators.series import Series
@@ -35,17 +35,20 @@ def latest_versions(ticks: DataFrame, *within: Column) -> DataFrame:
     )
 
 
-def upsert_landings(warehouse: Warehouse, ticks: DataFrame, settings: Settings = DEFAULTS) -> None:
+def upsert_landings(
+    warehouse: Warehouse, ticks: DataFrame, settings: Settings = DEFAULTS, max_steps: int = 14
+) -> None:
     """Upsert the valid ticks landed since the last run, one landing date per release.
 
-    A run that stops resumes with the next date, and applying a date again changes nothing.
+    A run that stops resumes with the next date, and applying a date again changes nothing. Of a
+    backlog of more than ``max_steps`` days, all older dates go into the first step together.
     """
     counted = valid_ticks(ticks).withColumn("versions", F.lit(1).cast("bigint"))
     waiting = _MARK.pending(warehouse.current(), counted).select(*_TICK_COLUMNS)
-    landed_on = date_of(LANDED)
-    by_date = Write(latest_versions(waiting, landed_on), partition=landed_on, rebalance=True)
-    queue = Warehouse.at(warehouse.spark).publish({"ticks": by_date})
-    end = last_landing(queue.read("ticks")) + MICROSECOND
+    end = last_landing(waiting) + MICROSECOND
+    step = date_of(F.greatest(LANDED, time_literal(end - (max_steps - 1) * DAY)))
+    by_step = Write(latest_versions(waiting, step), partition=step, rebalance=True)
+    queue = Warehouse.at(warehouse.spark).publish({"ticks": by_step})
     for landing_date in queue.partitions("ticks"):
         with warehouse.drafting() as draft:
             _upsert(draft, queue.read("ticks", [landing_date]), settings)

@@ -5,7 +5,7 @@ nothing is trimmed. Records have ``file_name``, ``line_no``, ``line_text``, the
 and a ``reason``, which is null if they can be loaded.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once
@@ -16,6 +16,7 @@ from tickmood.scratch import materialize
 from tickmood.sources.tables import has_table, on_all_cores, read_table
 
 _MALFORMED = "_malformed"
+_MAX_FIELDS = 20_000
 _DIALECT = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": _MALFORMED}
 _READERS = {
     "timestamp_ntz": (read_local_time, "bad_timestamp"),
@@ -30,7 +31,7 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     as_texts = ", ".join(f"{name} string" for name in (*fields, _MALFORMED))
     split = evaluate_once(
         lines.where((F.col("line_no") != 1) & (F.col("line_text") != "")),
-        _texts=F.from_csv("line_text", as_texts, _DIALECT),
+        _texts=F.from_csv(_parsable(F.col("line_text")), as_texts, _DIALECT),
     )
     values = {name: texts[name] for name in fields}
     reason = F.when(texts[_MALFORMED].isNotNull(), "wrong_field_count")
@@ -42,6 +43,13 @@ def parse_lines(lines: DataFrame, feed: str) -> DataFrame:
     return evaluate_once(split, **values).withColumn("reason", reason).drop("_texts")
 
 
+def _parsable(line: Column) -> Column:
+    """The line, or a stand-in with a wrong field count if it would make the parser raise."""
+    separators = F.regexp_replace(line, '"[^"]*"|[^,]', "")
+    is_too_wide = (F.octet_length(line) >= _MAX_FIELDS) & (F.length(separators) >= _MAX_FIELDS)
+    return F.when(is_too_wide, ",").otherwise(line)
+
+
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at a path, each with a unique ``seq``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once, finite
-from tickmood.functions.parsing import read_json_fields, read_number, read_utc_time, read_utf8
+from tickmood.functions.parsing import read_json_fields, read_json_number, read_utc_time, read_utf8
 from tickmood.schemas import (
     FEED_FIELDS,
     FEED_MESSAGES,
@@ -55,7 +55,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         asset=resolve_ticker(F.when(is_tick, payload["ticker"]), payload["asset_tag"]),
         text_payload=F.when(~is_tick, payload["text_payload"]),
         source=F.when(~is_tick, payload["source"]),
-        **{name: read_number(text) for name, text in numbers.items()},
+        **{name: read_json_number(text) for name, text in numbers.items()},
     )
     reason = (
         F.when(payload.isNull(), "bad_json")
