@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from tests.support import at, tick, write_tables
 from tickmood.analytics.backtests import point_in_time_panic
 from tickmood.learning.weights import later_losses
 from tickmood.models.marts import panic_index, tick_signals
 from tickmood.models.staging import read_posts, read_ticks, read_valid_feeds
+from tickmood.plans.progress import LandingMark
 from tickmood.quality.contracts import raw_price_contract
 from tickmood.serving.explore import asset_series
 from tickmood.serving.latest import recent_volatility
@@ -53,6 +55,21 @@ def test_a_contract_checks_all_rules_in_one_scan_and_shuffles_no_rows(spark, sam
     assert count(steps_above_the_ticks(plan), "Exchange hashpartitioning") == 0
 
 
+def test_landings_that_are_applied_are_skipped_in_the_scan(spark, tmp_path, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    for first in (0, 100, 200):
+        ticks = [tick(seq, seq, 1.0) for seq in range(first, first + 100)]
+        data = write_tables(tmp_path, raw_market_prices=ticks)
+    mark = LandingMark("applied")
+    with warehouse.drafting() as draft:
+        mark.advance(draft, at(250))
+    waiting, _ = mark.pending(warehouse.current(), read_ticks(session, data))
+    assert len(waiting.collect()) == 50
+    scan = waiting._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_the_newest_rows_are_trimmed_before_the_shuffle(spark, sample_dir):
     plan = main_plan(recent_volatility(spark, sample_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan)

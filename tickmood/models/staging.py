@@ -111,14 +111,9 @@ def read_valid_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return read_valid_ticks(spark, data_dir), read_valid_posts(spark, data_dir)
 
 
-def last_landing(rows: DataFrame) -> datetime:
-    """When the last row landed; the start of 1970 if there is none."""
-    return rows.agg(F.max(LANDED)).first()[0] or EPOCH
-
-
 def last_landing_midnight(rows: DataFrame) -> datetime:
     """The start of the last landing date, which parts the history from the newest day."""
-    return floor_time(last_landing(rows), DAY)
+    return floor_time(rows.agg(F.max(LANDED)).first()[0] or EPOCH, DAY)
 
 
 def merge_feeds(ticks: DataFrame, posts: DataFrame) -> DataFrame:

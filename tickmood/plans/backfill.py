@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MICROSECOND, date_of
+from tickmood.functions.clock import date_of
 from tickmood.functions.columns import finite
-from tickmood.models.staging import last_landing
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
 from tickmood.schemas import PRICE_FEED, RAW_PRICES, SEQ
@@ -31,7 +30,7 @@ def merge_backfill(warehouse: Warehouse, landed: DataFrame, records: DataFrame)
     has_key = F.col("ticker").isNotNull() & F.col("timestamp").isNotNull()
     keyed_or_not = records.withColumn("reason", F.coalesce("reason", F.when(~has_key, "no_key")))
     with warehouse.drafting() as draft, cached(keyed_or_not) as lines:
-        ticks = _MARK.pending(draft, landed)
+        ticks, end = _MARK.pending(draft, landed)
         offers = stack(
             ticks.where(has_key).select(*_KEY, _offer(SEQ).alias("tick")),
             lines.where("reason IS NULL").select(
@@ -52,7 +51,7 @@ def merge_backfill(warehouse: Warehouse, landed: DataFrame, records: DataFrame)
                 ),
             }
         )
-        _MARK.advance(draft, last_landing(ticks) + MICROSECOND)
+        _MARK.advance(draft, end)
 
 
 def _offer(*precedence: str) -> Column:

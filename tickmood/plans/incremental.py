@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, MICROSECOND, floor_time, time_literal
+from tickmood.functions.clock import time_literal
 from tickmood.models.marts import PANIC_COLUMNS, tick_signals
 from tickmood.models.staging import (
-    last_landing,
+    last_landing_midnight,
     merge_feeds,
     read_posts,
     read_ticks,
@@ -71,12 +71,14 @@ def refresh_panic_mart(
 
     Takes the rows landed before ``until``, by default all.
     """
-    until = until or last_landing(merge_feeds(ticks, posts)) + MICROSECOND
-    valid = merge_feeds(valid_ticks(ticks), valid_posts(posts))
     with warehouse.drafting() as draft:
-        if until <= _MARK.position(draft):
+        new_ticks, ticks_end = _MARK.pending(draft, ticks)
+        new_posts, posts_end = _MARK.pending(draft, posts)
+        until = min(until or datetime.max, max(ticks_end, posts_end))
+        if until <= _MARK.position(draft) and draft.has(PANIC_MART):
             return []
-        arrivals = _MARK.pending(draft, valid).where(F.col(LANDED) < time_literal(until))
+        valid = merge_feeds(valid_ticks(new_ticks), valid_posts(new_posts))
+        arrivals = valid.where(F.col(LANDED) < time_literal(until))
         stale, signals = absorb_arrivals(draft, arrivals, PANIC_MART, settings)
         draft.write({PANIC_MART: stale.patch(draft, PANIC_MART, signals.select(*PANIC_COLUMNS))})
         _MARK.advance(draft, until)
@@ -113,8 +115,7 @@ def incremental_panic_refresh(
     """Merge the last landing date into the panic mart of all earlier ones; report what changed."""
     warehouse = Warehouse.at(spark, target)
     ticks, posts = read_ticks(spark, data_dir), read_posts(spark, data_dir)
-    latest = last_landing(merge_feeds(ticks, posts))
-    refresh_panic_mart(warehouse, ticks, posts, until=floor_time(latest, DAY))
+    refresh_panic_mart(warehouse, ticks, posts, last_landing_midnight(merge_feeds(ticks, posts)))
     before = warehouse.current()
-    periods = refresh_panic_mart(warehouse, ticks, posts, until=latest + MICROSECOND)
+    periods = refresh_panic_mart(warehouse, ticks, posts)
     return panic_changes(before, warehouse.current(), periods)

@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import time_literal
-from tickmood.schemas import LANDED
+from tickmood.functions.clock import MICROSECOND, time_literal
+from tickmood.schemas import LANDED, SEQ
 from tickmood.sources.warehouse import Draft, Release
 
 
@@ -24,9 +24,18 @@ class LandingMark:
         """Where the mark stands in a release."""
         return release.progress_time(self.name)
 
-    def pending(self, release: Release, rows: DataFrame) -> DataFrame:
-        """The rows that are not applied yet."""
-        return rows.where(F.col(LANDED) >= time_literal(self.position(release)))
+    def pending(self, release: Release, rows: DataFrame) -> tuple[DataFrame, datetime]:
+        """One feed's rows that are not applied yet, and where the mark stands once they are.
+
+        Spark skips no Parquet row groups on a zoneless time, but it does on a number. So two
+        columns are scanned once, and every later scan starts at the least waiting ``seq``.
+        """
+        since = self.position(release)
+        waiting = rows.where(F.col(LANDED) >= time_literal(since))
+        least_seq, last_landed_at = waiting.agg(F.min(SEQ), F.max(LANDED)).first()
+        if last_landed_at is None:
+            return waiting.where(F.lit(False)), since
+        return waiting.where(F.col(SEQ) >= least_seq), last_landed_at + MICROSECOND
 
     def advance(self, draft: Draft, until: datetime) -> None:
         """Note that all rows landed before ``until`` are applied."""

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, MICROSECOND, date_of, time_literal
+from tickmood.functions.clock import DAY, date_of, time_literal
 from tickmood.models.rolling import add_price_measures
-from tickmood.models.staging import last_landing, read_ticks, valid_ticks
+from tickmood.models.staging import read_ticks, valid_ticks
 from tickmood.operators.series import Series
 from tickmood.operators.unions import stack
 from tickmood.plans.progress import LandingMark
@@ -44,8 +44,7 @@ def upsert_landings(
     backlog of more than ``max_steps`` days, all older dates go into the first step together.
     """
     counted = valid_ticks(ticks).withColumn("versions", F.lit(1).cast("bigint"))
-    waiting = _MARK.pending(warehouse.current(), counted).select(*_TICK_COLUMNS)
-    end = last_landing(waiting) + MICROSECOND
+    waiting, end = _MARK.pending(warehouse.current(), counted.select(*_TICK_COLUMNS))
     step = date_of(F.greatest(LANDED, time_literal(end - (max_steps - 1) * DAY)))
     by_step = Write(latest_versions(waiting, step), partition=step, rebalance=True)
     queue = Warehouse.at(warehouse.spark).publish({"ticks": by_step})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import LONG_AGO, date_of, time_literal
+from tickmood.functions.clock import date_of, micros
 from tickmood.operators.unions import stack
 from tickmood.schemas import (
     FEED_MESSAGES,
@@ -76,15 +76,15 @@ class Deduplication(MessageJob):
     name = "deduplication"
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        dates, earliest = batch.agg(
-            F.collect_set(date_of("broker_time")), F.min("broker_time")
-        ).first()
-        known = draft.read(FEED_MESSAGES, dates, like=batch).where(
-            F.col("broker_time") >= time_literal(earliest or LONG_AGO)
-        )
+        # Spark skips Parquet row groups on a number, but not on a zoneless time.
+        batch = batch.withColumn("broker_micros", micros("broker_time"))
+        date = date_of("broker_time")
+        dates, earliest = batch.agg(F.collect_set(date), F.min("broker_micros")).first()
+        known = draft.read(FEED_MESSAGES, dates, like=batch)
+        known = known.where(F.col("broker_micros") >= F.lit(earliest))
         new = batch.dropDuplicates(list(MESSAGE_ID)).join(known, list(MESSAGE_ID), "left_anti")
         is_scattered = len(dates) > _MAX_DATES_PER_TASK
-        draft.write({FEED_MESSAGES: Write(new, "append", date_of("broker_time"), is_scattered)})
+        draft.write({FEED_MESSAGES: Write(new, "append", date, rebalance=is_scattered)})
 
 
 def ingest_feeds_to_landing(
@@ -102,4 +102,5 @@ def stream_deduplicate_messages(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Turn at-least-once delivery into a log that holds every broker message exactly once."""
-    return Deduplication(Warehouse.at(spark, target)).run_to_end(data_dir).read(FEED_MESSAGES)
+    release = Deduplication(Warehouse.at(spark, target)).run_to_end(data_dir)
+    return release.read(FEED_MESSAGES).drop("broker_micros")
