@@ -1,6 +1,8 @@
 """Stored tables after reruns, late rows and corrections."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import ParseException
@@ -9,6 +11,7 @@ from tests.awkward_data import awkward_tables
 from tests.support import (
     assert_same_table,
     by_key,
+    message,
     post,
     records,
     run_sql,
@@ -17,7 +20,8 @@ from tests.support import (
     tick,
     write_tables,
 )
-from tickmood.cli import main
+from tickmood.catalog import CATALOG
+from tickmood.cli import PAGES, main
 from tickmood.functions.clock import HOUR
 from tickmood.models.marts import panic_index
 from tickmood.models.staging import read_posts, read_ticks, valid_posts, valid_ticks
@@ -27,15 +31,16 @@ from tickmood.plans.backfill import (
     SKIPPED_TICKS,
     merge_price_backfill,
 )
-from tickmood.plans.build import panic_index_mart
+from tickmood.plans.build import build_marts, panic_index_mart
 from tickmood.plans.compaction import compact
 from tickmood.plans.incremental import incremental_panic_refresh, panic_changes, refresh_panic_mart
 from tickmood.plans.load import REJECTED_LINES, load_price_csv
-from tickmood.plans.replay import dead_letter_messages, replay_missing_ticks
+from tickmood.plans.replay import dead_letter_messages, replay_missing_ticks, replay_ticks
 from tickmood.plans.upsert import CURRENT_ANOMALIES, upsert_anomalies, upsert_landings
 from tickmood.schemas import (
     ANOMALY,
     ASSET,
+    FEED_MESSAGES,
     LANDED,
     LANDING_TABLES,
     MARTS,
@@ -44,11 +49,12 @@ from tickmood.schemas import (
     PRICE_FEED,
     RAW_PRICES,
     SEQ,
+    TABLE_SCHEMAS,
     VOLATILITY,
 )
 from tickmood.serving.explore import asset_series, query
 from tickmood.settings import Settings
-from tickmood.sources.tables import read_table
+from tickmood.sources.tables import literal_table, read_table
 from tickmood.sources.warehouse import Warehouse
 from tickmood.sql import plain_sql
 from tickmood.streaming.end_to_end import INVALID_ROWS, messages_to_scorecard
@@ -146,6 +152,15 @@ def test_a_second_replay_appends_nothing(spark, awkward_dir, warehouse):
     assert None not in landed.values()
 
 
+def test_a_replay_into_ingested_tables_continues_their_numbering(spark, tmp_path, warehouse):
+    first, lost, later = (message(n, {"ticker": "AAA", "price": n}) for n in (1, 2, 3))
+    Ingestion(warehouse).run_to_end(write_tables(tmp_path, feed_messages=[first]))
+    replay_ticks(warehouse, literal_table(spark, [first, lost], TABLE_SCHEMAS[FEED_MESSAGES]))
+    landed = Ingestion(warehouse).run_to_end(write_tables(tmp_path, feed_messages=[later]))
+    prices = by_key(landed.read(RAW_PRICES), SEQ, "price")
+    assert [prices[seq] for seq in sorted(prices)] == [1, 2, 3]
+
+
 def test_dead_letters_are_stored_once_and_outlive_the_log(spark, awkward_dir, empty_dir, warehouse):
     letters = dead_letter_messages(spark, awkward_dir, warehouse.root)
     assert_same_table(dead_letter_messages(spark, awkward_dir, warehouse.root), letters)
@@ -181,6 +196,24 @@ def test_a_query_cannot_write(spark, statement):
         query(spark, statement)
 
 
+def test_pages_of_the_published_marts_equal_those_from_the_landing_tables(
+    spark, awkward_dir, tmp_path, warehouse
+):
+    with pytest.raises(SystemExit, match="has no table"):
+        main(["page", "asset_scorecard", "--warehouse", warehouse.root])
+    build_marts(warehouse, awkward_dir, "landing")
+    for page in PAGES:
+        output = str(tmp_path / page)
+        main(["page", page, "--warehouse", warehouse.root, "--output", output])
+        expected = run_sql(awkward_dir, plain_sql(CATALOG[page]))
+        assert_same_table(spark.read.parquet(output), expected)
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(CATALOG)
+
+
 def test_the_command_line_builds_and_reads_every_layer(spark, tmp_path, warehouse, capsys):
     ticks = [tick(1, 0, 1234.5), tick(2, 0, 7.0, "BBB")]
     data = write_tables(tmp_path, raw_market_prices=ticks, raw_sentiment=[post(1, 100, -1.0)])
@@ -189,7 +222,10 @@ def test_the_command_line_builds_and_reads_every_layer(spark, tmp_path, warehous
     folders = ["--data", data, "--warehouse", warehouse.root]
     assert main(["build", *folders, "--source", "landing", "--settings", str(settings)]) == 0
 
-    main(["page", "overview", "--warehouse", warehouse.root])
+    main(["status", "--warehouse", warehouse.root])
+    assert "dim_assets: 2 rows" in capsys.readouterr().out
+
+    main(["page", "asset_scorecard", "--warehouse", warehouse.root])
     shown = capsys.readouterr().out
     assert "$1,234.5" in shown and "0.125" in shown
 

@@ -46,7 +46,8 @@ def correlate_returns(ticks: DataFrame, min_minutes: int = 30) -> DataFrame:
     """Covariance and correlation of each two assets' minute returns, over their common minutes."""
     returns = materialize(minute_returns(ticks).select(ASSET, "minute", "log_return"))
     # Shifting a series changes neither result; centring it keeps the sums from cancelling.
-    centres = (
+    # The sketched medians are stored, so that a retried task shifts by the same amount.
+    centres = materialize(
         returns.groupBy(ASSET)
         .agg(F.count("*").alias("returns"), F.percentile_approx("log_return", 0.5).alias("centre"))
         .where(F.col("returns") >= min_minutes)

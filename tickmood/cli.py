@@ -59,10 +59,10 @@ STREAM_JOBS = {
 }
 
 PAGES = {
-    "overview": (PANIC_MART, overview),
-    "panic": (PANIC_MART, panic_page),
+    "asset_scorecard": (PANIC_MART, overview),
+    "recent_panic": (PANIC_MART, panic_page),
     "panic_tail": (PANIC_MART, panic_page, last_rows_per_asset),
-    "volatility": (ANOMALY_MART, volatility_page),
+    "recent_volatility": (ANOMALY_MART, volatility_page),
     "volatility_snapshot": (ANOMALY_MART, volatility_page, volatility_metrics),
     "ranked_anomalies": (ANOMALY_MART, volatility_page, flagged_rows),
 }
@@ -162,6 +162,16 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(query(spark, options.statement, dict(options.param)), options)
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show a warehouse's tables and how far its jobs have got."""
+    release = Warehouse(spark, options.warehouse).current()
+    print(f"release {release.number}" if release.number else "nothing is published yet")
+    for name in release.table_names:
+        print(f"{name}: {release.read(name).count()} rows")
+    for key, value in release.progress.items():
+        print(f"{key} = {value}")
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that only older releases read, for a retention job to expire."""
     for folder in Warehouse(spark, options.warehouse).unused_folders(options.keep):
@@ -233,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (run, sql):
         sub.add_argument("--param", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"))
 
+    command(_status, needs=["warehouse"])
     unused = command(_unused, needs=["warehouse"])
     unused.add_argument("--keep", type=int, default=2, help="releases that must stay readable")
     return parser

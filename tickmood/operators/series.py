@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import evaluate_once
 from tickmood.operators.totals import Total, count_of
 from tickmood.schemas import ASSET, SEQ, TIME
-from tickmood.settings import min_segment_rows, shuffle_partitions
+from tickmood.settings import min_split_rows, shuffle_partitions
 
 MAX_SEGMENTS = 32_768
 
@@ -79,7 +79,7 @@ class Series:
         whole = cls(keys, order)
         total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
         target = _segment_rows(rows.sparkSession, total or 0)
-        if not total or longest <= target:
+        if not total or longest <= max(target, min_split_rows(rows.sparkSession)):
             return whole
         return replace(whole, cuts=whole._choose_cuts(rows, target, before, after))
 
@@ -251,7 +251,7 @@ def with_position(
 
 def _segment_rows(spark: SparkSession, total: int) -> int:
     segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
-    return max(min_segment_rows(spark), total // segments)
+    return max(1, min_split_rows(spark) // _SEGMENTS_PER_PARTITION, total // segments)
 
 
 def _explode_segments(rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tickmood.schemas import (
     SENTIMENT_FEED,
     SEQ,
 )
-from tickmood.scratch import materialize
+from tickmood.scratch import cached, materialize
 from tickmood.sources.landing import stamp_landing
 from tickmood.sources.messages import (
     accepted_rows,
@@ -65,8 +65,9 @@ def replay_ticks(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
         landed = draft.read(RAW_PRICES)
         missing = materialize(find_missing_ticks(messages, landed))
         if not missing.isEmpty():
-            rows = stamp_landing(draft, missing).to(landed.schema)
-            draft.write({RAW_PRICES: Write(rows, "append")})
+            with cached(missing):
+                rows = stamp_landing(draft, missing).to(landed.schema)
+                draft.write({RAW_PRICES: Write(rows, "append")})
     return missing
 
 

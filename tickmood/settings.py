@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-MIN_SEGMENT_ROWS = "spark.tickmood.minSegmentRows"
+MIN_SPLIT_ROWS = "spark.tickmood.minSplitRows"
 MAX_LOCAL_ROWS = "spark.tickmood.maxLocalRows"
 
 
@@ -64,9 +64,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
-def min_segment_rows(spark: SparkSession) -> int:
+def min_split_rows(spark: SparkSession) -> int:
     """The length up to which a series is never cut into segments."""
-    return int(spark.conf.get(MIN_SEGMENT_ROWS, "32768"))
+    return int(spark.conf.get(MIN_SPLIT_ROWS, "32768"))
 
 
 def max_local_rows(spark: SparkSession) -> int:

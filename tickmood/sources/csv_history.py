@@ -53,14 +53,16 @@ def _parsable(line: Column) -> Column:
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the text files at a path, each with a unique ``seq``.
 
-    Large files are read in parallel splits. A first pass counts the lines of each split, so
-    numbering them takes no shuffle.
+    Large files are read in parallel splits, whose line counts give the numbers without a shuffle.
+    The lines are stored first, because a second read need not be split in the same places.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias(SEQ),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(path).select(
+            F.monotonically_increasing_id().alias(SEQ),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.col("value").alias("line_text"),
+        )
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     splits = materialize(

@@ -20,7 +20,7 @@ def stamp_landing(draft: Draft, rows: DataFrame) -> DataFrame:
     """Add a ``seq`` above all that the warehouse has given out, and a later ``landed_at``.
 
     Rows of one task keep their order, and nothing is shuffled. The rows are counted first, so
-    they must come straight from files or from the broker.
+    their tasks must be fixed, as those of a micro-batch or of cached rows are.
     """
     task = F.spark_partition_id().cast("bigint")
     index = F.monotonically_increasing_id() - task * _ROWS_PER_TASK
