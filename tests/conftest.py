@@ -51,6 +51,16 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), []))
 
 
+@pytest.fixture(scope="session")
+def setups(spark, strained, sample_dir, awkward_dir, empty_dir):
+    """Each data folder with the session to run it in."""
+    return {
+        "sample": (spark, sample_dir),
+        "awkward": (strained, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -76,17 +76,21 @@ def run_sql(data_dir, statement):
         return connection.sql(expand(statement)).to_arrow_table()
 
 
-@contextmanager
-def cases_in_background(request, compute):
-    """Start ``compute`` for each selected case that uses the requesting fixture.
-
-    On small data a Spark job mostly waits, so running several at once shortens the suite.
-    """
-    cases = [
+def selected_cases(request):
+    """The ``case`` of each test that is about to run and uses the requesting fixture."""
+    return [
         item.callspec.params["case"]
         for item in request.session.items
         if item.module is request.module and request.fixturename in item.fixturenames
     ]
+
+
+@contextmanager
+def in_background(compute, cases):
+    """A future of ``compute`` for each case.
+
+    On small data a Spark job mostly waits, so running several at once shortens the suite.
+    """
     pool = ThreadPoolExecutor(6)
     try:
         yield {case: pool.submit(compute, case) for case in dict.fromkeys(cases)}

@@ -16,6 +16,7 @@ from tests.brute_force import clip_repeatedly, garch_loss, roc_auc, solve_page_r
 from tests.support import (
     assert_same_table,
     by_key,
+    in_background,
     post,
     records,
     run_sql,
@@ -44,12 +45,41 @@ from tickmood.learning.thresholds import calibrate_anomaly_thresholds
 from tickmood.models.marts import tick_signals
 from tickmood.models.staging import read_valid_feeds
 from tickmood.schemas import ASSET, RAW_SENTIMENT, SEQ, TIME
+from tickmood.scratch import materialize
 from tickmood.streaming.posts import LiveScoring
 
 
+@pytest.fixture(scope="module")
+def results(setups):
+    def compute(case):
+        query, data = case
+        return materialize(query(*setups[data]))
+
+    queries = (
+        calibrate_anomaly_thresholds,
+        ewma_volatility,
+        approx_anomaly_input_quantiles,
+        approx_distinct_posts,
+        approx_frequent_words,
+        fit_volatility_models,
+    )
+    with in_background(compute, itertools.product(queries, ["sample", "awkward"])) as running:
+        yield running
+
+
 @pytest.fixture(params=["sample", "awkward"])
-def setup(request, spark, strained, sample_dir, awkward_dir):
-    return (spark, sample_dir) if request.param == "sample" else (strained, awkward_dir)
+def data(request):
+    return request.param
+
+
+@pytest.fixture
+def data_dir(data, setups):
+    return setups[data][1]
+
+
+@pytest.fixture
+def result_of(data, results):
+    return lambda query: results[query, data].result()
 
 
 def lists_by_asset(data_dir, statement):
@@ -60,9 +90,9 @@ def root_mean_square(errors):
     return math.sqrt(statistics.fmean(error**2 for error in errors))
 
 
-def test_fading_volatility_follows_the_recurrence(setup):
+def test_fading_volatility_follows_the_recurrence(data_dir, result_of):
     series = lists_by_asset(
-        setup[1],
+        data_dir,
         """WITH $valid_feeds
         SELECT asset_ticker, list([seq, asset_price] ORDER BY fact_timestamp, seq) AS items
         FROM ticks GROUP BY ALL""",
@@ -74,27 +104,27 @@ def test_fading_volatility_follows_the_recurrence(setup):
             square = math.log(price / previous) ** 2
             variance = square if variance is None else 0.94 * variance + 0.06 * square
             expected[seq] = pytest.approx(math.sqrt(variance), rel=1e-12, abs=1e-15)
-    assert by_key(ewma_volatility(*setup), SEQ, "ewma_volatility") == expected
+    assert by_key(result_of(ewma_volatility), SEQ, "ewma_volatility") == expected
 
 
-def test_calibrated_thresholds_equal_repeated_clipping(setup):
+def test_calibrated_thresholds_equal_repeated_clipping(data_dir, result_of):
     values = lists_by_asset(
-        setup[1],
+        data_dir,
         """WITH $valid_feeds, $measured_ticks
         SELECT asset_ticker,
             list(round(deviation / mean_price, 9) ORDER BY fact_timestamp, seq)[5:] AS items
         FROM measured_ticks GROUP BY ALL HAVING count(*) >= 5""",
     )
-    actual = {asset: rest for asset, *rest in calibrate_anomaly_thresholds(*setup).collect()}
+    actual = {asset: rest for asset, *rest in result_of(calibrate_anomaly_thresholds).collect()}
     assert actual == {
         asset: pytest.approx(list(clip_repeatedly(items)), rel=1e-9)
         for asset, items in values.items()
     }
 
 
-def test_contagion_scores_are_the_page_rank_of_the_onsets(spark, setup):
+def test_contagion_scores_are_the_page_rank_of_the_onsets(spark, data_dir):
     flagged = lists_by_asset(
-        setup[1],
+        data_dir,
         """WITH $valid_feeds, $measured_ticks
         SELECT asset_ticker, list(DISTINCT epoch(minute_start) / 60) AS items
         FROM measured_ticks WHERE is_structural_anomaly GROUP BY ALL""",
@@ -107,15 +137,15 @@ def test_contagion_scores_are_the_page_rank_of_the_onsets(spark, setup):
         (follower, leader): sum(1 <= b - a <= 5 for a in onsets[leader] for b in onsets[follower])
         for follower, leader in itertools.permutations(onsets, 2)
     }
-    ranking = anomaly_contagion_rank(spark, setup[1]).toArrow()
+    ranking = anomaly_contagion_rank(spark, data_dir).toArrow()
     assert by_key(ranking, ASSET, "onsets") == {asset: len(at) for asset, at in onsets.items()}
     expected = solve_page_rank(list(onsets), weights)
     assert by_key(ranking, ASSET, "score") == pytest.approx(expected, abs=1e-12)
 
 
-def test_sketched_quantiles_are_within_half_a_percent_of_their_rank(setup):
+def test_sketched_quantiles_are_within_half_a_percent_of_their_rank(data_dir, result_of):
     exact = run_sql(
-        setup[1],
+        data_dir,
         """WITH $valid_feeds, $measured_ticks
         SELECT asset_ticker, measure, list(value ORDER BY value) AS items
         FROM (
@@ -126,7 +156,7 @@ def test_sketched_quantiles_are_within_half_a_percent_of_their_rank(setup):
         WHERE value >= 0 GROUP BY measure, ROLLUP (asset_ticker)""",
     )
     values = {(row[ASSET], row["measure"]): row["items"] for row in records(exact)}
-    estimates = approx_anomaly_input_quantiles(*setup).collect()
+    estimates = result_of(approx_anomaly_input_quantiles).collect()
     assert len(estimates) == 3 * len(values)
     for asset, measure, percent, count, estimate in estimates:
         ordered = values[asset, measure]
@@ -136,15 +166,15 @@ def test_sketched_quantiles_are_within_half_a_percent_of_their_rank(setup):
         assert ordered[low - 1] - 1e-12 <= estimate <= ordered[high - 1] + 1e-12
 
 
-def test_sketched_distinct_texts_are_within_five_percent(setup):
+def test_sketched_distinct_texts_are_within_five_percent(data_dir, result_of):
     exact = run_sql(
-        setup[1],
+        data_dir,
         """WITH $placed_feeds
         SELECT asset_ticker, fact_timestamp::DATE AS day, count(*), count(DISTINCT raw_text)
         FROM posts WHERE raw_text IS NOT NULL GROUP BY ROLLUP (asset_ticker, day)""",
     )
     truth = {(asset, day): rest for asset, day, *rest in map(dict.values, records(exact))}
-    estimates = approx_distinct_posts(*setup).collect()
+    estimates = result_of(approx_distinct_posts).collect()
     assert len(estimates) == len(truth)
     for asset, day, posts, estimate in estimates:
         exact_posts, distinct = truth[asset, day]
@@ -152,9 +182,9 @@ def test_sketched_distinct_texts_are_within_five_percent(setup):
         assert estimate == pytest.approx(distinct, rel=0.05, abs=2)
 
 
-def test_sketched_words_hold_all_frequent_ones_and_no_rare_one(setup):
+def test_sketched_words_hold_all_frequent_ones_and_no_rare_one(data_dir, result_of):
     exact = run_sql(
-        setup[1],
+        data_dir,
         """WITH $post_words
         SELECT fact_timestamp::DATE AS day, CASE WHEN score > 0.2 THEN 'Bullish'
             WHEN score < -0.2 THEN 'Bearish' ELSE 'Neutral' END AS mood, word, count(*),
@@ -162,7 +192,7 @@ def test_sketched_words_hold_all_frequent_ones_and_no_rare_one(setup):
         FROM (SELECT fact_timestamp, valid_score AS score, unnest(words) AS word FROM post_words)
         WHERE day IS NOT NULL AND score IS NOT NULL GROUP BY day, mood, word""",
     )
-    found = {row[:3]: row[3:] for row in approx_frequent_words(*setup).collect()}
+    found = {row[:3]: row[3:] for row in result_of(approx_frequent_words).collect()}
     for day, mood, word, count, total in map(dict.values, records(exact)):
         estimate = found.pop((day, mood, word), None)
         if estimate is None:
@@ -173,15 +203,15 @@ def test_sketched_words_hold_all_frequent_ones_and_no_rare_one(setup):
     assert not found
 
 
-def test_volatility_models_beat_the_whole_coarse_grid(setup):
+def test_volatility_models_beat_the_whole_coarse_grid(data_dir, result_of):
     closes = lists_by_asset(
-        setup[1],
+        data_dir,
         """WITH $valid_feeds, $minute_returns
         SELECT asset_ticker, list(close_price ORDER BY minute_start) AS items FROM closes
         GROUP BY ALL HAVING count(*) > 50 AND min(close_price) < max(close_price)""",
     )
     grid = [(a / 20, b / 20) for a in range(20) for b in range(20 - a)]
-    fits = fit_volatility_models(*setup).collect()
+    fits = result_of(fit_volatility_models).collect()
     assert sorted(fit[ASSET] for fit in fits) == sorted(closes)
     for asset, observations, alpha, beta, loss, forecast in fits:
         returns = [math.log(b / a) for a, b in itertools.pairwise(closes[asset])]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_table, cases_in_background, run_sql
+from tests.support import assert_same_table, in_background, run_sql, selected_cases
 from tickmood.catalog import CATALOG
 from tickmood.sql import plain_sql
 
@@ -11,22 +11,13 @@ CASES = [(name, data) for data in ("sample", "awkward", "empty") for name in STA
 UNSTATED_CASES = [(name, "empty") for name in CATALOG if name not in STATED]
 
 
-@pytest.fixture(scope="module")
-def setups(spark, strained, sample_dir, awkward_dir, empty_dir):
-    return {
-        "sample": (spark, sample_dir),
-        "awkward": (strained, awkward_dir),
-        "empty": (spark, empty_dir),
-    }
-
-
 @pytest.fixture(scope="module")
 def results(request, setups):
     def compute(case):
         name, data = case
         return CATALOG[name](*setups[data]).toArrow()
 
-    with cases_in_background(request, compute) as running:
+    with in_background(compute, selected_cases(request)) as running:
         yield running
 
 

@@ -14,9 +14,10 @@ from tests.support import (
     assert_same_table,
     at,
     by_key,
-    cases_in_background,
+    in_background,
     message,
     run_sql,
+    selected_cases,
     tick,
     write_tables,
 )
@@ -131,7 +132,7 @@ def streamed(request, spark, tmp_path_factory):
         result = CATALOG[name](spark, data, warehouse.root).toArrow()
         return SimpleNamespace(result=result, early=after_first_batch, warehouse=warehouse)
 
-    with cases_in_background(request, compute) as running:
+    with in_background(compute, selected_cases(request)) as running:
         yield running
 
 
