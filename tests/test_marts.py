@@ -28,7 +28,7 @@ from tickmood.schemas import (
 from tickmood.serving.pages import overview
 from tickmood.settings import Settings
 
-# Five minutes of a sell-off in one asset while two others stay calm: price, volume and score.
+# Made up for the test: five minutes of price, volume and score, with a sell-off in one asset.
 SELL_OFF = {
     "BTCUSDT": [
         (65000.0, 1.5, 0.85),

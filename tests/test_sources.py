@@ -9,6 +9,7 @@ from datetime import datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
@@ -182,6 +183,13 @@ def test_writes_replace_append_or_replace_partitions(spark, warehouse):
     assert warehouse.unused_folders(keep=4) == []
 
 
+def test_a_model_stays_in_use_until_it_is_replaced(spark, warehouse):
+    for name in ("kept", "retrained", "retrained"):
+        with warehouse.drafting() as draft:
+            draft.save_model(name, SQLTransformer(statement="SELECT * FROM __THIS__"))
+    assert warehouse.unused_folders(keep=1) == [f"{warehouse.root}/releases/0000000002/retrained"]
+
+
 def test_a_draft_that_fails_leaves_no_trace(spark, warehouse):
     warehouse.publish({"a": Write(numbers(spark, 1)), "b": Write(numbers(spark, 1))})
     failing = numbers(spark, 2).select(F.raise_error(F.lit("disk full")).cast("int").alias("n"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
 from tests.support import (
+    TRACKED,
     assert_same_table,
     at,
     by_key,
@@ -32,6 +33,7 @@ from tickmood.schemas import (
     FEED_MESSAGES,
     MARTS,
     PANIC,
+    PANIC_MART,
     PRICE,
     RAW_PRICES,
     RAW_SENTIMENT,
@@ -45,7 +47,7 @@ from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Warehouse
 from tickmood.sql import plain_sql
 from tickmood.streaming.alerts import AnomalyAlerts, FeedSilences, stream_feed_silences
-from tickmood.streaming.gate import QUARANTINED_BATCHES, GatedRefresh
+from tickmood.streaming.gate import QUARANTINED_BATCHES, GatedRefresh, stream_gated_refresh
 from tickmood.streaming.ingest import Deduplication, Ingestion
 from tickmood.streaming.jobs import EventTimeJob
 from tickmood.streaming.marts import (
@@ -208,6 +210,16 @@ def test_a_tick_out_of_landing_order_is_set_aside_rather_than_lost(tmp_path, war
     assert by_key(release.read(job.set_aside_table), SEQ, "reason") == {3: "out_of_landing_order"}
 
 
+def test_a_row_for_an_interval_that_is_already_judged_is_quarantined(spark, tmp_path, warehouse):
+    tables = {"raw_sentiment": [], "tracked_assets": TRACKED}
+    data = write_tables(tmp_path, raw_market_prices=[tick(1, 0, 1.0)], **tables)
+    reports = stream_gated_refresh(spark, data, warehouse.root)
+    write_tables(tmp_path, raw_market_prices=[tick(2, 1, 2.0)])
+    assert_same_table(stream_gated_refresh(spark, data, warehouse.root), reports)
+    assert by_key(warehouse.read(PANIC_MART), SEQ, PRICE) == {1: 1.0}
+    assert by_key(warehouse.read(QUARANTINED_BATCHES), SEQ, PRICE) == {2: 2.0}
+
+
 def test_ingested_tables_feed_the_next_stream(spark, tmp_path, warehouse):
     for offset, price in enumerate([10.0, 5.0]):
         payload = {"ticker": "AAA", "timestamp": at(0).isoformat(), "price": price}

@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import floor_div, in_micros, micros
-from tickmood.operators.series import Series, with_running
+from tickmood.functions.clock import bucket_number, floor_div, in_micros, micros
+from tickmood.operators.series import Series, segment_rows
 from tickmood.operators.totals import Total
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
@@ -87,7 +87,12 @@ def with_span_totals(
     for name, total in totals.items():
         halves[f"_start_{name}"] = total.where(role == _EVENT)
         halves[f"_end_{name}"] = total.where(role == _ECHO).from_the_end()
-    timeline = with_running(timeline, halves, (ASSET, "_bucket"), ("_at", "_role", SEQ))
+
+    # The plain rows tell more cheaply than their copies whether any bucket is crowded.
+    series = Series((ASSET, "_bucket"), ("_at", "_role", SEQ))
+    if segment_rows(rows.withColumn("_bucket", bucket_number(TIME, span)), series.keys):
+        series = Series.plan(timeline, series.keys, series.order)
+    timeline = series.running(series.split(timeline), halves)
     merged = [
         total.merge(F.col(f"_end_{name}"), F.col(f"_start_{name}")).alias(name)
         for name, total in totals.items()

@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import evaluate_once
@@ -77,9 +77,8 @@ class Series:
         This scans the key columns now, and the order columns too if some series is too long.
         """
         whole = cls(keys, order)
-        total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        target = _segment_rows(rows.sparkSession, total or 0)
-        if not total or longest <= max(target, min_split_rows(rows.sparkSession)):
+        target = segment_rows(rows, keys)
+        if target is None:
             return whole
         return replace(whole, cuts=whole._choose_cuts(rows, target, before, after))
 
@@ -249,9 +248,16 @@ def with_position(
     return with_running(rows, {"position": count_of()}, keys, order)
 
 
-def _segment_rows(spark: SparkSession, total: int) -> int:
-    segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
-    return max(1, min_split_rows(spark) // _SEGMENTS_PER_PARTITION, total // segments)
+def segment_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
+    """How many rows a segment should have; None if no series is long enough to be cut."""
+    spark = rows.sparkSession
+    total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return None
+    share = total // min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+    if longest <= max(share, min_split_rows(spark)):
+        return None
+    return max(1, share, min_split_rows(spark) // _SEGMENTS_PER_PARTITION)
 
 
 def _explode_segments(rows: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from tickmood.sources.files import Files
 from tickmood.threads import side_by_side
 
 _MANIFEST = "_manifest.json"
+_MODELS = "models"
 _PARTITION = "part"
 _NO_PARTITION = "none"
 
@@ -114,7 +115,12 @@ class Release:
 
     def model_folder(self, name: str) -> str:
         """Where the newest Spark ML model of that name lies."""
-        return self._locate(self.progress[f"model.{name}"])
+        return self._locate(self.progress[_MODELS][name])
+
+    def all_folders(self) -> list[str]:
+        """The folders of all tables and models."""
+        models = [self.model_folder(name) for name in self.progress.get(_MODELS, {})]
+        return models + [folder for name in self._tables for folder in self.folders(name)]
 
     def _locate(self, folder: str) -> str:
         return f"{self._warehouse.root}/{folder}" if folder.startswith("releases/") else folder
@@ -139,7 +145,7 @@ class Draft(Release):
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a Spark ML model, to be published with the tables."""
-        self.progress[f"model.{name}"] = f"{self._name}/{name}"
+        self.progress.setdefault(_MODELS, {})[name] = f"{self._name}/{name}"
         model.save(self.model_folder(name))
 
     def advance_time(self, key: str, time: datetime) -> None:
@@ -238,7 +244,7 @@ class Warehouse:
         return self.current()
 
     def unused_folders(self, keep: int = 2) -> list[str]:
-        """The table folders of older releases that none of the newest ``keep`` releases reads.
+        """The data folders of older releases that none of the newest ``keep`` releases reads.
 
         They can be expired once no reader or stream still works on an older release.
         """
@@ -248,8 +254,7 @@ class Warehouse:
         used = {
             re.sub(f"/{_PARTITION}=[^/]*$", "", folder)
             for release in map(self._load, names[-keep:])
-            for table in release.table_names
-            for folder in release.folders(table)
+            for folder in release.all_folders()
         }
         written = [
             f"{self.root}/releases/{name}/{table}"
