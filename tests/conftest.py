@@ -8,7 +8,7 @@ import pytest
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 from tickmood.session import open_session
-from tickmood.settings import MAX_LOCAL_ROWS, MIN_SPLIT_ROWS
+from tickmood.settings import MAX_BROADCAST_ROWS, MIN_SPLIT_ROWS
 from tickmood.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ def strained(spark):
     """A session that treats small data as large, in a time zone with daylight saving."""
     session = spark.newSession()
     session.conf.set(MIN_SPLIT_ROWS, 7)
-    session.conf.set(MAX_LOCAL_ROWS, 20)
+    session.conf.set(MAX_BROADCAST_ROWS, 20)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     return session

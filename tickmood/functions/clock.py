@@ -72,3 +72,10 @@ def time_bucket(time: ColumnOrName, width: timedelta = MINUTE) -> Column:
 def date_of(time: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
     return column(time).cast("date")
+
+
+def period_label(time: ColumnOrName, width: timedelta) -> Column:
+    """A folder name for the clock interval that holds ``time``. Labels sort as their times do."""
+    if width == DAY:
+        return date_of(time).cast("string")
+    return F.translate(time_bucket(time, width).cast("string"), " :", "T")

@@ -1,6 +1,6 @@
 """The three marts: panic per tick, anomalies per tick and the asset dimension."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.measures import panic_score, surrogate_key
@@ -34,6 +34,7 @@ ASSET_CLASS = "Cryptocurrency"
 
 PANIC_COLUMNS = (SEQ, TIME, ASSET, PRICE, PANIC, SENTIMENT)
 ANOMALY_COLUMNS = (SEQ, TIME, ASSET, PRICE, VOLUME, VOLATILITY, ANOMALY)
+ANOMALY_MART_COLUMNS = (SEQ, "anomaly_key", *ANOMALY_COLUMNS[1:])
 
 
 def bucket_moods(
@@ -83,10 +84,14 @@ def panic_index(ticks: DataFrame, posts: DataFrame, settings: Settings = DEFAULT
     return tick_signals(ticks, posts, settings).select(*PANIC_COLUMNS)
 
 
+def anomaly_key() -> Column:
+    """The anomaly mart's surrogate key of a tick."""
+    return surrogate_key(ASSET, TIME).alias("anomaly_key")
+
+
 def anomaly_rows(measured: DataFrame) -> DataFrame:
     """The anomaly mart's columns, with its surrogate key, of ticks that carry price measures."""
-    key = surrogate_key(ASSET, TIME).alias("anomaly_key")
-    return measured.select(SEQ, key, *ANOMALY_COLUMNS[1:])
+    return measured.select("*", anomaly_key()).select(*ANOMALY_MART_COLUMNS)
 
 
 def market_anomalies(ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,14 +14,14 @@ from tickmood.operators.series import Series, segment_rows
 from tickmood.operators.totals import Total
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
-from tickmood.settings import max_local_rows
+from tickmood.settings import max_broadcast_rows
 
 _EVENT, _PROBE, _ECHO = range(3)
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     """Narrow rows marked for a broadcast join, if their counted number allows one."""
-    return F.broadcast(rows) if count <= max_local_rows(rows.sparkSession) else rows
+    return F.broadcast(rows) if count <= max_broadcast_rows(rows.sparkSession) else rows
 
 
 def interval_join(series: Series, rows: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:

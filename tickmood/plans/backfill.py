@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import date_of
 from tickmood.functions.columns import finite
 from tickmood.operators.unions import stack
-from tickmood.plans.progress import LandingMark
+from tickmood.plans.progress import Backlog
 from tickmood.schemas import PRICE_FEED, RAW_PRICES, SEQ
-from tickmood.scratch import cached
-from tickmood.sources.csv_history import read_csv_history, rejected_lines
+from tickmood.scratch import materialize
+from tickmood.sources.csv_history import read_csv_history, rejected_lines, without_accepted_text
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Warehouse, Write
 
@@ -17,20 +17,21 @@ MERGED_PRICES = "merged_prices"
 SKIPPED_LINES = "backfill_skipped_lines"
 SKIPPED_TICKS = "backfill_skipped_ticks"
 
-_MARK = LandingMark("merged_prices_landed_before")
 _KEY = ("ticker", "timestamp")
 
 
 def merge_backfill(warehouse: Warehouse, landed: DataFrame, records: DataFrame) -> None:
-    """Merge CSV records, and the ticks landed since the last merge, into the stored prices.
+    """Merge CSV records, and the landed ticks not merged yet, into the stored prices.
 
     Each stored row keeps its best landed tick and its best line, so the order of merges does not
     matter and repeating one changes nothing. Only the dates that get rows are rewritten.
     """
     has_key = F.col("ticker").isNotNull() & F.col("timestamp").isNotNull()
     keyed_or_not = records.withColumn("reason", F.coalesce("reason", F.when(~has_key, "no_key")))
-    with warehouse.drafting() as draft, cached(keyed_or_not) as lines:
-        ticks, end = _MARK.pending(draft, landed)
+    lines = materialize(without_accepted_text(keyed_or_not))
+    with warehouse.drafting() as draft:
+        backlog = Backlog.of(draft, f"{MERGED_PRICES}_applied", landed)
+        ticks = backlog.rows
         offers = stack(
             ticks.where(has_key).select(*_KEY, _offer(SEQ).alias("tick")),
             lines.where("reason IS NULL").select(
@@ -49,9 +50,9 @@ def merge_backfill(warehouse: Warehouse, landed: DataFrame, records: DataFrame)
                 SKIPPED_LINES: draft.unseen(
                     SKIPPED_LINES, rejected_lines(lines), ["file_name", "line_no"]
                 ),
+                **backlog.settle(draft),
             }
         )
-        _MARK.advance(draft, end)
 
 
 def _offer(*precedence: str) -> Column:

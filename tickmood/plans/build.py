@@ -10,8 +10,9 @@ from tickmood.functions.columns import finite
 from tickmood.models.layers import Layers
 from tickmood.models.marts import (
     ANOMALY_COLUMNS,
+    ANOMALY_MART_COLUMNS,
     PANIC_COLUMNS,
-    anomaly_rows,
+    anomaly_key,
     asset_dimension,
     market_anomalies,
     panic_index,
@@ -32,7 +33,6 @@ from tickmood.schemas import (
     TIME,
     TRACKED_ASSETS,
 )
-from tickmood.scratch import cached
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.tables import has_table, literal_table, read_table
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
@@ -60,15 +60,13 @@ def by_event_date(facts: DataFrame) -> Write:
 
 
 def write_marts(draft: Draft, layers: Layers, tracked: DataFrame) -> None:
-    """Replace all three marts in a draft. Both fact tables come from one shuffle of the ticks."""
-    with cached(layers.signals().select(*FACT_COLUMNS)) as signals:
-        draft.write(
-            {
-                ASSET_DIMENSION: Write(asset_dimension(layers.ticks, tracked)),
-                PANIC_MART: by_event_date(signals.select(*PANIC_COLUMNS)),
-                ANOMALY_MART: by_event_date(anomaly_rows(signals)),
-            }
-        )
+    """Replace all three marts in a draft.
+
+    Both fact tables have a row per tick. They come from one shuffle and share their files.
+    """
+    facts = by_event_date(layers.signals().select(*FACT_COLUMNS, anomaly_key()))
+    draft.write({ASSET_DIMENSION: Write(asset_dimension(layers.ticks, tracked)), "facts": facts})
+    draft.split("facts", {PANIC_MART: PANIC_COLUMNS, ANOMALY_MART: ANOMALY_MART_COLUMNS})
 
 
 def rebuild_marts(warehouse: Warehouse, layers: Layers, tracked: DataFrame) -> Release:

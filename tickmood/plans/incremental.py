@@ -18,7 +18,7 @@ from tickmood.models.staging import (
     valid_ticks,
 )
 from tickmood.operators.unions import stack
-from tickmood.plans.progress import LandingMark
+from tickmood.plans.progress import Backlog
 from tickmood.plans.stale import StaleParts, find_stale_parts
 from tickmood.schemas import (
     ASSET,
@@ -34,11 +34,11 @@ from tickmood.schemas import (
     VOLUME,
 )
 from tickmood.settings import DEFAULTS, Settings
-from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
+from tickmood.sources.warehouse import Draft, Release, Warehouse
+from tickmood.threads import side_by_side
 
 MART_POSTS = "mart_posts"
 
-_MARK = LandingMark("panic_mart_landed_before")
 _TOLERANCE = 1e-9
 
 
@@ -56,7 +56,7 @@ def absorb_arrivals(
     tick_context, post_context = split_feeds(stale.context)
     ticks = stack(stale.with_stored(draft, fact_table, new_ticks), tick_context)
     posts = stack(stale.with_stored(draft, MART_POSTS, new_posts), post_context)
-    draft.write({MART_POSTS: Write(new_posts, "append", stale.period)})
+    draft.write({MART_POSTS: stale.write(new_posts, "append")})
     return stale, stale.inside(tick_signals(ticks, posts, settings))
 
 
@@ -67,21 +67,24 @@ def refresh_panic_mart(
     until: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> Sequence:
-    """Merge in the valid rows landed since the last run, and return the rewritten periods.
+    """Merge in the valid rows that earlier runs have not, and return the rewritten periods.
 
-    Takes the rows landed before ``until``, by default all.
+    Takes the rows landed before ``until``, by default all. Either feed may lag behind the other.
     """
+    if until is not None:
+        ticks, posts = (rows.where(F.col(LANDED) < time_literal(until)) for rows in (ticks, posts))
     with warehouse.drafting() as draft:
-        new_ticks, ticks_end = _MARK.pending(draft, ticks)
-        new_posts, posts_end = _MARK.pending(draft, posts)
-        until = min(until or datetime.max, max(ticks_end, posts_end))
-        if until <= _MARK.position(draft) and draft.has(PANIC_MART):
+        new_ticks, new_posts = side_by_side(
+            warehouse.spark,
+            lambda: Backlog.of(draft, f"{PANIC_MART}_applied_ticks", ticks),
+            lambda: Backlog.of(draft, f"{PANIC_MART}_applied_posts", posts),
+        )
+        if draft.has(PANIC_MART) and not (new_ticks.dates or new_posts.dates):
             return []
-        valid = merge_feeds(valid_ticks(new_ticks), valid_posts(new_posts))
-        arrivals = valid.where(F.col(LANDED) < time_literal(until))
+        arrivals = merge_feeds(valid_ticks(new_ticks.rows), valid_posts(new_posts.rows))
         stale, signals = absorb_arrivals(draft, arrivals, PANIC_MART, settings)
-        draft.write({PANIC_MART: stale.patch(draft, PANIC_MART, signals.select(*PANIC_COLUMNS))})
-        _MARK.advance(draft, until)
+        patch = stale.patch(draft, PANIC_MART, signals.select(*PANIC_COLUMNS))
+        draft.write({PANIC_MART: patch, **new_ticks.settle(draft), **new_posts.settle(draft)})
     return stale.periods
 
 

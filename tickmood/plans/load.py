@@ -1,14 +1,16 @@
 """Loading CSV history into typed raw tables."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.functions.clock import EPOCH, time_literal
 from tickmood.schemas import (
     FEED_FIELDS,
     FEEDS,
+    LANDED,
     LANDING_TABLES,
     PRICE_FEED,
     RAW_PRICES,
@@ -16,26 +18,30 @@ from tickmood.schemas import (
     SENTIMENT_FEED,
     SEQ,
 )
-from tickmood.scratch import cached
-from tickmood.sources.csv_history import read_csv_history, rejected_lines
+from tickmood.scratch import materialize
+from tickmood.sources.csv_history import read_csv_history, rejected_lines, without_accepted_text
 from tickmood.sources.warehouse import Release, Warehouse, Write
+from tickmood.threads import side_by_side
 
 REJECTED_LINES = {PRICE_FEED: "rejected_price_lines", SENTIMENT_FEED: "rejected_sentiment_lines"}
 
 
 def load_csv(warehouse: Warehouse, data_dir: str, feeds: Sequence[str] = FEEDS) -> Release:
-    """Replace each feed's raw table with its readable records, and keep the other lines apart."""
-    is_readable = F.col("reason").isNull()
-    writes = {}
-    with ExitStack() as held:
-        for feed in feeds:
-            records = read_csv_history(warehouse.spark, data_dir, feed)
-            slim = records.withColumn("line_text", F.when(~is_readable, F.col("line_text")))
-            parsed = held.enter_context(cached(slim))
-            loaded = parsed.where(is_readable).select(SEQ, *FEED_FIELDS[feed])
-            writes[LANDING_TABLES[feed]] = Write(loaded)
-            writes[REJECTED_LINES[feed]] = Write(rejected_lines(parsed))
-        return warehouse.publish(writes)
+    """Replace each feed's raw table with its readable records, and keep the other lines apart.
+
+    History has no landing times, so a record counts as landed at its own time, or else in 1970.
+    """
+    loads = [partial(_feed_writes, warehouse.spark, data_dir, feed) for feed in feeds]
+    per_feed = side_by_side(warehouse.spark, *loads)
+    return warehouse.publish({name: write for one in per_feed for name, write in one.items()})
+
+
+def _feed_writes(spark: SparkSession, data_dir: str, feed: str) -> dict[str, Write]:
+    records = materialize(without_accepted_text(read_csv_history(spark, data_dir, feed)))
+    landed_at = F.coalesce("timestamp", time_literal(EPOCH)).alias(LANDED)
+    loaded = records.where("reason IS NULL").select(SEQ, *FEED_FIELDS[feed], landed_at)
+    rejected = rejected_lines(records)
+    return {LANDING_TABLES[feed]: Write(loaded), REJECTED_LINES[feed]: Write(rejected)}
 
 
 def load_price_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

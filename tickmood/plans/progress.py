@@ -1,42 +1,60 @@
-"""How far a batch job has worked through the landing tables."""
+"""Which rows of a landing table a batch job has not applied yet."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import MICROSECOND, time_literal
+from tickmood.functions.clock import date_of
 from tickmood.schemas import LANDED, SEQ
-from tickmood.sources.warehouse import Draft, Release
+from tickmood.sources.warehouse import Draft, Release, Write
 
 
 @dataclass(frozen=True)
-class LandingMark:
-    """The landing time before which all rows are applied. Landing times must not go back.
+class Backlog:
+    """The ``rows`` of one feed that a job's ledger lacks.
 
-    It is published with the job's tables, so a rerun or a restart applies no row twice.
+    The ledger is a table of every applied ``seq``, with a checksum per landing date. Only the dates
+    whose checksum has changed are compared with it. So rows may turn up in any order, and since the
+    ledger is published with the job's tables, no rerun or restart applies one twice.
     """
 
-    name: str
+    ledger: str
+    rows: DataFrame
+    checksums: dict[str, int]
 
-    def position(self, release: Release) -> datetime:
-        """Where the mark stands in a release."""
-        return release.progress_time(self.name)
-
-    def pending(self, release: Release, rows: DataFrame) -> tuple[DataFrame, datetime]:
-        """One feed's rows that are not applied yet, and where the mark stands once they are.
+    @classmethod
+    def of(cls, release: Release, ledger: str, rows: DataFrame) -> Self:
+        """Compare a feed's rows with the ledger of that name.
 
         Spark skips no Parquet row groups on a zoneless time, but it does on a number. So two
         columns are scanned once, and every later scan starts at the least waiting ``seq``.
         """
-        since = self.position(release)
-        waiting = rows.where(F.col(LANDED) >= time_literal(since))
-        least_seq, last_landed_at = waiting.agg(F.min(SEQ), F.max(LANDED)).first()
-        if last_landed_at is None:
-            return waiting.where(F.lit(False)), since
-        return waiting.where(F.col(SEQ) >= least_seq), last_landed_at + MICROSECOND
-
-    def advance(self, draft: Draft, until: datetime) -> None:
-        """Note that all rows landed before ``until`` are applied."""
-        draft.advance_time(self.name, until)
+        landed_on = date_of(LANDED)
+        summary = rows.groupBy(landed_on).agg(F.bit_xor(F.xxhash64(SEQ)), F.min(SEQ)).collect()
+        if any(date is None for date, *_ in summary):
+            raise ValueError(f"rows without {LANDED} cannot be applied in order")
+        noted = release.progress.get(ledger, {})
+        changed = [row for row in summary if noted.get(str(row[0])) != row[1]]
+        if not changed:
+            return cls(ledger, rows.where(F.lit(False)), {})
+        dates, checksums, least_seqs = zip(*changed)
+        waiting = rows.where(landed_on.isin(*dates) & (F.col(SEQ) >= min(least_seqs)))
+        if begun := [date for date in dates if str(date) in noted]:
+            waiting = waiting.join(release.read(ledger, begun), SEQ, "left_anti")
+        return cls(ledger, waiting, dict(zip(map(str, dates), checksums)))
+
+    @property
+    def dates(self) -> list[str]:
+        """The landing dates that may have waiting rows, in order."""
+        return sorted(self.checksums)
+
+    def of_date(self, date: str, rows: DataFrame) -> Self:
+        """The part that landed on one date, given its rows."""
+        return replace(self, rows=rows, checksums={date: self.checksums[date]})
+
+    def settle(self, draft: Draft) -> dict[str, Write]:
+        """Note the rows as applied; the draft must also get the returned write."""
+        draft.progress.setdefault(self.ledger, {}).update(self.checksums)
+        return {self.ledger: Write(self.rows.select(SEQ, LANDED), "append", date_of(LANDED))}

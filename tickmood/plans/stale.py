@@ -3,7 +3,8 @@
 Such a mart is laid out in periods of event time, by default days. A row's measures depend on the
 few rows before it, however old these are, so the last few rows of each asset and period are kept
 in a small table of *tails*. It tells which later periods a late row reaches into, and supplies
-the rows that lead into any period that is computed again.
+the rows that lead into any period that is computed again. Tails are only appended, and are read
+only from the date of the earliest new row on; the last rows of each whole day stand in before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, bucket_number, date_of, in_micros
+from tickmood.functions.clock import DAY, date_of, in_micros, period_label
 from tickmood.operators.joins import broadcast_if_few
 from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, SEQ, TIME
+from tickmood.scratch import materialize
 from tickmood.settings import Settings
 from tickmood.sources.warehouse import Draft, Release, Write
+from tickmood.threads import side_by_side
+
+# Numbers the calls that added rows to the tails.
+TURN = "turn"
+
+_MAX_PERIODS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -32,7 +40,7 @@ class StaleParts:
 
     @property
     def context(self) -> DataFrame:
-        """The last rows of all other parts, which is all that the stale ones depend on."""
+        """The rows that lead into the stale parts, which is all that these depend on."""
         return self.tails.where(~F.col("is_stale")).drop("period", "is_stale")
 
     def inside(self, rows: DataFrame) -> DataFrame:
@@ -50,7 +58,11 @@ class StaleParts:
         """Replace a table's stale rows with ``fresh`` ones. Its other periods are not rewritten."""
         if draft.has(name):
             fresh = stack(fresh, self._match(draft.read(name, self.periods), "left_anti"))
-        return Write(fresh, "replace_partitions", self.period)
+        return self.write(fresh, "replace_partitions")
+
+    def write(self, rows: DataFrame, mode: str) -> Write:
+        """A write by period. Rows of many periods are regrouped, or each task would open them all."""
+        return Write(rows, mode, self.period, rebalance=len(self.periods) > _MAX_PERIODS_PER_TASK)
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
         stale = self.tails.where("is_stale").select(ASSET, "period").toDF("_asset", "_period")
@@ -69,31 +81,47 @@ def find_stale_parts(
     """Add placed ``arrivals`` to a mart's tails and tell which of its parts they change.
 
     ``keys`` name a series. Arrivals may replace stored rows, but not each other; ``resolve`` then
-    picks the survivors. The mart must be patched in the same draft.
+    picks the survivors, each with the greatest ``turn`` among its rivals. The mart must be patched
+    in the same draft.
     """
     width, lookback = settings.mart_period, settings.lookback
-    tails_table = f"{mart}_tails"
+    tails_table, days_table = f"{mart}_tails", f"{mart}_day_tails"
     layout = [in_micros(width), lookback]
     if draft.written_in(mart) != draft.written_in(tails_table):
         raise ValueError(f"another job has written {mart}; give this one its own warehouse")
-    if width % settings.sentiment_bucket:
-        raise ValueError("a mart period must hold a whole number of sentiment buckets")
+    if width % settings.sentiment_bucket or DAY % width:
+        raise ValueError("a mart period must divide a day and hold whole sentiment buckets")
     if draft.progress.setdefault(f"{tails_table}.layout", layout) != layout:
         raise ValueError("the period and frame of a stored mart cannot change; build a new one")
-    period = date_of(TIME) if width == DAY else bucket_number(TIME, width)
-
-    def last_rows(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, lookback, (*keys, "period"))
-
-    new = last_rows(arrivals.withColumn("period", period)).withColumn("is_new", F.lit(True))
-    within_reach = Window.partitionBy(*keys).orderBy(TIME, SEQ).rowsBetween(-lookback, 0)
-    marked = (
-        resolve(draft.plus(tails_table, new).drop("is_stale").repartition(ASSET))
-        .withColumn("is_reached", F.count("is_new").over(within_reach) > 0)
+    period, date = period_label(TIME, width), date_of(TIME)
+
+    def last_rows(rows: DataFrame, within: Column) -> DataFrame:
+        return newest_per_key(rows.withColumn("_in", within), lookback, (*keys, "_in")).drop("_in")
+
+    turn = draft.progress[f"{tails_table}.turn"] = draft.progress.get(f"{tails_table}.turn", 0) + 1
+    new = last_rows(arrivals, period).withColumn(TURN, F.lit(turn))
+    dates = draft.write({tails_table: Write(new, "append", date)})[tails_table]
+    stored = draft.partitions(tails_table)
+    first = stored.index(dates[0]) if dates else len(stored)
+    is_new = F.when(F.col(TURN) == turn, True)
+    recent = draft.read(tails_table, stored[first:])
+    tails = stack(recent, draft.read(days_table, stored[:first], like=recent))
+
+    in_order = Window.partitionBy(*keys).orderBy(TIME, SEQ)
+    needed = (
+        resolve(tails.repartition(ASSET))
+        .withColumn("period", period)
+        .withColumn("is_reached", F.count(is_new).over(in_order.rowsBetween(-lookback, 0)) > 0)
         .withColumn("is_stale", F.max("is_reached").over(Window.partitionBy(ASSET, "period")))
-        .drop("is_new", "is_reached")
+        .withColumn("is_needed", F.max("is_stale").over(in_order.rowsBetween(0, lookback)))
+        .where("is_needed")
+        .drop(TURN, "is_reached", "is_needed")
+    )
+    day_tails = last_rows(resolve(draft.read(tails_table, dates)), date)
+    needed, _ = side_by_side(
+        draft.spark,
+        lambda: materialize(needed),
+        lambda: draft.write({days_table: Write(day_tails, "replace_partitions", date)}),
     )
-    draft.write({tails_table: Write(last_rows(marked))})
-    tails = draft.read(tails_table)
-    periods, rows = tails.where("is_stale").agg(F.collect_set("period"), F.count("*")).first()
-    return StaleParts(tails, period, sorted(periods), rows)
+    periods, rows = needed.where("is_stale").agg(F.collect_set("period"), F.count("*")).first()
+    return StaleParts(needed, period, sorted(periods), rows)

@@ -1,63 +1,61 @@
 """An anomaly mart with one row per asset and time, which resent and late ticks correct."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmood.functions.clock import DAY, date_of, time_literal
+from tickmood.functions.clock import date_of
 from tickmood.models.rolling import add_price_measures
 from tickmood.models.staging import read_ticks, valid_ticks
 from tickmood.operators.series import Series
 from tickmood.operators.unions import stack
-from tickmood.plans.progress import LandingMark
-from tickmood.plans.stale import find_stale_parts
+from tickmood.plans.progress import Backlog
+from tickmood.plans.stale import TURN, find_stale_parts
 from tickmood.schemas import ANOMALY, ASSET, LANDED, PRICE, SEQ, TIME, VOLATILITY, VOLUME
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.warehouse import Draft, Warehouse, Write
 
 CURRENT_ANOMALIES = "current_anomalies"
 
-_MARK = LandingMark("current_anomalies_landed_before")
 _TICK_COLUMNS = (ASSET, TIME, SEQ, PRICE, VOLUME, LANDED, "versions")
 
 
 def latest_versions(ticks: DataFrame, *within: Column) -> DataFrame:
     """Per asset and time the tick that landed last, with the ``versions`` of all added up."""
-    others = [name for name in ticks.columns if name not in (ASSET, TIME, LANDED, SEQ, "versions")]
+    totals = {"versions": F.sum("versions")} | ({TURN: F.max(TURN)} if TURN in ticks.columns else {})
+    others = [name for name in ticks.columns if name not in (ASSET, TIME, LANDED, SEQ, *totals)]
+    winner = F.max(F.struct(LANDED, SEQ, *others)).alias("winner")
     return (
         ticks.groupBy(ASSET, TIME, *within)
-        .agg(
-            F.max(F.struct(LANDED, SEQ, *others)).alias("winner"),
-            F.sum("versions").alias("versions"),
-        )
-        .select(ASSET, TIME, "winner.*", "versions")
+        .agg(winner, *[total.alias(name) for name, total in totals.items()])
+        .select(ASSET, TIME, "winner.*", *totals)
     )
 
 
-def upsert_landings(
-    warehouse: Warehouse, ticks: DataFrame, settings: Settings = DEFAULTS, max_steps: int = 14
-) -> None:
-    """Upsert the valid ticks landed since the last run, one landing date per release.
+def upsert_landings(warehouse: Warehouse, ticks: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Upsert the valid ticks that earlier runs have not, one landing date per release.
 
-    A run that stops resumes with the next date, and applying a date again changes nothing. Of a
-    backlog of more than ``max_steps`` days, all older dates go into the first step together.
+    A run that stops resumes with the next date, and applying a date again changes nothing.
     """
-    counted = valid_ticks(ticks).withColumn("versions", F.lit(1).cast("bigint"))
-    waiting, end = _MARK.pending(warehouse.current(), counted.select(*_TICK_COLUMNS))
-    step = date_of(F.greatest(LANDED, time_literal(end - (max_steps - 1) * DAY)))
-    by_step = Write(latest_versions(waiting, step), partition=step, rebalance=True)
-    queue = Warehouse.at(warehouse.spark).publish({"ticks": by_step})
-    for landing_date in queue.partitions("ticks"):
+    backlog = Backlog.of(warehouse.current(), f"{CURRENT_ANOMALIES}_applied", ticks)
+    counted = valid_ticks(backlog.rows).withColumn("versions", F.lit(1).cast("bigint"))
+    landed_on = date_of(LANDED)
+    winners = latest_versions(counted.select(*_TICK_COLUMNS), landed_on)
+    queue = Warehouse.at(warehouse.spark).publish(
+        {
+            "winners": Write(winners, partition=landed_on, rebalance=True),
+            "landings": Write(backlog.rows.select(SEQ, LANDED), partition=landed_on),
+        }
+    )
+    for date in backlog.dates:
         with warehouse.drafting() as draft:
-            _upsert(draft, queue.read("ticks", [landing_date]), settings)
-            _MARK.advance(draft, min(end, datetime.fromisoformat(landing_date) + DAY))
+            applied = backlog.of_date(date, queue.read("landings", [date])).settle(draft)
+            draft.write({**_upsert(draft, queue.read("winners", [date]), settings), **applied})
     with warehouse.drafting() as draft:
         if not draft.has(CURRENT_ANOMALIES):
-            _upsert(draft, queue.read("ticks"), settings)
+            draft.write(_upsert(draft, queue.read("winners"), settings))
 
 
-def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> None:
+def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> dict[str, Write]:
     stale = find_stale_parts(draft, CURRENT_ANOMALIES, arrivals, settings, resolve=latest_versions)
     ticks = stack(stale.with_stored(draft, CURRENT_ANOMALIES, arrivals), stale.context)
     series = Series.plan(ticks, order=(TIME,), before=settings.lookback)
@@ -65,12 +63,12 @@ def _upsert(draft: Draft, arrivals: DataFrame, settings: Settings) -> None:
     same_time = series.window().rangeBetween(Window.currentRow, Window.currentRow)
     merged = {
         "versions": F.sum("versions").over(same_time),
-        "wins": F.col(LANDED) == F.max(LANDED).over(same_time),
+        "wins": F.struct(LANDED, SEQ) == F.max(F.struct(LANDED, SEQ)).over(same_time),
     }
     winners = series.split(ticks).withColumns(merged).where("wins")
     measured = series.rejoin(add_price_measures(winners, series.window(), settings))
     fresh = stale.inside(measured.select(*_TICK_COLUMNS, VOLATILITY, ANOMALY))
-    draft.write({CURRENT_ANOMALIES: stale.patch(draft, CURRENT_ANOMALIES, fresh)})
+    return {CURRENT_ANOMALIES: stale.patch(draft, CURRENT_ANOMALIES, fresh)}
 
 
 def upsert_anomalies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_SPLIT_ROWS = "spark.tickmood.minSplitRows"
-MAX_LOCAL_ROWS = "spark.tickmood.maxLocalRows"
+MAX_BROADCAST_ROWS = "spark.tickmood.maxBroadcastRows"
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,9 @@ class Settings:
     quiet_below: float = 0.3
     neutral_band: float = 0.2
 
-    # The stretch of event time that an incremental refresh rewrites at once.
+    # The stretch of event time that is rewritten at once, by batch jobs and by the live gate.
     mart_period: timedelta = timedelta(days=1)
+    live_mart_period: timedelta = timedelta(minutes=15)
 
     # Streams set a row aside if its event time and its landing time differ by more than this.
     clock_tolerance: timedelta = timedelta(minutes=5)
@@ -69,6 +70,6 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, "32768"))
 
 
-def max_local_rows(spark: SparkSession) -> int:
-    """The most narrow rows that one task may hold, to walk them or to join against them."""
-    return int(spark.conf.get(MAX_LOCAL_ROWS, "1048576"))
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that a join is told to broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "1048576"))

@@ -89,6 +89,11 @@ def read_csv_history(spark: SparkSession, data_dir: str, feed: str) -> DataFrame
     return parse_lines(read_file_lines(spark, f"{data_dir}/{LANDING_TABLES[feed]}.csv"), feed)
 
 
+def without_accepted_text(records: DataFrame) -> DataFrame:
+    """The records, with ``line_text`` only where it is needed to repair a rejected line."""
+    return records.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
 def rejected_lines(records: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with the reason."""
     return records.where(F.col("reason").isNotNull()).select(

@@ -25,12 +25,8 @@ class Files:
 
     def names(self, pattern: str) -> list[str]:
         """The names of all entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        entries = self._matches(pattern)
-        return entries[len(entries) - 1].getPath().getName() if entries else None
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [entry.getPath().getName() for entry in matches]
 
     def read_text(self, location: str) -> str:
         """The whole content of a small UTF-8 file."""
@@ -55,6 +51,3 @@ class Files:
         if self._system.exists(destination):
             return False
         return self._system.rename(self._path(source), destination)
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

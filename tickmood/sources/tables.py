@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickmood.operators.unions import stack
 from tickmood.schemas import TABLE_SCHEMAS
-from tickmood.sources.warehouse import Warehouse
+from tickmood.sources.files import Files
+from tickmood.sources.warehouse import Warehouse, release_of_file
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -56,20 +58,26 @@ def stream_table(
 ) -> DataFrame:
     """An append-only table as a stream: first what it holds, then each file that lands.
 
-    ``batch_bytes`` cuts a backlog into micro-batches of about that size, oldest files first.
+    ``batch_bytes`` cuts a backlog into micro-batches of about that size, oldest files first. Of a
+    warehouse it reads the folders that the table has now and all that are written for it later.
     """
-    schema = table_schema(name)
-    warehouse = Warehouse(spark, data_dir)
-    location = table_location(data_dir, name)
-    if warehouse.current().has(name):
-        location = warehouse.appended_files(name)
-    elif warehouse.files.is_file(location):
-        # A file stream takes folders and patterns, but no plain file name.
-        location = table_location(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(table_schema(name)).option("recursiveFileLookup", True)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(location)
+
+    def follow(location: str) -> DataFrame:
+        # A file stream takes folders and patterns, but no plain file name.
+        folder, _, last = location.rpartition("/")
+        is_file = Files(spark, location).is_file(location)
+        return reader.parquet(f"{folder}/{{{last}}}" if is_file else location)
+
+    warehouse = Warehouse(spark, data_dir)
+    release = warehouse.current()
+    if not release.has(name):
+        return follow(table_location(data_dir, name))
+    written = reader.parquet(warehouse.written_files(name))
+    standing = written.where(release_of_file() >= release.replaced_in(name))
+    return stack(standing, *map(follow, release.adopted_folders(name)))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

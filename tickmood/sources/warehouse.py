@@ -4,6 +4,9 @@ Overwriting Parquet in place shows readers half-written tables, and a retry cann
 earlier attempt finished. So a job writes into a draft folder and renames it to
 ``releases/<number>`` when all is done. The release's manifest names the folders, its own or
 earlier ones, that make up each table. Nothing is ever changed or removed.
+
+A release may get a *provisional* supplement, with results that later input could still change.
+Readers see it, but the next release builds on the firm one and so replaces it.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -21,10 +24,12 @@ from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickmood.functions.clock import LONG_AGO
 from tickmood.operators.unions import stack
+from tickmood.schemas import EVENT_DATE
 from tickmood.scratch import scratch_folder
 from tickmood.sources.files import Files
 from tickmood.threads import side_by_side
@@ -33,6 +38,7 @@ _MANIFEST = "_manifest.json"
 _MODELS = "models"
 _PARTITION = "part"
 _NO_PARTITION = "none"
+_PROVISIONAL = "-provisional"
 
 
 class MissingTableError(LookupError):
@@ -64,6 +70,7 @@ class Release:
         self.spark = warehouse.spark
         self.number = number
         self.progress: dict = manifest["progress"]
+        self.is_provisional: bool = manifest.get("provisional", False)
         self._warehouse = warehouse
         self._tables: dict = manifest["tables"]
 
@@ -84,6 +91,10 @@ class Release:
         """The number of the release that last wrote the table, if any did."""
         return self._tables.get(name, {}).get("release")
 
+    def replaced_in(self, name: str) -> int:
+        """The number of the release since which the table has only been appended to."""
+        return self._tables.get(name, {}).get("replaced", 0)
+
     def partitions(self, name: str) -> list[str]:
         """The partition values of a table, as text and in order."""
         return sorted(self._tables[name]["partitions"])
@@ -99,15 +110,31 @@ class Release:
             if like is None:
                 raise MissingTableError(f"{self._warehouse.root} has no table {name}")
             return self.spark.read.schema(like.schema).parquet()
-        schema = StructType.fromJson(self._tables[name]["schema"])
         folders = self.folders(name, partitions)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.schema(self._schema(name)).parquet(*folders, recursiveFileLookup=True)
+
+    def read_dated(self, name: str) -> DataFrame:
+        """A table that is laid out by dates or shorter periods, with its ``event_date``.
+
+        Filters on that column skip whole folders.
+        """
+        reader = self.spark.read.schema(self._schema(name).add(_PARTITION, "string"))
+        # The partitions lie under several releases, which Spark takes for a conflict by default.
+        reader = reader.options(basePath=self._warehouse.root, ignoreInvalidPartitionPaths=True)
+        date = F.substring(_PARTITION, 1, len("2025-01-01")).try_cast("date")
+        return reader.parquet(*self.folders(name)).withColumn(EVENT_DATE, date).drop(_PARTITION)
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
         """Where the files of a table, or of some of its partitions, lie."""
         stored = self._tables[name]["partitions"]
         wanted = stored if partitions is None else map(str, partitions)
-        return [self._locate(folder) for label in wanted for folder in stored.get(label, [])]
+        entries = [entry for label in wanted for entry in stored.get(label, [])]
+        return [self._locate(folder) for entry in entries for folder in _expand(entry)]
+
+    def adopted_folders(self, name: str) -> list[str]:
+        """The folders of a table that no release wrote."""
+        own = f"{self._warehouse.root}/releases/"
+        return [folder for folder in self.folders(name) if not folder.startswith(own)]
 
     def plus(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows of a table, if it exists, together with the given ones."""
@@ -122,6 +149,9 @@ class Release:
         models = [self.model_folder(name) for name in self.progress.get(_MODELS, {})]
         return models + [folder for name in self._tables for folder in self.folders(name)]
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def _locate(self, folder: str) -> str:
         return f"{self._warehouse.root}/{folder}" if folder.startswith("releases/") else folder
 
@@ -129,19 +159,37 @@ class Release:
 class Draft(Release):
     """The next release. Its own reads see its writes; nobody else does until it is published."""
 
-    def __init__(self, base: Release):
-        manifest = {"tables": base._tables, "progress": base.progress}
-        super().__init__(base._warehouse, base.number + 1, manifest)
+    def __init__(self, base: Release, provisional: bool):
+        manifest = {"tables": base._tables, "progress": base.progress, "provisional": provisional}
+        super().__init__(base._warehouse, base.number + (not provisional), manifest)
         self._id = uuid.uuid4().hex
         self._folder = f"{self._warehouse.root}/drafts/{self._id}"
-        self._name = f"releases/{self.number:010d}"
+        self._name = _release_name(self.number, provisional)
         self._unchanged = self._manifest()
 
-    def write(self, writes: Mapping[str, Write]) -> None:
-        """Write tables, as concurrent Spark jobs. A draft writes each table at most once."""
+    def write(self, writes: Mapping[str, Write]) -> dict[str, list[str]]:
+        """Write tables, as concurrent Spark jobs, and return the partitions that got rows.
+
+        A draft writes each table at most once.
+        """
         saves = [partial(self._save, name, write) for name, write in writes.items()]
-        for name, folders in zip(writes, side_by_side(self.spark, *saves)):
-            self._record(name, writes[name], folders)
+        written = dict(zip(writes, side_by_side(self.spark, *saves)))
+        for name, places in written.items():
+            self._record(name, writes[name], places)
+        return {name: sorted(places) for name, places in written.items()}
+
+    def split(self, name: str, columns: Mapping[str, Sequence[str]]) -> None:
+        """Turn a table into several that each show some columns of the same files."""
+        schema, table = self._schema(name), self._tables.pop(name)
+        for part, names in columns.items():
+            fields = StructType([schema[column] for column in names]).jsonValue()
+            self._tables[part] = table | {"schema": fields, "partitions": dict(table["partitions"])}
+
+    def drop_partitions(self, name: str, partitions: Iterable[str]) -> None:
+        """Take partitions out of a table. Their files stay, for readers of earlier releases."""
+        for label in partitions:
+            del self._tables[name]["partitions"][label]
+            self._tables[name]["replaced"] = self.number
 
     def save_model(self, name: str, model: MLWritable) -> None:
         """Store a Spark ML model, to be published with the tables."""
@@ -162,34 +210,46 @@ class Draft(Release):
         self._tables.setdefault(name, table)
 
     def _save(self, name: str, write: Write) -> dict[str, str]:
-        """Run one write and return the new folder of each partition."""
-        folder = f"{self._name}/{name}"
-        target = self._locate(folder)
+        """Run one write and return where in this release each partition's new rows lie."""
+        target = f"{self._folder}/{name}"
         if write.partition is None:
             (write.rows.hint("rebalance") if write.rebalance else write.rows).write.parquet(target)
-            return {_NO_PARTITION: folder}
+            return {_NO_PARTITION: name}
         rows = write.rows.withColumn(_PARTITION, write.partition)
         rows = rows.hint("rebalance", _PARTITION) if write.rebalance else rows
         rows.write.partitionBy(_PARTITION).parquet(target)
         written = self._warehouse.files.names(f"{target}/{_PARTITION}=*")
-        return {unquote(child.partition("=")[2]): f"{folder}/{child}" for child in written}
+        return {unquote(child.partition("=")[2]): f"{name}/{child}" for child in written}
 
-    def _record(self, name: str, write: Write, written: Mapping[str, str]) -> None:
+    def _record(self, name: str, write: Write, places: Mapping[str, str]) -> None:
+        appends = write.mode == "append"
         keeps_rows = write.mode != "replace" and self.has(name)
         partitions = self._tables[name]["partitions"] if keeps_rows else {}
-        for label, folder in written.items():
-            earlier = partitions.get(label, []) if write.mode == "append" else []
-            partitions[label] = [*earlier, folder]
-        schema = write.rows.schema.jsonValue()
-        self._tables[name] = {"schema": schema, "partitions": partitions, "release": self.number}
+        for label, place in places.items():
+            partitions[label] = self._extended(partitions.get(label, []) if appends else [], place)
+        self._tables[name] = {
+            "schema": write.rows.schema.jsonValue(),
+            "partitions": partitions,
+            "release": self.number,
+            "replaced": self.replaced_in(name) if appends else self.number,
+        }
+
+    def _extended(self, entries: list, place: str) -> list:
+        """A partition's entries plus a new folder. Appends in consecutive releases share one."""
+        if self.is_provisional:
+            return [*entries, f"{self._name}/{place}"]
+        if entries and entries[-1][1:] == [self.number - 1, place]:
+            return [*entries[:-1], [entries[-1][0], self.number, place]]
+        return [*entries, [self.number, self.number, place]]
 
     def _locate(self, folder: str) -> str:
-        if folder.startswith(self._name):
+        if folder.startswith(f"{self._name}/"):
             return self._folder + folder.removeprefix(self._name)
         return super()._locate(folder)
 
     def _manifest(self) -> str:
-        return json.dumps({"id": self._id, "tables": self._tables, "progress": self.progress})
+        state = {"tables": self._tables, "progress": self.progress}
+        return json.dumps({"id": self._id, "provisional": self.is_provisional, **state})
 
     def _publish(self) -> None:
         manifest = self._manifest()
@@ -209,6 +269,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, root)
+        self._newest_seen = 0
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
@@ -217,23 +278,21 @@ class Warehouse:
 
     def current(self) -> Release:
         """The newest release. Read tables that must agree with each other from one release."""
-        name = self.files.last_name(f"{self.root}/releases/[0-9]*")
-        if name is None:
-            return Release(self, 0, {"tables": {}, "progress": {}})
-        return self._load(name)
+        number = self._newest_number()
+        return self._load(number, self._exists(number, provisional=True))
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest release."""
         return self.current().read(name)
 
-    def appended_files(self, name: str) -> str:
-        """A glob of everything published for a table, for following an append-only one."""
-        return f"{self.root}/releases/*/{name}"
+    def written_files(self, name: str) -> str:
+        """A glob of what all firm releases, also future ones, wrote for a table."""
+        return f"{self.root}/releases/*[0-9]/{name}"
 
     @contextmanager
-    def drafting(self) -> Iterator[Draft]:
-        """Build the next release, and publish it unless the block raises or changes nothing."""
-        draft = Draft(self.current())
+    def drafting(self, provisional: bool = False) -> Iterator[Draft]:
+        """Build on the newest firm release; publish unless the block raises or changes nothing."""
+        draft = Draft(self._load(self._newest_number()), provisional)
         yield draft
         draft._publish()
 
@@ -250,19 +309,53 @@ class Warehouse:
         """
         if keep < 1:
             raise ValueError("the newest release is always kept")
-        names = self.files.names(f"{self.root}/releases/[0-9]*")
+        newest = self._newest_number()
+        oldest_kept = max(1, newest - keep + 1)
         used = {
             re.sub(f"/{_PARTITION}=[^/]*$", "", folder)
-            for release in map(self._load, names[-keep:])
-            for folder in release.all_folders()
+            for number in range(oldest_kept, newest + 1)
+            for folder in self._load(number).all_folders()
         }
         written = [
             f"{self.root}/releases/{name}/{table}"
-            for name in names[:-keep]
+            for name in self.files.names(f"{self.root}/releases/[0-9]*")
+            if int(name.removesuffix(_PROVISIONAL)) < oldest_kept
             for table in self.files.names(f"{self.root}/releases/{name}/[!_]*")
         ]
         return [folder for folder in written if folder not in used]
 
-    def _load(self, name: str) -> Release:
-        manifest = self.files.read_text(f"{self.root}/releases/{name}/{_MANIFEST}")
-        return Release(self, int(name), json.loads(manifest))
+    def _newest_number(self) -> int:
+        """Releases are numbered without gaps, so a few probes find the last without a listing."""
+        number, step = self._newest_seen, 1
+        while self._exists(number + step):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._exists(number + step)
+        self._newest_seen = number
+        return number
+
+    def _exists(self, number: int, provisional: bool = False) -> bool:
+        return self.files.exists(f"{self.root}/{_release_name(number, provisional)}")
+
+    def _load(self, number: int, provisional: bool = False) -> Release:
+        if number == 0 and not provisional:
+            return Release(self, 0, {"tables": {}, "progress": {}})
+        text = self.files.read_text(f"{self.root}/{_release_name(number, provisional)}/{_MANIFEST}")
+        return Release(self, number, json.loads(text))
+
+
+def release_of_file() -> Column:
+    """In a scan of a warehouse's files, the number of the release that wrote the row."""
+    return F.regexp_extract("_metadata.file_path", r".*/releases/(\d+)/", 1).cast("long")
+
+
+def _release_name(number: int, provisional: bool = False) -> str:
+    return f"releases/{number:010d}{_PROVISIONAL * provisional}"
+
+
+def _expand(entry: str | list) -> list[str]:
+    """The folders of a manifest's entry: one folder, or a place in each of a run of releases."""
+    if isinstance(entry, str):
+        return [entry]
+    first, last, place = entry
+    return [f"{_release_name(number)}/{place}" for number in range(first, last + 1)]

@@ -15,7 +15,8 @@ from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, LANDED, PRICE, PRICE_FEED, SEQ, TIME
 from tickmood.scratch import materialize
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
-from tickmood.streaming.jobs import EventTimeJob, StreamJob
+from tickmood.streaming.holding import EventTimeJob
+from tickmood.streaming.jobs import OUT_OF_ORDER, StreamJob
 
 LAST_SIGNS_OF_LIFE = "last_signs_of_life"
 OPEN_SILENCES = "open_silences"
@@ -67,19 +68,27 @@ class AnomalyAlerts(EventTimeJob):
 
 
 class FeedSilences(StreamJob):
-    """Records each ticker's gaps between landings: as open while they last, then as ended."""
+    """Records each ticker's gaps between landings: as open while they last, then as ended.
+
+    A tick that landed before its ticker's last known one is set aside: that time is already judged.
+    """
 
     name = "feed_silences"
     feeds = (PRICE_FEED,)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col(ASSET).isNotNull()).select(ASSET, LANDED)
+    def read_input(self, data_dir: str) -> DataFrame:
+        ticks = super().read_input(data_dir)
+        return ticks.where(F.col(ASSET).isNotNull()).select(SEQ, ASSET, LANDED)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         gap = self.settings.silence_after
         overdue_at = F.col("silent_since") + F.lit(gap)
         in_order = Window.partitionBy(ASSET).orderBy(LANDED)
-        signs = draft.plus(LAST_SIGNS_OF_LIFE, batch)
+        known = draft.read(LAST_SIGNS_OF_LIFE, like=batch.drop(SEQ))
+        compared = batch.join(known.withColumnRenamed(LANDED, "known_until"), ASSET, "left")
+        reason = F.when(F.col(LANDED) < F.col("known_until"), OUT_OF_ORDER).alias("reason")
+        judged = compared.select(*batch.columns, reason)
+        signs = stack(known, judged.where("reason IS NULL").select(ASSET, LANDED))
 
         # No silence fits within a clock interval as long as the gap, so only its ends matter.
         ended = (
@@ -90,7 +99,13 @@ class FeedSilences(StreamJob):
             .select(ASSET, "silent_since", "resumed_at")
         )
         last_signs = signs.groupBy(ASSET).agg(F.max(LANDED).alias(LANDED))
-        draft.write({ENDED_SILENCES: Write(ended, "append"), LAST_SIGNS_OF_LIFE: Write(last_signs)})
+        draft.write(
+            {
+                ENDED_SILENCES: Write(ended, "append"),
+                LAST_SIGNS_OF_LIFE: Write(last_signs),
+                self.set_aside_table: Write(judged.where("reason IS NOT NULL"), "append"),
+            }
+        )
 
         last_signs = draft.read(LAST_SIGNS_OF_LIFE)
         now = last_signs.select(F.max(LANDED)).scalar()

@@ -1,9 +1,9 @@
 """The quality gate on a stream: each landing interval is judged on its own."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import floor_time, time_bucket, time_literal
@@ -14,11 +14,19 @@ from tickmood.plans.incremental import absorb_arrivals
 from tickmood.quality.contracts import on_staged_names, price_rules, sentiment_rules
 from tickmood.quality.gate import PUBLISH, QUARANTINE
 from tickmood.quality.rules import count_failures
-from tickmood.schemas import ANOMALY_MART, ASSET_DIMENSION, LANDED, PANIC_MART, TRACKED_ASSETS
-from tickmood.scratch import cached, materialize
+from tickmood.schemas import (
+    ANOMALY_MART,
+    ASSET,
+    ASSET_DIMENSION,
+    LANDED,
+    PANIC_MART,
+    TRACKED_ASSETS,
+)
+from tickmood.scratch import materialize
 from tickmood.sources.tables import read_table
 from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import HoldingJob
+from tickmood.streaming.holding import HoldingJob
+from tickmood.streaming.jobs import OUT_OF_ORDER
 
 BATCH_REPORTS = "batch_reports"
 QUARANTINED_BATCHES = "quarantined_batches"
@@ -54,7 +62,8 @@ def judge_batches(rows: DataFrame, tracked: DataFrame) -> DataFrame:
 class GatedRefresh(HoldingJob):
     """Merges each complete landing interval into the marts, or quarantines it whole.
 
-    Rows that arrive after their interval was judged are quarantined too.
+    The marts are laid out in periods of ``live_mart_period``, and a batch rewrites only those that
+    its rows reach. Rows that arrive after their interval was judged for good are set aside.
     """
 
     name = "gated_refresh"
@@ -65,36 +74,38 @@ class GatedRefresh(HoldingJob):
     def longest_hold(self) -> timedelta:
         return self.settings.gate_interval
 
-    def advance(self, batch: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:
-        width = self.settings.gate_interval
-        is_complete = F.col(LANDED) < time_literal(floor_time(until, width))
-        is_unjudged = F.col(LANDED) >= time_literal(floor_time(since, width))
-        rows = draft.plus(self.held_table, batch)
-        complete = rows.where(is_complete).withColumn("batch_start", time_bucket(LANDED, width))
-        reports = materialize(judge_batches(complete.where(is_unjudged), self.tracked))
+    def why_set_aside(self, known: datetime) -> Column:
+        return F.when(F.col(LANDED) < self._judged_before(known), OUT_OF_ORDER)
+
+    def advance(self, held: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:
+        landed = F.col(LANDED)
+        is_due = (landed >= self._judged_before(since)) & (landed < self._judged_before(until))
+        batch_start = time_bucket(LANDED, self.settings.gate_interval)
+        due = held.where(is_due).withColumn("batch_start", batch_start)
+        reports = materialize(judge_batches(due, self.tracked))
         passing = reports.where(F.col("decision") == PUBLISH)
-        failed = complete.join(passing, "batch_start", "left_anti")
+        failed = due.join(passing, "batch_start", "left_anti")
         draft.write(
-            {
-                self.held_table: Write(rows.where(~is_complete)),
-                BATCH_REPORTS: Write(reports, "append"),
-                QUARANTINED_BATCHES: Write(failed, "append"),
-            }
+            {BATCH_REPORTS: Write(reports, "append"), QUARANTINED_BATCHES: Write(failed, "append")}
         )
         if not draft.has(PANIC_MART) or not passing.isEmpty():
-            self._merge_into_marts(complete.join(passing, "batch_start", "left_semi"), draft)
+            self._merge_into_marts(due.join(passing, "batch_start", "left_semi"), draft)
+
+    def _judged_before(self, known: datetime) -> Column:
+        return time_literal(floor_time(known, self.settings.gate_interval))
 
     def _merge_into_marts(self, published: DataFrame, draft: Draft) -> None:
-        stale, signals = absorb_arrivals(draft, published, ANOMALY_MART, self.settings)
-        tick_tails, _ = split_feeds(stale.tails)
-        with cached(signals.select(*FACT_COLUMNS)) as facts:
-            draft.write(
-                {
-                    ASSET_DIMENSION: Write(asset_dimension(tick_tails, self.tracked)),
-                    PANIC_MART: stale.patch(draft, PANIC_MART, facts.select(*PANIC_COLUMNS)),
-                    ANOMALY_MART: stale.patch(draft, ANOMALY_MART, anomaly_rows(facts)),
-                }
-            )
+        settings = replace(self.settings, mart_period=self.settings.live_mart_period)
+        stale, signals = absorb_arrivals(draft, published, ANOMALY_MART, settings)
+        facts = materialize(signals.select(*FACT_COLUMNS))
+        traded = draft.plus(ASSET_DIMENSION, facts.select(ASSET))
+        draft.write(
+            {
+                ASSET_DIMENSION: Write(asset_dimension(traded, self.tracked)),
+                PANIC_MART: stale.patch(draft, PANIC_MART, facts.select(*PANIC_COLUMNS)),
+                ANOMALY_MART: stale.patch(draft, ANOMALY_MART, anomaly_rows(facts)),
+            }
+        )
 
 
 def stream_gated_refresh(

@@ -35,7 +35,11 @@ class MessageJob(StreamJob):
 
     needs_landing_order = False
 
-    def open(self, data_dir: str) -> DataFrame:
+    @property
+    def input_tables(self) -> list[str]:
+        return [FEED_MESSAGES]
+
+    def read_input(self, data_dir: str) -> DataFrame:
         return stream_table(self.warehouse.spark, data_dir, FEED_MESSAGES, self.batch_bytes)
 
 

@@ -8,26 +8,24 @@ split over many tasks by the same operators as in batch, which also makes the re
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import date_of, floor_time, in_micros, time_literal
+from tickmood.functions.clock import in_micros
 from tickmood.models.staging import is_valid, stage
-from tickmood.operators.newest import newest_per_key
 from tickmood.operators.unions import stack
-from tickmood.schemas import ASSET, FEED, FEEDS, LANDED, LANDING_TABLES, SOURCE, TEXT, TIME
-from tickmood.scratch import cached
+from tickmood.schemas import FEED, FEEDS, LANDED, LANDING_TABLES, TIME
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.tables import stream_table
-from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
+from tickmood.sources.warehouse import Draft, Release, Warehouse
 
-Step = tuple[DataFrame, str | None]
+OUT_OF_ORDER = "out_of_landing_order"
 
 _BACKLOG_BATCH_BYTES = 2**38
 
@@ -48,9 +46,10 @@ def is_valid_row(feeds: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.col(FEED) == feed, is_valid(feed)) for feed in feeds])
 
 
-def is_on_time(tolerance: timedelta) -> Column:
-    """Whether a row's event time and landing time differ by at most the tolerance."""
-    return F.abs(F.col(TIME) - F.col(LANDED)) <= F.lit(tolerance)
+def why_unusable(feeds: Sequence[str], tolerance: timedelta) -> Column:
+    """``invalid``, or ``off_clock`` if event and landing time differ by more than the tolerance."""
+    is_off_clock = F.abs(F.col(TIME) - F.col(LANDED)) > F.lit(tolerance)
+    return F.when(~is_valid_row(feeds), "invalid").when(is_off_clock, "off_clock")
 
 
 @dataclass
@@ -60,11 +59,13 @@ class StreamJob(ABC):
     ``checkpoint`` is Spark's progress folder, by default inside the warehouse. ``batch_bytes``
     limits a micro-batch. Without it, a job that needs landing order takes all that has landed at
     once; give such a job a limit only if older files hold earlier landings.
+
+    A job stops with an error if a table that it follows is replaced, as compaction does, because
+    it would take the rewritten rows for new ones.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[Sequence[str]] = FEEDS
-    output_mode: ClassVar[str] = "append"
     needs_landing_order: ClassVar[bool] = True
 
     warehouse: Warehouse
@@ -76,30 +77,40 @@ class StreamJob(ABC):
         self.checkpoint = self.checkpoint or f"{self.warehouse.root}/checkpoints/{self.name}"
         if not self.needs_landing_order:
             self.batch_bytes = self.batch_bytes or _BACKLOG_BATCH_BYTES
+        self._source: Warehouse | None = None
+        self._opened_editions: list[int] = []
+
+    @property
+    def input_tables(self) -> list[str]:
+        """The tables that the job follows."""
+        return [LANDING_TABLES[feed] for feed in self.feeds]
+
+    @property
+    def set_aside_table(self) -> str:
+        """The table of rows that the job did not use, each with a ``reason``."""
+        return f"{self.name}_set_aside"
 
     def open(self, data_dir: str) -> DataFrame:
         """The job's input as a stream over a data folder."""
-        return stream_feeds(self.warehouse.spark, data_dir, self.feeds, self.batch_bytes)
+        self._source = Warehouse(self.warehouse.spark, data_dir)
+        self._opened_editions = self._input_editions()
+        return self.read_input(data_dir)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that runs as streaming operators."""
-        return stream
+    def read_input(self, data_dir: str) -> DataFrame:
+        """The rows and columns that :meth:`apply` gets."""
+        return stream_feeds(self.warehouse.spark, data_dir, self.feeds, self.batch_bytes)
 
     @abstractmethod
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        """Write the effects of one prepared micro-batch."""
+        """Write the effects of one micro-batch."""
 
     def close(self) -> None:
-        """Publish what is still held back, because the input has ended for good."""
+        """Publish provisional results for the rows that are still held back."""
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Without an interval it stops once it has caught up."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(self._apply_once)
-        )
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
+        writer = writer.foreachBatch(self._apply_once)
         if every is None:
             return writer.trigger(availableNow=True).start()
         return writer.trigger(processingTime=f"{in_micros(every)} microseconds").start()
@@ -110,144 +121,20 @@ class StreamJob(ABC):
         self.close()
         return self.warehouse.current()
 
-    def steps(self, batch: DataFrame, resume_at: str | None) -> Iterator[Step]:
-        """The parts of a batch to publish one by one, each with where to resume after it.
-
-        The last part has no such place.
-        """
-        yield batch, None
+    def _input_editions(self) -> list[int]:
+        if self._source is None:
+            return []
+        return list(map(self._source.current().replaced_in, self.input_tables))
 
     def _apply_once(self, batch: DataFrame, number: int) -> None:
         stream_id = self.warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        beginning = {"stream": stream_id, "batch": 0, "resume_at": None}
-        position = self.warehouse.current().progress.get(self.name, beginning)
-        if position["stream"] != stream_id or number > position["batch"]:
-            raise RuntimeError(f"{self.name} began with another checkpoint or another warehouse")
-        if number < position["batch"]:
-            # Stateful operators store their state only if the batch is read to its end.
-            batch.write.format("noop").mode("append").save()
-            return
-        for rows, resume_at in self.steps(batch, position["resume_at"]):
-            with self.warehouse.drafting() as draft:
-                self.apply(rows, draft)
-                draft.progress[self.name] = {
-                    "stream": stream_id,
-                    "batch": number if resume_at else number + 1,
-                    "resume_at": resume_at,
-                }
-
-
-@dataclass
-class HoldingJob(StreamJob):
-    """Holds rows back until nothing that lands later can change their results.
-
-    Each feed's batches must come in landing order; the job moves at the pace of the slower feed.
-    A batch of more than ``step_rows``, such as a first backlog, is worked off in landing order in
-    steps of whole days, however its files are ordered.
-    """
-
-    step_rows: int = 2_000_000_000
-
-    @property
-    def held_table(self) -> str:
-        """The table of rows that later batches still need."""
-        return f"{self.name}_held"
-
-    @property
-    @abstractmethod
-    def longest_hold(self) -> timedelta:
-        """How long after its landing a row's results are final at the latest."""
-
-    @abstractmethod
-    def advance(self, batch: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:
-        """Take in a batch that moves the time before which all landings are known to ``until``."""
-
-    def steps(self, batch: DataFrame, resume_at: str | None) -> Iterator[Step]:
-        landed_on = date_of(LANDED)
-        waiting = batch.where(landed_on >= resume_at) if resume_at else batch
-        groups, room = [], 0
-        for date, count in sorted(waiting.groupBy(landed_on).count().collect()):
-            if count > room:
-                groups.append([])
-                room = self.step_rows
-            groups[-1].append(str(date))
-            room -= count
-        if len(groups) <= 1:
-            yield waiting, None
-            return
-        by_date = Write(waiting, partition=landed_on)
-        queue = Warehouse.at(self.warehouse.spark).publish({"rows": by_date})
-        for dates, later_dates in zip(groups, [*groups[1:], [None]]):
-            yield queue.read("rows", dates), later_dates[0]
-
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        with cached(batch):
-            for feed, landed_at in batch.groupBy(FEED).agg(F.max(LANDED)).collect():
-                draft.advance_time(f"{self.name}.{feed}", landed_at)
-            self._advance_to(batch, draft, min(self._last_landings(draft)))
-
-    def close(self) -> None:
+        beginning = {"stream": stream_id, "batch": 0, "inputs": self._opened_editions}
         with self.warehouse.drafting() as draft:
-            until = max(self._last_landings(draft)) + self.longest_hold
-            if draft.has(self.held_table) and until > draft.progress_time(f"{self.name}.known"):
-                self._advance_to(draft.read(self.held_table, partitions=[]), draft, until)
-
-    def _advance_to(self, batch: DataFrame, draft: Draft, until: datetime) -> None:
-        since = draft.progress_time(f"{self.name}.known")
-        self.advance(batch, draft, since, max(since, until))
-        draft.advance_time(f"{self.name}.known", until)
-
-    def _last_landings(self, release: Release) -> list[datetime]:
-        return [release.progress_time(f"{self.name}.{feed}") for feed in self.feeds]
-
-
-class EventTimeJob(HoldingJob):
-    """Computes over valid rows in event-time order, given a bound on their clock error.
-
-    A row that lands later has an event time at most ``clock_tolerance`` before the last landing,
-    so all earlier rows are complete. Other rows are set aside, with a reason, for a batch rebuild.
-    """
-
-    @property
-    def lookahead(self) -> timedelta:
-        """How far past the end of its minute the rows lie that a row's result depends on."""
-        return timedelta(0)
-
-    @property
-    def set_aside_table(self) -> str:
-        """The table of rows that the job did not use."""
-        return f"{self.name}_set_aside"
-
-    @property
-    def longest_hold(self) -> timedelta:
-        return 2 * self.settings.clock_tolerance + self.lookahead + self.settings.sentiment_bucket
-
-    @abstractmethod
-    def finish(self, rows: DataFrame, is_due: Column, draft: Draft) -> dict[str, Write]:
-        """The writes for the due rows. The other rows are those that their results depend on."""
-
-    def advance(self, batch: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:
-        time, tolerance = F.col(TIME), self.settings.clock_tolerance
-        reason = (
-            F.when(~is_valid_row(self.feeds), "invalid")
-            .when(~is_on_time(tolerance), "off_clock")
-            .when(time < time_literal(since - tolerance), "out_of_landing_order")
-        )
-        rows = draft.plus(self.held_table, batch.where(reason.isNull()))
-        is_finished = time < self._finished_before(until)
-        is_due = is_finished & (time >= self._finished_before(since))
-        history = newest_per_key(
-            rows.where(is_finished).drop(TEXT, SOURCE), self.settings.lookback, (FEED, ASSET)
-        )
-        set_aside = batch.withColumn("reason", reason).where("reason IS NOT NULL")
-        draft.write(
-            {
-                self.held_table: Write(stack(rows.where(~is_finished), history)),
-                self.set_aside_table: Write(set_aside, "append"),
-                **self.finish(rows, is_due, draft),
-            }
-        )
-
-    def _finished_before(self, known: datetime) -> Column:
-        complete = known - self.settings.clock_tolerance - self.lookahead
-        return time_literal(floor_time(complete, self.settings.sentiment_bucket))
+            position = draft.progress.setdefault(self.name, beginning)
+            if position["stream"] != stream_id or number > position["batch"]:
+                raise RuntimeError(f"{self.name} began with another checkpoint or another warehouse")
+            if position["inputs"] != self._input_editions():
+                raise RuntimeError(f"an input of {self.name} was replaced; start in a new warehouse")
+            if number == position["batch"]:
+                self.apply(batch, draft)
+                position["batch"] += 1

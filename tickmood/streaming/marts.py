@@ -1,16 +1,31 @@
 """Live versions of the marts and the overview."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickmood.functions.clock import bucket_number, date_of
 from tickmood.models.marts import ANOMALY_COLUMNS, panic_index, tick_signals
 from tickmood.models.rolling import rolling_prices
 from tickmood.models.staging import split_feeds
 from tickmood.operators.newest import newest_per_key
 from tickmood.operators.series import Series
-from tickmood.schemas import ASSET, PANIC, PRICE, PRICE_FEED, SENTIMENT, SEQ, SOURCE, TEXT, TIME
-from tickmood.serving.latest import posts_in_reach
+from tickmood.operators.unions import stack
+from tickmood.schemas import (
+    ASSET,
+    FEED,
+    PANIC,
+    PRICE,
+    PRICE_FEED,
+    SENTIMENT,
+    SEQ,
+    SOURCE,
+    TEXT,
+    TIME,
+)
+from tickmood.scratch import materialize
 from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import EventTimeJob, StreamJob, is_valid_row
+from tickmood.streaming.holding import EventTimeJob
+from tickmood.streaming.jobs import StreamJob, is_valid_row
 
 
 class LiveAnomalies(EventTimeJob):
@@ -37,26 +52,54 @@ class LivePanic(EventTimeJob):
 class LiveScorecard(StreamJob):
     """Keeps each asset's newest row of the panic mart, in whatever order rows arrive.
 
-    Its state is each asset's last two ticks, and the posts that can still set the sentiment of
-    the last one or of a newer one.
+    Its state is each asset's last two ticks and the few posts that set the last one's sentiment.
+    Posts from after that tick's minute may matter to a tick that is still to come. They are only
+    appended to a table by date, and looked up when their asset moves on.
     """
 
     name = "live_scorecard"
     needs_landing_order = False
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        tick_state, post_state = f"{self.name}_ticks", f"{self.name}_posts"
-        ticks, posts = split_feeds(batch.where(is_valid_row(self.feeds)).drop(TEXT, SOURCE))
+    def read_input(self, data_dir: str) -> DataFrame:
+        return super().read_input(data_dir).where(is_valid_row(self.feeds)).drop(TEXT, SOURCE)
 
-        draft.write({tick_state: Write(newest_per_key(draft.plus(tick_state, ticks), 2))})
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        tick_state, post_state, ahead = (f"{self.name}_{of}" for of in ("ticks", "posts", "ahead"))
+        frame, bucket = self.settings.frame_rows, bucket_number(TIME, self.settings.sentiment_bucket)
+        slotted = batch.withColumn("slot", F.when(F.col(FEED) != PRICE_FEED, bucket))
+        trimmed = newest_per_key(slotted, max(2, frame), (FEED, ASSET, "slot")).drop("slot")
+        new_ticks, new_posts = split_feeds(materialize(trimmed))
+
+        old_ticks = draft.read(tick_state, like=new_ticks)
+        draft.write({tick_state: Write(newest_per_key(stack(old_ticks, new_ticks), 2))})
         ticks = draft.read(tick_state)
-
-        posts = draft.plus(post_state, posts)
-        draft.write({post_state: Write(posts_in_reach(posts, ticks, self.settings))})
-        posts = draft.read(post_state).join(ticks, ASSET, "left_semi")
-
-        newest = newest_per_key(tick_signals(ticks, posts, self.settings, Series(), Series()))
-        draft.write({self.name: Write(newest.select(ASSET, SEQ, TIME, PRICE, PANIC, SENTIMENT))})
+        last_buckets = ticks.groupBy(ASSET).agg(F.max(bucket).alias("last_bucket"))
+        is_reached = F.coalesce(bucket <= F.col("last_bucket"), F.lit(False))
+
+        def those(posts: DataFrame, condition: Column) -> DataFrame:
+            return posts.join(last_buckets, ASSET, "left").where(condition).select(posts.columns)
+
+        waiting = draft.read(ahead, _dates_ahead(draft, ahead, old_ticks, new_ticks), like=new_posts)
+        reached = those(draft.plus(post_state, stack(new_posts, waiting)), is_reached)
+        draft.write(
+            {
+                post_state: Write(newest_per_key(reached.distinct(), frame)),
+                ahead: Write(those(new_posts, ~is_reached), "append", date_of(TIME)),
+            }
+        )
+        signals = tick_signals(ticks, draft.read(post_state), self.settings, Series(), Series())
+        newest = newest_per_key(signals).select(ASSET, SEQ, TIME, PRICE, PANIC, SENTIMENT)
+        draft.write({self.name: Write(newest)})
+
+
+def _dates_ahead(draft: Draft, table: str, old_ticks: DataFrame, new_ticks: DataFrame) -> list[str]:
+    """The dates of a table that are not behind every asset with new ticks."""
+    if not draft.has(table):
+        return []
+    reached = old_ticks.groupBy(ASSET).agg(date_of(F.max(TIME)).cast("string").alias("date"))
+    moving = new_ticks.join(reached, ASSET, "left").fillna({"date": ""})
+    first = moving.agg(F.min("date")).first()[0]
+    return [date for date in draft.partitions(table) if first is not None and date >= first]
 
 
 def stream_anomalies(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,23 +5,21 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickmood.functions.clock import MICROSECOND, date_of, from_micros, in_micros, micros
+from tickmood.functions.clock import MICROSECOND, MINUTE, bucket_number, bucket_start, date_of
 from tickmood.functions.columns import settled
 from tickmood.functions.measures import mood_label
-from tickmood.learning.language_model import score_texts
-from tickmood.learning.transformer import score_with_transformer
-from tickmood.models.staging import split_feeds, valid_posts
+from tickmood.learning.bigrams import score_texts
+from tickmood.learning.transformer import Classifier
+from tickmood.models.staging import split_feeds
 from tickmood.operators.joins import with_span_totals
 from tickmood.operators.totals import count_of, max_of, min_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, PRICE, SCORE, SENTIMENT_FEED, SEQ, TIME
-from tickmood.scratch import cached
-from tickmood.session import session_setting
-from tickmood.settings import SHUFFLE_PARTITIONS, shuffle_partitions
-from tickmood.sources.warehouse import Draft, Warehouse, Write
-from tickmood.streaming.jobs import EventTimeJob, StreamJob, is_on_time
+from tickmood.settings import DEFAULTS, Settings
+from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
+from tickmood.streaming.holding import EventTimeJob
+from tickmood.streaming.jobs import StreamJob, why_unusable
 
 
 def price_reactions(ticks: DataFrame, posts: DataFrame, span: timedelta) -> DataFrame:
@@ -63,67 +61,61 @@ class PostReactions(EventTimeJob):
 
 
 class MoodWindows(StreamJob):
-    """Upserts each asset's mood over sliding windows as valid, on-time posts arrive."""
+    """Appends what each batch of valid, on-time posts adds to each asset's sliding windows.
+
+    The parts of a window add up, so nothing is rewritten and the order of arrival does not matter.
+    :func:`read_moods` gives the whole windows.
+    """
 
     name = "mood_windows"
     feeds = (SENTIMENT_FEED,)
-    output_mode = "update"
-
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        # Every batch commits one state store per shuffle partition, so one per core is enough.
-        spark = stream.sparkSession
-        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        with session_setting(spark, SHUFFLE_PARTITIONS, stores):
-            return super().start(stream, every)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        tolerance = self.settings.clock_tolerance
-        length = f"{in_micros(self.settings.mood_window)} microseconds"
-        # One clock may run ahead by the tolerance while the next lags by as much.
-        return (
-            valid_posts(stream)
-            .where(is_on_time(tolerance))
-            .withColumn("instant", F.timestamp_micros(micros(TIME)))
-            .withWatermark("instant", f"{in_micros(2 * tolerance)} microseconds")
-            .groupBy(ASSET, F.window("instant", length, "1 minute"))
-            .agg(F.count("*").alias("posts"), F.avg(SCORE).alias("mean_score"))
-            .select(
-                ASSET,
-                from_micros(F.unix_micros("window.start")).alias("window_start"),
-                "posts",
-                "mean_score",
-                mood_label(settled("mean_score"), self.settings).alias("label"),
-            )
-        )
+    needs_landing_order = False
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        date = date_of("window_start")
-        with cached(batch):
-            dates = batch.agg(F.collect_set(date)).first()[0]
-            stored = draft.read(self.name, dates, like=batch)
-            merged = stack(batch, stored.join(batch, [ASSET, "window_start"], "left_anti"))
-            if dates or not draft.has(self.name):
-                draft.write({self.name: Write(merged, "replace_partitions", date, rebalance=True)})
+        judged = batch.withColumn("reason", why_unusable(self.feeds, self.settings.clock_tolerance))
+        first = bucket_number(F.col(TIME) - F.lit(self.settings.mood_window)) + 1
+        parts = (
+            judged.where("reason IS NULL")
+            .groupBy(ASSET, first.alias("first"), bucket_number(TIME).alias("last"))
+            .agg(F.count("*").alias("posts"), F.sum(SCORE).alias("total"))
+            .where("first <= last")
+            .withColumn("minute", F.explode(F.sequence("first", "last")))
+            .groupBy(ASSET, bucket_start("minute", MINUTE).alias("window_start"))
+            .agg(F.sum("posts").alias("posts"), F.sum("total").alias("total"))
+        )
+        draft.write(
+            {
+                self.name: Write(parts, "append", date_of("window_start")),
+                self.set_aside_table: Write(judged.where("reason IS NOT NULL"), "append"),
+            }
+        )
+
+
+def read_moods(release: Release, settings: Settings = DEFAULTS, dates: list | None = None) -> DataFrame:
+    """The posts, mean score and label of all windows, or of those that start on some dates."""
+    return (
+        release.read(MoodWindows.name, dates)
+        .groupBy(ASSET, "window_start")
+        .agg(F.sum("posts").alias("posts"), (F.sum("total") / F.sum("posts")).alias("mean_score"))
+        .withColumn("label", mood_label(settled("mean_score"), settings))
+    )
 
 
 @dataclass
 class LiveScoring(StreamJob):
     """Appends each arriving post with its score under a language model.
 
-    That is the exported classifier in ``model_dir``, or else the warehouse's bigram model.
+    That is the given ``classifier``, or else the warehouse's bigram model.
     """
 
     name = "scored_posts"
     feeds = (SENTIMENT_FEED,)
     needs_landing_order = False
 
-    model_dir: str | None = None
+    classifier: Classifier | None = None
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        if self.model_dir is None:
-            scored = score_texts(batch, draft)
-        else:
-            scored = score_with_transformer(batch, self.model_dir)
+        scored = self.classifier.score(batch) if self.classifier else score_texts(batch, draft)
         draft.write({self.name: Write(scored, "append")})
 
 
@@ -138,4 +130,4 @@ def stream_sentiment_windows(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Bullish, Bearish or Neutral per asset over the last five minutes, renewed every minute."""
-    return MoodWindows(Warehouse.at(spark, target)).run_to_end(data_dir).read(MoodWindows.name)
+    return read_moods(MoodWindows(Warehouse.at(spark, target)).run_to_end(data_dir))
