@@ -25,7 +25,6 @@ from tickmood.operators.series import Series, with_frames
 from tickmood.operators.totals import count_of, max_of, min_of, sum_of
 from tickmood.schemas import ASSET, SEQ, TIME
 from tickmood.scratch import materialize
-from tickmood.settings import MAX_LOCAL_ROWS
 from tickmood.sources.tables import literal_table
 
 SERIES = "seq bigint, asset_ticker string, fact_timestamp timestamp_ntz, value bigint"
@@ -154,7 +153,7 @@ def test_exact_quantiles_equal_sorting(strained):
     ]
 
 
-def test_hops_are_the_same_in_one_task_and_by_doubling(strained):
+def test_hops_by_doubling_equal_a_plain_walk(strained):
     chance = random.Random(3)
     skips = {
         asset: {place: place + chance.randint(1, 60) for place in chance.sample(range(400), size)}
@@ -199,14 +198,11 @@ def test_components_follow_long_chains(spark):
     assert by_key(connected_components(links), "node", "component") == expected
 
 
-@pytest.mark.parametrize("local_rows", [100, 0], ids=["in one task", "by joins"])
-def test_page_rank_reaches_the_fixed_point(spark, local_rows):
-    session = spark.newSession()
-    session.conf.set(MAX_LOCAL_ROWS, local_rows)
+def test_page_rank_reaches_the_fixed_point(spark):
     edges = [(0, 1, 1), (1, 0, 1), (0, 2, 9), (1, 3, 9), (2, 3, 2)]
     scores = page_rank(
-        session.range(5).toDF("node"),
-        literal_table(session, edges, "source bigint, target bigint, weight bigint"),
+        spark.range(5).toDF("node"),
+        literal_table(spark, edges, "source bigint, target bigint, weight bigint"),
     )
     expected = solve_page_rank(range(5), {(source, to): weight for source, to, weight in edges})
     assert by_key(scores, "node", "score") == pytest.approx(expected, abs=1e-12)

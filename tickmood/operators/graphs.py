@@ -1,17 +1,10 @@
 """Connected components and PageRank over edges from ``source`` to ``target``."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.operators.unions import stack
-from tickmood.scratch import materialize
-from tickmood.settings import max_local_rows
-
-_STEPS_PER_CHECKPOINT = 8
+from tickmood.scratch import materialize, materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,57 +48,36 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12
 ) -> DataFrame:
     """The ``score`` of each ``node``, with steps in proportion to the edges' ``weight``.
 
-    Jumps are uniform, also from nodes without outgoing edges. The scores are then proportional to
-    the visits of damped walks that start once at every node, so these are summed and normalised.
-    A graph of few edges is solved in one task, a larger one by a join per step.
+    Jumps are uniform, also from nodes without outgoing edges. Each step of the power iteration is
+    a join and an aggregate; it ends when the scores move by less than ``tolerance`` in all.
     """
+    edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing") * damping).alias("share")
     steps = materialize(edges.join(outgoing, "source").select("source", "target", share))
-    if steps.count() <= max_local_rows(edges.sparkSession):
-        arrivals = _arrivals_in_one_task(steps, math.ceil(math.log(tolerance, damping)))
-    else:
-        arrivals = _arrivals_by_joins(steps, tolerance)
-    visits = materialize(
-        stack(nodes.select("node", F.lit(1.0).alias("visits")), arrivals)
-        .groupBy("node")
-        .agg(F.sum("visits").alias("visits"))
+    jumping = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1 - damping).alias("jumping")
+    nodes = nodes.join(outgoing.withColumnRenamed("source", "node"), "node", "left")
+    nodes, (count, jumps) = materialize_measuring(
+        nodes.select("node", jumping), F.count("*"), F.avg("jumping")
     )
-    total = visits.select(F.sum("visits")).scalar()
-    return visits.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _arrivals_in_one_task(steps: DataFrame, length: int) -> DataFrame:
-    def walk(edges: pd.DataFrame) -> pd.DataFrame:
-        codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]))
-        sources, targets = np.split(codes, 2)
-        shares = edges["share"].to_numpy()
-        arrivals = np.zeros(len(nodes))
-        for _ in range(length):
-            arrivals = np.bincount(targets, (1 + arrivals[sources]) * shares, len(nodes))
-        return pd.DataFrame({"node": nodes, "visits": arrivals})
-
-    schema = steps.select(F.col("target").alias("node"), F.col("share").alias("visits")).schema
-    return steps.groupBy().applyInPandas(walk, schema)
-
-
-def _arrivals_by_joins(steps: DataFrame, tolerance: float) -> DataFrame:
-    def advance(arrivals: DataFrame) -> DataFrame:
-        leaving = steps.join(arrivals.withColumnRenamed("node", "source"), "source", "left")
-        flow = (1 + F.coalesce("visits", F.lit(0.0))) * F.col("share")
-        return leaving.groupBy(F.col("target").alias("node")).agg(F.sum(flow).alias("visits"))
-
-    arrivals = steps.groupBy(F.col("target").alias("node")).agg(F.sum("share").alias("visits"))
-    total = 0.0
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            arrivals = advance(arrivals)
-        arrivals = materialize(arrivals)
-        # Visits only grow, so the change of their sum is the sum of their changes.
-        previous, total = total, arrivals.agg(F.sum("visits")).first()[0]
-        if total - previous <= tolerance * total:
-            return arrivals
+    scores = nodes.withColumn("score", F.lit(1 / (count or 1)))
+    moved = 1.0 if count else 0.0
+    while moved > tolerance:
+        flows = steps.join(scores.withColumnRenamed("node", "source"), "source").select(
+            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("flow")
+        )
+        advanced = (
+            stack(flows, scores.withColumn("flow", F.lit(jumps / count)))
+            .groupBy("node")
+            .agg(F.sum("flow"), F.max("score"), F.max("jumping"))
+            .toDF("node", "score", "before", "jumping")
+        )
+        score = F.col("score")
+        scores, (moved, jumps) = materialize_measuring(
+            advanced, F.sum(F.abs(score - F.col("before"))), F.sum(score * F.col("jumping"))
+        )
+    return scores.select("node", "score")

@@ -1,6 +1,6 @@
 """Walks in which each stop decides how far to skip ahead, such as a cooldown after an alert."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.operators.series import with_running
@@ -8,7 +8,6 @@ from tickmood.operators.totals import min_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET
 from tickmood.scratch import materialize
-from tickmood.settings import max_local_rows
 
 
 def follow_hops(stops: DataFrame) -> DataFrame:
@@ -17,34 +16,9 @@ def follow_hops(stops: DataFrame) -> DataFrame:
     A stop has an integer ``place``, unique per asset, and a greater ``skip_to``. The walk starts
     at the least place with hop 0 and moves on to the first place at or beyond ``skip_to``, until
     there is none or ``skip_to`` is null. The stops are read several times, so pass stored rows.
-    """
-    limit = max_local_rows(stops.sparkSession)
-    crowded = stops.groupBy(ASSET).count().where(F.col("count") > limit).select(ASSET)
-    if crowded.isEmpty():
-        return _walk_in_one_task(stops)
-    crowded = materialize(crowded)
-    return stack(
-        _walk_in_one_task(stops.join(crowded, ASSET, "left_anti")),
-        _walk_by_doubling(stops.join(crowded, ASSET, "left_semi")),
-    )
-
-
-def _walk_in_one_task(stops: DataFrame) -> DataFrame:
-    def visit(path: Column, stop: Column) -> Column:
-        is_due = stop["place"] >= F.element_at(path, -1)["skip_to"]
-        return F.when(is_due, F.concat(path, F.array(stop))).otherwise(path)
 
-    in_order = F.sort_array(F.collect_list(F.struct("place", "skip_to")))
-    path = F.aggregate("stops", F.slice("stops", 1, 1), visit)
-    return (
-        stops.groupBy(ASSET)
-        .agg(in_order.alias("stops"))
-        .select(ASSET, F.posexplode(path["place"]).alias("hop", "place"))
-    )
-
-
-def _walk_by_doubling(stops: DataFrame) -> DataFrame:
-    """Double the known part of the walk and the stride of all links until nothing is reached."""
+    Each pass doubles the known part of every walk and the stride of all links between stops.
+    """
     links = materialize(_next_stops(stops))
     visited = materialize(
         stops.groupBy(ASSET).agg(F.lit(0).alias("hop"), F.min("place").alias("place"))
