@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from tickmood.analytics import anomalies, backtests, chatter, comovement, panic, prices
 from tickmood.learning import (
+    bigrams,
     forecast,
     garch,
-    language_model,
     outliers,
     regimes,
     text_regression,
     thresholds,
+    transformer,
     weights,
 )
 from tickmood.models import rolling
@@ -104,7 +105,8 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
         prices.ewma_volatility,
         forecast.forecast_anomalies,
         garch.fit_volatility_models,
-        language_model.score_posts_with_language_model,
+        transformer.score_posts_with_language_model,
+        bigrams.score_posts_with_bigram_model,
         outliers.learned_tick_outliers,
         regimes.market_regime_clusters,
         text_regression.learn_post_sentiment,

@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.catalog import CATALOG
+from tickmood.learning.bigrams import TERM_RATIOS
+from tickmood.learning.transformer import Classifier
 from tickmood.models.layers import Layers
 from tickmood.models.staging import read_posts, read_ticks
 from tickmood.plans.build import build_marts, read_asset_names, rebuild_marts
@@ -128,9 +130,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.job} reads landing tables; give their folder with --data")
     if kind is GatedRefresh:
         extras["tracked"] = read_table(spark, options.data, TRACKED_ASSETS)
-    if kind is LiveScoring:
-        extras["model_dir"] = options.model_dir
     warehouse = Warehouse(spark, options.warehouse)
+    if kind is LiveScoring and (options.model_dir or not warehouse.current().has(TERM_RATIOS)):
+        extras["classifier"] = Classifier.load(spark, options.data, options.model_dir)
     job = kind(warehouse, options.checkpoint, options.settings, options.batch_bytes, **extras)
     source = kafka.subscribe(spark, options.brokers) if options.brokers else job.open(options.data)
     every = None if options.every is None else timedelta(seconds=options.every)

@@ -1,11 +1,12 @@
-"""Scoring posts with a bigram language model that is fine-tuned to each mood.
+"""Scoring posts with smoothed bigram counts, for feeds that have no pretrained model.
 
 A base model is learned from all texts, labelled or not. It is the prior of two adapted models,
 one of bullish and one of bearish posts, to which a post contributes by the strength of its score
 (count merging; Bacchiani and Roark, "Unsupervised language model adaptation", 2003). A text's
 evidence is its log-likelihood ratio under the two, and a fitted line turns that into a score.
 
-The model is two tables and is applied by joins, so its vocabulary need not fit on one machine.
+The model is one table of every word and pair that was seen, and is applied by one join. A word's
+row holds its ratio, and a pair's row what its context changes about that.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,43 +15,29 @@ from pyspark.sql import functions as F
 from tickmood.functions.clock import time_literal
 from tickmood.functions.columns import clipped, evaluate_once
 from tickmood.functions.text import words
-from tickmood.learning.transformer import score_with_transformer
 from tickmood.models.staging import has_valid_score, last_landing_midnight, read_posts, valid_score
+from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, LANDED, SEQ, TEXT, TIME
 from tickmood.scratch import materialize
 from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
-WORD_RATIOS = "language_model_words"
-PAIR_RATIOS = "language_model_pairs"
+TERM_RATIOS = "bigram_model_terms"
 
-_CALIBRATION = "language_model_calibration"
+_CALIBRATION = "bigram_model_calibration"
 _MOODS = ("bullish", "bearish")
+_POST = (SEQ, ASSET, TIME, "given_score")
 
 # The weight, in words, of the base model within a mood, and of a mood within a word's context.
 _BASE_WEIGHT = 2000.0
 _BACKOFF_WEIGHT = 200.0
 
-# Rarer pairs back off to their word, and rarer words give no evidence.
-_MIN_OCCURRENCES = 3
 
-
-def word_pairs(posts: DataFrame) -> DataFrame:
-    """Every word of every post with the word before it. A post without words keeps one row."""
-    in_order = F.col("word")
-    previous = F.slice(F.array_prepend(in_order, ""), 1, F.size(in_order)).alias("previous")
-    labelled = posts.withColumn("given_score", valid_score())
-    return evaluate_once(labelled, word=words(TEXT)).select(
-        SEQ, ASSET, TIME, "given_score", F.inline_outer(F.arrays_zip(previous, in_order))
-    )
-
-
-def fine_tune(draft: Draft, posts: DataFrame) -> None:
+def learn_bigrams(draft: Draft, posts: DataFrame) -> None:
     """Learn the model from staged posts and store it in a draft."""
-    measures = ("seen", *_MOODS)
     pairs = materialize(
-        word_pairs(posts)
-        .where(F.col("word").isNotNull())
+        _with_pairs(posts)
+        .select("given_score", F.inline("pairs"))
         .groupBy("previous", "word")
         .agg(
             F.count("*").alias("seen"),
@@ -58,7 +45,32 @@ def fine_tune(draft: Draft, posts: DataFrame) -> None:
             F.sum(F.greatest(-F.col("given_score"), F.lit(0.0))).alias("bearish"),
         )
     )
-    totals = pairs.agg(*[F.sum(name).alias(name) for name in measures]).fillna(0).first()
+    draft.write({TERM_RATIOS: Write(_term_ratios(pairs))})
+    line = _weigh_evidence(posts.where(has_valid_score()), draft).agg(
+        F.regr_slope("given_score", "evidence").alias("slope"),
+        F.regr_intercept("given_score", "evidence").alias("intercept"),
+    )
+    draft.progress[_CALIBRATION] = line.fillna(0.0).first().asDict()
+
+
+def score_texts(posts: DataFrame, release: Release) -> DataFrame:
+    """Each staged post's ``model_score`` in [-1, 1], from its whole text and the stored model."""
+    line = release.progress[_CALIBRATION]
+    score = clipped(line["intercept"] + line["slope"] * F.col("evidence"), 1.0)
+    return _weigh_evidence(posts, release).withColumn("model_score", score).drop("evidence")
+
+
+def _with_pairs(posts: DataFrame) -> DataFrame:
+    """Each post with ``pairs``: every ``word`` of it with the ``previous`` one."""
+    in_order = F.col("word")
+    previous = F.slice(F.array_prepend(in_order, ""), 1, F.size(in_order)).alias("previous")
+    labelled = evaluate_once(posts.withColumn("given_score", valid_score()), word=words(TEXT))
+    return labelled.select(*_POST, F.arrays_zip(previous, in_order).alias("pairs"))
+
+
+def _term_ratios(pairs: DataFrame) -> DataFrame:
+    """What each ``term`` adds to the ``net`` and to the ``gross`` log-likelihood ratio."""
+    totals = pairs.agg(*[F.sum(name).alias(name) for name in ("seen", *_MOODS)]).fillna(0).first()
 
     def chance_of_word(mood: str) -> Column:
         base = F.sum("seen") / totals["seen"]
@@ -68,67 +80,58 @@ def fine_tune(draft: Draft, posts: DataFrame) -> None:
         smoothed = F.col(mood) + _BACKOFF_WEIGHT * F.col(f"{mood}_word")
         return smoothed / (F.col(f"{mood}_context") + _BACKOFF_WEIGHT)
 
-    singles = pairs.groupBy("word").agg(
-        F.sum("seen").alias("seen"),
-        *[chance_of_word(mood).alias(f"{mood}_word") for mood in _MOODS],
+    singles = materialize(
+        pairs.groupBy("word").agg(*[chance_of_word(mood).alias(f"{mood}_word") for mood in _MOODS])
     )
-    contexts = pairs.groupBy("previous").agg(
-        *[F.sum(mood).alias(f"{mood}_context") for mood in _MOODS]
+    contexts = materialize(
+        pairs.groupBy("previous").agg(*[F.sum(mood).alias(f"{mood}_context") for mood in _MOODS])
     )
-    is_common = F.col("seen") >= _MIN_OCCURRENCES
-    word_ratio = F.log(F.col("bullish_word") / F.col("bearish_word")).alias("word_ratio")
-    pair_ratio = F.log(chance_in_context("bullish") / chance_in_context("bearish"))
-    known_pairs = (
-        pairs.where(is_common)
-        .join(singles, "word")
+    alone = F.log(F.col("bullish_word") / F.col("bearish_word"))
+    in_context = F.log(chance_in_context("bullish") / chance_in_context("bearish"))
+    of_words = singles.select(F.xxhash64("word"), alone, F.abs(alone))
+    of_pairs = (
+        pairs.join(singles, "word")
         .join(contexts, "previous")
-        .withColumn("pair_ratio", pair_ratio)
-    )
-    draft.write(
-        {
-            WORD_RATIOS: Write(singles.where(is_common).select("word", word_ratio)),
-            PAIR_RATIOS: Write(known_pairs.select("previous", "word", "pair_ratio")),
-        }
+        .select(F.xxhash64("previous", "word"), in_context - alone, F.abs(in_context) - F.abs(alone))
     )
-    line = _weigh_evidence(posts.where(has_valid_score()), draft).agg(
-        F.regr_slope("given_score", "evidence").alias("slope"),
-        F.regr_intercept("given_score", "evidence").alias("intercept"),
-    )
-    draft.progress[_CALIBRATION] = line.fillna(0.0).first().asDict()
+    return stack(*[terms.toDF("term", "net", "gross") for terms in (of_words, of_pairs)])
 
 
-def score_texts(posts: DataFrame, release: Release) -> DataFrame:
-    """Each staged post's ``model_score`` in [-1, 1], from its whole text and the stored model."""
-    line = release.progress[_CALIBRATION]
-    score = clipped(line["intercept"] + line["slope"] * F.col("evidence"), 1.0)
-    return _weigh_evidence(posts, release).withColumn("model_score", score).drop("evidence")
+def _term_counts(posts: DataFrame) -> DataFrame:
+    """The ``uses`` of each ``term`` in each post, counted within its row and so without a shuffle."""
+    of_words = F.transform("pairs", lambda pair: F.xxhash64(pair.word))
+    of_pairs = F.transform("pairs", lambda pair: F.xxhash64(pair.previous, pair.word))
+    ordered = evaluate_once(_with_pairs(posts), terms=F.sort_array(F.concat(of_words, of_pairs)))
+
+    def end_of_run(term: Column, index: Column) -> Column:
+        return F.when(~term.eqNullSafe(F.get("terms", index + 1)), index)
+
+    def run(last: Column, number: Column) -> Column:
+        uses = last - F.coalesce(F.get("ends", number - 1), F.lit(-1))
+        return F.struct(F.get("terms", last).alias("term"), uses.alias("uses"))
+
+    runs = evaluate_once(ordered, ends=F.array_compact(F.transform("terms", end_of_run)))
+    return runs.select(*_POST, F.inline_outer(F.transform("ends", run)))
 
 
 def _weigh_evidence(posts: DataFrame, release: Release) -> DataFrame:
     """Per post the net log-likelihood ratio over the gross, so that length does not inflate it."""
-    ratio = F.coalesce("pair_ratio", "word_ratio", F.lit(0.0))
+    net, gross = (F.sum(F.col(name) * F.col("uses")) for name in ("net", "gross"))
     return (
-        word_pairs(posts)
-        .join(release.read(PAIR_RATIOS), ["previous", "word"], "left")
-        .join(release.read(WORD_RATIOS), "word", "left")
-        .groupBy(SEQ, ASSET, TIME, "given_score")
-        .agg((F.sum(ratio) / (F.sum(F.abs(ratio)) + 1)).alias("evidence"))
+        _term_counts(posts)
+        .join(release.read(TERM_RATIOS), "term", "left")
+        .groupBy(*_POST)
+        .agg(F.coalesce(net / (gross + 1), F.lit(0.0)).alias("evidence"))
     )
 
 
-def score_posts_with_language_model(
-    spark: SparkSession, data_dir: str, target: str | None = None, model_dir: str | None = None
+def score_posts_with_bigram_model(
+    spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Every post's given score, and its score under a fine-tuned language model.
-
-    The model is the exported classifier in ``model_dir`` if one is given. Otherwise the bigram
-    model is learned from the earlier landing dates and stored.
-    """
+    """Learn and store a bigram model from the earlier landing dates, and score every post."""
     posts = read_posts(spark, data_dir)
-    if model_dir is not None:
-        return score_with_transformer(on_all_cores(posts), model_dir)
     warehouse = Warehouse.at(spark, target)
     history = posts.where(F.col(LANDED) < time_literal(last_landing_midnight(posts)))
     with warehouse.drafting() as draft:
-        fine_tune(draft, on_all_cores(history))
+        learn_bigrams(draft, on_all_cores(history))
     return score_texts(on_all_cores(posts), warehouse.current())

@@ -1,21 +1,24 @@
 """Scoring posts with a text classifier that was fine-tuned elsewhere and exported to ONNX.
 
-The model folder holds ``model.onnx`` and ``tokenizer.json``. The model's first output has one
-logit per class, from the most bearish to the most bullish. Executors need the ``onnxruntime`` and
-``tokenizers`` packages.
+The model's first output has one logit per class, from the most bearish to the most bullish.
+Executors need the ``onnxruntime`` and ``tokenizers`` packages, but no copy of the model's files.
 """
 
 from collections.abc import Iterator
-from pathlib import PurePosixPath
+from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.models.staging import valid_score
-from tickmood.schemas import ASSET, SEQ, TEXT, TIME
+from tickmood.models.staging import read_post_texts, valid_score
+from tickmood.schemas import ASSET, SENTIMENT_MODEL, SEQ, TEXT, TIME
+from tickmood.sources.tables import read_table
+
+MODEL_FILES = ("model.onnx", "tokenizer.json")
 
 _WINDOWS_PER_CALL = 32
 
@@ -23,37 +26,56 @@ _WINDOWS_PER_CALL = 32
 _INPUTS = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
 
-def score_with_transformer(posts: DataFrame, model_dir: str, window_tokens: int = 256) -> DataFrame:
-    """Each staged post's ``model_score`` in [-1, 1], in batch or on a stream, with no shuffle.
+@dataclass(frozen=True)
+class Classifier:
+    """The broadcast :data:`MODEL_FILES` of a model that reads up to ``window_tokens`` at once."""
+
+    files: Broadcast = field(repr=False)
+    window_tokens: int = 128
+
+    @classmethod
+    def load(cls, spark: SparkSession, data_dir: str, model_dir: str | None = None) -> Self:
+        """The files in ``model_dir`` if one is given, else the data folder's model table."""
+        if model_dir is None:
+            table = read_table(spark, data_dir, SENTIMENT_MODEL)
+        else:
+            table = spark.read.format("binaryFile").load(model_dir)
+            table = table.select("_metadata.file_name", "content")
+        contents = dict(table.where(F.col("file_name").isin(*MODEL_FILES)).collect())
+        if missing := [name for name in MODEL_FILES if name not in contents]:
+            raise FileNotFoundError(f"{model_dir or data_dir} lacks {' and '.join(missing)}")
+        return cls(spark.sparkContext.broadcast([bytes(contents[name]) for name in MODEL_FILES]))
 
-    A text longer than the model's window is scored window by window, weighted by their tokens.
-    """
-    posts.sparkSession.sparkContext.addFile(model_dir, recursive=True)
-    folder_name = PurePosixPath(model_dir).name
+    def score(self, posts: DataFrame) -> DataFrame:
+        """Each staged post's ``model_score`` in [-1, 1], in batch or on a stream, with no shuffle.
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, model = _load(SparkFiles.get(folder_name), window_tokens)
-        for texts in batches:
-            codes, distinct = pd.factorize(texts.fillna(""))
-            yield pd.Series(_score_texts(list(distinct), tokenizer, model)[codes])
+        A text longer than the window is scored window by window, weighted by their tokens. A null
+        text counts as empty.
+        """
 
-    return posts.select(
-        SEQ, ASSET, TIME, valid_score().alias("given_score"), score(TEXT).alias("model_score")
-    )
+        @F.pandas_udf("double")
+        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            tokenizer, model = _load(*self.files.value, self.window_tokens)
+            for texts in batches:
+                codes, distinct = pd.factorize(texts.fillna(""))
+                yield pd.Series(_score_texts(list(distinct), tokenizer, model)[codes])
 
+        return posts.select(
+            SEQ, ASSET, TIME, valid_score().alias("given_score"), score(TEXT).alias("model_score")
+        )
 
-def _load(folder: str, window_tokens: int):
+
+def _load(weights: bytes, definition: bytes, window_tokens: int):
     from onnxruntime import InferenceSession, SessionOptions
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_padding()
     # What does not fit into the first window is kept, as the encoding's further windows.
     tokenizer.enable_truncation(window_tokens)
     options = SessionOptions()
     options.intra_op_num_threads = 1
-    return tokenizer, InferenceSession(f"{folder}/model.onnx", options)
+    return tokenizer, InferenceSession(weights, options)
 
 
 def _score_texts(texts: list[str], tokenizer, model) -> np.ndarray:
@@ -85,3 +107,10 @@ def _expected_scores(windows: list, model) -> np.ndarray:
     logits = model.run(None, inputs)[0].astype(float)
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds @ np.linspace(-1, 1, odds.shape[1]) / odds.sum(axis=1)
+
+
+def score_posts_with_language_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Every post's given score, and its score under a fine-tuned transformer."""
+    return Classifier.load(spark, data_dir, model_dir).score(read_post_texts(spark, data_dir))

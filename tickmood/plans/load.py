@@ -47,10 +47,10 @@ def _feed_writes(spark: SparkSession, data_dir: str, feed: str) -> dict[str, Wri
 def load_price_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the CSV price history into a typed raw table."""
     release = load_csv(Warehouse.at(spark, target), data_dir, [PRICE_FEED])
-    return release.read(RAW_PRICES).drop(SEQ)
+    return release.read(RAW_PRICES).drop(SEQ, LANDED)
 
 
 def load_sentiment_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the CSV history of scored posts into a typed raw table."""
     release = load_csv(Warehouse.at(spark, target), data_dir, [SENTIMENT_FEED])
-    return release.read(RAW_SENTIMENT).drop(SEQ)
+    return release.read(RAW_SENTIMENT).drop(SEQ, LANDED)

@@ -14,6 +14,7 @@ PRICE_CSV_LINES = "price_csv_lines"
 SENTIMENT_CSV_LINES = "sentiment_csv_lines"
 TRACKED_ASSETS = "tracked_assets"
 SENTIMENT_LEXICON = "sentiment_lexicon"
+SENTIMENT_MODEL = "sentiment_model"
 
 ASSET_DIMENSION = "dim_assets"
 PANIC_MART = "fact_market_panic_index"
@@ -57,6 +58,7 @@ TABLE_SCHEMAS = {
     SENTIMENT_CSV_LINES: "file_name string, line_no bigint, line_text string",
     TRACKED_ASSETS: "ticker string, display_name string, keyword string",
     SENTIMENT_LEXICON: "term string, valence double",
+    SENTIMENT_MODEL: "file_name string, content binary",
 }
 
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
