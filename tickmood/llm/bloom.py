@@ -37,23 +37,15 @@ class BloomFilter:
     def of_repeats(cls, rows: DataFrame, key: str, max_words: int = MAX_WORDS) -> "BloomFilter":
         """A filter of every key that occurs more than once.
 
-        All keys enter a counting filter with a word per row, which stays spread over the cluster.
-        Only the bits that were set twice are kept, and few words have enough of those to matter.
+        All keys enter a filter with a word per row, which stays spread over the cluster. Only the
+        bits that were set more than once are kept, and few words have enough of those to matter.
         """
-        size = _power_of_two(rows.count())
-        entries = rows.groupBy(_word(key, size), _bits(key)).agg((F.count("*") > 1).alias("again"))
-        words = entries.groupBy("word").agg(F.collect_list(F.struct("bits", "again")).alias("set"))
-        nothing = F.lit(0).cast("long")
-
-        def enter(seen: Column, entry: Column) -> Column:
-            known = F.when(entry.again, entry.bits).otherwise(seen.once.bitwiseAND(entry.bits))
-            return F.struct(
-                seen.once.bitwiseOR(entry.bits).alias("once"),
-                seen.twice.bitwiseOR(known).alias("twice"),
-            )
-
-        seen = F.aggregate("set", F.struct(nothing.alias("once"), nothing.alias("twice")), enter)
-        twice = words.select("word", seen.twice.alias("bits"))
+        entries = rows.select(_word(key, _power_of_two(rows.count())), _bits(key))
+        once, odd = F.bit_or("bits"), F.bit_xor("bits")
+        even = once.bitwiseXOR(odd)
+        # Parity tells the repeated bits unless one was set three times, which the total gives away.
+        adds_up = F.bit_count(once) + F.bit_count(even) == F.count("*") * _BITS_PER_KEY
+        twice = entries.groupBy("word").agg(F.when(adds_up, even).otherwise(once).alias("bits"))
         return cls._folded(stored(twice.where(F.bit_count("bits") >= _BITS_PER_KEY)), max_words)
 
     @classmethod
