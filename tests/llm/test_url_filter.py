@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import tuples, with_clashing_columns
 from tickmood.llm.queries import URL_RULES, url_verdicts
-from tickmood.llm.url_filter import RULE_SCHEMA, declared_aliases, judge_urls
+from tickmood.llm.url_filter import RULE_SCHEMA, customary_redirects, declared_aliases, judge_urls
 from tickmood.sources.tables import literal_table
 
 JUDGED = "page_id", "host", "path", "rule", "verdict"
@@ -93,6 +93,20 @@ def test_blocks_reach_aliases_unless_the_class_has_an_allow(strained):
     }
 
 
+def test_customary_spellings_share_a_class_and_cannot_evade_a_block(spark):
+    spellings = ["me@www.a.net.:443/x/", "a.net:80/x/index.html?utm_source=feed", "m.a.net./x#top"]
+    others = ["a.net:8080/x", "www.test/x", "www.b.test/?gclid=1&page=2"]
+    given = pages(spark, [(n, f"http://{url}", "") for n, url in enumerate(spellings + others)])
+    rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
+    judged = judge_urls(given, rules, customary_redirects(given))
+    assert set(tuples(judged, "page_id", "rule", "verdict", "alias_class")) == {
+        *((n, None, "block", "a.net/x") for n in range(3)),
+        (3, None, "allow", None),
+        (4, None, "allow", None),
+        (5, None, "allow", "b.test/?page=2"),
+    }
+
+
 def test_only_real_tags_declare_aliases(spark):
     hidden = f"<!-- {canonical('/comment')} --><script>'{canonical('/script')}'</script>"
     others = '<link rel="icon" href="/canonical"><meta http-equiv="refresh" content="30">'

@@ -21,8 +21,16 @@ from tickmood.llm.simhash import simhash_classes
 from tickmood.llm.tables import is_held_out, read_corpus_table, training_labels
 from tickmood.llm.token_counts import count_tokens
 from tickmood.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
-from tickmood.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, declared_aliases, judge_urls
+from tickmood.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    RULE_SCHEMA,
+    customary_redirects,
+    declared_aliases,
+    judge_urls,
+)
 from tickmood.llm.vocabulary import tokenizer_file
+from tickmood.operators.unions import stack
 from tickmood.scratch import scratch_folder
 from tickmood.sources.tables import literal_table, on_all_cores
 
@@ -44,7 +52,8 @@ QUERY_ID_STEP = 20
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by its own rule or else by those of its aliases."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return judge_urls(pages, literal_table(spark, URL_RULES, RULE_SCHEMA), declared_aliases(pages))
+    aliases = stack(declared_aliases(pages), customary_redirects(pages))
+    return judge_urls(pages, literal_table(spark, URL_RULES, RULE_SCHEMA), aliases)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

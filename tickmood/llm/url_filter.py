@@ -26,6 +26,28 @@ _LINKING_TAGS = (
 )
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""", re.IGNORECASE)
 
+# What servers commonly redirect away or ignore: in a host, the user, a web or mobile prefix, a final
+# dot and the default port; a folder's index page or final slash; and parameters that track visits.
+_HOST_TRIMMINGS = r"^(?:[^@]*+@)?(?:(?:www|m)\.(?=[^.]++\.))?|\.?(?::80|:443)?\z"
+_PATH_TRIMMINGS = r"/(?:index\.(?:html?|php))?\z"
+_TRACKING = r"[?&](?:utm_\w+|gclid|fbclid)=[^&]*"
+
+
+def customary_redirects(pages: DataFrame) -> DataFrame:
+    """A link from each page's ``url`` to its plain form, as ``target``, if the two differ.
+
+    These stand in where a crawl kept no redirects, and stop ``host:80`` from evading a rule.
+    """
+    host, path = _host_and_path("url")
+    query = F.regexp_replace(F.regexp_extract("url", _URL, 3), _TRACKING, "")
+    target = F.concat(
+        F.lit("https://"),
+        F.regexp_replace(host, _HOST_TRIMMINGS, ""),
+        F.regexp_replace(path, _PATH_TRIMMINGS, ""),
+        F.regexp_replace(query, "^&", "?"),
+    )
+    return pages.select("url", target.alias("target")).where(_address("url") != _address("target"))
+
 
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """A link from each page's ``url`` to the ``target`` of its canonical link and meta refresh.
@@ -56,12 +78,14 @@ def judge_urls(
     the rule's. The longest that fits decides, and of equally long ones an allow. A rule without a
     path covers every path; one without a host or a known verdict is ignored.
 
-    ``aliases`` links a ``url`` to a ``target``: a crawler's redirects, :func:`declared_aliases`,
-    or both. Linked URLs form a class, whatever their scheme and fragment and whether they were
-    crawled or not. A page that no rule fits inherits from its class: an allow if any member has
-    one, else a block, else it gets ``default``. ``alias_class`` is the class's least address.
+    ``aliases`` links a ``url`` to a ``target``: a crawler's redirects, :func:`declared_aliases`
+    and :func:`customary_redirects`, in any mix. Linked URLs form a class, whatever their scheme
+    and fragment and whether they were crawled or not. A page that no rule fits inherits from its
+    class: an allow if any member has one, else a block, else it gets ``default``. ``alias_class``
+    is the class's least address.
 
-    A URL that is null or lacks ``://`` has an empty host and path, and no aliases.
+    A URL that is null or lacks ``://`` has an empty host and path, and no aliases. Repeated pages
+    and pages without an id are all judged.
     """
     rules = stored(
         rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK)).select(
