@@ -2,6 +2,7 @@
 
 import random
 import string
+import struct
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def prose(words, seed):
     return " ".join("".join(chance.choices(string.ascii_lowercase, k=n)) for n in lengths)
 
 
+def packed(ids):
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def tuples(frame, *columns):
     """How often each combination of the columns' values occurs; lists become tuples."""
     rows = frame.select(*columns).toArrow().to_pylist()

@@ -1,7 +1,6 @@
 """Encoding and decoding give what the tokenizers library gives."""
 
 import hashlib
-import struct
 from collections import Counter
 from pathlib import Path
 
@@ -10,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
+from tests.llm.corpus import ODD_ROWS, documents, packed, prose, tuples
 from tickmood.llm import vocabulary
 from tickmood.llm.bpe import concatenate, decoded, encode_texts
 from tickmood.llm.queries import bpe_round_trip
@@ -30,8 +29,7 @@ def encoder():
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_texts, library_ids):
     def digests(text):
         ids = library_ids(text)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
+        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
 
     expected = {(doc_id, *digests(text)): 1 for doc_id, text in sample_texts.items()}
     assert tuples(bpe_round_trip(spark, sample_dir), "*") == expected
@@ -40,14 +38,15 @@ def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_tex
 @settings(max_examples=300, deadline=None)
 @given(st.lists(TRICKY_TEXTS, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, library_ids, texts):
-    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library_ids, texts))
+    expected = [packed(library_ids(text)) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
 def test_a_full_memo_is_emptied_without_harm(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 1000)
     for seed in (1, 2, 1):
         text = prose(500, seed)
-        assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+        assert encoder.encode(pa.array([text])).to_pylist() == [packed(library_ids(text))]
 
 
 @settings(max_examples=400, deadline=None)
@@ -63,15 +62,15 @@ def test_a_join_anywhere_gives_the_ids_of_the_whole(encoder, library_ids, middle
 def test_odd_and_long_texts_make_an_exact_round_trip(spark, library_ids, leaf_size, words):
     unsplit = ["a" * (7 * words + 1), "🙂" * words, "\n" * words + "x", "<|endoftext|>" * 99]
     rows = [*ODD_ROWS, *((None, text) for text in unsplit), *[(20, prose(words, 2))] * 2]
-    encoded = encode_texts(documents(spark, rows), tokenizer_file(), leaf_size)
-    found = tuples(encoded, "doc_id", "ids", decoded(spark, "ids", tokenizer_file()))
-    assert found == Counter((doc_id, tuple(library_ids(text)), text or "") for doc_id, text in rows)
+    encoded = encode_texts(documents(spark, rows), tokenizer_file(), leaf_size, round_trip=True)
+    found = tuples(encoded, "doc_id", "ids", "decoded")
+    assert found == Counter((doc_id, packed(library_ids(text)), text or "") for doc_id, text in rows)
 
 
 def test_broken_ids_are_decoded_as_by_the_library(spark, library, library_ids):
     broken = [[], library_ids("🙂")[:1] + [64], [50_256, 60_000, 65], list(range(100, 300))]
-    rows = literal_table(spark, [*zip([*broken, None, [None, -1, 64]])], "ids array<long>")
-    expected = [library.decode(ids, skip_special_tokens=False) for ids in broken] + ["", "a"]
+    rows = literal_table(spark, [*zip([*map(packed, broken), None])], "ids binary")
+    expected = [library.decode(ids, skip_special_tokens=False) for ids in broken] + [""]
     assert tuples(rows, decoded(spark, "ids", tokenizer_file())) == Counter(zip(expected))
 
 

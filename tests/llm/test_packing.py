@@ -1,6 +1,5 @@
 """Best-fit packing."""
 
-import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, documents, prose, tuples, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, packed, prose, tuples, with_clashing_columns
 from tests.support import records
 from tickmood.llm.packing import BestFit, assemble_sequences, pack_documents, pack_pieces
 from tickmood.llm.queries import best_fit_packing
@@ -34,7 +33,7 @@ def sequence_lengths(rows):
 def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_texts, library_ids):
     rows = records(best_fit_packing(spark, sample_dir))
     assert sorted(tuple(row.values())[:5] for row in rows) == sorted(
-        (doc_id, piece, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+        (doc_id, piece, start, len(ids), zlib.crc32(packed(ids)))
         for doc_id, text in sample_texts.items()
         for piece, start, ids in plain_pieces([*library_ids(text), 2], 1024)
     )
@@ -62,23 +61,25 @@ def test_an_item_that_fits_nowhere_is_refused():
 def test_longer_pieces_go_first_and_other_columns_stay(spark):
     lengths = [(doc_id, 0, length, -1) for doc_id, length in enumerate([2, 5, 4, 7, 1, 3, 5])]
     given = literal_table(spark, lengths, "doc_id long, piece int, length long, offset long")
-    packed = pack_pieces(with_clashing_columns(given), capacity=10, shards=1)
+    placed = pack_pieces(with_clashing_columns(given), capacity=10, shards=1)
     places = [(2, 4), (1, 0), (2, 0), (0, 0), (2, 6), (0, 7), (1, 5)]
     expected = {(doc_id, *place, "shard"): 1 for doc_id, place in enumerate(places)}
-    assert tuples(packed, "doc_id", "sequence_id", "offset", "shard") == expected
+    assert tuples(placed, "doc_id", "sequence_id", "offset", "shard") == expected
 
 
 def test_odd_and_long_documents_come_out_of_their_sequences_again(spark, library_ids):
     rows = [*ODD_ROWS, (20, " a" * 15), (21, " a" * 16), (22, prose(30_000, 1))]
-    packed = pack_documents(documents(spark, rows), tokenizer_file(), 16, 2, documents_per_shard=4)
+    placed = pack_documents(documents(spark, rows), tokenizer_file(), 16, 2, documents_per_shard=4)
     found = Counter()
-    for sequence in records(assemble_sequences(packed)):
-        ids, starts = sequence["ids"], sequence["offsets"]
-        assert len(ids) <= 16
-        parts = (tuple(ids[start:stop]) for start, stop in zip(starts, [*starts[1:], None]))
+    for sequence in records(assemble_sequences(placed)):
+        ids, starts = sequence["ids"], [4 * offset for offset in sequence["offsets"]]
+        assert len(ids) <= 4 * 16
+        parts = (ids[start:stop] for start, stop in zip(starts, [*starts[1:], None]))
         found.update(zip(sequence["doc_ids"], parts))
     assert found == Counter(
-        (doc_id, ids) for doc_id, text in rows for *_, ids in plain_pieces([*library_ids(text), 2], 16)
+        (doc_id, packed(ids))
+        for doc_id, text in rows
+        for *_, ids in plain_pieces([*library_ids(text), 2], 16)
     )
 
 

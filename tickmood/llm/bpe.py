@@ -12,90 +12,83 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.functions.clock import floor_div
 from tickmood.functions.columns import ColumnOrName
-from tickmood.llm.arrays import bounds_of, flat_bytes, in_slices
+from tickmood.llm.arrays import flat_bytes
 from tickmood.llm.texts import ids_and_texts
-from tickmood.llm.vocabulary import ByteBpe, shared_encoder, token_spellings
+from tickmood.llm.vocabulary import ID_BYTES, ByteBpe, shared_encoder, spell_out, token_spellings
 from tickmood.operators.unions import stack
 
 LEAF_SIZE = 32_768
 
-_BATCH_BYTES = 4 << 20
 # The split pattern decides each cut from at most four characters on either side.
 _PATTERN_REACH_BYTES = 16
 
 
-def encode_texts(documents: DataFrame, tokenizer: str, leaf_size: int = LEAF_SIZE) -> DataFrame:
-    """Each document's ``doc_id`` and the ``ids`` that the ``tokenizers`` library gives its text.
+def encode_texts(
+    documents: DataFrame, tokenizer: str, leaf_size: int = LEAF_SIZE, round_trip: bool = False
+) -> DataFrame:
+    """Each document's ``doc_id`` and the packed ``ids`` that the ``tokenizers`` library gives it.
 
     ``tokenizer`` is the path of a byte-level BPE file. No special ids are added, and nothing is
     truncated or padded. A text of more than ``leaf_size`` bytes is halved, wherever the middle
     falls, until no leaf has more characters than that. The leaves are encoded all over the cluster
-    and joined pairwise by :func:`concatenate`. Shorter texts are their own leaf and need no shuffle.
+    and joined pairwise by :func:`concatenate`. A shorter text is its own leaf and is not shuffled.
 
+    With ``round_trip``, the same worker also gives the :func:`decoded` ids, under that name.
     Null and empty texts give no ids. Repeats of a long row are encoded once and all returned.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer)
+    results = "ids binary, decoded string" if round_trip else "ids binary"
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_results(rows: pa.RecordBatch, ids: pa.Array) -> pa.RecordBatch:
+        rows = rows.append_column("ids", ids)
+        if round_trip:
+            rows = rows.append_column("decoded", spell_out(encoder().spellings, ids))
+        return rows
+
+    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rest = batch.drop_columns("text")
-            for texts in in_slices(batch["text"], _BATCH_BYTES):
-                yield rest[: len(texts)].append_column("ids", encoder().encode(texts))
-                rest = rest[len(texts) :]
+            yield with_results(batch.drop_columns("text"), encoder().encode(batch["text"]))
 
-    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, scalar in enumerate(batch["text"]):
-                parts = list(_leaves(scalar.as_py(), leaf_size))
-                digest = np.frombuffer(hashlib.sha256(scalar.as_buffer()).digest(), np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"][row : row + 1],
-                        "digest": pa.array([digest]),
-                        "parts": pa.array([parts], pa.list_(scalar.type)),
-                    }
-                )
+            yield batch.drop_columns("text").append_column("ids", encoder().encode(batch["text"]))
 
     def join(leaves: pa.Table) -> pa.Table:
-        parts = [ids.values.to_numpy() for ids in leaves.sort_by("leaf")["ids"]]
-        ids = pa.array([_join_tree(encoder(), parts)], pa.list_(pa.int32()))
-        return leaves.select(["doc_id", "copies"])[:1].append_column("ids", ids)
+        parts = [np.frombuffer(ids.as_buffer(), "<u4") for ids in leaves.sort_by("leaf")["ids"]]
+        ids = pa.array([_join_tree(encoder(), parts).tobytes()])
+        return pa.table(with_results(leaves.select(["doc_id", "copies"]).to_batches()[0][:1], ids))
 
     is_long = F.coalesce(F.octet_length("text"), F.lit(0)) > leaf_size
-    short = ids_and_texts(documents.where(~is_long)).mapInArrow(encode, "doc_id long, ids array<int>")
+    short = ids_and_texts(documents.where(~is_long))
     long = (
-        ids_and_texts(documents.where(is_long))
-        .mapInArrow(halve, "doc_id long, digest array<long>, parts array<string>")
-        .select("doc_id", "digest", F.posexplode("parts").alias("leaf", "text"))
-        .groupBy("doc_id", "digest", "leaf", "text")
-        .agg(F.count("*").cast("int").alias("copies"))
-        .mapInArrow(encode, "doc_id long, digest array<long>, leaf int, copies int, ids array<int>")
+        _distinct_leaves(ids_and_texts(documents.where(is_long)), leaf_size)
+        .mapInArrow(encode_leaves, "doc_id long, digest binary, leaf int, copies int, ids binary")
         .groupBy("doc_id", "digest")
-        .applyInArrow(join, "doc_id long, copies int, ids array<int>")
-        .select("doc_id", "ids", F.explode(F.array_repeat(F.lit(True), "copies")))
+        .applyInArrow(join, f"doc_id long, copies int, {results}")
+        .withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return stack(short, long.select("doc_id", "ids"))
+    return stack(short.mapInArrow(encode_whole, f"doc_id long, {results}"), long.drop("copies"))
 
 
 def decoded(spark: SparkSession, ids: ColumnOrName, tokenizer: str) -> Column:
-    """The text that an array of ids stands for, with special tokens spelled out.
+    """The text that packed ids stand for, with special tokens spelled out; empty for null.
 
-    As in the library, unknown ids are skipped and broken characters become U+FFFD. Null ids are
-    skipped too, and a null array gives the empty text.
+    As in the library, unknown ids are skipped and broken characters become U+FFFD.
     """
     shared = spark.sparkContext.broadcast(token_spellings(tokenizer))
 
     @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        spellings = pa.concat_arrays([shared.value, pa.array([b""], pa.large_binary())])
-        numbers = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        rows = np.split(numbers, bounds[1:-1])
-        texts = (_spelled(spellings, np.minimum(row, len(spellings) - 1)) for row in rows)
-        return pa.array(texts, pa.string(), size=len(lists))
+    def decode(packed: pa.Array) -> pa.Array:
+        return spell_out(shared.value, packed)
+
+    return decode(ids)
+
 
-    return decode(F.coalesce(ids, F.array()).cast("array<int>"))
+def id_count(ids: ColumnOrName) -> Column:
+    """The number of packed ids."""
+    return floor_div(F.octet_length(ids), ID_BYTES)
 
 
 def concatenate(encoder: ByteBpe, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -114,7 +107,7 @@ def concatenate(encoder: ByteBpe, left: np.ndarray, right: np.ndarray) -> np.nda
         while stop < len(right) and _continues_character(encoder, right[stop]):
             stop += 1
         old = np.concatenate([left[start:], right[:stop]])
-        new = encoder.encode_one(_spelled(encoder.spellings, old))
+        new = encoder.encode_one(str(flat_bytes(encoder.spellings.take(old))[0], "utf-8"))
         left_agrees = start == 0 or np.array_equal(new[:agreement], old[:agreement])
         right_agrees = stop == len(right) or np.array_equal(new[-agreement:], old[-agreement:])
         if left_agrees and right_agrees:
@@ -122,6 +115,29 @@ def concatenate(encoder: ByteBpe, left: np.ndarray, right: np.ndarray) -> np.nda
         reach *= 2
 
 
+def _distinct_leaves(texts: DataFrame, leaf_size: int) -> DataFrame:
+    """Each ``leaf`` of each distinct row, with the ``digest`` of its text and its ``copies``."""
+
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in enumerate(batch["text"]):
+                leaves = list(_leaves(text.as_py(), leaf_size))
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"][row : row + 1],
+                        "digest": [hashlib.sha256(text.as_buffer()).digest()],
+                        "leaves": pa.array([leaves], pa.list_(text.type)),
+                    }
+                )
+
+    return (
+        texts.mapInArrow(halve, "doc_id long, digest binary, leaves array<string>")
+        .select("doc_id", "digest", F.posexplode("leaves").alias("leaf", "text"))
+        .groupBy("doc_id", "digest", "leaf", "text")
+        .agg(F.count("*").cast("int").alias("copies"))
+    )
+
+
 def _leaves(text: str, size: int) -> Iterator[str]:
     if len(text) <= size:
         yield text
@@ -137,9 +153,5 @@ def _join_tree(encoder: ByteBpe, parts: Sequence[np.ndarray]) -> np.ndarray:
     return concatenate(encoder, *(_join_tree(encoder, half) for half in halves))
 
 
-def _spelled(spellings: pa.Array, ids: np.ndarray) -> str:
-    return str(flat_bytes(spellings.take(ids))[0], "utf-8", "replace")
-
-
 def _continues_character(encoder: ByteBpe, token: int) -> bool:
     return encoder.spellings[token].as_py()[0] & 0xC0 == 0x80

@@ -13,14 +13,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from tickmood.llm.arrays import cut_bytes, flat_bytes, in_slices, run_bounds
+from tickmood.llm.arrays import cut_bytes, flat_bytes, gathered, in_slices, run_bounds
 from tickmood.llm.minhash import LineSimilarity
-from tickmood.llm.texts import whole_text
+from tickmood.llm.texts import ids_and_texts
 
 # The seed of Spark's xxhash64, so that both sides give a line the same tag.
 _SPARK_SEED = 42
 _ROUTES_PER_PARTITION = 8
 _LINES_PER_SORT = 65_536
+_BYTES_PER_SORT = 8 << 20
 _BYTES_PER_SIGNING = 1 << 17
 
 
@@ -30,13 +31,13 @@ def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFram
     routes = partitions * _ROUTES_PER_PARTITION
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = pc.unique(pc.split_pattern(batch["text"], "\n").flatten())
+        for texts in gathered((batch["text"] for batch in batches), _BYTES_PER_SORT):
+            lines = pc.unique(pc.split_pattern(texts, "\n").flatten())
             lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), similarity.shingle_chars))
             for start in range(0, len(lines), _LINES_PER_SORT):
                 yield _blocks(lines[start : start + _LINES_PER_SORT], similarity, routes)
 
-    blocks = documents.select(whole_text().alias("text")).mapInArrow(sign, "route long, block binary")
+    blocks = ids_and_texts(documents).select("text").mapInArrow(sign, "route long, block binary")
     return blocks.groupBy("route").applyInArrow(_members, "bucket long, tag long")
 
 

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickmood.llm.bpe import encode_texts
+from tickmood.llm.bpe import encode_texts, id_count
+from tickmood.llm.vocabulary import ID_BYTES
 
 DOCUMENTS_PER_SHARD = 32_768
 
@@ -27,34 +28,35 @@ def pack_documents(
     """Encode, cut and pack: the columns of :func:`cut_pieces` and of :func:`pack_pieces`.
 
     Every document ends with ``end_id``, so a null or empty text is a piece of that one id.
-    ``content`` may turn a piece's ids into a smaller, named column before they are shuffled.
+    ``content`` may turn a piece's packed ids into a smaller, named column before the shuffle.
     """
     shards = max(1, math.ceil(documents.count() / documents_per_shard))
-    ended = F.array_append("ids", F.lit(end_id)).alias("ids")
+    ended = F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids")
     pieces = cut_pieces(encode_texts(documents, tokenizer).select("doc_id", ended), capacity)
     carried = pieces.select("doc_id", "piece", "start", "length", content(F.col("ids")))
     return pack_pieces(carried, capacity, shards)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
-    """The ``doc_id``, ``piece`` number, ``start``, ``length`` and ``ids`` of each document's pieces.
+    """The ``doc_id``, ``piece`` number, ``start``, ``length`` and packed ``ids`` of each piece.
 
     All pieces but the first are full. A document without ``ids`` has no piece.
     """
-    total = F.size("ids")
+    total = id_count("ids")
     first_end = (total - 1) % capacity + 1
     ends = F.posexplode(F.sequence(first_end, total, F.lit(capacity))).alias("piece", "end")
     start = F.greatest(F.col("end") - capacity, F.lit(0))
     length = F.col("end") - start
+    byte_range = ((start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
     return (
         encoded.where(total > 0)
         .select("doc_id", "ids", ends)
         .select(
             "doc_id",
             "piece",
-            start.cast("long").alias("start"),
-            length.cast("long").alias("length"),
-            F.slice("ids", start + 1, length).alias("ids"),
+            start.alias("start"),
+            length.alias("length"),
+            F.substring("ids", *byte_range).alias("ids"),
         )
     )
 
@@ -83,7 +85,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
                 number, offset = bins.place(length)
                 sequences.append(number * shards + shard)
                 offsets.append(offset)
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequences, "offset": offsets})
+            places = {"sequence_id": sequences, "offset": offsets}
+            yield pa.record_batch({"row": batch["row"], **places})
 
     schema = keyed.select("row").schema.add("sequence_id", "long").add("offset", "long")
     ordered = keyed.repartition("shard").sortWithinPartitions(
@@ -93,14 +96,15 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Each ``sequence_id`` with its packed ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.flatten("pieces.ids").alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

@@ -1,17 +1,9 @@
 """Each operator applied to a whole table of a corpus folder, with its production parameters."""
 
-import hashlib
-import zlib
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import ColumnOrName
-from tickmood.llm.arrays import flat_lists
-from tickmood.llm.bpe import decoded, encode_texts
+from tickmood.llm.bpe import encode_texts, id_count
 from tickmood.llm.exact_dedup import exact_copies
 from tickmood.llm.licenses import find_notices
 from tickmood.llm.line_dedup import drop_repeated_lines
@@ -59,11 +51,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of both results."""
     tokenizer = tokenizer or tokenizer_file()
-    return encode_texts(_documents(spark, data_dir), tokenizer).select(
+    return encode_texts(_documents(spark, data_dir), tokenizer, round_trip=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest("ids", lambda data: hashlib.sha256(data).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2(decoded(spark, "ids", tokenizer), 256).alias("decoded_sha256"),
+        id_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -85,7 +77,7 @@ def packing_layout(documents: DataFrame, tokenizer: str | None = None) -> DataFr
         tokenizer or tokenizer_file(),
         SEQUENCE_TOKENS,
         END_OF_DOCUMENT,
-        content=lambda ids: _digest(ids, zlib.crc32, "long").alias("ids_crc32"),
+        content=lambda ids: F.crc32(ids).alias("ids_crc32"),
     )
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
@@ -157,14 +149,3 @@ def token_counts(
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
-
-
-def _digest(ids: ColumnOrName, digest: Callable[[np.ndarray], str | int], kind: str) -> Column:
-    """A digest of ids as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(kind)
-    def digest_ids(lists: pa.Array) -> pa.Array:
-        numbers, bounds = flat_lists(lists)
-        return pa.array([digest(row.astype("<u4")) for row in np.split(numbers, bounds[1:-1])])
-
-    return digest_ids(ids)

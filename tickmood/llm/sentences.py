@@ -2,6 +2,7 @@
 
 import sys
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,53 +30,54 @@ class Sentences:
     features: np.ndarray
 
 
-class SentenceReader:
-    """Reads words as runs of letters and digits, in lower case.
+def read_sentences(texts: pa.Array, screen: np.ndarray | None = None) -> Sentences:
+    """The sentences that have words, which are runs of letters and digits, in lower case.
 
     A sentence ends at a line break, an ideographic stop, or ``.``, ``!`` or ``?`` before white
     space. Its features are 32-bit hashes of its words, of their beginnings, which carry over to
-    other inflections, and of its pairs of neighbouring words.
+    other inflections, and of its pairs of neighbouring words. A ``screen`` tells by their low bits
+    which features matter.
     """
-
-    def __init__(self):
-        characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
-        self._kinds = np.full(len(characters), _OTHER, np.uint8)
-        self._kinds[np.strings.isalnum(characters)] = _WORD
-        self._kinds[np.strings.isspace(characters)] = _SPACE
-        self._kinds[[*map(ord, ".!?")]] = _FULL_STOP
-        self._kinds[[*map(ord, "\n。！？")]] = _BREAK
-
-    def read(self, texts: pa.Array, screen: np.ndarray | None = None) -> Sentences:
-        """The sentences that have words. A ``screen`` tells by their low bits which features matter."""
-        characters, bounds = flat_characters(pc.utf8_lower(texts))
-        kinds = self._kinds.take(characters)
-        starts, ends = _word_spans(kinds == _WORD, bounds)
-        closing = kinds == _BREAK
-        closing[1:] |= (kinds[:-1] == _FULL_STOP) & (kinds[1:] == _SPACE)
-        opens = np.zeros(len(starts) + 1, bool)
-        opens[np.searchsorted(starts, np.concatenate([bounds, np.flatnonzero(closing)]))] = True
-        firsts, sentence_of = np.flatnonzero(opens), np.cumsum(opens[:-1]) - 1
-        owners = np.searchsorted(bounds, starts[firsts[:-1]], side="right") - 1
-
-        hashes = SubstringHashes(characters)
-        words = hashes.between(starts, ends)
-        seconds = np.flatnonzero(~opens[:-1])
-        pairs = scrambled(words[seconds - 1] * np.uint64(3) + words[seconds])
-        found = [(sentence_of, words), (sentence_of[seconds], pairs)]
-        for length in _STEM_LENGTHS:
-            longer = np.flatnonzero(ends - starts > length)
-            stems = hashes.between(starts[longer], starts[longer] + length)
-            found.append((sentence_of[longer], stems))
-        entries = np.sort(np.concatenate([_entries(*part, screen) for part in found]))
-        entries = entries[run_bounds(entries)[:-1]]
-        return Sentences(
-            texts=len(texts),
-            owners=owners,
-            starts=starts[firsts[:-1]] - bounds[owners],
-            ends=ends[firsts[1:] - 1] - bounds[owners],
-            holders=(entries >> 32).astype(np.int32),
-            features=entries.astype(np.uint32),
-        )
+    characters, bounds = flat_characters(pc.utf8_lower(texts))
+    kinds = _character_kinds().take(characters)
+    starts, ends = _word_spans(kinds == _WORD, bounds)
+    closing = kinds == _BREAK
+    closing[1:] |= (kinds[:-1] == _FULL_STOP) & (kinds[1:] == _SPACE)
+    opens = np.zeros(len(starts) + 1, bool)
+    opens[np.searchsorted(starts, np.concatenate([bounds, np.flatnonzero(closing)]))] = True
+    firsts, sentence_of = np.flatnonzero(opens), np.cumsum(opens[:-1]) - 1
+    owners = np.searchsorted(bounds, starts[firsts[:-1]], side="right") - 1
+
+    hashes = SubstringHashes(characters)
+    words = hashes.between(starts, ends)
+    seconds = np.flatnonzero(~opens[:-1])
+    pairs = scrambled(words[seconds - 1] * np.uint64(3) + words[seconds])
+    found = [(sentence_of, words), (sentence_of[seconds], pairs)]
+    for length in _STEM_LENGTHS:
+        longer = np.flatnonzero(ends - starts > length)
+        stems = hashes.between(starts[longer], starts[longer] + length)
+        found.append((sentence_of[longer], stems))
+    entries = np.sort(np.concatenate([_entries(*part, screen) for part in found]))
+    entries = entries[run_bounds(entries)[:-1]]
+    return Sentences(
+        texts=len(texts),
+        owners=owners,
+        starts=starts[firsts[:-1]] - bounds[owners],
+        ends=ends[firsts[1:] - 1] - bounds[owners],
+        holders=(entries >> 32).astype(np.int32),
+        features=entries.astype(np.uint32),
+    )
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1")
+    kinds = np.full(len(characters), _OTHER, np.uint8)
+    kinds[np.strings.isalnum(characters)] = _WORD
+    kinds[np.strings.isspace(characters)] = _SPACE
+    kinds[[*map(ord, ".!?")]] = _FULL_STOP
+    kinds[[*map(ord, "\n。！？")]] = _BREAK
+    return kinds
 
 
 def _word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Column expressions for the texts of documents."""
+"""The texts of documents: as columns, and on their way to Python workers."""
 
 import string
 
@@ -7,15 +7,28 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: ColumnOrName = "text") -> Column:
     """The text as Python can decode it: empty if null, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, with the session's Arrow batches limited to 2 MB unless it names a limit.
+
+    Spark's own limit is 64 MB, of which the JVM and each worker keep several copies.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    return rows
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and the :func:`whole_text` of each document."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    """Only ``doc_id`` and the :func:`whole_text` of each document, :func:`in_small_batches`."""
+    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return in_small_batches(rows)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tickmood.functions.columns import evaluate_once
 from tickmood.llm.bloom import BloomFilter
 from tickmood.llm.steps import stored
-from tickmood.llm.texts import whole_text
+from tickmood.llm.texts import in_small_batches, whole_text
 from tickmood.llm.vocabulary import is_plain_byte_bpe, once_per_worker, shared_encoder
 from tickmood.operators.unions import stack
 from tickmood.sources.files import Files
@@ -47,7 +47,8 @@ def count_tokens(
         documents.select("doc_id", normalise(whole_text()).alias("text")),
         digest=F.unhex(F.sha2("text", 256)),
     )
-    rows = stored(texts.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes")))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    rows = stored(texts.select("doc_id", "digest", n_bytes))
     wanted = rows.groupBy("digest").count().withColumn("tokenizer_digest", F.lit(edition))
     looked_up = stored(
         wanted.join(_cached_counts(spark, folder), ["digest", "tokenizer_digest"], "left").select(
@@ -93,7 +94,7 @@ def _counted(texts: DataFrame, tokenizer: str) -> DataFrame:
             counts = pa.array(count(batch["text"])).cast(pa.int64())
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
-    return texts.mapInArrow(count_batches, "digest binary, n_tokens long")
+    return in_small_batches(texts).mapInArrow(count_batches, "digest binary, n_tokens long")
 
 
 def _counter(spark: SparkSession, tokenizer: str) -> Callable[[pa.Array], Sequence[int]]:

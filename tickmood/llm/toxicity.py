@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import ColumnOrName
 from tickmood.llm.arrays import bounds_of, in_slices
 from tickmood.llm.noisy_or import LEAST_BIAS, fit_noisy_or
-from tickmood.llm.sentences import SentenceReader, Sentences
+from tickmood.llm.sentences import Sentences, read_sentences
 from tickmood.llm.steps import stored
-from tickmood.llm.texts import whole_text
+from tickmood.llm.texts import in_small_batches, whole_text
 from tickmood.sources.tables import literal_table
 
 MAX_EXAMPLES = 10_000
@@ -47,10 +47,9 @@ class ToxicityModel:
 
         @F.arrow_udf(_VERDICT)
         def judge(texts: pa.Array) -> pa.Array:
-            reader = SentenceReader()
             screen = np.zeros(_SCREEN_SIZE, bool)
             screen[self.features % _SCREEN_SIZE] = True
-            parts = (reader.read(part, screen) for part in in_slices(texts, _SLICE_BYTES))
+            parts = (read_sentences(part, screen) for part in in_slices(texts, _SLICE_BYTES))
             return pa.concat_arrays([self._judged(part, threshold) for part in parts])
 
         return judge(whole_text(text))
@@ -99,7 +98,7 @@ def train_toxicity(
     examples = examples.withColumn("text", whole_text()).toArrow().sort_by("draw")
     toxic, importance = examples["toxic"].to_numpy() == 1, examples["importance"].to_numpy()
     slices = in_slices(examples["text"].combine_chunks(), _SLICE_BYTES)
-    parts = list(map(SentenceReader().read, slices))
+    parts = list(map(read_sentences, slices))
     if not toxic.any() or not any(len(part.owners) for part in parts):
         return ToxicityModel(LEAST_BIAS, np.empty(0, np.uint32), np.empty(0))
     return ToxicityModel(*fit_noisy_or(parts, toxic, importance / importance.min()))
@@ -109,7 +108,8 @@ def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Each document's ``doc_id`` with the fields of :meth:`ToxicityModel.verdict`; no shuffle."""
-    judged = documents.select("doc_id", model.verdict("text", threshold).alias("verdict"))
+    verdict = model.verdict("text", threshold).alias("verdict")
+    judged = in_small_batches(documents).select("doc_id", verdict)
     return judged.select("doc_id", "verdict.*")
 
 
@@ -117,7 +117,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents, with all columns, that score below the threshold."""
-    return documents.where(model.verdict("text", threshold).score < threshold)
+    return in_small_batches(documents).where(model.verdict("text", threshold).score < threshold)
 
 
 def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:

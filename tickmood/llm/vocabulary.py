@@ -1,4 +1,8 @@
-"""Tokenizer files: finding them, sending them to the executors, and fast byte-level BPE."""
+"""Tokenizer files: finding them, sending them to the executors, and fast byte-level BPE.
+
+A text's ids are *packed*: one binary value of little-endian unsigned 32-bit integers. Training
+loaders read that as it is, and Spark can count, cut, join and hash it without Python.
+"""
 
 import json
 import os
@@ -18,6 +22,8 @@ from tickmood.llm.arrays import bounds_of, cut_bytes, flat_bytes, in_slices
 
 Built = TypeVar("Built")
 
+ID_BYTES = 4
+
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_STRING = 128
@@ -29,7 +35,9 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def once_per_worker(spark: SparkSession, build: Callable[..., Built], *parts) -> Callable[[], Built]:
+def once_per_worker(
+    spark: SparkSession, build: Callable[..., Built], *parts
+) -> Callable[[], Built]:
     """A function for tasks that gives ``build(*parts)``, and keeps it for the worker's next tasks.
 
     The parts are broadcast, so the executors need no copy of the files that they came from.
@@ -84,6 +92,15 @@ def token_spellings(path: str) -> pa.Array:
     return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary())
 
 
+def spell_out(spellings: pa.Array, packed: pa.Array) -> pa.Array:
+    """The text of each row of packed ids. Unknown ids are skipped, broken characters replaced."""
+    data, bounds = flat_bytes(packed)
+    ids = data.view("<u4")
+    spelled, starts = flat_bytes(spellings.take(pa.array(ids, mask=ids >= len(spellings))))
+    texts = cut_bytes(spelled, starts[bounds // ID_BYTES]).to_pylist()
+    return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "ByteBpe"]:
     """A function that gives tasks the encoder of a byte-level BPE file."""
     return once_per_worker(spark, ByteBpe, Path(path).read_bytes(), token_spellings(path))
@@ -97,6 +114,8 @@ class ByteBpe:
     """
 
     def __init__(self, definition: bytes, spellings: pa.Array):
+        # A task has one core, and each of the library's threads would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.spellings = spellings
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
@@ -108,25 +127,24 @@ class ByteBpe:
 
     def encode_one(self, text: str) -> np.ndarray:
         """The ids of one text, straight from the library."""
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text."""
-        lists = [self._encode_slice(part) for part in in_slices(texts, _SLICE_BYTES)]
-        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
+        """The packed ids of each text."""
+        parts = [self._encode_slice(part) for part in in_slices(texts, _SLICE_BYTES)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
-    def count(self, texts: pa.Array) -> pa.Array:
+    def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
-        parts = [self._encode_slice(part).value_lengths() for part in in_slices(texts, _SLICE_BYTES)]
-        return pa.chunked_array(parts, pa.int32()).combine_chunks()
+        return pc.binary_length(self.encode(texts)).to_numpy() // ID_BYTES
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         data, text_bounds = flat_bytes(texts)
         word_bounds = _word_bounds(data, text_bounds)
         words = cut_bytes(data, word_bounds).dictionary_encode()
         packed, id_bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
-        offsets = id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), packed.view(np.int32))
+        offsets = id_bounds[np.searchsorted(word_bounds, text_bounds)]
+        return cut_bytes(packed, offsets).cast(pa.binary())
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of each distinct word, as bytes."""
@@ -158,8 +176,8 @@ class ByteBpe:
             )
             for start in range(0, len(strings), _STRINGS_PER_CALL)
         )
-        ids = np.fromiter(chain.from_iterable(one.ids for call in calls for one in call), np.int32)
-        return cut_bytes(ids, 4 * np.searchsorted(bounds_of(self._widths[ids]), bounds))
+        ids = np.fromiter(chain.from_iterable(one.ids for call in calls for one in call), "<u4")
+        return cut_bytes(ids, ID_BYTES * np.searchsorted(bounds_of(self._widths[ids]), bounds))
 
 
 def _is_visible(data: np.ndarray) -> np.ndarray:
