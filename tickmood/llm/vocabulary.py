@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickmood.llm.arrays import bounds_of, cut_bytes, flat_bytes, in_slices
+from tickmood.llm.arrays import SubstringHashes, bounds_of, cut_bytes, flat_bytes, in_slices
 
 Built = TypeVar("Built")
 
@@ -26,6 +26,7 @@ ID_BYTES = 4
 
 _SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 48 << 20
+_SLOT_BITS = 22
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 256
 
@@ -123,7 +124,7 @@ class ByteBpe:
         markers = self._tokenizer.get_added_tokens_decoder().values()
         self.longest_marker = max((len(marker.content.encode()) for marker in markers), default=0)
         self._widths = pc.binary_length(spellings).to_numpy()
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._forget()
 
     def encode_one(self, text: str) -> np.ndarray:
         """The ids of one text, straight from the library."""
@@ -146,17 +147,20 @@ class ByteBpe:
         offsets = id_bounds[np.searchsorted(word_bounds, text_bounds)]
         return cut_bytes(packed, offsets).cast(pa.binary())
 
+    def _forget(self) -> None:
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+
     def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of each distinct word, as bytes."""
+        """The packed ids of each distinct word. A hash says where in the memo it may stand."""
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._words = self._ids = pa.array([], pa.large_binary())
-        wanted_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_at[known]] = known
-        new = np.flatnonzero(places < 0)
+            self._forget()
+        data, bounds = flat_bytes(words)
+        slots = SubstringHashes(data).between(bounds[:-1], bounds[1:]) >> 64 - _SLOT_BITS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
         if len(new):
-            places[new] = len(self._words) + np.arange(len(new))
+            places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
             unknown = words.take(new)
             self._ids = pa.concat_arrays([self._ids, self._ask(unknown)])
             self._words = pa.concat_arrays([self._words, unknown])
