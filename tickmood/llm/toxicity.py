@@ -9,21 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
 from tickmood.llm.arrays import bounds_of, in_slices
 from tickmood.llm.noisy_or import LEAST_BIAS, fit_noisy_or
 from tickmood.llm.sentences import Sentences, read_sentences
-from tickmood.llm.steps import stored
-from tickmood.llm.texts import in_small_batches, whole_text
-from tickmood.sources.tables import literal_table
+from tickmood.llm.texts import ids_and_texts, in_small_batches, whole_text
+from tickmood.operators.unions import stack
+from tickmood.scratch import materialize_measuring
 
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 20 << 20
 THRESHOLD = 0.5
 
+_PARAMETERS = "bias double, features array<long>, weights array<double>"
 _VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
 _SLICE_BYTES = 1 << 17
 _SCREEN_SIZE = 1 << 20
@@ -81,27 +82,17 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    The fit runs in one process, on a random sample of whole texts: at most ``max_examples`` and
+    One task fits it to a random sample of whole texts: at most ``max_examples`` and
     ``max_example_bytes`` in all, half of each for either class. Examples are weighted so that the
     classes keep their true shares. The same rows always give the same model.
 
     Null ids and labels are ignored, repeated rows count once, and an id with both labels is toxic.
     Without a toxic example that has words, the model finds nothing toxic.
     """
-    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("draw"), "text")
-    sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
-    fitting = sizes.where(F.col("bytes").between(1, max_example_bytes // 2))
-    labelled = stored(fitting.join(marked, "doc_id").distinct())
-    drawn = _sample(labelled, max_examples // 2, max_example_bytes // 2)
-    examples = texts.join(F.broadcast(drawn), "draw").dropDuplicates(["draw"])
-    examples = examples.withColumn("text", whole_text()).toArrow().sort_by("draw")
-    toxic, importance = examples["toxic"].to_numpy() == 1, examples["importance"].to_numpy()
-    slices = in_slices(examples["text"].combine_chunks(), _SLICE_BYTES)
-    parts = list(map(read_sentences, slices))
-    if not toxic.any() or not any(len(part.owners) for part in parts):
-        return ToxicityModel(LEAST_BIAS, np.empty(0, np.uint32), np.empty(0))
-    return ToxicityModel(*fit_noisy_or(parts, toxic, importance / importance.min()))
+    examples = _sample(documents, labels, max_examples // 2, max_example_bytes // 2)
+    fitted = examples.groupBy().applyInArrow(_fit, _PARAMETERS).collect()
+    bias, features, weights = fitted[0] if fitted else (LEAST_BIAS, [], [])
+    return ToxicityModel(bias, np.array(features, np.uint32), np.array(weights, float))
 
 
 def score_toxicity(
@@ -120,11 +111,35 @@ def drop_toxic(
     return in_small_batches(documents).where(model.verdict("text", threshold).score < threshold)
 
 
-def _sample(labelled: DataFrame, rows: int, size: int) -> DataFrame:
-    """The least draws of each class that fit both bounds, with the rows that each stands for."""
-    drawn = []
-    for toxic, total in labelled.groupBy("toxic").count().collect():
-        least = labelled.where(F.col("toxic") == toxic).orderBy("draw").limit(rows).collect()
-        taken = int(np.searchsorted(np.cumsum([row.bytes for row in least]), size, side="right"))
-        drawn += [(row.draw, toxic, total / taken) for row in least[:taken]]
-    return literal_table(labelled.sparkSession, drawn, "draw long, toxic int, importance double")
+def _sample(documents: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:
+    """The texts of least ``draw`` in each class that fit both bounds, with the class's ``total``.
+
+    Ids are drawn first, so the texts of the corpus are read once and only drawn ones are kept.
+    """
+    marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    present = marked.join(documents.select("doc_id"), "doc_id", "left_semi")
+    in_class = [F.col("toxic") == label for label in (0, 1)]
+    present, totals = materialize_measuring(present, *map(F.count_if, in_class))
+    present = present.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = [
+        present.where(condition).orderBy("draw").limit(rows).withColumn("total", F.lit(total or 0))
+        for condition, total in zip(in_class, totals)
+    ]
+    texts = ids_and_texts(documents).join(F.broadcast(stack(*drawn)), "doc_id")
+    in_turn = Window.partitionBy("toxic").orderBy("draw", "text")
+    length = F.octet_length("text")
+    fits = (F.row_number().over(in_turn) <= rows) & (F.sum(length).over(in_turn) <= size)
+    return texts.where(length.between(1, size)).distinct().withColumn("fits", fits).where("fits")
+
+
+def _fit(examples: pa.Table) -> pa.Table:
+    """One row of the model's parameters, or none if there is nothing to learn."""
+    examples = examples.sort_by([("draw", "ascending"), ("text", "ascending")])
+    label = examples["toxic"].to_numpy()
+    importance = examples["total"].to_numpy() / np.bincount(label)[label]
+    slices = (part for chunk in examples["text"].chunks for part in in_slices(chunk, _SLICE_BYTES))
+    parts = list(map(read_sentences, slices))
+    if not label.any() or not any(len(part.owners) for part in parts):
+        return pa.table({})
+    bias, features, weights = fit_noisy_or(parts, label == 1, importance / importance.min())
+    return pa.table({"bias": [bias], "features": [features.astype(np.int64)], "weights": [weights]})
