@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickmood.functions.columns import ColumnOrName
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system", "TOKENIZERS_PARALLELISM": "false"}
 
 
 def whole_text(text: ColumnOrName = "text") -> Column:
@@ -15,20 +16,24 @@ def whole_text(text: ColumnOrName = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """The same rows, with the session's Arrow batches limited to 2 MB unless it names a limit.
+def for_python(rows: DataFrame) -> DataFrame:
+    """The same rows, with their session set up for small workers. The user's own settings stay.
 
-    Spark's own limit is 64 MB, of which the JVM and each worker keep several copies.
+    Batches get 2 MB instead of 64, since the JVM and each worker keep several copies. Workers use
+    an allocator that gives memory back, and no more threads than a task has cores.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    spark = rows.sparkSession
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     return rows
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and the :func:`whole_text` of each document, :func:`in_small_batches`."""
+    """Only ``doc_id`` and the :func:`whole_text` of each document, :func:`for_python`."""
     rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return in_small_batches(rows)
+    return for_python(rows)
 
 
 def ascii_lower(text: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tickmood.functions.columns import evaluate_once
 from tickmood.llm.bloom import BloomFilter
 from tickmood.llm.steps import stored
-from tickmood.llm.texts import in_small_batches, whole_text
+from tickmood.llm.texts import for_python, whole_text
 from tickmood.llm.vocabulary import is_plain_byte_bpe, once_per_worker, shared_encoder
 from tickmood.operators.unions import stack
 from tickmood.sources.files import Files
@@ -94,7 +94,7 @@ def _counted(texts: DataFrame, tokenizer: str) -> DataFrame:
             counts = pa.array(count(batch["text"])).cast(pa.int64())
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": counts})
 
-    return in_small_batches(texts).mapInArrow(count_batches, "digest binary, n_tokens long")
+    return for_python(texts).mapInArrow(count_batches, "digest binary, n_tokens long")
 
 
 def _counter(spark: SparkSession, tokenizer: str) -> Callable[[pa.Array], Sequence[int]]:

@@ -16,7 +16,7 @@ from tickmood.functions.columns import ColumnOrName
 from tickmood.llm.arrays import bounds_of, in_slices
 from tickmood.llm.noisy_or import LEAST_BIAS, fit_noisy_or
 from tickmood.llm.sentences import Sentences, read_sentences
-from tickmood.llm.texts import ids_and_texts, in_small_batches, whole_text
+from tickmood.llm.texts import for_python, ids_and_texts, whole_text
 from tickmood.operators.unions import stack
 from tickmood.scratch import materialize_measuring
 
@@ -99,8 +99,7 @@ def score_toxicity(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Each document's ``doc_id`` with the fields of :meth:`ToxicityModel.verdict`; no shuffle."""
-    verdict = model.verdict("text", threshold).alias("verdict")
-    judged = in_small_batches(documents).select("doc_id", verdict)
+    judged = for_python(documents).withColumn("verdict", model.verdict("text", threshold))
     return judged.select("doc_id", "verdict.*")
 
 
@@ -108,7 +107,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The documents, with all columns, that score below the threshold."""
-    return in_small_batches(documents).where(model.verdict("text", threshold).score < threshold)
+    return for_python(documents).where(model.verdict("text", threshold).score < threshold)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, rows: int, size: int) -> DataFrame:

@@ -24,9 +24,9 @@ Built = TypeVar("Built")
 
 ID_BYTES = 4
 
-_SLICE_BYTES = 4 << 20
-_MEMO_BYTES = 48 << 20
-_SLOT_BITS = 22
+_SLICE_BYTES = 1 << 20
+_MEMO_BYTES = 24 << 20
+_SLOT_BITS = 21
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 256
 
@@ -115,8 +115,6 @@ class ByteBpe:
     """
 
     def __init__(self, definition: bytes, spellings: pa.Array):
-        # A task has one core, and each of the library's threads would hold memory of its own.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.spellings = spellings
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
@@ -148,7 +146,7 @@ class ByteBpe:
         return cut_bytes(packed, offsets).cast(pa.binary())
 
     def _forget(self) -> None:
-        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._words = self._ids = pa.array([b""])
         self._places = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def _recall(self, words: pa.Array) -> pa.Array:
@@ -162,8 +160,8 @@ class ByteBpe:
         if len(new):
             places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
             unknown = words.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._ask(unknown)])
-            self._words = pa.concat_arrays([self._words, unknown])
+            self._ids = pa.concat_arrays([self._ids, self._ask(unknown).cast(pa.binary())])
+            self._words = pa.concat_arrays([self._words, unknown.cast(pa.binary())])
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
