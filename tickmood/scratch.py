@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickmood.session import session_setting
 
@@ -32,13 +32,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """Like :func:`materialize`, with the values of some aggregates that are taken on the way."""
-    observation = Observation()
-    named = [aggregate.alias(f"value{number}") for number, aggregate in enumerate(aggregates)]
-    written = materialize(rows.observe(observation, *named))
-    values = observation.get
-    return written, [values.get(f"value{number}") for number in range(len(aggregates))]
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Like :func:`materialize`, with the values of some aggregates over the written rows.
+
+    An ``Observation`` would save a job, but in Spark 4.1 it breaks the session's later ML models.
+    """
+    written = materialize(rows)
+    return written, tuple(written.agg(*aggregates).first())
 
 
 @contextmanager
