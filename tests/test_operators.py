@@ -20,7 +20,7 @@ from tickmood.operators.graphs import connected_components, page_rank
 from tickmood.operators.hops import follow_hops
 from tickmood.operators.joins import with_span_totals
 from tickmood.operators.moments import pair_moments
-from tickmood.operators.quantiles import exact_quantiles
+from tickmood.operators.quantiles import bin_of, exact_quantiles, wanted_bins
 from tickmood.operators.series import Series, with_frames
 from tickmood.operators.totals import count_of, max_of, min_of, sum_of
 from tickmood.schemas import ASSET, SEQ, TIME
@@ -145,8 +145,9 @@ def test_exact_quantiles_equal_sorting(strained):
         "SINGLE": [-5],
     }
     made = [(key, value) for key, numbers in values.items() for value in numbers]
-    rows = literal_table(strained, made, "key string, n bigint")
-    assert sorted(map(tuple, exact_quantiles(rows, ["key"], "n", (1, 50, 99, 100)).collect())) == [
+    counts = literal_table(strained, made, "key string, value bigint").groupBy("key", "value").count()
+    bins = wanted_bins(counts.select("*", bin_of("value")), ["key"], (1, 50, 99, 100))
+    assert sorted(map(tuple, exact_quantiles(counts, bins, ["key"]).collect())) == [
         (key, percent, sorted(numbers)[math.ceil(len(numbers) * percent / 100) - 1])
         for key, numbers in sorted(values.items())
         for percent in (1, 50, 99, 100)

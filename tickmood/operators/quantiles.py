@@ -6,7 +6,7 @@ shuffled and ordered.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import floor_div
@@ -18,35 +18,39 @@ from tickmood.scratch import materialize
 _BINS_PER_LOG = 20
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], name: str, percents: Sequence[int]
-) -> DataFrame:
-    """Per key and ``percent``, the least ``value`` with at least that share at or below it.
+def bin_of(name: str) -> Column:
+    """The ``bin`` of a number, for a histogram."""
+    return F.floor(F.signum(name) * F.log1p(F.abs(name)) * _BINS_PER_LOG).alias("bin")
 
-    Neither the keys nor the numbers in the column ``name`` may be null.
-    """
-    value, count = F.col("value"), F.col("count")
-    binned = rows.select(*keys, F.col(name).alias("value")).withColumn(
-        "bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG)
-    )
-    per_key = Window.partitionBy(*keys)
+
+def wanted_bins(histogram: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Each key's bins that hold a quantile, from rows with a ``bin`` and a ``count``."""
+    count, per_key = F.col("count"), Window.partitionBy(*keys)
     rank = floor_div(F.col("total") * F.col("percent") + 99, 100)
-    targets = materialize(
-        binned.groupBy(*keys, "bin")
-        .count()
+    return materialize(
+        histogram.groupBy(*keys, "bin")
+        .agg(F.sum(count).alias("count"))
         .withColumn("below", F.sum(count).over(per_key.orderBy("bin")) - count)
         .withColumn("total", F.sum(count).over(per_key))
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank_in_bin", rank - F.col("below"))
         .where(F.col("rank_in_bin").between(1, count))
-        .select(*keys, "bin", "percent", "rank_in_bin")
-    )
-    candidates = materialize(
-        binned.join(targets, [*keys, "bin"]).groupBy(*keys, "percent", "rank_in_bin", value).count()
+        .groupBy(*keys, "bin")
+        .agg(F.collect_list(F.struct("percent", "rank_in_bin")).alias("wanted"))
     )
+
+
+def exact_quantiles(values: DataFrame, bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and ``percent``, the least ``value`` with at least that share at or below it.
+
+    ``values`` are stored rows with the ``count`` of each distinct ``value``, at least of those in
+    the :func:`wanted_bins`. No key may be null.
+    """
+    candidates = values.select(*keys, "value", "count", bin_of("value")).join(bins, [*keys, "bin"])
+    candidates = candidates.select(*keys, "value", "count", F.inline("wanted"))
     return (
-        with_running(candidates, {"reached": sum_of(count)}, (*keys, "percent"), ("value",))
+        with_running(candidates, {"reached": sum_of("count")}, (*keys, "percent"), ("value",))
         .where("reached >= rank_in_bin")
         .groupBy(*keys, "percent")
-        .agg(F.min(value).alias("value"))
+        .agg(F.min("value").alias("value"))
     )

@@ -13,14 +13,15 @@ Either way the rows are shuffled once. Where the cuts fall affects only the bala
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickmood.functions.columns import evaluate_once
+from tickmood.functions.columns import ColumnOrName, evaluate_once
 from tickmood.operators.totals import Total, count_of
 from tickmood.schemas import ASSET, SEQ, TIME
 from tickmood.settings import min_split_rows, shuffle_partitions
@@ -33,6 +34,7 @@ _MAX_CUTS = 2 * MAX_SEGMENTS
 _SEGMENTS_PER_PARTITION = 4
 _MIN_SAMPLES_PER_SEGMENT = 64
 _ROWS_PER_COPIED_ROW = 8
+_STORED_BYTES_PER_ROW = 32
 
 _SEGMENT = "_segment"
 _OWN = "_own"
@@ -72,15 +74,12 @@ class Series:
         before: int = 0,
         after: int = 0,
     ) -> Series:
-        """Measure the series and choose cuts for frames that reach ``before`` and ``after`` rows.
+        """Choose cuts for frames that reach ``before`` and ``after`` rows.
 
-        This scans the key columns now, and the order columns too if some series is too long.
+        This scans the key and order columns now, once.
         """
         whole = cls(keys, order)
-        target = segment_rows(rows, keys)
-        if target is None:
-            return whole
-        return replace(whole, cuts=whole._choose_cuts(rows, target, before, after))
+        return replace(whole, cuts=whole._choose_cuts(rows, before, after))
 
     def window(self, *, reverse: bool = False) -> WindowSpec:
         """The window over one segment of split rows."""
@@ -89,8 +88,11 @@ class Series:
             ordering = [first.desc_nulls_first(), *[name.desc() for name in rest]]
         else:
             ordering = [first.asc_nulls_last(), *rest]
-        segment = [] if self.cuts is None else [_SEGMENT]
-        return Window.partitionBy(*self.keys, *segment).orderBy(*ordering)
+        return Window.partitionBy(*self._segment_keys).orderBy(*ordering)
+
+    def grouped(self, rows: DataFrame, *finer: ColumnOrName) -> GroupedData:
+        """Split rows without their copies, grouped by segment and by any ``finer`` columns."""
+        return self.originals(rows).groupBy(*self._segment_keys, *finer)
 
     def split(self, rows: DataFrame) -> DataFrame:
         """Put each row into its segment, and copies into the neighbours whose frames need it."""
@@ -120,9 +122,18 @@ class Series:
         return self.originals(rows).drop(_SEGMENT, _OWN)
 
     def running(
-        self, rows: DataFrame, totals: Mapping[str, Total], *, inclusive: bool = True
+        self,
+        rows: DataFrame,
+        totals: Mapping[str, Total],
+        *,
+        inclusive: bool = True,
+        summary: DataFrame | None = None,
     ) -> DataFrame:
-        """Add to split rows their running totals, with or without the row's own value."""
+        """Add to split rows their running totals, with or without the row's own value.
+
+        What is carried across the cuts takes a second pass over the rows, unless there is a
+        ``summary`` of them, from :meth:`grouped`, that has the same totals.
+        """
         rows = self.originals(rows)
         frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
@@ -134,7 +145,7 @@ class Series:
         if self.cuts is None:
             return within
         segment = F.struct(*self.keys, _SEGMENT).alias("_key")
-        carried = self._carried_totals(rows, totals).select(segment, "_carried")
+        carried = self._carried_totals(summary or rows, totals).select(segment, "_carried")
         merged = {
             name: total.merge(F.col("_carried")[name], F.col(name))
             for name, total in totals.items()
@@ -142,6 +153,10 @@ class Series:
         joined = within.select("*", segment).join(F.broadcast(carried), "_key", "left")
         return joined.withColumns(merged).drop("_key", "_carried")
 
+    @property
+    def _segment_keys(self) -> list[str]:
+        return list(self.keys) if self.cuts is None else [*self.keys, _SEGMENT]
+
     def _carried_totals(self, rows: DataFrame, totals: Mapping[str, Total]) -> DataFrame:
         """The totals that enter a segment across a cut: at most two rows per cut."""
         per_segment = rows.groupBy(*self.keys, _SEGMENT).agg(
@@ -166,29 +181,39 @@ class Series:
         parts = [*map(F.col, self.keys), first.isNull(), first, *map(F.col, self.order[1:])]
         return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
 
-    def _choose_cuts(self, rows: DataFrame, target: int, before: int, after: int) -> _Cuts | None:
-        """Cut at evenly spaced positions of a sample.
+    def _choose_cuts(self, rows: DataFrame, before: int, after: int) -> _Cuts | None:
+        """Cut at evenly spaced positions of a sample, in the series that it shows to be long.
 
         Sampled positions are real rows, so the stretch that starts ``before`` samples ahead of a
         cut is certain to hold the ``before`` rows that precede it.
         """
-        reach = before + after
+        spark, reach = rows.sparkSession, before + after
+        segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
+        share = _estimated_rows(rows) // segments
+        target = max(1, share, min_split_rows(spark) // _SEGMENTS_PER_PARTITION)
         wanted = max(_MIN_SAMPLES_PER_SEGMENT, _ROWS_PER_COPIED_ROW * reach)
         stride = max(min(wanted, target), reach + 1)
-        in_order = Window.partitionBy(*self.keys).orderBy("start")
+        fraction = min(1.0, stride / target)
+        per_key = Window.partitionBy(*self.keys)
+        in_order = per_key.orderBy("start")
+        number = (F.col("rank") / stride).cast("long")
         cuts = (
             rows.select(*self.keys, self._position().alias("start"))
-            .sample(fraction=min(1.0, stride / target), seed=0)
+            .sample(fraction=fraction, seed=0)
             .distinct()
             .select(
                 "start",
                 F.lag("start", before).over(in_order).alias("lead_in"),
                 F.lead("start", after).over(in_order).alias("run_out"),
                 F.row_number().over(in_order).alias("rank"),
+                F.count("*").over(per_key).alias("sampled"),
             )
+            .where(F.col("sampled") > fraction * max(share, min_split_rows(spark)))
             .where((F.pmod("rank", F.lit(stride)) == 0) & F.col("run_out").isNotNull())
-            .orderBy("start")
+            # Should there be too many, every second cut of a series goes first, and so on.
+            .orderBy(number.bitwiseAND(-number).desc(), "start")
             .limit(_MAX_CUTS)
+            .orderBy("start")
         )
         found = cuts.toArrow()
         if not found.num_rows:
@@ -198,7 +223,7 @@ class Series:
         def constant(positions: pa.ChunkedArray) -> Column:
             array = pa.ListArray.from_arrays([0, len(positions)], positions.combine_chunks())
             one_row = pa.table([array], schema.names)
-            return rows.sparkSession.createDataFrame(one_row, schema).scalar()
+            return spark.createDataFrame(one_row, schema).scalar()
 
         steps = [2**level for level in reversed(range(found.num_rows.bit_length()))]
         return _Cuts(
@@ -248,16 +273,11 @@ def with_position(
     return with_running(rows, {"position": count_of()}, keys, order)
 
 
-def segment_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """How many rows a segment should have; None if no series is long enough to be cut."""
-    spark = rows.sparkSession
-    total, longest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
-    share = total // min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
-    if longest <= max(share, min_split_rows(spark)):
-        return None
-    return max(1, share, min_split_rows(spark) // _SEGMENTS_PER_PARTITION)
+def _estimated_rows(rows: DataFrame) -> int:
+    """Roughly how many rows a plan reads, from the size of its sources; counted if that is unknown."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return size // _STORED_BYTES_PER_ROW if size < sys.maxsize else rows.count()
 
 
 def _explode_segments(rows: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tickmood.functions.clock import HOUR, MICROSECOND, MINUTE, SECOND, floor_div, in_micros, micros
 from tickmood.models.staging import is_placed, merge_feeds, read_posts, read_ticks
-from tickmood.operators.quantiles import exact_quantiles
+from tickmood.operators.joins import broadcast_if_few
+from tickmood.operators.quantiles import bin_of, exact_quantiles, wanted_bins
 from tickmood.operators.series import Series
 from tickmood.operators.totals import max_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, FEED, LANDED, PRICE_FEED, SEQ, TIME, TRACKED_ASSETS
 from tickmood.scratch import materialize
 from tickmood.sources.tables import read_table
-from tickmood.threads import side_by_side
 
 DELAY_QUANTILES = {"median_delay_us": 50, "p99_delay_us": 99, "max_delay_us": 100}
 JOIN_BUCKETS = {"exact": MICROSECOND, "second": SECOND, "minute": MINUTE, "hour": HOUR}
@@ -23,26 +23,37 @@ JOIN_BUCKETS = {"exact": MICROSECOND, "second": SECOND, "minute": MINUTE, "hour"
 def profile_lateness(
     ticks: DataFrame, posts: DataFrame, late_after: timedelta = 5 * MINUTE
 ) -> DataFrame:
-    """Per feed and asset, how late and how far out of order rows land; quantiles are exact."""
+    """Per feed and asset, how late and how far out of order rows land; quantiles are exact.
+
+    After the sample for the cuts, one pass takes the histogram of delays and the newest time of
+    each segment. The only other one counts, and picks the delays that may be quantiles.
+    """
     keys = [FEED, ASSET]
     delay = F.col("delay")
     rows = merge_feeds(ticks, posts).where(is_placed())
     rows = rows.withColumn("delay", micros(LANDED) - micros(TIME))
-    series, quantiles = side_by_side(
-        rows.sparkSession,
-        lambda: Series.plan(rows, keys, (LANDED, SEQ)),
-        lambda: exact_quantiles(rows, keys, "delay", list(DELAY_QUANTILES.values())),
+    series = Series.plan(rows, keys, (LANDED, SEQ))
+    split = series.split(rows.select(*keys, LANDED, SEQ, TIME, delay, bin_of("delay")))
+    histogram = materialize(
+        series.grouped(split, "bin").agg(F.count("*").alias("count"), F.max(TIME).alias(TIME))
     )
-    counts = (
-        series.running(series.split(rows), {"newest": max_of(TIME)})
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(delay > in_micros(late_after)).alias("late_rows"),
-            F.count_if(delay < 0).alias("early_rows"),
-            F.count_if(F.col(TIME) < F.col("newest")).alias("out_of_order_rows"),
-        )
+    bins = wanted_bins(histogram, keys, list(DELAY_QUANTILES.values()))
+    findings = {
+        "late_rows": delay > in_micros(late_after),
+        "early_rows": delay < 0,
+        "out_of_order_rows": F.col(TIME) < F.col("newest"),
+    }
+    tallies = [F.count_if(holds).alias(name) for name, holds in findings.items()]
+    values = materialize(
+        series.running(split, {"newest": max_of(TIME)}, summary=histogram)
+        .join(broadcast_if_few(bins, bins.count()), [*keys, "bin"], "left")
+        .groupBy(*keys, F.when(F.col("wanted").isNotNull(), delay).alias("value"))
+        .agg(F.count("*").alias("count"), *tallies)
+    )
+    counts = values.groupBy(*keys).agg(
+        F.sum("count").alias("row_count"), *[F.sum(name).alias(name) for name in findings]
     )
+    quantiles = exact_quantiles(values, bins, keys)
     delays = [
         F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(name)
         for name, percent in DELAY_QUANTILES.items()
