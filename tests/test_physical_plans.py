@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tests.support import at, tick, write_tables
+from tests.support import tick, write_tables
 from tickmood.analytics.backtests import point_in_time_panic
 from tickmood.learning.weights import later_losses
 from tickmood.models.marts import panic_index, tick_signals
 from tickmood.models.staging import read_posts, read_ticks, read_valid_feeds
-from tickmood.plans.progress import LandingMark
+from tickmood.plans.checks import model_checks
+from tickmood.plans.progress import Backlog
 from tickmood.quality.contracts import raw_price_contract
+from tickmood.quality.feed_audits import profile_lateness
 from tickmood.serving.explore import asset_series
 from tickmood.serving.latest import recent_volatility
 
@@ -43,6 +45,26 @@ def test_the_panic_mart_reads_no_texts_and_runs_no_python(spark, sample_dir):
     assert not re.search("text_payload|volume|landed_at|Python|Pandas", plan)
 
 
+@pytest.mark.parametrize("build, passes", [(panic_index, 2), (profile_lateness, 3)])
+def test_split_ticks_are_read_few_times(strained, awkward_dir, build, passes):
+    ticks, posts = read_valid_feeds(strained, awkward_dir)
+    seen = strained.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    build(ticks.mapInArrow(counting, ticks.schema), posts).collect()
+    assert seen.value == passes * ticks.count()
+
+
+def test_the_checks_scan_each_model_once_and_each_unique_column(spark, awkward_dir):
+    scans = [line for line in main_plan(model_checks(spark, awkward_dir)) if "FileScan" in line]
+    models, unique_columns, allow_lists = 5, 3, 4
+    assert len(scans) == models + unique_columns + allow_lists
+
+
 def test_one_asset_is_chosen_in_the_scan(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
@@ -59,12 +81,12 @@ def test_landings_that_are_applied_are_skipped_in_the_scan(spark, tmp_path, ware
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     for first in (0, 100, 200):
-        ticks = [tick(seq, seq, 1.0) for seq in range(first, first + 100)]
+        ticks = [tick(seq, 864 * first, 1.0) for seq in range(first, first + 100)]
         data = write_tables(tmp_path, raw_market_prices=ticks)
-    mark = LandingMark("applied")
+    landed = read_ticks(session, data)
     with warehouse.drafting() as draft:
-        mark.advance(draft, at(250))
-    waiting, _ = mark.pending(warehouse.current(), read_ticks(session, data))
+        draft.write(Backlog.of(draft, "applied", landed.where("seq < 250")).settle(draft))
+    waiting = Backlog.of(warehouse.current(), "applied", landed).rows
     assert len(waiting.collect()) == 50
     scan = waiting._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 100
@@ -72,4 +94,5 @@ def test_landings_that_are_applied_are_skipped_in_the_scan(spark, tmp_path, ware
 
 def test_the_newest_rows_are_trimmed_before_the_shuffle(spark, sample_dir):
     plan = main_plan(recent_volatility(spark, sample_dir))
+    assert sum("FileScan" in line for line in plan) == 1
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan)

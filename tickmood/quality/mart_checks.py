@@ -72,22 +72,23 @@ def score_range(panic: DataFrame) -> DataFrame:
 def check_models(models: Mapping[str, DataFrame], tracked: DataFrame) -> DataFrame:
     """One row per model, column and rule; a failed check does not stop the others.
 
-    ``failures`` counts null rows, distinct repeated values or distinct untracked tickers.
+    ``failures`` counts null rows, distinct repeated values or distinct untracked tickers. Each
+    model is scanned once, into a row per ticker, and once more for each column that is unique.
     """
-    allowed = tracked.select(F.col("ticker").alias(ASSET))
+    allowed = tracked.select(F.col("ticker").alias(ASSET), F.lit(True).alias("listed")).distinct()
     results = []
     for model, columns in NOT_NULL.items():
-        nulls = {name: F.count_if(F.col(name).isNull()) for name in columns}
-        results.append(_outcomes(models[model], model, "not_null", nulls))
+        nulls = F.struct(*[F.count_if(F.col(name).isNull()).alias(name) for name in columns])
+        tickers = models[model].groupBy(ASSET).agg(nulls.alias("nulls"))
+        failures = {(name, "not_null"): F.sum(F.col("nulls")[name]) for name in columns}
+        if model in TRACKED_ONLY:
+            tickers = tickers.join(allowed, ASSET, "left")
+            failures[ASSET, "accepted_values"] = F.count(ASSET) - F.count("listed")
+        results.append(_outcomes(tickers, model, failures))
     for model, columns in UNIQUE.items():
         for name in columns:
             repeated = duplicate_grain(models[model], [name])
-            results.append(_outcomes(repeated, model, "unique", {name: F.count(name)}))
-    for model in TRACKED_ONLY:
-        unlisted = models[model].join(allowed, ASSET, "left_anti")
-        results.append(
-            _outcomes(unlisted, model, "accepted_values", {ASSET: F.count_distinct(ASSET)})
-        )
+            results.append(_outcomes(repeated, model, {(name, "unique"): F.count(name)}))
     return stack(*results).withColumn("passed", F.col("failures") == 0)
 
 
@@ -97,14 +98,14 @@ def check_release(layers: Layers, release: Release, tracked: DataFrame) -> DataF
     return check_models({**staged, **{name: release.read(name) for name in MARTS}}, tracked)
 
 
-def _outcomes(rows: DataFrame, model: str, rule: str, failures: Mapping[str, Column]) -> DataFrame:
+def _outcomes(rows: DataFrame, model: str, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
     checks = [
         F.struct(
             F.lit(model).alias("model"),
             F.lit(name).alias("column_name"),
             F.lit(rule).alias("rule"),
-            count.alias("failures"),
+            F.coalesce(count, F.lit(0)).alias("failures"),
         )
-        for name, count in failures.items()
+        for (name, rule), count in failures.items()
     ]
     return rows.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
