@@ -8,7 +8,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.awkward_data import awkward_tables
@@ -30,25 +30,30 @@ from tickmood.analytics.chatter import approx_distinct_posts, approx_frequent_wo
 from tickmood.analytics.comovement import anomaly_contagion_rank
 from tickmood.analytics.prices import ewma_volatility
 from tickmood.functions.clock import time_literal
+from tickmood.learning.bigrams import score_posts_with_bigram_model
 from tickmood.learning.forecast import (
     FORECAST_MODEL,
     FORECAST_QUALITY,
     forecast_anomalies,
     minute_examples,
 )
-from tickmood.learning.garch import fit_volatility_models
-from tickmood.learning.language_model import score_posts_with_language_model
-from tickmood.learning.outliers import score_outliers, tick_surprises
+from tickmood.learning.garch import fit_garch, fit_volatility_models
+from tickmood.learning.outliers import learned_tick_outliers, score_outliers, tick_surprises
 from tickmood.learning.regimes import assign_regimes, hourly_features, market_regime_clusters
 from tickmood.learning.text_regression import learn_post_sentiment
 from tickmood.learning.thresholds import calibrate_anomaly_thresholds
 from tickmood.models.marts import tick_signals
-from tickmood.models.staging import read_valid_feeds
+from tickmood.models.minutes import minute_closes
+from tickmood.models.staging import read_valid_feeds, read_valid_ticks
 from tickmood.schemas import ASSET, RAW_SENTIMENT, SEQ, TIME
 from tickmood.scratch import materialize
 from tickmood.streaming.posts import LiveScoring
 
 
+def fit_in_short_blocks(spark, data_dir):
+    return fit_garch(minute_closes(read_valid_ticks(spark, data_dir)), block_minutes=30)
+
+
 @pytest.fixture(scope="module")
 def results(setups):
     def compute(case):
@@ -62,6 +67,9 @@ def results(setups):
         approx_distinct_posts,
         approx_frequent_words,
         fit_volatility_models,
+        fit_in_short_blocks,
+        anomaly_contagion_rank,
+        learned_tick_outliers,
     )
     with in_background(compute, itertools.product(queries, ["sample", "awkward"])) as running:
         yield running
@@ -122,7 +130,7 @@ def test_calibrated_thresholds_equal_repeated_clipping(data_dir, result_of):
     }
 
 
-def test_contagion_scores_are_the_page_rank_of_the_onsets(spark, data_dir):
+def test_contagion_scores_are_the_page_rank_of_the_onsets(data_dir, result_of):
     flagged = lists_by_asset(
         data_dir,
         """WITH $valid_feeds, $measured_ticks
@@ -137,7 +145,7 @@ def test_contagion_scores_are_the_page_rank_of_the_onsets(spark, data_dir):
         (follower, leader): sum(1 <= b - a <= 5 for a in onsets[leader] for b in onsets[follower])
         for follower, leader in itertools.permutations(onsets, 2)
     }
-    ranking = anomaly_contagion_rank(spark, data_dir).toArrow()
+    ranking = result_of(anomaly_contagion_rank).toArrow()
     assert by_key(ranking, ASSET, "onsets") == {asset: len(at) for asset, at in onsets.items()}
     expected = solve_page_rank(list(onsets), weights)
     assert by_key(ranking, ASSET, "score") == pytest.approx(expected, abs=1e-12)
@@ -221,6 +229,10 @@ def test_volatility_models_beat_the_whole_coarse_grid(data_dir, result_of):
         assert loss <= min(garch_loss(returns, *point)[0] for point in grid) + 1e-9
 
 
+def test_volatility_models_do_not_depend_on_their_blocks(result_of):
+    assert_same_table(result_of(fit_in_short_blocks), result_of(fit_volatility_models))
+
+
 def test_regimes_are_tight_and_ordered_by_price_range(spark, sample_dir):
     regimes = market_regime_clusters(spark, sample_dir).toArrow()
     features = run_sql(
@@ -251,7 +263,7 @@ def test_fewer_distinct_hours_than_regimes_still_get_one(spark):
 
 @pytest.mark.parametrize(
     "learn, column",
-    [(learn_post_sentiment, "predicted_score"), (score_posts_with_language_model, "model_score")],
+    [(learn_post_sentiment, "predicted_score"), (score_posts_with_bigram_model, "model_score")],
 )
 def test_text_models_beat_the_mean_on_the_held_out_day(spark, sample_dir, learn, column):
     labelled = "FROM raw_sentiment WHERE abs(sentiment_score) <= 1 AND text_payload IS NOT NULL"
@@ -264,6 +276,21 @@ def test_text_models_beat_the_mean_on_the_held_out_day(spark, sample_dir, learn,
     assert error <= 0.7 * root_mean_square(labels - posts[~is_held_out]["sentiment_score"].mean())
 
 
+@pytest.mark.parametrize(
+    "learn, column",
+    [(learn_post_sentiment, "predicted_score"), (score_posts_with_bigram_model, "model_score")],
+)
+def test_text_models_learn_from_thousands_of_rare_words(spark, tmp_path, learn, column):
+    def about(seq, word, day):
+        return post(seq, 86_400 * day, 0.8 * (-1) ** word, text=f"filler{seq // 12} rare{word}")
+
+    history = [about(seq, seq % 6000, 0) for seq in range(12_000)]
+    newest = [about(12_000 + word, word, 1) for word in range(0, 6000, 7)]
+    data = write_tables(tmp_path, raw_sentiment=history + newest)
+    predicted = by_key(learn(spark, data), SEQ, column)
+    assert root_mean_square(predicted[row[0]] - row[4] for row in newest) <= 0.7 * 0.8
+
+
 def test_a_predicted_score_depends_on_the_text_alone(spark, tmp_path):
     history = [post(n, 0, (-1.0) ** n, text=("up", "down")[n % 2]) for n in range(20)]
     texts = {20: "up", 21: "up", 22: "", 23: "unheard", 24: "? " * 15_000 + "down", 25: None}
@@ -281,7 +308,7 @@ def test_without_training_posts_every_score_is_zero(spark, tmp_path):
 
 
 def test_live_scoring_equals_batch_scoring(spark, awkward_dir, warehouse):
-    in_batch = score_posts_with_language_model(spark, awkward_dir, warehouse.root)
+    in_batch = score_posts_with_bigram_model(spark, awkward_dir, warehouse.root)
     live = LiveScoring(warehouse).run_to_end(awkward_dir).read(LiveScoring.name)
     assert_same_table(live, in_batch)
     assert live.count() == len(awkward_tables()[RAW_SENTIMENT])
@@ -303,7 +330,13 @@ def test_forecasts_rank_the_minutes_before_anomalies_first(spark, sample_dir, wa
     area = roc_auc(forecasts["probability"], forecasts["anomaly_follows"])
     assert area >= 0.8
     assert warehouse.read(FORECAST_QUALITY).first()["roc_auc"] == pytest.approx(area, abs=0.005)
-    assert LogisticRegressionModel.load(warehouse.current().model_folder(FORECAST_MODEL))
+    assert PipelineModel.load(warehouse.current().model_folder(FORECAST_MODEL))
+
+
+def test_a_history_without_anomalies_forecasts_none(spark, tmp_path):
+    ticks = [tick(seq, 43_200 * seq, 1.0) for seq in range(3)]
+    data = write_tables(tmp_path, raw_market_prices=ticks, raw_sentiment=[])
+    assert [row["probability"] for row in records(forecast_anomalies(spark, data))] == [0.0]
 
 
 def test_forecast_inputs_do_not_look_ahead(spark, awkward_dir):
@@ -314,6 +347,15 @@ def test_forecast_inputs_do_not_look_ahead(spark, awkward_dir):
     assert_same_table(known.drop("anomaly_follows"), in_hindsight.drop("anomaly_follows"))
 
 
+def test_every_valid_tick_gets_an_outlier_score_and_the_highest_are_flagged(data_dir, result_of):
+    scored = result_of(learned_tick_outliers).toArrow().to_pandas()
+    valid = run_sql(data_dir, "WITH $valid_feeds SELECT seq FROM ticks ORDER BY seq")
+    assert sorted(scored[SEQ]) == valid[SEQ].to_pylist()
+    scores, flagged = scored["outlier_score"], scored["is_outlier"]
+    assert np.isfinite(scores).all() and scores[flagged].min() > scores[~flagged].max()
+    assert flagged.mean() == pytest.approx(0.01, abs=0.002)
+
+
 def test_outliers_are_judged_against_their_own_asset(spark):
     chance = random.Random(1)
     rows = []

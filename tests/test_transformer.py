@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_table, by_key, post, write_tables
-from tickmood.learning.language_model import score_posts_with_language_model
+from tickmood.learning.transformer import Classifier, score_posts_with_language_model
+from tickmood.models.staging import read_posts
 from tickmood.schemas import SEQ
 from tickmood.streaming.posts import LiveScoring
 
@@ -75,5 +76,19 @@ def test_whole_texts_are_scored_alike_in_batch_and_live(spark, model_dir, tmp_pa
     scores = by_key(in_batch, SEQ, "model_score")
     assert scores == pytest.approx({seq: expected[text] for seq, text in texts.items()})
 
-    live = LiveScoring(warehouse, model_dir=model_dir).run_to_end(data)
+    classifier = Classifier.load(spark, data, model_dir)
+    live = LiveScoring(warehouse, classifier=classifier).run_to_end(data)
     assert_same_table(live.read(LiveScoring.name), in_batch)
+
+
+def test_the_folders_own_model_scores_every_post_in_line_with_its_label(spark, sample_dir):
+    scored = score_posts_with_language_model(spark, sample_dir).toArrow().to_pandas()
+    assert scored[SEQ].is_unique and len(scored) == read_posts(spark, sample_dir).count()
+    assert scored["model_score"].between(-1, 1).all()
+    assert scored["model_score"].corr(scored["given_score"]) > 0.6
+
+
+def test_a_missing_model_file_is_named(spark, tmp_path):
+    data = write_tables(tmp_path, sentiment_model=[("model.onnx", onnx_model())])
+    with pytest.raises(FileNotFoundError, match="tokenizer.json"):
+        Classifier.load(spark, data)

@@ -1,6 +1,8 @@
 """An early warning of anomalies: logistic regression on an asset's recent prices and posts."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -31,7 +33,6 @@ HORIZON_MINUTES = 5
 
 # Each feature is taken over the last 1, 5 and 60 minutes.
 _MEMORIES = (1, 5, 60)
-_FEATURE_NAMES = ("swing", "move", "flagged", "volume", "ticks", "posts", "mood")
 
 # Relative moves below this are all alike to the model.
 _CALM = 1e-3
@@ -67,7 +68,7 @@ def minute_examples(ticks: DataFrame, posts: DataFrame, settings: Settings = DEF
 
 
 def _features(recent: WindowSpec) -> list[Column]:
-    """The values of ``_FEATURE_NAMES`` over a frame of minutes."""
+    """Swing, move, flags, volume, ticks, posts and mood over a frame of minutes."""
     posts = F.sum("posts").over(recent)
     return [
         F.log1p(F.avg("swing").over(recent) / _CALM),
@@ -80,20 +81,22 @@ def _features(recent: WindowSpec) -> list[Column]:
     ]
 
 
-def train_forecaster(examples: DataFrame) -> LogisticRegressionModel:
-    """Fit the model. One neutral example of each outcome keeps it defined on any history."""
-    neutral = examples.sparkSession.range(0, 2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(_MEMORIES) * len(_FEATURE_NAMES)).alias("inputs"),
-        (F.col("id") == 1).alias("anomaly_follows"),
-    )
-    training = stack(examples, neutral).select(
+def train_forecaster(examples: DataFrame) -> PipelineModel:
+    """Fit the model. A history with one outcome predicts that one, an empty history no anomaly."""
+    training = examples.select(
         array_to_vector(F.col("inputs")).alias("features"),
         F.col("anomaly_follows").cast("double").alias("label"),
     )
-    return LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+    rate = training.agg(F.avg("label")).first()[0] or 0.0
+    if 0 < rate < 1:
+        regression = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4)
+        return Pipeline(stages=[regression]).fit(training)
+    chances = SQLTransformer(statement=f"SELECT *, {1 - rate}D calm, {rate}D alarm FROM __THIS__")
+    as_vector = VectorAssembler(inputCols=["calm", "alarm"], outputCol="probability")
+    return PipelineModel([chances, as_vector])
 
 
-def predict(examples: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def predict(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """The examples with the ``probability`` that an anomaly follows, in place of their inputs."""
     predicted = model.transform(examples.withColumn("features", array_to_vector(F.col("inputs"))))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")

@@ -1,68 +1,135 @@
 """One GARCH(1,1) volatility model per asset, with variance targeting.
 
-Spark first reduces the ticks to minute closes. A fit therefore gets at most one number per
-minute, about 4 MB a year, however many ticks its asset has.
+The variance is the target plus alpha times the *surprise*, a sum of the earlier squared returns
+less the target that fades by beta. An asset's returns are cut into blocks of time, and each block
+is handed the surprise that enters it, for every beta. The blocks then add up their losses
+independently, so no task holds more than one of them.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
+from pyspark.sql import functions as F
 
+from tickmood.functions.clock import floor_div
 from tickmood.models.minutes import minute_closes
 from tickmood.models.staging import read_valid_ticks
+from tickmood.operators.series import Series, with_frames
 from tickmood.schemas import ASSET
+from tickmood.scratch import materialize
 
-# Parameters are searched in thousandths: all multiples of 50, then ever closer around the best.
-_SCALE = 1000
-_MAX_PERSISTENCE = 999
-_SEARCH_STEPS = (50, 10, 2)
+BLOCK_MINUTES = 7 * 24 * 60
 
-_FIT_COLUMNS = {
-    ASSET: "string",
-    "observations": "bigint",
-    "alpha": "double",
-    "beta": "double",
-    "loss": "double",
-    "next_volatility": "double",
-}
+# Alpha and beta are searched in two-hundredths: every tenth one, then all around the best.
+_SCALE = 200
+_STEPS_AND_RADII = ((10, _SCALE), (1, 10))
+_DECAYS = np.arange(_SCALE) / _SCALE
 
 
-def fit_garch(closes: DataFrame, min_returns: int = 50) -> DataFrame:
+def fit_garch(
+    closes: DataFrame, min_returns: int = 50, block_minutes: int = BLOCK_MINUTES
+) -> DataFrame:
     """Per asset with enough returns that are not all 0: the fit, its loss and its forecast."""
+    blocks = materialize(_blocks(materialize(closes), block_minutes))
+    observations = F.sum(F.size("squares"))
+    targets = (
+        blocks.groupBy(ASSET)
+        .agg(observations.alias("observations"), (F.sum("total") / observations).alias("target"))
+        .where((F.col("observations") >= min_returns) & (F.col("target") > 0))
+    )
+    blocks = blocks.join(materialize(targets), ASSET)
+    blocks = materialize(blocks.join(_entering_surprises(blocks), [ASSET, "block"]))
+    best = blocks.select(ASSET, F.lit(0).alias("alpha"), F.lit(0).alias("beta")).distinct()
+    for step, radius in _STEPS_AND_RADII:
+        best = _best_nearby(blocks.join(best.select(ASSET, "alpha", "beta"), ASSET), step, radius)
+    return best.select(
+        ASSET,
+        "observations",
+        *[(F.col(name) / _SCALE).alias(name) for name in ("alpha", "beta")],
+        "loss",
+        F.sqrt("variance").alias("next_volatility"),
+    )
+
+
+def _blocks(closes: DataFrame, block_minutes: int) -> DataFrame:
+    """The ``squares`` of each asset's returns in each ``block``, in order, and their ``total``."""
+
+    def square(window: WindowSpec) -> dict[str, Column]:
+        return {"square": F.log(F.col("close") / F.lag("close").over(window)) ** 2}
+
+    series = Series.plan(closes, order=("minute",), before=1)
+    in_order = F.sort_array(F.collect_list(F.struct("minute", "square")))
+    return (
+        with_frames(closes, square, before=1, series=series)
+        .dropna(subset="square")
+        .groupBy(ASSET, floor_div("minute", block_minutes).alias("block"))
+        .agg(in_order["square"].alias("squares"), F.sum("square").alias("total"))
+    )
+
+
+def _entering_surprises(blocks: DataFrame) -> DataFrame:
+    """The surprise at the start of each block, for every beta, chained from each block's own."""
+
+    def own(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            sums = [np.polyval(row.squares - row.target, _DECAYS) for row in frame.itertuples()]
+            yield frame[[ASSET, "block"]].assign(length=frame["squares"].map(len), own=sums)
+
+    def chain(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = carried = None
+        for frame in frames:
+            entering = []
+            for asset, length, added in zip(frame[ASSET], frame["length"], frame["own"]):
+                entering.append(carried if asset == current else np.zeros(_SCALE))
+                current, carried = asset, entering[-1] * _DECAYS**length + added
+            yield frame[[ASSET, "block"]].assign(entering=entering)
+
+    keys = f"{ASSET} string, block bigint"
+    sums = blocks.mapInPandas(own, f"{keys}, length bigint, own array<double>")
+    in_order = sums.repartition(ASSET).sortWithinPartitions(ASSET, "block")
+    return in_order.mapInPandas(chain, f"{keys}, entering array<double>")
+
+
+def _best_nearby(blocks: DataFrame, step: int, radius: int) -> DataFrame:
+    """Per asset the parameters of least loss near those of its blocks, and the last variance."""
+
+    def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for _, block in frame.iterrows():
+                trials = pd.DataFrame(_trials(block, step, radius), columns=list(fields))
+                yield trials.assign(**block[[ASSET, "observations", "block"]])
+
+    fields = {"loss": "double", "alpha": "bigint", "beta": "bigint", "variance": "double"}
+    columns = fields | {ASSET: "string", "observations": "bigint", "block": "bigint"}
+    return (
+        blocks.mapInPandas(judge, ", ".join(map(" ".join, columns.items())))
+        .groupBy(ASSET, "observations", "alpha", "beta")
+        .agg(F.sum("loss").alias("loss"), F.max_by("variance", "block").alias("variance"))
+        .groupBy(ASSET, "observations")
+        .agg(F.min(F.struct(*fields)).alias("best"))
+        .select(ASSET, "observations", "best.*")
+    )
+
+
+def _trials(block: pd.Series, step: int, radius: int) -> Iterator[tuple]:
+    """For each permitted alpha and beta, a block's part of the mean loss and its last variance."""
+
+    def around(centre: int) -> np.ndarray:
+        return np.arange(max(0, centre - radius), min(_SCALE, centre + radius + 1), step)
+
+    for beta in around(block.beta):
+        alphas = around(block.alpha)[around(block.alpha) + beta < _SCALE]
+        surprise = _fading_sums(block.entering[beta], block.squares - block.target, beta / _SCALE)
+        variances = block.target + np.outer(alphas / _SCALE, surprise)
+        losses = (np.log(variances[:, :-1]) + block.squares / variances[:, :-1]).sum(axis=1)
+        yield from zip(losses / block.observations, alphas, [beta] * len(alphas), variances[:, -1])
+
 
-    def fit(series: pd.DataFrame) -> pd.DataFrame:
-        prices = series.sort_values("minute")["close"].to_numpy()
-        squares = np.log(prices[1:] / prices[:-1]) ** 2
-        is_fittable = len(squares) >= min_returns and squares.mean() > 0
-        rows = [(series[ASSET].iloc[0], len(squares), *_search(squares))] if is_fittable else []
-        return pd.DataFrame(rows, columns=list(_FIT_COLUMNS))
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in _FIT_COLUMNS.items())
-    return closes.groupBy(ASSET).applyInPandas(fit, schema)
-
-
-def _search(squares: np.ndarray) -> tuple[float, float, float, float]:
-    """The alpha and beta of least loss, that loss, and the volatility after the last return."""
-    target = squares.mean()
-    best = (np.inf, 0, 0, target)
-    radius = _SCALE
-    for step in _SEARCH_STEPS:
-        alphas, betas = (range(max(0, at - radius), at + radius + 1, step) for at in best[1:3])
-        for beta in (beta for beta in betas if beta <= _MAX_PERSISTENCE):
-            # The variance is the target plus alpha times this, so one pass serves every alpha.
-            surprise = _fading_sums(squares - target, beta / _SCALE)
-            for alpha in (alpha for alpha in alphas if alpha + beta <= _MAX_PERSISTENCE):
-                variance = target + alpha / _SCALE * surprise
-                loss = np.mean(np.log(variance[:-1]) + squares / variance[:-1])
-                best = min(best, (loss, alpha, beta, variance[-1]))
-        radius = step
-    loss, alpha, beta, next_variance = best
-    return alpha / _SCALE, beta / _SCALE, loss, np.sqrt(next_variance)
-
-
-def _fading_sums(values: np.ndarray, decay: float) -> np.ndarray:
-    """``sums[0] = 0`` and ``sums[i + 1] = decay * sums[i] + values[i]``, by doubling the reach."""
-    sums = np.concatenate([[0.0], values])
+def _fading_sums(first: float, values: np.ndarray, decay: float) -> np.ndarray:
+    """``sums[0] = first`` and ``sums[i + 1] = decay * sums[i] + values[i]``, by doubling."""
+    sums = np.concatenate([[first], values])
     reach = 1
     while reach < len(sums) and decay**reach > 0:
         sums[reach:] += decay**reach * sums[:-reach]

@@ -1,7 +1,7 @@
-"""A model that scores a post from its text alone: ridge regression on word counts."""
+"""A model that scores a post from its text alone: ridge regression on hashed word counts."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Normalizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +19,14 @@ POST_SCORER = "post_scorer"
 
 # Every post gets this word, so that an empty text still has a feature.
 _ANY_POST = "<post>"
+_SOLVER = {"solver": "l-bfgs", "maxIter": 40, "tol": 1e-4}
 
 
-def train_scorer(posts: DataFrame, vocabulary: int = 1024, prior: float = 0.25) -> PipelineModel:
+def train_scorer(posts: DataFrame, features: int = 2**18, prior: float = 0.25) -> PipelineModel:
     """Fit the model to the staged posts that have a text and a valid score.
 
-    Up to 4,096 words the fit is exact and takes one pass; beyond that Spark iterates. ``prior``
-    pulls the weights of rare words to 0. Without such posts the model always scores 0.
+    Every word counts, however rare: it is hashed to one of ``features`` weights. ``prior`` pulls
+    the weights of rare words to 0. Without such posts the model always scores 0.
     """
     labelled = _with_words(posts.where(F.col(TEXT).isNotNull() & has_valid_score()))
     examples = materialize(labelled.select("words", SCORE))
@@ -33,9 +34,9 @@ def train_scorer(posts: DataFrame, vocabulary: int = 1024, prior: float = 0.25)
     if count == 0:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")])
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocabulary),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
         Normalizer(inputCol="counts", outputCol="features"),
-        LinearRegression(labelCol=SCORE, regParam=prior / count, standardization=False),
+        LinearRegression(labelCol=SCORE, regParam=prior / count, standardization=False, **_SOLVER),
     ]
     return Pipeline(stages=stages).fit(examples)
 
