@@ -6,6 +6,7 @@ import itertools
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -33,7 +34,7 @@ from tickmood.schemas import (
 )
 from tickmood.scratch import scratch_folder
 from tickmood.sources.csv_history import parse_lines, read_file_lines
-from tickmood.sources.kafka import from_records, to_records
+from tickmood.sources.kafka import from_records, subscription, to_records
 from tickmood.sources.messages import REPLAY_SOURCE, accepted_rows, decode_messages, encode_messages
 from tickmood.sources.tables import literal_table, read_table
 from tickmood.sources.warehouse import ConcurrentReleaseError, Warehouse, Write
@@ -71,7 +72,10 @@ def test_each_bad_message_gets_the_first_reason_that_applies(spark):
         b'{"ticker": "A", "timestamp": "?", "price": "?"}': "bad_timestamp",
         b'{"ticker": "A", "timestamp": 1743300000}': "bad_timestamp",
         b'{"ticker": "A", "timestamp": "2025-03-30T25:00:00Z"}': "bad_timestamp",
+        b'{"ticker": "A", "timestamp": "2025-03-30T1000Z"}': "bad_timestamp",
+        b'{"ticker": "A", "timestamp": "20250230T1000"}': "bad_timestamp",
         b'{"ticker": "A", "price": "1d"}': "bad_number",
+        rb'{"ticker": "A", "price": "\"Infinity\""}': "bad_number",
         b'{"ticker": "A", "volume": ""}': "bad_number",
         b'{"ticker": "A", "price": "?", "price": 2}': None,
         b'{"ticker": "A", "price": -1e999}': None,
@@ -88,6 +92,20 @@ def test_times_become_utc_whatever_the_session_zone(strained):
     assert times == {datetime(2025, 3, 30, 2, 30, 0, 500_000)}
 
 
+def test_times_are_read_in_the_basic_format_without_seconds_and_with_a_comma(strained):
+    ten = datetime(2025, 3, 30, 10)
+    times = {
+        "2025-03-30T10:00Z": ten,
+        "2025-03-30T10:00": ten,
+        "20250330T100007Z": ten + 7 * SECOND,
+        "20250330T1230+0230": ten,
+        "2025-03-30T10:00:07,25": ten + 7.25 * SECOND,
+        "20250330T090000,000001-01": ten + SECOND / 10**6,
+    }
+    sent = [message(n, {"ticker": "A", "timestamp": time}) for n, time in enumerate(times)]
+    assert [row["timestamp"] for row in decode(strained, *sent)] == list(times.values())
+
+
 def test_a_key_with_bad_bytes_is_still_counted(spark):
     sent = [message(n, {"ticker": "A"}, key=key) for n, key in enumerate([b"A\xff", b"", None])]
     outcomes = count_outcomes(literal_table(spark, sent, TABLE_SCHEMAS[FEED_MESSAGES]))
@@ -144,6 +162,11 @@ def test_ticks_survive_the_trip_through_kafka_records(strained):
     assert tuple(decoded.first()) == (EPOCH + SECOND, at(600.000001), "AAA", 1e-5, 1.0)
 
 
+def test_a_subscription_limits_its_batches_also_by_default(warehouse):
+    assert subscription("broker:9092", 2**20)["maxOffsetsPerTrigger"] == "4096"
+    assert int(subscription("broker:9092", Ingestion(warehouse).batch_bytes)["maxOffsetsPerTrigger"])
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_any_text_survives_the_trip_through_csv(spark, quoting):
     pieces = ['"', ",", "\\", " ", "é"]
@@ -183,6 +206,16 @@ def test_writes_replace_append_or_replace_partitions(spark, warehouse):
     assert warehouse.unused_folders(keep=4) == []
 
 
+def test_appends_do_not_lengthen_the_manifest_and_no_release_is_listed(spark, warehouse):
+    for number in range(7):
+        warehouse.publish({"t": Write(numbers(spark, number), "append")})
+    sizes = {path.stat().st_size for path in Path(warehouse.root).glob("releases/*/_manifest.json")}
+    assert len(sizes) == 1
+    reopened = Warehouse(spark, warehouse.root)
+    reopened.files.names = Mock(side_effect=AssertionError)
+    assert stored(reopened.current(), "t") == list(range(7))
+
+
 def test_a_model_stays_in_use_until_it_is_replaced(spark, warehouse):
     for name in ("kept", "retrained", "retrained"):
         with warehouse.drafting() as draft:

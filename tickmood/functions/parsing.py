@@ -4,15 +4,16 @@ Each gives null for input that it cannot read. Spark's own casts are more lenien
 ``NaN``, ``1d`` or a bare year, and its JSON reader ignores whatever follows the first value.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import from_micros
 
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_USUAL_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+_EXTENDED_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?"
+_BASIC_TIME = r"\d{8}T\d{4}(\d\d([.,]\d+)?)?"
+_TIME_FIELDS = r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d):?(\d*)[.,]?(\d*)"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -24,22 +25,25 @@ def read_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
-def read_json_number(field: Column) -> Column:
-    """A field of :func:`read_json_fields` that is a number or a quoted number."""
-    # Spark renders a JSON number beyond the range of doubles as "Infinity", quotes included.
-    overflowed = F.when(field == '"Infinity"', math.inf).when(field == '"-Infinity"', -math.inf)
-    return overflowed.otherwise(read_number(field))
+def read_json_number(field: Column, json: Column, name: str) -> Column:
+    """A ``field`` of :func:`read_json_fields` that is a number or a quoted number.
+
+    A number beyond the range of doubles has the same text there as a string that spells out
+    "Infinity" in quotes, so such a field is read again, by its ``name``, from the ``json``.
+    """
+    overflowed = F.from_json(json, f"{name} double", _STRICT_JSON)[name]
+    return F.when(field.endswith('Infinity"'), overflowed).otherwise(read_number(field))
 
 
 def read_local_time(text: Column) -> Column:
-    """An ISO 8601 date and time without a zone; the fraction is optional."""
-    return F.when(text.rlike(rf"{_LOCAL_TIME}\z"), text.try_cast("timestamp_ntz"))
+    """An ISO 8601 date and time without a zone, basic or extended, to the minute or finer."""
+    return _spelled_as_usual(text, "").try_cast("timestamp_ntz")
 
 
 def read_utc_time(text: Column) -> Column:
-    """An ISO 8601 date and time converted to UTC; no zone means UTC."""
-    in_utc = from_micros(F.unix_micros(text.try_cast("timestamp_ltz")))
-    return F.when(text.rlike(rf"{_LOCAL_TIME}{_ZONE}\z"), in_utc).otherwise(read_local_time(text))
+    """Like :func:`read_local_time`, but a time may have a zone, and is then converted to UTC."""
+    zoned = _spelled_as_usual(text, _ZONE).try_cast("timestamp_ltz")
+    return F.coalesce(from_micros(F.unix_micros(zoned)), read_local_time(text))
 
 
 def read_utf8(data: Column) -> Column:
@@ -78,6 +82,15 @@ def field_types(shape: Column) -> Column:
     )
 
 
+def _spelled_as_usual(time: Column, zone: str) -> Column:
+    """A time that ends in the ``zone`` pattern, in the one form that Spark's cast reads rightly."""
+    respelled = F.regexp_replace(time, _TIME_FIELDS, r"$1-$2-$3T$4:$5:$6.$7\0")
+    return F.when(time.rlike(rf"\A{_USUAL_TIME}{zone}\z"), time).when(
+        time.rlike(rf"\A({_EXTENDED_TIME}|{_BASIC_TIME}){zone}\z"),
+        F.replace(respelled, F.lit(":."), F.lit(":00.")),
+    )
+
+
 def _json_type(marked_value: Column) -> Column:
     initial = F.substring(marked_value, 1, 1)
     return (

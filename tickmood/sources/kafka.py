@@ -1,11 +1,16 @@
 """Reading and writing the feed topics on a Kafka broker. Needs Spark's Kafka connector."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import from_micros
 from tickmood.schemas import FEEDS
 
+# The connector limits a micro-batch by its messages, which have about this size.
+_MESSAGE_BYTES = 256
+
 
 def from_records(records: DataFrame) -> DataFrame:
     """The connector's records under the columns of the message table."""
@@ -24,13 +29,18 @@ def to_records(messages: DataFrame) -> DataFrame:
     return messages.select("topic", "msg_key", "msg_value").toDF("topic", "key", "value")
 
 
-def subscribe(spark: SparkSession, brokers: str, starting_offsets: str = "latest") -> DataFrame:
-    """Both feed topics as one stream of messages."""
-    options = {
+def subscription(brokers: str, batch_bytes: int, start: str = "latest") -> dict[str, str]:
+    """The connector's options for both feed topics, in micro-batches of about ``batch_bytes``."""
+    return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(FEEDS),
-        "startingOffsets": starting_offsets,
+        "startingOffsets": start,
+        "maxOffsetsPerTrigger": str(max(1, batch_bytes // _MESSAGE_BYTES)),
     }
+
+
+def subscribe(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The topics of a :func:`subscription` as one stream of messages."""
     return from_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -40,6 +40,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``bad_timestamp`` and ``bad_number`` that applies.
     """
     payload, is_tick = F.col("_payload"), F.col("topic") == PRICE_FEED
+    json = read_utf8(F.col("msg_value"))
     numbers = {
         "price": F.when(is_tick, payload["price"]),
         "volume": F.when(is_tick, payload["volume"]),
@@ -47,7 +48,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     }
     parsed = evaluate_once(
         messages.where(F.col("topic").isin(*FEEDS)),
-        _payload=read_json_fields(read_utf8(F.col("msg_value")), _PAYLOAD_FIELDS),
+        _payload=read_json_fields(json, _PAYLOAD_FIELDS),
     )
     typed = evaluate_once(
         parsed,
@@ -55,7 +56,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         asset=resolve_ticker(F.when(is_tick, payload["ticker"]), payload["asset_tag"]),
         text_payload=F.when(~is_tick, payload["text_payload"]),
         source=F.when(~is_tick, payload["source"]),
-        **{name: read_json_number(text) for name, text in numbers.items()},
+        **{name: read_json_number(text, json, name) for name, text in numbers.items()},
     )
     reason = (
         F.when(payload.isNull(), "bad_json")
