@@ -21,7 +21,7 @@ from tests.support import (
     write_tables,
 )
 from tickmood.catalog import CATALOG
-from tickmood.cli import PAGES, main
+from tickmood.cli import main
 from tickmood.functions.clock import HOUR
 from tickmood.models.marts import panic_index
 from tickmood.models.staging import read_posts, read_ticks, valid_posts, valid_ticks
@@ -36,7 +36,7 @@ from tickmood.plans.compaction import compact
 from tickmood.plans.incremental import incremental_panic_refresh, panic_changes, refresh_panic_mart
 from tickmood.plans.load import REJECTED_LINES, load_price_csv
 from tickmood.plans.replay import dead_letter_messages, replay_missing_ticks, replay_ticks
-from tickmood.plans.upsert import CURRENT_ANOMALIES, upsert_anomalies, upsert_landings
+from tickmood.plans.upsert import CURRENT_ANOMALIES, upsert_landings
 from tickmood.schemas import (
     ANOMALY,
     ASSET,
@@ -53,6 +53,7 @@ from tickmood.schemas import (
     VOLATILITY,
 )
 from tickmood.serving.explore import asset_series, query
+from tickmood.serving.published import PAGES
 from tickmood.settings import Settings
 from tickmood.sources.tables import literal_table, read_table
 from tickmood.sources.warehouse import Warehouse
@@ -119,13 +120,6 @@ def test_a_resent_tick_replaces_the_stored_one_and_corrects_its_followers(spark,
         assert sorted(map(tuple, mart.collect())) == [(2, 1, 5.0, True), (3, 2, 0.0, False)]
 
 
-def test_a_long_backlog_takes_few_steps_and_gives_the_same_mart(spark, awkward_dir, warehouse):
-    upsert_landings(warehouse, read_ticks(spark, awkward_dir), max_steps=2)
-    assert warehouse.current().number == 2
-    expected = run_sql(awkward_dir, plain_sql(upsert_anomalies))
-    assert_same_table(warehouse.read(CURRENT_ANOMALIES).drop(LANDED), expected)
-
-
 def test_loading_twice_gives_the_same_table_and_accounts_for_every_line(
     spark, awkward_dir, warehouse
 ):

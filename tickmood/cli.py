@@ -19,17 +19,10 @@ from tickmood.plans.refresh import refresh_marts
 from tickmood.plans.replay import landed_messages
 from tickmood.quality.gate import PUBLISH
 from tickmood.quality.mart_checks import check_release, find_violations
-from tickmood.schemas import ANOMALY_MART, PANIC_MART, RAW_PRICES, TRACKED_ASSETS
+from tickmood.schemas import PANIC_MART, RAW_PRICES, TRACKED_ASSETS
 from tickmood.scratch import materialize
 from tickmood.serving.explore import query, register_inputs, register_release
-from tickmood.serving.pages import (
-    flagged_rows,
-    last_rows_per_asset,
-    overview,
-    panic_page,
-    volatility_metrics,
-    volatility_page,
-)
+from tickmood.serving.published import PAGES, published_page
 from tickmood.session import open_session
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources import kafka
@@ -60,15 +53,6 @@ STREAM_JOBS = {
     )
 }
 
-PAGES = {
-    "asset_scorecard": (PANIC_MART, overview),
-    "recent_panic": (PANIC_MART, panic_page),
-    "panic_tail": (PANIC_MART, panic_page, last_rows_per_asset),
-    "recent_volatility": (ANOMALY_MART, volatility_page),
-    "volatility_snapshot": (ANOMALY_MART, volatility_page, volatility_metrics),
-    "ranked_anomalies": (ANOMALY_MART, volatility_page, flagged_rows),
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -134,7 +118,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if kind is LiveScoring and (options.model_dir or not warehouse.current().has(TERM_RATIOS)):
         extras["classifier"] = Classifier.load(spark, options.data, options.model_dir)
     job = kind(warehouse, options.checkpoint, options.settings, options.batch_bytes, **extras)
-    source = kafka.subscribe(spark, options.brokers) if options.brokers else job.open(options.data)
+    if options.brokers:
+        source = kafka.subscribe(spark, kafka.subscription(options.brokers, job.batch_bytes))
+    else:
+        source = job.open(options.data)
     every = None if options.every is None else timedelta(seconds=options.every)
     job.start(source, every).awaitTermination()
     if options.close:
@@ -148,11 +135,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _page(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read a dashboard page from the published marts."""
-    mart, *steps = PAGES[options.page]
-    rows = Warehouse(spark, options.warehouse).read(mart)
-    for step in steps:
-        rows = step(rows)
-    _deliver(rows, options)
+    warehouse = Warehouse(spark, options.warehouse)
+    _deliver(published_page(warehouse, options.page, options.asset), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -232,13 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--model-dir", help="exported classifier, for scored_posts")
     ending = stream.add_mutually_exclusive_group()
     ending.add_argument("--every", type=float, help="keep running, one batch in so many seconds")
-    ending.add_argument("--close", action="store_true", help="the input has ended: emit all rows")
+    ending.add_argument("--close", action="store_true", help="also emit held rows, provisionally")
 
     for sub in (build, refresh, stream):
         sub.add_argument("--settings", type=_read_settings, default=DEFAULTS, metavar="TOML_FILE")
 
     command(_publish, needs=["data"]).add_argument("--brokers", required=True)
-    command(_page, needs=["warehouse"], delivers=True).add_argument("page", choices=PAGES)
+
+    page = command(_page, needs=["warehouse"], delivers=True)
+    page.add_argument("page", choices=PAGES)
+    page.add_argument("--asset", help="only this asset's rows; a time series comes oldest first")
 
     sql = command(_sql, takes=["data", "warehouse"], delivers=True)
     sql.add_argument("statement")

@@ -14,9 +14,10 @@ def _newest_first() -> list[Column]:
 
 
 def newest(rows: DataFrame, count: int) -> DataFrame:
-    """The newest ``count`` rows, with ``position`` 1 for the newest."""
+    """The newest ``count`` rows, in order, with ``position`` 1 for the newest."""
     page = rows.orderBy(_newest_first()).limit(count)
-    return page.select(F.row_number().over(Window.orderBy(_newest_first())).alias("position"), "*")
+    position = F.row_number().over(Window.orderBy(_newest_first()))
+    return page.select(position.alias("position"), "*").orderBy("position")
 
 
 def newest_per_key(rows: DataFrame, count: int = 1, keys: Sequence[str] = (ASSET,)) -> DataFrame:

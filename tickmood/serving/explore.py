@@ -2,16 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmood.functions.columns import finite
 from tickmood.models.layers import Layers
+from tickmood.models.marts import add_signals, bucket_moods
 from tickmood.models.rolling import add_price_measures
 from tickmood.models.staging import is_placed, read_posts, read_ticks
-from tickmood.operators.series import Series
+from tickmood.operators.newest import newest
+from tickmood.operators.series import Series, with_position
 from tickmood.operators.totals import count_of
-from tickmood.schemas import ASSET, LANDING_TABLES, SEQ, TABLE_SCHEMAS, TIME
-from tickmood.serving.pages import VOLATILITY_NAMES
+from tickmood.operators.unions import stack
+from tickmood.schemas import (
+    ANOMALY_MART,
+    ASSET,
+    LANDING_TABLES,
+    PANIC,
+    PANIC_MART,
+    PRICE,
+    SCORE,
+    SEQ,
+    TABLE_SCHEMAS,
+    TEXT,
+    TIME,
+)
+from tickmood.serving.pages import PAGE_POSTS, PAGE_TICKS, VOLATILITY_NAMES
 from tickmood.settings import DEFAULTS, Settings
 from tickmood.sources.tables import has_table, read_table
 from tickmood.sources.warehouse import Release
@@ -27,9 +43,10 @@ def register_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def register_release(release: Release) -> None:
-    """Make every table of a release a view."""
+    """Make every table of a release a view. Filter the facts by ``event_date`` to skip folders."""
     for name in release.table_names:
-        release.read(name).createOrReplaceTempView(name)
+        read = release.read_dated if name in (PANIC_MART, ANOMALY_MART) else release.read
+        read(name).createOrReplaceTempView(name)
 
 
 def query(
@@ -67,6 +84,38 @@ def price_history(ticks: DataFrame, asset: str | None, settings: Settings = DEFA
     )
 
 
+def panic_and_posts(
+    ticks: DataFrame, posts: DataFrame, asset: str | None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """One asset's placed ticks with their panic, then its posts, each ``page`` oldest first.
+
+    ``is_recent`` marks the rows that the page for all assets shows too.
+    """
+    ticks, posts = (rows.where(is_placed()) for rows in (ticks, posts))
+    own_ticks, own_posts = (rows.where(F.col(ASSET) == F.lit(asset)) for rows in (ticks, posts))
+
+    def common(page: str, of_all_assets: DataFrame, rows: int) -> list[Column | str]:
+        oldest_shown = newest(of_all_assets, rows).select(F.min(F.struct(TIME, SEQ))).scalar()
+        is_recent = (F.struct(TIME, SEQ) >= oldest_shown).alias("is_recent")
+        return [F.lit(page).alias("page"), "position", SEQ, TIME, ASSET, is_recent]
+
+    series = Series.plan(own_ticks, before=1)
+    split = series.split(own_ticks)
+    signals = add_signals(series, split, bucket_moods(own_posts, settings), settings)
+    panic = series.running(signals, {"position": count_of()}, summary=series.originals(split))
+    score = finite(SCORE).alias("sentiment_score")
+    return stack(
+        panic.select(*common("panic", ticks, PAGE_TICKS), PRICE, PANIC),
+        with_position(own_posts).select(*common("sentiment", posts, PAGE_POSTS), TEXT, score),
+    ).orderBy("page", "position")
+
+
+def asset_panic_and_posts(spark: SparkSession, data_dir: str, asset: str | None = None) -> DataFrame:
+    """The panic series and the posts of one asset, by default the most traded, oldest first."""
+    ticks, posts = read_ticks(spark, data_dir), read_posts(spark, data_dir)
+    return panic_and_posts(ticks, posts, busiest_asset(ticks) if asset is None else asset)
+
+
 def asset_series(spark: SparkSession, data_dir: str, asset: str | None = None) -> DataFrame:
     """The price and volatility series of one asset, by default the most traded, oldest first."""
     ticks = read_ticks(spark, data_dir)

@@ -1,68 +1,105 @@
 """The dashboard pages straight from the landing tables, without rebuilding a mart.
 
-The newest rows of a mart depend on few others. Each scan task keeps only those, so the history
-is read but never shuffled, and the values equal those of a full rebuild.
+The newest rows of a mart depend on few others, and the values equal those of a full rebuild. Of a
+table that compaction or archiving has laid out by date, only the newest dates are opened. Any other
+table is scanned once, and each task keeps only the rows that can matter.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.functions.clock import bucket_number
-from tickmood.models.marts import tick_signals
+from tickmood.functions.measures import panic_score
+from tickmood.models.marts import bucket_moods, tick_signals
 from tickmood.models.rolling import rolling_prices
-from tickmood.models.staging import is_placed, read_posts, read_ticks
+from tickmood.models.staging import is_placed, read_posts, read_ticks, stage
+from tickmood.operators.joins import interval_join
 from tickmood.operators.newest import newest, newest_per_key
 from tickmood.operators.series import Series
-from tickmood.operators.unions import stack
-from tickmood.schemas import ASSET, LANDED, SCORE, SEQ, TIME
+from tickmood.schemas import (
+    ASSET,
+    DROP,
+    LANDING_TABLES,
+    PANIC,
+    PRICE,
+    PRICE_FEED,
+    SCORE,
+    SENTIMENT,
+    SENTIMENT_FEED,
+    SEQ,
+    TIME,
+)
 from tickmood.scratch import materialize
 from tickmood.serving import pages
 from tickmood.settings import DEFAULTS, Settings
+from tickmood.sources.tables import read_recent, read_table
 
 
 def posts_in_reach(posts: DataFrame, ticks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The placed posts that can set the sentiment of the given ticks or of any later one.
+    """The scores that can set the sentiment of a few stored ticks.
 
     These are the last few of each minute from an asset's first given tick on, and the last few
-    before that minute.
+    before that minute, which are marked as ``leading``.
     """
     bucket = bucket_number(TIME, settings.sentiment_bucket)
-    earlier = ticks.groupBy(ASSET).agg((F.min(bucket) - 1).alias("_earlier"))
-    slots = posts.join(earlier, ASSET, "left").withColumn("_slot", F.greatest(bucket, "_earlier"))
-    return newest_per_key(slots, settings.frame_rows, (ASSET, "_slot")).select(posts.columns)
+    earlier = ticks.groupBy(ASSET).agg((F.min(bucket) - 1).alias("earlier"))
+    scores = posts.where(is_placed()).select(SEQ, TIME, ASSET, SCORE).join(earlier, ASSET)
+    slots = scores.withColumn("slot", F.greatest(bucket, "earlier"))
+    reaching = newest_per_key(slots, settings.frame_rows, (ASSET, "slot"))
+    return reaching.select(SEQ, TIME, ASSET, SCORE, F.expr("slot = earlier").alias("leading"))
 
 
-def lead_in(ticks: DataFrame, newest_ticks: DataFrame, rows: int) -> DataFrame:
-    """For each asset among some newest placed ticks, the ``rows`` ticks that precede them."""
-    others = ticks.join(newest_ticks, ASSET, "left_semi").join(newest_ticks, SEQ, "left_anti")
-    return newest_per_key(others, rows)
+def _read_enough(
+    spark: SparkSession, data_dir: str, feed: str, suffice: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """A feed's staged rows, as far back as it takes for them to ``suffice``."""
+    name = LANDING_TABLES[feed]
+    recent = read_recent(spark, data_dir, name, "timestamp", lambda raw: suffice(stage(raw, feed)))
+    return stage(recent or read_table(spark, data_dir, name), feed)
 
 
-def signals_of_last_ticks(
-    last_ticks: DataFrame, posts: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Measures and panic of each asset's last few ticks, which must be stored rows."""
-    scores = posts.where(is_placed()).select(SEQ, TIME, ASSET, SCORE)
-    reaching = posts_in_reach(scores.join(last_ticks, ASSET, "left_semi"), last_ticks, settings)
-    return tick_signals(last_ticks, reaching, settings, Series(), Series())
+def _measured_last_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks among which are those of a page, and those with the right price measures."""
+
+    def fill_a_page(ticks: DataFrame) -> bool:
+        before = F.lag(SEQ, DEFAULTS.lookback).over(Series().window())
+        page = newest(_last_ticks(ticks).withColumn("before", before), pages.PAGE_TICKS)
+        return page.dropna(subset="before").count() == pages.PAGE_TICKS
+
+    ticks = _read_enough(spark, data_dir, PRICE_FEED, fill_a_page)
+    return rolling_prices(_last_ticks(ticks), series=Series())
 
 
-def _page_with_lead_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    ticks = read_ticks(spark, data_dir).where(is_placed()).drop(LANDED)
-    page = materialize(newest(ticks, pages.PAGE_TICKS).drop("position"))
-    return stack(page, lead_in(ticks, page, DEFAULTS.lookback))
+def _last_ticks(ticks: DataFrame) -> DataFrame:
+    return newest_per_key(ticks.where(is_placed()), pages.PAGE_TICKS + DEFAULTS.lookback)
+
+
+def _settle_sentiment(posts: DataFrame, page: DataFrame) -> bool:
+    """Whether posts begin before a page does, and have whole frames wherever they reach it."""
+    start = page.select(F.min(bucket_number(TIME, DEFAULTS.sentiment_bucket))).scalar()
+    earlier = posts.where(bucket_number(TIME, DEFAULTS.sentiment_bucket) < start)
+    is_cut = ~F.every("leading") & (F.count_if("leading") < DEFAULTS.lookback)
+    frames = posts_in_reach(posts, page).groupBy(ASSET).agg(is_cut.alias("is_cut"))
+    return not earlier.isEmpty() and frames.where("is_cut").isEmpty()
 
 
 def asset_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview page: each asset's newest price and panic index."""
     last_two = materialize(newest_per_key(read_ticks(spark, data_dir).where(is_placed()), 2))
-    return pages.overview(signals_of_last_ticks(last_two, read_posts(spark, data_dir)))
+    posts = posts_in_reach(read_posts(spark, data_dir), last_two)
+    return pages.overview(tick_signals(last_two, posts, DEFAULTS, Series(), Series()))
 
 
 def recent_panic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panic page: the newest 200 ticks across all assets, with their panic index."""
-    last_ticks = materialize(_page_with_lead_in(spark, data_dir))
-    return pages.panic_page(signals_of_last_ticks(last_ticks, read_posts(spark, data_dir)))
+    measured = _measured_last_ticks(spark, data_dir).select(SEQ, TIME, ASSET, PRICE, DROP)
+    page = materialize(newest(measured, pages.PAGE_TICKS))
+    posts = _read_enough(spark, data_dir, SENTIMENT_FEED, lambda rows: _settle_sentiment(rows, page))
+    moods = bucket_moods(posts_in_reach(posts, page), series=Series())
+    with_mood = interval_join(Series(), page, {SENTIMENT: moods}).fillna({SENTIMENT: 0.0})
+    return pages.panic_page(with_mood.withColumn(PANIC, panic_score(DROP, SENTIMENT, DEFAULTS)))
 
 
 def panic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +109,11 @@ def panic_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment page: the newest 100 posts across all assets."""
-    return pages.sentiment_page(read_posts(spark, data_dir))
+
+    def fill_a_page(posts: DataFrame) -> bool:
+        return posts.limit(pages.PAGE_POSTS).count() == pages.PAGE_POSTS
+
+    return pages.sentiment_page(_read_enough(spark, data_dir, SENTIMENT_FEED, fill_a_page))
 
 
 def recent_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +123,7 @@ def recent_sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volatility page: the newest 200 ticks across all assets, with volatility and flag."""
-    last_ticks = _page_with_lead_in(spark, data_dir)
-    return pages.volatility_page(rolling_prices(last_ticks, series=Series()))
+    return pages.volatility_page(_measured_last_ticks(spark, data_dir))
 
 
 def volatility_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

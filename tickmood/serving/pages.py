@@ -1,6 +1,7 @@
 """What each dashboard page shows, as functions of a mart or of the staged posts.
 
-A page takes the newest rows across all assets first, so a quiet asset may be absent from it.
+A page takes the newest rows across all assets first, so a quiet asset may be absent from it. Rows
+come in the order in which they are shown.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -38,7 +39,8 @@ VOLATILITY_NAMES = {PRICE: "spot_price", VOLUME: "trading_volume", VOLATILITY: "
 def overview(panic: DataFrame) -> DataFrame:
     """Each asset's newest row of the panic mart, numbered by ticker and with a price label."""
     latest = materialize(newest_per_key(panic.where(is_placed())))
-    return with_position(latest, keys=(), order=(ASSET,)).select(
+    numbered = with_position(latest, keys=(), order=(ASSET,))
+    return numbered.orderBy("position").select(
         F.col("position").cast("int"),
         ASSET,
         SEQ,
@@ -58,9 +60,8 @@ def panic_page(panic: DataFrame, rows: int = PAGE_TICKS) -> DataFrame:
 def last_rows_per_asset(page: DataFrame, rows: int = TAIL_TICKS) -> DataFrame:
     """Each asset's last rows on the panic page, numbered from its oldest."""
     position = F.row_number().over(Window.partitionBy(ASSET).orderBy(TIME, SEQ))
-    return newest_per_key(page, rows).select(
-        ASSET, position.alias("position"), SEQ, TIME, PRICE, PANIC
-    )
+    tails = newest_per_key(page, rows).withColumn("position", position)
+    return tails.select(ASSET, "position", SEQ, TIME, PRICE, PANIC).orderBy(ASSET, "position")
 
 
 def sentiment_page(posts: DataFrame, rows: int = PAGE_POSTS) -> DataFrame:
@@ -76,6 +77,7 @@ def sentiment_headlines(page: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .agg(F.count("*").alias("posts"), F.avg(finite(SCORE)).alias("mean_score"))
         .withColumn("label", mood_label(settled("mean_score"), settings))
         .withColumn("shown_score", F.round(settled("mean_score"), 2))
+        .orderBy(ASSET)
     )
 
 
@@ -88,13 +90,13 @@ def volatility_page(anomalies: DataFrame, rows: int = PAGE_TICKS) -> DataFrame:
 def volatility_metrics(page: DataFrame) -> DataFrame:
     """Each asset's newest price and volatility on the volatility page."""
     label = price_label("spot_price", decimals=4).alias("price_label")
-    return newest_per_key(page).select(ASSET, SEQ, TIME, "spot_price", "rolling_volatility", label)
+    latest = newest_per_key(page).orderBy(ASSET)
+    return latest.select(ASSET, SEQ, TIME, "spot_price", "rolling_volatility", label)
 
 
 def flagged_rows(page: DataFrame) -> DataFrame:
     """Each asset's anomalies on the volatility page, numbered from the most volatile."""
     by_volatility = Window.partitionBy(ASSET).orderBy(F.desc("rolling_volatility"), SEQ)
     position = F.row_number().over(by_volatility).alias("position")
-    return page.where(ANOMALY).select(
-        ASSET, position, SEQ, TIME, "spot_price", "rolling_volatility", "trading_volume"
-    )
+    shown = (SEQ, TIME, "spot_price", "rolling_volatility", "trading_volume")
+    return page.where(ANOMALY).select(ASSET, position, *shown).orderBy(ASSET, "position")

@@ -4,13 +4,14 @@ A data folder holds each table as ``<name>.parquet``, a file or a folder. It may
 warehouse, so the output of ingestion or compaction serves as the input of every other job.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickmood.functions.clock import date_of
 from tickmood.operators.unions import stack
 from tickmood.schemas import TABLE_SCHEMAS
 from tickmood.sources.files import Files
@@ -53,6 +54,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_location(data_dir, name)).select(schema.names)
 
 
+def read_recent(
+    spark: SparkSession, data_dir: str, name: str, time: str, suffice: Callable[[DataFrame], bool]
+) -> DataFrame | None:
+    """All rows from some recent point on, of a warehouse's table that is laid out by ``time``.
+
+    It opens the newest date or period, then four, sixteen and so on, until the rows ``suffice``.
+    None means that only the whole table will do.
+    """
+    release = Warehouse(spark, data_dir).current()
+    labels = release.partitions(name) if release.has(name) else []
+    dated, width = [label for label in labels if label[0].isdigit()], 1
+    while width < len(dated):
+        opened = release.read(name, sorted(set(labels) - set(dated[:-width])))
+        rows = opened.where(date_of(time) >= dated[-width].partition("T")[0])
+        if suffice(rows):
+            return rows
+        width *= 4
+    return None
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
