@@ -18,6 +18,7 @@ from tickmood.learning import (
 )
 from tickmood.models import rolling
 from tickmood.plans import (
+    archive,
     backfill,
     build,
     checks,
@@ -35,6 +36,7 @@ from tickmood.streaming import alerts, end_to_end, gate, ingest, marts, posts
 CATALOG: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
+        archive.archive_landing_history,
         backfill.merge_price_backfill,
         build.build_marts_from_csv,
         build.panic_index_mart,
@@ -43,6 +45,7 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
         checks.model_checks,
         checks.panic_violations,
         checks.panic_index_range,
+        checks.mart_drift_checks,
         compaction.compact_landing_tables,
         incremental.incremental_panic_refresh,
         load.load_price_csv,
@@ -70,6 +73,7 @@ CATALOG: dict[str, Callable[..., DataFrame]] = {
         message_audits.offset_audit,
         message_audits.payload_field_census,
         explore.asset_series,
+        explore.asset_panic_and_posts,
         latest.asset_scorecard,
         latest.recent_panic,
         latest.panic_tail,

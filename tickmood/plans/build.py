@@ -1,5 +1,6 @@
 """Full rebuilds of the marts, without the quality gate."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,16 @@ def by_event_date(facts: DataFrame) -> Write:
     return Write(facts, partition=date_of(TIME))
 
 
-def write_marts(draft: Draft, layers: Layers, tracked: DataFrame) -> None:
-    """Replace all three marts in a draft.
+def write_marts(draft: Draft, layers: Layers, tracked: DataFrame, **more: Sequence[str]) -> None:
+    """Replace all three marts in a draft, and ``more`` tables with the named measures of each tick.
 
-    Both fact tables have a row per tick. They come from one shuffle and share their files.
+    All tables with a row per tick come from one shuffle and share their files.
     """
-    facts = by_event_date(layers.signals().select(*FACT_COLUMNS, anomaly_key()))
+    tables = {PANIC_MART: PANIC_COLUMNS, ANOMALY_MART: ANOMALY_MART_COLUMNS, **more}
+    columns = dict.fromkeys(name for names in tables.values() for name in names)
+    facts = by_event_date(layers.signals().select("*", anomaly_key()).select(*columns))
     draft.write({ASSET_DIMENSION: Write(asset_dimension(layers.ticks, tracked)), "facts": facts})
-    draft.split("facts", {PANIC_MART: PANIC_COLUMNS, ANOMALY_MART: ANOMALY_MART_COLUMNS})
+    draft.split("facts", tables)
 
 
 def rebuild_marts(warehouse: Warehouse, layers: Layers, tracked: DataFrame) -> Release:

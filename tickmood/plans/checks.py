@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.models.layers import Layers
 from tickmood.models.marts import panic_index
-from tickmood.models.staging import is_placed, read_posts, read_ticks
-from tickmood.plans.build import panic_index_mart, rebuild_marts
+from tickmood.models.staging import is_placed, read_posts, read_ticks, read_valid_feeds
+from tickmood.plans.build import panic_index_mart, read_asset_names, rebuild_marts, write_marts
+from tickmood.quality.drift import WATCHED_COLUMNS, daily_drift
 from tickmood.quality.mart_checks import check_release, find_violations, score_range
 from tickmood.schemas import TRACKED_ASSETS
 from tickmood.sources.tables import read_table
@@ -29,3 +30,12 @@ def panic_index_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lowest and highest panic and sentiment over all ticks with an asset and a time."""
     ticks = read_ticks(spark, data_dir).where(is_placed())
     return score_range(panic_index(ticks, read_posts(spark, data_dir)))
+
+
+def mart_drift_checks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the marts from valid rows, and compare each asset's day with its day before."""
+    warehouse = Warehouse.at(spark, target)
+    layers, names = Layers(*read_valid_feeds(spark, data_dir)), read_asset_names(spark, data_dir)
+    with warehouse.drafting() as draft:
+        write_marts(draft, layers, names, watched_measures=WATCHED_COLUMNS)
+    return daily_drift(warehouse.read("watched_measures"))
