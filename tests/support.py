@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tickmood.models.staging import stage
 from tickmood.schemas import PRICE_FEED, RAW_PRICES, RAW_SENTIMENT, SENTIMENT_FEED, TABLE_SCHEMAS
@@ -98,6 +99,25 @@ def in_background(compute, cases):
         pool.shutdown(cancel_futures=True)
 
 
+class Scenarios(dict):
+    """Slow checks by name, each a function of a session and an empty folder, run side by side."""
+
+    def add(self, check):
+        """A decorator that adds a check under its own name."""
+        self[check.__name__] = check
+
+    def fixture(self):
+        """A fixture with a future for each selected check."""
+
+        @pytest.fixture(scope="module")
+        def outcomes(request, spark, tmp_path_factory):
+            folders = {case: tmp_path_factory.mktemp("scenario") for case in selected_cases(request)}
+            with in_background(lambda case: self[case](spark, folders[case]), folders) as running:
+                yield running
+
+        return outcomes
+
+
 def staged_ticks(spark, *rows):
     """Rows made by :func:`tick` as staged ticks."""
     return stage(literal_table(spark, rows, TABLE_SCHEMAS[RAW_PRICES]), PRICE_FEED)

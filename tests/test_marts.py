@@ -28,7 +28,7 @@ from tickmood.schemas import (
 from tickmood.serving.pages import overview
 from tickmood.settings import Settings
 
-# Made up for the test: five minutes of price, volume and score, with a sell-off in one asset.
+# Five minutes of price, volume and score: the seed history's sell-off, and two made-up calm assets.
 SELL_OFF = {
     "BTCUSDT": [
         (65000.0, 1.5, 0.85),

@@ -17,6 +17,7 @@ from tests.support import (
     by_key,
     in_background,
     message,
+    post,
     run_sql,
     selected_cases,
     tick,
@@ -48,8 +49,8 @@ from tickmood.sources.warehouse import Warehouse
 from tickmood.sql import plain_sql
 from tickmood.streaming.alerts import AnomalyAlerts, FeedSilences, stream_feed_silences
 from tickmood.streaming.gate import QUARANTINED_BATCHES, GatedRefresh, stream_gated_refresh
+from tickmood.streaming.holding import EventTimeJob
 from tickmood.streaming.ingest import Deduplication, Ingestion
-from tickmood.streaming.jobs import EventTimeJob
 from tickmood.streaming.marts import (
     LiveAnomalies,
     LivePanic,
@@ -71,7 +72,7 @@ JOBS = {
     "stream_deduplicate_messages": Deduplication,
     "ingest_feeds_to_landing": Ingestion,
 }
-ANY_ORDER = (LiveScorecard, Deduplication, Ingestion)
+ANY_ORDER = (LiveScorecard, MoodWindows, Deduplication, Ingestion)
 
 # The feeds are cut at different times, in the middle of minutes, episodes and gate intervals.
 CUTS = {
@@ -148,8 +149,9 @@ def test_crashes_before_and_after_publishing_change_nothing(case, streamed, awkw
 def test_rows_are_emitted_while_the_stream_runs_and_little_is_held(case, streamed):
     run, name = streamed[case].result(), JOBS[case].name
     assert 0 < run.early.read(name).count() < run.result.num_rows
-    held = run.warehouse.read(f"{name}_held").groupBy(FEED, ASSET).count()
-    assert held.agg(F.max("count")).first()[0] <= DEFAULTS.lookback
+    assert run.warehouse.read(f"{name}_held").isEmpty()
+    history = run.warehouse.read(f"{name}_history").groupBy(FEED, ASSET).count()
+    assert history.agg(F.max("count")).first()[0] <= DEFAULTS.lookback
 
 
 @pytest.mark.parametrize("case", ["stream_anomalies"])
@@ -178,9 +180,10 @@ def test_the_marts_hold_exactly_the_published_batches(case, streamed, tmp_path):
 
 def test_a_backlog_is_worked_off_by_landing_date_and_resumes_midway(awkward_dir, warehouse):
     class StopsAfterOneStep(LivePanic):
-        def steps(self, batch, resume_at):
-            yield next(super().steps(batch, resume_at))
-            raise Crash
+        def advance(self, held, draft, since, until):
+            if draft.has(self.name):
+                raise Crash
+            super().advance(held, draft, since, until)
 
     with pytest.raises(StreamingQueryException, match="Crash"):
         StopsAfterOneStep(warehouse, step_rows=1).run_to_end(awkward_dir)
@@ -199,6 +202,9 @@ def test_a_silence_is_recorded_while_it_lasts_and_then_completed(spark, tmp_path
     assert silences(tick(1, 0, 1.0), tick(2, 300, 1.0, "BBB")) == []
     assert silences(tick(3, 301, 1.0, "BBB")) == [("AAA", at(0), None)]
     assert silences(tick(4, 400, 1.0)) == [("AAA", at(0), at(400))]
+    assert silences(tick(5, -900, 1.0)) == [("AAA", at(0), at(400))]
+    set_aside = by_key(warehouse.read("feed_silences_set_aside"), SEQ, "reason")
+    assert set_aside == {5: "out_of_landing_order"}
 
 
 def test_a_tick_out_of_landing_order_is_set_aside_rather_than_lost(tmp_path, warehouse):
@@ -210,14 +216,14 @@ def test_a_tick_out_of_landing_order_is_set_aside_rather_than_lost(tmp_path, war
     assert by_key(release.read(job.set_aside_table), SEQ, "reason") == {3: "out_of_landing_order"}
 
 
-def test_a_row_for_an_interval_that_is_already_judged_is_quarantined(spark, tmp_path, warehouse):
-    tables = {"raw_sentiment": [], "tracked_assets": TRACKED}
-    data = write_tables(tmp_path, raw_market_prices=[tick(1, 0, 1.0)], **tables)
+def test_a_row_for_an_interval_that_both_feeds_have_left_is_set_aside(spark, tmp_path, warehouse):
+    tables = {"raw_sentiment": [post(1, 900, 0.0)], "tracked_assets": TRACKED}
+    data = write_tables(tmp_path, raw_market_prices=[tick(1, 0, 1.0), tick(2, 900, 1.0)], **tables)
     reports = stream_gated_refresh(spark, data, warehouse.root)
-    write_tables(tmp_path, raw_market_prices=[tick(2, 1, 2.0)])
+    write_tables(tmp_path, raw_market_prices=[tick(3, 1, 2.0)])
     assert_same_table(stream_gated_refresh(spark, data, warehouse.root), reports)
-    assert by_key(warehouse.read(PANIC_MART), SEQ, PRICE) == {1: 1.0}
-    assert by_key(warehouse.read(QUARANTINED_BATCHES), SEQ, PRICE) == {2: 2.0}
+    assert by_key(warehouse.read(PANIC_MART), SEQ, PRICE) == {1: 1.0, 2: 1.0}
+    assert by_key(warehouse.read("gated_refresh_set_aside"), SEQ, PRICE) == {3: 2.0}
 
 
 def test_ingested_tables_feed_the_next_stream(spark, tmp_path, warehouse):
