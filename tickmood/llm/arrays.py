@@ -31,17 +31,17 @@ def in_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
         yield texts[start:stop]
 
 
-def gathered(parts: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
     """Consecutive arrays joined until they have at least ``size`` bytes, or none is left."""
     pending, held = [], 0
     for part in parts:
         pending.append(part)
         held += part.nbytes
         if held >= size:
-            yield pa.concat_arrays(pending)
+            yield np.concatenate(pending)
             pending, held = [], 0
     if pending:
-        yield pa.concat_arrays(pending)
+        yield np.concatenate(pending)
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Finding the lines that share a MinHash band with another line.
 
 Nearly all of a corpus's band keys are unique, and there are many per line. As rows of their own
-they would cost more to shuffle than the text, so they travel in packed blocks of 16 bytes each.
+they would cost more to shuffle than the text, so they travel in packed blocks of 12 bytes each.
+The high half of a key chooses its *route*, and all entries of a route meet in one task.
 """
 
 from collections.abc import Iterator
@@ -16,73 +17,89 @@ from xxhash import xxh64_intdigest
 from tickmood.llm.arrays import cut_bytes, flat_bytes, gathered, in_slices, run_bounds
 from tickmood.llm.minhash import LineSimilarity
 from tickmood.llm.texts import ids_and_texts
+from tickmood.settings import shuffle_partitions
 
 # The seed of Spark's xxhash64, so that both sides give a line the same tag.
 _SPARK_SEED = 42
 _ROUTES_PER_PARTITION = 8
-_LINES_PER_SORT = 65_536
-_BYTES_PER_SORT = 8 << 20
+_BYTES_PER_SORT = 4 << 20
 _BYTES_PER_SIGNING = 1 << 17
+_ENTRY = np.dtype([("key", "<u4"), ("tag", "<i8")])
+
+# So many members of a bucket in one sort are a crowd; one tag then stands in for them all.
+_CROWD = 8
+_STAND_IN = 0
 
 
 def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``tag``, a line's ``xxhash64``, of each member of each ``bucket`` that has several."""
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    routes = partitions * _ROUTES_PER_PARTITION
+    """The ``tag``, a line's ``xxhash64``, of each member of each ``bucket`` that has several.
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in gathered((batch["text"] for batch in batches), _BYTES_PER_SORT):
-            lines = pc.unique(pc.split_pattern(texts, "\n").flatten())
-            lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), similarity.shingle_chars))
-            for start in range(0, len(lines), _LINES_PER_SORT):
-                yield _blocks(lines[start : start + _LINES_PER_SORT], similarity, routes)
-
-    blocks = ids_and_texts(documents).select("text").mapInArrow(sign, "route long, block binary")
-    return blocks.groupBy("route").applyInArrow(_members, "bucket long, tag long")
-
-
-def _blocks(lines: pa.Array, similarity: LineSimilarity, routes: int) -> pa.RecordBatch:
-    """The pairs of bucket and tag of distinct lines, packed by the route that they take."""
-    data, bounds = flat_bytes(lines)
-    view, spans = memoryview(data), pairwise(bounds.tolist())
-    tags = np.fromiter((xxh64_intdigest(view[a:b], _SPARK_SEED) for a, b in spans), np.uint64)
-    keys = [similarity.band_keys(part) for part in in_slices(lines, _BYTES_PER_SIGNING)]
-    buckets = np.concatenate(keys).ravel()
-    order = np.argsort(buckets)
-    entries = np.column_stack([buckets[order], tags[order // similarity.bands]])
-    route = _routes(entries, routes)
-    order = np.argsort(route, kind="stable")
-    cuts = run_bounds(route[order])
-    packed = cut_bytes(entries.take(order, axis=0), 16 * cuts).cast(pa.binary())
-    return pa.record_batch({"route": route[order[cuts[:-1]]], "block": packed})
-
-
-def _routes(entries: np.ndarray, routes: int) -> np.ndarray:
-    """The route of each entry, in order of bucket: its bucket's own, unless that is crowded.
-
-    Two members are enough to show on its own route that a bucket is shared. If at least two more
-    are at hand, they can show it to each other, and take a salted route instead.
+    Near copies share most bands, so buckets with the same members are given as one.
     """
-    buckets, tags = entries.T
-    bounds = run_bounds(buckets)
-    sizes = np.diff(bounds)
-    first = np.repeat(bounds[:-1], sizes)
-    surplus = np.repeat(sizes >= 4, sizes) & (np.arange(len(buckets)) >= first + 2)
-    salted = np.where(surplus, buckets ^ tags[first] ^ np.bitwise_xor.reduce(buckets), buckets)
-    half = np.uint64(32)
-    return ((salted >> half) * np.uint64(routes) >> half).view(np.int64)
+    routes = shuffle_partitions(documents.sparkSession) * _ROUTES_PER_PARTITION
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed = (part for batch in batches for part in _signed_lines(batch["text"], similarity))
+        for lines in gathered(signed, _BYTES_PER_SORT):
+            yield _routed(lines, routes)
+
+    texts = ids_and_texts(documents).select("text")
+    blocks = texts.mapInArrow(sign, "route long, salt long, block binary")
+    return blocks.groupBy("route", "salt").applyInArrow(_members, "bucket long, tag long").distinct()
+
+
+def _signed_lines(texts: pa.Array, similarity: LineSimilarity) -> Iterator[np.ndarray]:
+    """Rows of the tag and the band keys of each distinct line that has a shingle."""
+    lines = pc.unique(pc.split_pattern(texts, "\n").flatten())
+    lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), similarity.shingle_chars))
+    for part in in_slices(lines, _BYTES_PER_SIGNING):
+        data, bounds = flat_bytes(part)
+        view, spans = memoryview(data), pairwise(bounds.tolist())
+        tags = np.fromiter((xxh64_intdigest(view[a:b], _SPARK_SEED) for a, b in spans), np.uint64)
+        yield np.column_stack([tags, similarity.band_keys(part)])
+
+
+def _routed(lines: np.ndarray, routes: int) -> pa.RecordBatch:
+    """The blocks of some signed lines. Crowds are salted, and leave a stand-in on their route."""
+    tags, distinct = np.unique(lines[:, 0].view(np.int64), return_index=True)
+    keys = lines[distinct, 1:]
+    order = np.argsort(keys, axis=None)
+    tags, keys = tags[order // keys.shape[1]], keys.ravel()[order]
+    bounds = run_bounds(keys)
+    crowded = np.repeat(np.diff(bounds) >= _CROWD, np.diff(bounds))
+    stays = ~crowded
+    stays[bounds[:-1]] = True
+    plain = _blocks(keys[stays], np.where(crowded, _STAND_IN, tags)[stays], routes, salt=0)
+    salted = _blocks(keys[crowded], tags[crowded], routes, salt=tags.sum() | 1)
+    return pa.concat_batches([plain, salted])
+
+
+def _blocks(keys: np.ndarray, tags: np.ndarray, routes: int, salt: int) -> pa.RecordBatch:
+    entries = np.empty(len(keys), _ENTRY)
+    entries["key"], entries["tag"] = keys, tags
+    route = ((keys >> 32) * routes >> 32).view(np.int64)
+    cuts = run_bounds(route)
+    packed = cut_bytes(entries.view(np.uint8), _ENTRY.itemsize * cuts).cast(pa.binary())
+    salts = np.full(len(packed), salt)
+    return pa.record_batch({"route": route[cuts[:-1]], "salt": salts, "block": packed})
 
 
 def _members(blocks: pa.Table) -> pa.Table:
-    entries = flat_bytes(blocks["block"].combine_chunks())[0].view(np.int64).reshape(-1, 2)
-    entries = _in_company(entries.take(np.argsort(entries[:, 0]), axis=0))
-    entries = entries[np.lexsort(entries.T[::-1])]
-    is_new = np.ones(len(entries), bool)
-    is_new[1:] = (entries[1:] != entries[:-1]).any(axis=1)
-    buckets, tags = _in_company(entries[is_new]).T
-    return pa.table({"bucket": buckets, "tag": tags})
+    """The shared buckets of one route. One that is wholly here is named after its members."""
+    route, salt = blocks["route"][0].as_py(), blocks["salt"][0].as_py()
+    entries = flat_bytes(blocks["block"].combine_chunks())[0].view(_ENTRY)
+    entries = _in_company(entries.take(np.argsort(entries["key"])))
+    entries = entries.take(np.lexsort([entries["tag"], entries["key"]]))
+    entries = _in_company(entries.take(run_bounds(entries)[:-1]))
+    tags, bounds = entries["tag"], run_bounds(entries["key"])
+    firsts = bounds[:-1]
+    is_part = np.logical_or.reduceat(tags == _STAND_IN, firsts) | bool(salt)
+    by_key = entries["key"][firsts].astype(np.int64) | route << 32
+    names = np.where(is_part, by_key, np.add.reduceat(tags, firsts))
+    is_line = tags != _STAND_IN
+    return pa.table({"bucket": np.repeat(names, np.diff(bounds))[is_line], "tag": tags[is_line]})
 
 
 def _in_company(entries: np.ndarray) -> np.ndarray:
-    sizes = np.diff(run_bounds(entries[:, 0]))
+    sizes = np.diff(run_bounds(entries["key"]))
     return entries[np.repeat(sizes > 1, sizes)]
