@@ -1,7 +1,7 @@
 """Removing the lines that repeat across a corpus, exactly or nearly."""
 
 from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName, column, evaluate_once
-from tickmood.llm.arrays import in_slices, run_bounds, whole_groups
+from tickmood.llm.arrays import bounds_of, in_slices, run_bounds, whole_groups
 from tickmood.llm.bloom import BloomFilter
 from tickmood.llm.components import star_links, union_find
 from tickmood.llm.line_buckets import shared_buckets
@@ -63,7 +63,7 @@ def drop_repeated_lines(
 def _occurrences(keyed: DataFrame, suspects: BloomFilter) -> DataFrame:
     """The place and ``tag`` of each line that is not blank, and the ``line`` if it has a bucket."""
     split = F.posexplode(F.split(whole_text("row.text"), "\n")).alias("line_no", "line")
-    lines = keyed.select("doc_id", "doc_key", split).where(F.btrim("line", F.lit(" \t\r")) != "")
+    lines = keyed.select("doc_id", "doc_key", split).where(F.ltrim("line", F.lit(" \t\r")) != "")
     marked = suspects.marked(lines.withColumn("tag", F.xxhash64("line")), "tag", "suspect")
     return marked.withColumn("line", F.when(F.col("suspect"), F.col("line"))).drop("suspect")
 
@@ -138,11 +138,12 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "tile"):
             slices = in_slices(rows["line"], _BYTES_PER_HASHING)
-            sets = chain.from_iterable(map(similarity.shingle_sets, slices))
-            probes = rows["probe"].to_numpy(zero_copy_only=False)
+            shingles, sizes = map(np.concatenate, zip(*map(similarity.shingle_sets, slices)))
+            bounds, cuts = bounds_of(sizes), run_bounds(rows["tile"].to_numpy())
+            probes = np.add.reduceat(np.asarray(rows["probe"], int), cuts[:-1])
             roots = [
-                start + similarity.classes([*islice(sets, stop - start)], probes[start:stop].sum())
-                for start, stop in pairwise(run_bounds(rows["tile"].to_numpy()))
+                start + similarity.classes(shingles, bounds[start : stop + 1], count)
+                for (start, stop), count in zip(pairwise(cuts.tolist()), probes.tolist())
             ]
             yield star_links(rows["tag"], np.concatenate(roots))
 

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tickmood.llm.arrays import SubstringHashes, bounds_of, flat_characters, run_bounds, scrambled
+from tickmood.llm.arrays import SubstringHashes, flat_characters, scrambled
 
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
@@ -33,39 +34,46 @@ class LineSimilarity:
         minima = self._signatures(lines).reshape(len(lines), self.bands, self.rows)
         return scrambled(np.einsum("lbr,br->lb", minima, self._multipliers))
 
-    def shingle_sets(self, lines: pa.Array) -> list[np.ndarray]:
-        """The sorted, distinct 64-bit hashes of each line's shingles."""
+    def shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted, distinct 64-bit shingle hashes of one line after another, and their counts."""
         hashes, bounds = self._shingles(lines)
-        stops = bounds[1:] - self.shingle_chars + 1
-        ordered = (np.sort(hashes[start:stop]) for start, stop in zip(bounds, stops))
-        return [shingles[run_bounds(shingles)[:-1]] for shingles in ordered]
-
-    def classes(self, sets: list[np.ndarray], probes: int) -> np.ndarray:
-        """The least position in each set's class, after comparing the first ``probes`` with all."""
-        sizes = np.array([len(shingles) for shingles in sets])
-        bounds = bounds_of(sizes)
-        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        in_probe = np.zeros(len(distinct), np.int32)
-        roots = np.arange(len(sets))
-        for probe in range(min(probes, len(sets) - 1)):
-            own, rest = codes[bounds[probe] : bounds[probe + 1]], slice(probe + 1, None)
-            if (roots[rest] == roots[probe]).all():
+        for start, stop in pairwise(bounds.tolist()):
+            hashes[start:stop].sort()
+        is_new = hashes != _EMPTY
+        is_new[1:] &= hashes[1:] != hashes[:-1]
+        is_new[bounds[:-1]] = True
+        return hashes[is_new], np.add.reduceat(is_new, bounds[:-1], dtype=np.int32)
+
+    def classes(self, shingles: np.ndarray, bounds: np.ndarray, probes: int) -> np.ndarray:
+        """The least position in each set's class, after comparing the first ``probes`` with all.
+
+        The sets lie between the ``bounds`` in ``shingles``.
+        """
+        sizes = bounds[1:] - bounds[:-1]
+        roots = np.arange(len(sizes))
+        for probe in range(min(probes, len(sizes) - 1)):
+            rest, start = slice(probe + 1, len(sizes)), bounds[probe + 1]
+            if probe and (roots[rest] == roots[probe]).all():
                 break
-            in_probe[own] = 1
-            found = in_probe[codes[bounds[probe + 1] :]]
-            shared = np.add.reduceat(found, bounds[rest][:-1] - bounds[probe + 1], dtype=np.int32)
-            in_probe[own] = 0
+            own, others = shingles[bounds[probe] : start], shingles[start : bounds[-1]]
+            found = own.take(own.searchsorted(others), mode="clip") == others
+            shared = np.add.reduceat(found, bounds[rest] - start, dtype=np.int32)
             similar = shared / (sizes[probe] + sizes[rest] - shared) >= self.threshold
-            merged = np.zeros(len(sets), bool)
+            merged = np.zeros(len(sizes), bool)
             merged[roots[probe]] = merged[roots[rest][similar]] = True
             roots[merged[roots]] = merged.argmax()
         return roots
 
     def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the shingle at each character of the joined lines, and the lines' bounds."""
+        """The hash of the shingle at each character of the joined lines, and the lines' bounds.
+
+        Shingles that would span two lines are empty.
+        """
         characters, bounds = flat_characters(lines)
         width = self.shingle_chars
-        return SubstringHashes(characters).between(slice(-width), slice(width, None)), bounds
+        hashes = SubstringHashes(characters).between(slice(-width), slice(width, None))
+        hashes[bounds[1:-1, None] - np.arange(1, width)] = _EMPTY
+        return hashes, bounds
 
     def _signatures(self, lines: pa.Array) -> np.ndarray:
         """One-permutation MinHash: each shingle is hashed once and competes in one bin.
@@ -75,7 +83,6 @@ class LineSimilarity:
         """
         hashes, bounds = self._shingles(lines)
         bins = self.bands * self.rows
-        hashes[bounds[1:-1, None] - np.arange(1, self.shingle_chars)] = _EMPTY
         slots = np.repeat(np.arange(len(lines)) * bins, np.diff(bounds))[: len(hashes)]
         slots += ((hashes >> _HALF) * np.uint64(bins) >> _HALF).view(np.int64)
         minima = np.full(len(lines) * bins, _EMPTY)
