@@ -18,7 +18,7 @@ from tickmood.llm.steps import stored
 from tickmood.llm.texts import whole_text
 from tickmood.operators.unions import stack
 
-BLOCK_LINES = 512
+BLOCK_LINES = 192
 
 # A longer line counts as several when blocks are filled.
 _BYTES_PER_LINE = 2048
