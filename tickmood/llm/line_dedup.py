@@ -149,7 +149,7 @@ def _verified(tiles: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
 
     filled = tiles.distinct().join(texts, "tag").repartition("tile")
     ordered = filled.sortWithinPartitions("tile", F.desc("probe"), "tag")
-    return ordered.mapInArrow(verify, "node long, root long")
+    return stored(ordered.mapInArrow(verify, "node long, root long"))
 
 
 def _removals(occurrences: DataFrame, lines: DataFrame, forest: DataFrame) -> DataFrame:

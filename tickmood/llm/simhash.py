@@ -111,7 +111,7 @@ def near_fingerprints(prints: DataFrame, max_distance: int, cell_size: int = CEL
 
     ordered = dealt.repartition("cell").distinct()
     ordered = ordered.sortWithinPartitions("cell", F.bit_count("fingerprint"), "fingerprint")
-    return ordered.mapInArrow(compare, "node long, root long")
+    return stored(ordered.mapInArrow(compare, "node long, root long"))
 
 
 def _pivot_families(max_distance: int) -> list[list[int]]:
