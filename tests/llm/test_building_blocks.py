@@ -27,7 +27,7 @@ def test_the_filter_of_repeats_passes_every_repeat_and_few_others(spark):
 def test_an_overfull_filter_keeps_its_bound_and_its_keys(spark):
     keys = spark.range(5000)
     bloom = BloomFilter.of_keys(keys, "id", max_words=20)
-    assert bloom.words.count() <= 20
+    assert bloom.blocks.select(F.explode("bloom_words")).count() <= 20
     assert bloom.possible(keys, "id").count() == 5000
 
 

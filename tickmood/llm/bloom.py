@@ -1,8 +1,9 @@
 """Bloom filters made of DataFrame operations, which let most rows bypass a shuffle.
 
-A key sets four bits in one 64-bit word, so a filter is a table of words and a lookup is a single
-broadcast join. A filter has at most ``max_words`` rows whatever the input. Beyond some ten keys
-per word it lets more and more strangers through, which costs shuffling but never changes a result.
+A key sets four bits in one 64-bit word, so a filter is a table of blocks of words and a lookup is a
+single broadcast join. A filter has at most ``max_words`` words whatever the input, about 50 MB by
+default. Beyond some ten keys per word it lets more and more strangers through, which costs
+shuffling but never changes a result.
 """
 
 from dataclasses import dataclass
@@ -19,13 +20,14 @@ MAX_WORDS = 1 << 22
 
 _BITS_PER_KEY = 4
 _KEYS_PER_WORD = 4
+_WORDS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The ``bloom_bits`` of each ``bloom_word`` that has any, out of ``size`` words."""
+    """The ``bloom_words`` of each ``bloom_block`` that has any bit set; ``size`` words in all."""
 
-    words: DataFrame
+    blocks: DataFrame
     size: int
 
     @classmethod
@@ -52,8 +54,10 @@ class BloomFilter:
     def _folded(cls, entries: DataFrame, max_words: int) -> "BloomFilter":
         wanted = _power_of_two(entries.count() // _KEYS_PER_WORD)
         size = min(wanted, 1 << (max_words.bit_length() - 1))
-        words = entries.groupBy((F.col("word") % size).alias("bloom_word"))
-        return cls(words.agg(F.bit_or("bits").alias("bloom_bits")), size)
+        block, place = _block_and_place(F.col("word") % size)
+        words = [F.bit_or(F.when(place == n, F.col("bits"))) for n in range(_WORDS_PER_BLOCK)]
+        blocks = entries.groupBy(block.alias("bloom_block")).agg(F.array(words).alias("bloom_words"))
+        return cls(blocks, size)
 
     def possible(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is in the filter, and a few others."""
@@ -65,13 +69,14 @@ class BloomFilter:
 
     def marked(self, rows: DataFrame, key: str, name: str) -> DataFrame:
         """All rows, with a boolean column that tells the :meth:`possible` ones."""
-        found = F.col("bloom_bits").isNotNull().alias(name)
+        found = F.col("bloom_block").isNotNull().alias(name)
         return self._joined(rows, key, "left").select(*rows.columns, found)
 
     def _joined(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        words, bits = F.broadcast(self.words), _bits(rows[key])
-        in_word = words["bloom_word"] == _word(rows[key], self.size)
-        return rows.join(words, in_word & (words["bloom_bits"].bitwiseAND(bits) == bits), how)
+        blocks, bits = F.broadcast(self.blocks), _bits(rows[key])
+        block, place = _block_and_place(_word(rows[key], self.size))
+        has_bits = blocks["bloom_words"][place].bitwiseAND(bits) == bits
+        return rows.join(blocks, (blocks["bloom_block"] == block) & has_bits, how)
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
@@ -91,6 +96,11 @@ def _word(key: ColumnOrName, size: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(key), 16) % size).alias("word")
 
 
+def _block_and_place(word: Column) -> tuple[Column, Column]:
+    place = word % _WORDS_PER_BLOCK
+    return word - place, place.cast("int")
+
+
 def _bits(key: ColumnOrName) -> Column:
     """One bit in each quarter of the word, chosen by the low 16 bits of the key's hash."""
 
