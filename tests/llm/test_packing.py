@@ -12,6 +12,7 @@ from tests.support import records
 from tickmood.llm.packing import BestFit, assemble_sequences, pack_documents, pack_pieces
 from tickmood.llm.queries import best_fit_packing
 from tickmood.llm.vocabulary import tokenizer_file
+from tickmood.settings import shuffle_partitions
 from tickmood.sources.tables import literal_table
 
 
@@ -63,7 +64,8 @@ def test_longer_pieces_go_first_and_other_columns_stay(spark):
     given = literal_table(spark, lengths, "doc_id long, piece int, length long, offset long")
     placed = pack_pieces(with_clashing_columns(given), capacity=10, shards=1)
     places = [(2, 4), (1, 0), (2, 0), (0, 0), (2, 6), (0, 7), (1, 5)]
-    expected = {(doc_id, *place, "shard"): 1 for doc_id, place in enumerate(places)}
+    step = shuffle_partitions(spark)
+    expected = {(n, step * bin, offset, "shard"): 1 for n, (bin, offset) in enumerate(places)}
     assert tuples(placed, "doc_id", "sequence_id", "offset", "shard") == expected
 
 

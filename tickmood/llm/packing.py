@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.llm.bpe import encode_texts, id_count
+from tickmood.llm.texts import for_python
 from tickmood.llm.vocabulary import ID_BYTES
+from tickmood.settings import shuffle_partitions
 
 DOCUMENTS_PER_SHARD = 32_768
 
@@ -67,10 +69,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     Pieces are dealt to shards by ``doc_id`` and ``piece``. Each shard takes them from the longest
     down, ties by those two columns, and puts each into the sequence with the least room that holds
     its ``length``. A task keeps only the numbers of its open sequences, and a shard of some ten
-    thousand documents wastes hardly more than packing everything at once.
+    thousand documents wastes hardly more than packing everything at once. Full pieces need no
+    partner and are spread over all partitions, so long documents cannot overload a shard.
     """
-    keyed = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)).alias("shard"),
+    spread = max(shards, shuffle_partitions(pieces.sparkSession))
+    choices = F.when(F.col("length") < capacity, shards).otherwise(spread)
+    keyed = for_python(pieces).select(
+        F.pmod(F.xxhash64("doc_id", "piece"), choices).alias("shard"),
         "length",
         F.struct("*").dropFields("sequence_id", "offset").alias("row"),
     )
@@ -83,7 +88,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
                 if shard != current:
                     current, bins = shard, BestFit(capacity)
                 number, offset = bins.place(length)
-                sequences.append(number * shards + shard)
+                sequences.append(number * spread + shard)
                 offsets.append(offset)
             places = {"sequence_id": sequences, "offset": offsets}
             yield pa.record_batch({"row": batch["row"], **places})
