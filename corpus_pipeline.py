@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmood.llm.line_dedup import drop_repeated_lines
-from tickmood.llm.queries import packing_layout
+from tickmood.llm.packing import pack_documents
+from tickmood.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from tickmood.llm.simhash import drop_near_copies
 from tickmood.llm.steps import stored
 from tickmood.llm.tables import read_corpus_table, training_labels
 from tickmood.llm.toxicity import drop_toxic, train_toxicity
+from tickmood.llm.vocabulary import tokenizer_file
 from tickmood.sources.tables import on_all_cores
 
 
@@ -44,8 +46,9 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences: one row per piece of a document."""
-    return packing_layout(docs)
+    """Lay the documents out in sequences: one row per piece, with its token ids and their CRC."""
+    pieces = pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
