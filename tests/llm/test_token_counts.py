@@ -7,6 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
+from tickmood.llm.__main__ import main
 from tickmood.llm.queries import token_counts
 from tickmood.llm.token_counts import count_tokens
 from tickmood.llm.vocabulary import tokenizer_file
@@ -56,5 +57,13 @@ def test_texts_that_normalise_alike_share_an_entry(spark, tmp_path):
     assert cache_size(spark, tmp_path) == 1
 
 
+def test_the_command_line_writes_counts_and_fills_the_named_cache(spark, tmp_path):
+    documents(spark, [(1, "two words")]).write.parquet(f"{tmp_path}/documents.parquet")
+    folders = ["--data", str(tmp_path), "--output", f"{tmp_path}/counts"]
+    main(["token_counts", *folders, "--cache-dir", f"{tmp_path}/cache"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/counts"), "*") == {(1, 9, 2, False): 1}
+    assert cache_size(spark, tmp_path / "cache") == 1
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert not tuples(count_tokens(documents(spark, []), tokenizer_file(), str(tmp_path)), "*")

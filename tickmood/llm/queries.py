@@ -66,14 +66,9 @@ def fuzzy_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """The training sequence and the place in it of each piece of each document."""
-    return packing_layout(_documents(spark, data_dir), tokenizer)
-
-
-def packing_layout(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, each with a checksum in place of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     packed = pack_documents(
-        documents,
+        _documents(spark, data_dir),
         tokenizer or tokenizer_file(),
         SEQUENCE_TOKENS,
         END_OF_DOCUMENT,
@@ -147,5 +142,22 @@ def token_counts(
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+CATALOG = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        bpe_round_trip,
+        fuzzy_line_dedup,
+        best_fit_packing,
+        simhash_near_dedup,
+        license_scan,
+        toxicity_scores,
+        nearest_neighbours,
+        exact_dedup,
+        token_counts,
+    )
+}
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
