@@ -9,7 +9,8 @@ import numpy as np
 from tickmood.llm.arrays import run_bounds
 
 _ENTRY_POINTS = 32
-_POINTS_PER_BATCH = 512
+_POINTS_PER_BATCH = 256
+_EXPANSIONS_PER_STEP = 4
 
 
 def build_graph(points: np.ndarray, degree: int, width: int, slack: float) -> np.ndarray:
@@ -35,8 +36,13 @@ def build_graph(points: np.ndarray, degree: int, width: int, slack: float) -> np
     return np.hstack([edges, np.where(is_linked, np.int32(-1), following)])
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    """For each query, the ``width`` points of largest inner product that a best-first walk finds."""
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
+    """For each query, the ``width`` points of largest inner product that a best-first walk finds.
+
+    Each step follows the edges of the few best points in the beam that are still waiting for it.
+    """
     batches = np.split(queries, range(_POINTS_PER_BATCH, len(queries), _POINTS_PER_BATCH))
     return np.vstack([_walk(points, edges, batch, width) for batch in batches])
 
@@ -46,14 +52,18 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
     scores = np.full(beam.shape, -np.inf, np.float32)
     waiting = scores.copy()
     # The extra column is what the padding points to.
-    seen = np.zeros((len(queries), len(points) + 1), bool)
-    seen[:, -1] = True
+    seen = np.zeros((len(queries), len(points) + 1), np.uint16)
+    seen[:, -1] = 1
+    expansions = min(width, _EXPANSIONS_PER_STEP)
     active = np.arange(len(queries))
     reached = np.tile(np.arange(min(_ENTRY_POINTS, len(points)), dtype=np.int32), (len(queries), 1))
     while len(active):
-        rows, slots = np.nonzero(~seen[active[:, None], reached])
+        rows, slots = np.nonzero(seen[active[:, None], reached] == 0)
         askers, fresh = active[rows], reached[rows, slots]
-        seen[askers, fresh] = True
+        # Of several edges to one point, only that counts whose mark stays.
+        seen[askers, fresh] = slots + 1
+        counts = np.flatnonzero(seen[askers, fresh] == slots + 1)
+        rows, slots, askers, fresh = (values[counts] for values in (rows, slots, askers, fresh))
         found = np.full(reached.shape, -np.inf, np.float32)
         found[rows, slots] = np.einsum("ij,ij->i", points.take(fresh, 0), queries.take(askers, 0))
         merged = np.hstack([scores[active], found])
@@ -62,11 +72,11 @@ def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int
         scores[active] = merged.take(best)
         beam[active] = np.hstack([beam[active], reached]).take(best)
         waiting[active] = np.hstack([waiting[active], found]).take(best)
-        slots = waiting[active].argmax(axis=1)
-        goes_on = waiting[active, slots] > -np.inf
-        active, slots = active[goes_on], slots[goes_on]
-        waiting[active, slots] = -np.inf
-        reached = edges[beam[active, slots]]
+        best = active[:, None], np.argpartition(waiting[active], -expansions)[:, -expansions:]
+        is_open = waiting[best] > -np.inf
+        waiting[best] = -np.inf
+        reached = np.where(is_open[..., None], edges[beam[best]], -1).reshape(len(active), -1)
+        active, reached = (values[is_open.any(axis=1)] for values in (active, reached))
     return np.where(scores > -np.inf, beam, -1)
 
 
