@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tickmood.llm.arrays import bounds_of, flat_lists
 from tickmood.llm.proximity_graph import beam_search, build_graph
 from tickmood.llm.steps import stored
+from tickmood.settings import shuffle_partitions
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 8192
 
 INDEX_SCHEMA = (
-    "dimensions int, shard long, node long, vec_ids array<long>, "
+    "dimensions int, shard int, node long, vec_ids array<long>, "
     "embedding array<double>, edges array<int>"
 )
 
@@ -60,8 +61,11 @@ def build_index(
         )
 
     usable = _usable(vectors)
-    dealt = usable.join(_parts_needed(usable, shard_rows), "dimensions").withColumn("shard", _part())
-    return stored(dealt.distinct().groupBy("dimensions", "shard").applyInArrow(build, INDEX_SCHEMA))
+    dealt = usable.join(_parts_needed(usable, shard_rows), "dimensions").distinct()
+    # Shards take turns on the partitions; hashing would give some several and others none.
+    partitions = shuffle_partitions(vectors.sparkSession)
+    dealt = dealt.withColumn("shard", _part()).repartitionById(partitions, "shard")
+    return stored(dealt.groupBy("dimensions", "shard").applyInArrow(build, INDEX_SCHEMA))
 
 
 def search_index(
@@ -110,11 +114,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _parts_needed(vectors: DataFrame, rows: int) -> DataFrame:
-    return stored(vectors.groupBy("dimensions").agg(F.ceil(F.count("*") / rows).alias("parts")))
+    parts = F.ceil(F.count("*") / rows).cast("int")
+    return stored(vectors.groupBy("dimensions").agg(parts.alias("parts")))
 
 
 def _part() -> Column:
-    return F.pmod(F.xxhash64("vec_id", "embedding"), "parts")
+    return F.pmod(F.xxhash64("vec_id", "embedding"), "parts").cast("int")
 
 
 def _each_below(count: str) -> Column:
