@@ -1,7 +1,7 @@
 """Encoding and decoding give what the tokenizers library gives."""
 
-import hashlib
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ def encoder():
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_texts, library_ids):
     def digests(text):
         ids = library_ids(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        return len(ids), sha256(packed(ids)).hexdigest(), sha256(text.encode()).hexdigest()
 
     expected = {(doc_id, *digests(text)): 1 for doc_id, text in sample_texts.items()}
     assert tuples(bpe_round_trip(spark, sample_dir), "*") == expected
@@ -64,7 +64,7 @@ def test_odd_and_long_texts_make_an_exact_round_trip(spark, library_ids, leaf_si
     rows = [*ODD_ROWS, *((None, text) for text in unsplit), *[(20, prose(words, 2))] * 2]
     encoded = encode_texts(documents(spark, rows), tokenizer_file(), leaf_size, round_trip=True)
     found = tuples(encoded, "doc_id", "ids", "decoded")
-    assert found == Counter((doc_id, packed(library_ids(text)), text or "") for doc_id, text in rows)
+    assert found == Counter((n, packed(library_ids(text)), text or "") for n, text in rows)
 
 
 def test_broken_ids_are_decoded_as_by_the_library(spark, library, library_ids):

@@ -11,7 +11,11 @@ from tests.support import records
 from tickmood.llm.licenses import NOTICES, Notice, NoticeFinder, find_notices
 from tickmood.llm.queries import license_scan
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def plain_words(text):
@@ -28,7 +32,7 @@ def edit_distance(one, other):
     return costs[-1]
 
 
-def test_the_sample_has_the_places_that_a_walk_over_its_words_finds(spark, sample_dir, sample_texts):
+def test_the_sample_has_the_places_that_a_plain_walk_finds(spark, sample_dir, sample_texts):
     rows = records(license_scan(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_texts)
     for row in rows:

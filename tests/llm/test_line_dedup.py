@@ -52,7 +52,9 @@ def test_families_of_near_lines_match_all_pairs(strained, block_lines):
     family = [prose(40, seed) for seed in range(3)]
     for _ in range(350):
         family.append(mistyped(chance.choice(family[:60]), chance.randint(1, 5), chance))
-    texts = {n: "\n".join([prose(9, -n), *chance.choices(family, k=2), "Menu"]) for n in range(9, 300)}
+    texts = {
+        n: "\n".join([prose(9, -n), *chance.choices(family, k=2), "Menu"]) for n in range(9, 300)
+    }
     expected = plain_line_dedup(texts)
     thorough = LineSimilarity(bands=40)
     cleaned = drop_repeated_lines(documents(strained, texts.items()), thorough, block_lines)

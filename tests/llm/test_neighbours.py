@@ -70,7 +70,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [*enumerate(unusable, 100), (None, [9.0, 9.0]), (7, [1.0, 2.0, 3.0])]
     rows += [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0, 0.0]), (2, [-1e100, 0.0])]
     given = embeddings(spark, rows)
-    found = search_index(build_index(given, shard_rows=2), given.where("vec_id NOT IN (2, 3, 4)"), 20)
+    index = build_index(given, shard_rows=2)
+    found = search_index(index, given.where("vec_id NOT IN (2, 3, 4)"), 20)
     assert tuples(found, "*") == {(1, 1, 3, 2.0): 1, (1, 2, 4, 2.0): 1, (1, 3, 2, -1e100): 1}
 
 

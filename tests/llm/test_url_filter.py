@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import tuples, with_clashing_columns
 from tickmood.llm.queries import URL_RULES, url_verdicts
+from tickmood.llm.tables import CORPUS_SCHEMAS
 from tickmood.llm.url_filter import RULE_SCHEMA, customary_redirects, declared_aliases, judge_urls
 from tickmood.sources.tables import literal_table
 
@@ -13,7 +14,7 @@ JUDGED = "page_id", "host", "path", "rule", "verdict"
 
 
 def pages(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "page_id long, url string, html string"))
+    return with_clashing_columns(literal_table(spark, rows, CORPUS_SCHEMAS["pages"]))
 
 
 def judge(spark, rows, rules=URL_RULES, redirects=()):
@@ -112,7 +113,8 @@ def test_only_real_tags_declare_aliases(spark):
     others = '<link rel="icon" href="/canonical"><meta http-equiv="refresh" content="30">'
     based = '<base href="http://cdn.test/d/">' + "x" * 1_000_000 + canonical("p?a=1&amp;b=2")
     htmls = [hidden, others, canonical("http://[broken"), canonical(""), based]
-    rows = [(1, "http://a.test/", html) for html in htmls] + [(2, None, canonical("http://b.test/"))]
+    rows = [(1, "http://a.test/", html) for html in htmls]
+    rows.append((2, None, canonical("http://b.test/")))
     found = tuples(declared_aliases(pages(spark, rows)), "url", "target")
     assert found == {("http://a.test/", "http://cdn.test/d/p?a=1&b=2"): 1}
 

@@ -56,8 +56,8 @@ class BloomFilter:
         size = min(wanted, 1 << (max_words.bit_length() - 1))
         block, place = _block_and_place(F.col("word") % size)
         words = [F.bit_or(F.when(place == n, F.col("bits"))) for n in range(_WORDS_PER_BLOCK)]
-        blocks = entries.groupBy(block.alias("bloom_block")).agg(F.array(words).alias("bloom_words"))
-        return cls(blocks, size)
+        blocks = entries.groupBy(block).agg(F.array(words))
+        return cls(blocks.toDF("bloom_block", "bloom_words"), size)
 
     def possible(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key is in the filter, and a few others."""

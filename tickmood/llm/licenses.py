@@ -136,8 +136,8 @@ class NoticeFinder:
         words = spaced.split(" ")
         starts = [0, *accumulate(len(word) + 1 for word in words)]
 
-        def words_near(position: int, slack: int) -> range:
-            return range(bisect_left(starts, position - slack), bisect_right(starts, position + slack))
+        def words_near(at: int, slack: int) -> range:
+            return range(bisect_left(starts, at - slack), bisect_right(starts, at + slack))
 
         runs = set()
         for number, place in places:

@@ -45,7 +45,8 @@ def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFram
 
     texts = ids_and_texts(documents).select("text")
     blocks = texts.mapInArrow(sign, "route long, salt long, block binary")
-    return blocks.groupBy("route", "salt").applyInArrow(_members, "bucket long, tag long").distinct()
+    members = blocks.groupBy("route", "salt").applyInArrow(_members, "bucket long, tag long")
+    return members.distinct()
 
 
 def _signed_lines(texts: pa.Array, similarity: LineSimilarity) -> Iterator[np.ndarray]:

@@ -52,7 +52,8 @@ def drop_repeated_lines(
     occurrences = stored(_occurrences(keyed, BloomFilter.of_keys(buckets, "tag")))
     lines = stored(
         occurrences.groupBy("tag")
-        .agg(F.min(_place()).alias("first"), F.count("*").alias("uses"), F.max("line").alias("line"))
+        .agg(F.min(_place()), F.count("*"), F.max("line"))
+        .toDF("tag", "first", "uses", "line")
         .where("uses > 1 OR line IS NOT NULL")
     )
     texts = lines.where("line IS NOT NULL").select("tag", "line")

@@ -35,7 +35,7 @@ class LineSimilarity:
         return scrambled(np.einsum("lbr,br->lb", minima, self._multipliers))
 
     def shingle_sets(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The sorted, distinct 64-bit shingle hashes of one line after another, and their counts."""
+        """The sorted, distinct 64-bit shingle hashes of line after line, and their counts."""
         hashes, bounds = self._shingles(lines)
         for start, stop in pairwise(bounds.tolist()):
             hashes[start:stop].sort()

@@ -72,7 +72,8 @@ def _by_feature(parts: Sequence[Sentences]) -> tuple[np.ndarray, np.ndarray, np.
     entry_bounds = bounds_of([len(part.features) for part in parts])
     entries = np.empty((entry_bounds[-1], 2), "<u4")
     for part, first, start in zip(parts, sentence_bounds, entry_bounds):
-        entries[start:][: len(part.features)] = np.column_stack([part.holders + first, part.features])
+        pairs = np.column_stack([part.holders + first, part.features])
+        entries[start : start + len(pairs)] = pairs
     entries.view("<u8").sort(axis=0)
     holders, features = entries.T
     bounds = run_bounds(features)

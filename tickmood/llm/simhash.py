@@ -58,13 +58,15 @@ def simhash_classes(
             values = [fingerprint(text.as_py(), shingle_words) for text in texts]
             yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": values})
 
-    prints = stored(ids_and_texts(documents).mapInArrow(fingerprints, "doc_id long, fingerprint long"))
+    texts = ids_and_texts(documents)
+    prints = stored(texts.mapInArrow(fingerprints, "doc_id long, fingerprint long"))
     links = near_fingerprints(prints, max_distance, cell_size)
     linked = prints.join(union_find(links).toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = stored(linked.withColumn("root", F.coalesce("root", "fingerprint")))
     classes = rooted.groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("size"))
     named = rooted.join(stored(classes.where("size > 1")), "root", "left")
-    return named.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
+    component_id = F.coalesce("least", "doc_id").alias("component_id")
+    return named.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_copies(
@@ -91,7 +93,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int(np.packbits(lead > 0).view("<i8")[0])
 
 
-def near_fingerprints(prints: DataFrame, max_distance: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def near_fingerprints(
+    prints: DataFrame, max_distance: int, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """Pairs of values of ``fingerprint`` that connect the same classes as all near pairs do."""
     families = _pivot_families(max_distance)
     pivots = np.array([0, *(pivot for family in families for pivot in family)]).view(np.uint64)
@@ -132,7 +136,7 @@ def _cell(number: int, family: list[int]) -> Column:
 
 
 def _midpoints(max_distance: int) -> Column:
-    """Every value within half the distance: two linked fingerprints share one, and few others do."""
+    """Every value within half the distance: linked fingerprints share one, and few others do."""
     flips = [
         _signed(sum(1 << bit for bit in bits))
         for flipped in range((max_distance + 1) // 2 + 1)

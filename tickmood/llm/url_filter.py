@@ -1,4 +1,4 @@
-"""Allow and block rules for URLs, carried over to the aliases that redirects and canonicals make."""
+"""Allow and block rules for URLs, carried along redirects and canonical links to their aliases."""
 
 import re
 from collections.abc import Iterator
@@ -26,8 +26,8 @@ _LINKING_TAGS = (
 )
 _REFRESH = re.compile(r"""\s*[\d.]+\s*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""", re.IGNORECASE)
 
-# What servers commonly redirect away or ignore: in a host, the user, a web or mobile prefix, a final
-# dot and the default port; a folder's index page or final slash; and parameters that track visits.
+# What servers commonly redirect away or ignore: in a host, the user, a web or mobile prefix, a
+# final dot and the default port; a folder's index page or final slash; and tracking parameters.
 _HOST_TRIMMINGS = r"^(?:[^@]*+@)?(?:(?:www|m)\.(?=[^.]++\.))?|\.?(?::80|:443)?\z"
 _PATH_TRIMMINGS = r"/(?:index\.(?:html?|php))?\z"
 _TRACKING = r"[?&](?:utm_\w+|gclid|fbclid)=[^&]*"
@@ -52,7 +52,7 @@ def customary_redirects(pages: DataFrame) -> DataFrame:
 def declared_aliases(pages: DataFrame) -> DataFrame:
     """A link from each page's ``url`` to the ``target`` of its canonical link and meta refresh.
 
-    Relative targets are resolved. Pages without ``url`` or ``html`` and unreadable targets give none.
+    Relative targets are resolved. A null ``url`` or ``html``, or a broken target, gives none.
     """
     tags = F.array_remove(F.regexp_extract_all("html", F.lit(_LINKING_TAGS), 1), "")
     declaring = pages.where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh"))
@@ -123,7 +123,8 @@ def _address(url: str) -> Column:
 def _with_ruling(urls: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
     """Add the ``ruling`` of the longest rule that fits ``host`` and ``path``, if any does."""
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
-    spread = urls.select("host", "path", F.explode(F.array_distinct(F.array(domains))).alias("domain"))
+    domain = F.explode(F.array_distinct(F.array(domains))).alias("domain")
+    spread = urls.select("host", "path", domain)
     fitting = spread.join(rules, "domain").where(F.startswith("path", "prefix"))
     rule = F.concat("domain", "prefix")
     ruling = F.struct(

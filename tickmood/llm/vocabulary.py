@@ -55,7 +55,7 @@ def once_per_worker(
 
 
 def is_plain_byte_bpe(path: str) -> bool:
-    """Whether the file holds a byte-level BPE that leaves texts as they are before splitting them."""
+    """Whether the file holds a byte-level BPE that splits texts without changing them first."""
     if not path.endswith(".json"):
         return False
     spec = json.loads(Path(path).read_bytes())
