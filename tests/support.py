@@ -111,7 +111,7 @@ class Scenarios(dict):
 
         @pytest.fixture(scope="module")
         def outcomes(request, spark, tmp_path_factory):
-            folders = {case: tmp_path_factory.mktemp("scenario") for case in selected_cases(request)}
+            folders = {case: tmp_path_factory.mktemp("check") for case in selected_cases(request)}
             with in_background(lambda case: self[case](spark, folders[case]), folders) as running:
                 yield running
 

@@ -145,7 +145,8 @@ def test_exact_quantiles_equal_sorting(strained):
         "SINGLE": [-5],
     }
     made = [(key, value) for key, numbers in values.items() for value in numbers]
-    counts = literal_table(strained, made, "key string, value bigint").groupBy("key", "value").count()
+    rows = literal_table(strained, made, "key string, value bigint")
+    counts = rows.groupBy("key", "value").count()
     bins = wanted_bins(counts.select("*", bin_of("value")), ["key"], (1, 50, 99, 100))
     assert sorted(map(tuple, exact_quantiles(counts, bins, ["key"]).collect())) == [
         (key, percent, sorted(numbers)[math.ceil(len(numbers) * percent / 100) - 1])

@@ -25,7 +25,7 @@ class Worked(NamedTuple):
 
 def series(prices, ticker="AAA", first_seq=0, volume=1.0):
     """Ticks from prices by second, numbered in that order."""
-    return [tick(seq, *quote, ticker, volume) for seq, quote in enumerate(prices.items(), first_seq)]
+    return [tick(n, *quote, ticker, volume) for n, quote in enumerate(prices.items(), first_seq)]
 
 
 WORKED = {
@@ -51,8 +51,10 @@ WORKED = {
     # Nothing is missing before the first offset, and a clean topic gives no row.
     "offset_audit": Worked(
         "first_offset last_offset kind messages",
-        [(5, 6, "repeated", 3), (8, 9, "missing", 2), (10, 10, "repeated", 1), (11, 11, "missing", 1)],
-        messages=[message(n, b"") for n in (5, 5, 6, 6, 6, 7, 10, 10, 12)] + [message(8, b"", "other")],
+        [(5, 6, "repeated", 3), (8, 9, "missing", 2)]
+        + [(10, 10, "repeated", 1), (11, 11, "missing", 1)],
+        messages=[message(n, b"") for n in (5, 5, 6, 6, 6, 7, 10, 10, 12)]
+        + [message(8, b"", "other")],
     ),
     # A price and a score are carried for 15 minutes each, and the grid ends with the last tick.
     "filled_minute_series": Worked(
@@ -72,7 +74,8 @@ WORKED = {
     # A gap of exactly five minutes continues an episode; a volume of exactly 2 is no anomaly.
     "anomaly_episodes": Worked(
         "started_at ended_at anomalies low_price high_price total_volume peak_volatility",
-        [(at(1), at(301), 2, 100.0, 200.0, 6.0, 50.0), (at(602), at(602), 1, 200.0, 200.0, 3.0, 50.0)],
+        [(at(1), at(301), 2, 100.0, 200.0, 6.0, 50.0)]
+        + [(at(602), at(602), 1, 200.0, 200.0, 3.0, 50.0)],
         series({0: 100.0, 1: 200.0, 301: 100.0, 602: 200.0}, volume=3.0)
         + [tick(9, 603, 1.0, volume=2.0)],
     ),

@@ -89,16 +89,14 @@ def _term_ratios(pairs: DataFrame) -> DataFrame:
     alone = F.log(F.col("bullish_word") / F.col("bearish_word"))
     in_context = F.log(chance_in_context("bullish") / chance_in_context("bearish"))
     of_words = singles.select(F.xxhash64("word"), alone, F.abs(alone))
-    of_pairs = (
-        pairs.join(singles, "word")
-        .join(contexts, "previous")
-        .select(F.xxhash64("previous", "word"), in_context - alone, F.abs(in_context) - F.abs(alone))
-    )
+    changes = in_context - alone, F.abs(in_context) - F.abs(alone)
+    known = pairs.join(singles, "word").join(contexts, "previous")
+    of_pairs = known.select(F.xxhash64("previous", "word"), *changes)
     return stack(*[terms.toDF("term", "net", "gross") for terms in (of_words, of_pairs)])
 
 
 def _term_counts(posts: DataFrame) -> DataFrame:
-    """The ``uses`` of each ``term`` in each post, counted within its row and so without a shuffle."""
+    """The ``uses`` of each ``term`` in each post, counted within its row, without a shuffle."""
     of_words = F.transform("pairs", lambda pair: F.xxhash64(pair.word))
     of_pairs = F.transform("pairs", lambda pair: F.xxhash64(pair.previous, pair.word))
     ordered = evaluate_once(_with_pairs(posts), terms=F.sort_array(F.concat(of_words, of_pairs)))

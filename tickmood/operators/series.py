@@ -274,7 +274,7 @@ def with_position(
 
 
 def _estimated_rows(rows: DataFrame) -> int:
-    """Roughly how many rows a plan reads, from the size of its sources; counted if that is unknown."""
+    """Roughly how many rows a plan reads, by the size of its sources or else by counting."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
     return size // _STORED_BYTES_PER_ROW if size < sys.maxsize else rows.count()

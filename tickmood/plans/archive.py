@@ -42,10 +42,10 @@ def archive_history(
     The data folder may be the warehouse itself. Of any other, each run takes over the rows that
     earlier ones have not. All tables change at once, and the cut never moves back.
     """
+    address = warehouse.files.qualified
+    source = None if address(data_dir) == address(warehouse.root) else data_dir
     with warehouse.drafting() as draft:
         draft.advance_time(_CUT, cut)
-        is_in_place = warehouse.files.qualified(data_dir) == warehouse.files.qualified(warehouse.root)
-        source = None if is_in_place else data_dir
         feeds = [partial(_feed_writes, draft, source, feed, settings) for feed in FEEDS]
         of_ticks, of_posts = side_by_side(draft.spark, *feeds)
         draft.write(of_ticks | of_posts)
@@ -64,13 +64,15 @@ def placements(release: Release) -> DataFrame:
     return merge_feeds(*map(of, FEEDS)).select(FEED, SEQ, ASSET, TIME, "placement")
 
 
-def _feed_writes(draft: Draft, source: str | None, feed: str, settings: Settings) -> dict[str, Write]:
-    name = LANDING_TABLES[feed]
+def _feed_writes(
+    draft: Draft, source: str | None, feed: str, settings: Settings
+) -> dict[str, Write]:
+    spark, name = draft.spark, LANDING_TABLES[feed]
     if source is None:
         rows, writes = draft.read(name), {}
     else:
-        published = Warehouse(draft.spark, source).current()
-        landed = published.read(name) if published.has(name) else read_table(draft.spark, source, name)
+        published = Warehouse(spark, source).current()
+        landed = published.read(name) if published.has(name) else read_table(spark, source, name)
         backlog = Backlog.of(draft, f"{name}_taken_over", landed)
         rows, writes = draft.plus(name, backlog.rows), backlog.settle(draft)
     is_old = _is_old(draft)

@@ -61,7 +61,7 @@ class StaleParts:
         return self.write(fresh, "replace_partitions")
 
     def write(self, rows: DataFrame, mode: str) -> Write:
-        """A write by period. Rows of many periods are regrouped, or each task would open them all."""
+        """A write by period. Many periods are regrouped first, or each task would open them all."""
         return Write(rows, mode, self.period, rebalance=len(self.periods) > _MAX_PERIODS_PER_TASK)
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:

@@ -21,7 +21,9 @@ _TICK_COLUMNS = (ASSET, TIME, SEQ, PRICE, VOLUME, LANDED, "versions")
 
 def latest_versions(ticks: DataFrame, *within: Column) -> DataFrame:
     """Per asset and time the tick that landed last, with the ``versions`` of all added up."""
-    totals = {"versions": F.sum("versions")} | ({TURN: F.max(TURN)} if TURN in ticks.columns else {})
+    totals = {"versions": F.sum("versions")}
+    if TURN in ticks.columns:
+        totals[TURN] = F.max(TURN)
     others = [name for name in ticks.columns if name not in (ASSET, TIME, LANDED, SEQ, *totals)]
     winner = F.max(F.struct(LANDED, SEQ, *others)).alias("winner")
     return (

@@ -110,7 +110,9 @@ def panic_and_posts(
     ).orderBy("page", "position")
 
 
-def asset_panic_and_posts(spark: SparkSession, data_dir: str, asset: str | None = None) -> DataFrame:
+def asset_panic_and_posts(
+    spark: SparkSession, data_dir: str, asset: str | None = None
+) -> DataFrame:
     """The panic series and the posts of one asset, by default the most traded, oldest first."""
     ticks, posts = read_ticks(spark, data_dir), read_posts(spark, data_dir)
     return panic_and_posts(ticks, posts, busiest_asset(ticks) if asset is None else asset)

@@ -6,6 +6,7 @@ table is scanned once, and each task keeps only the rows that can matter.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def _last_ticks(ticks: DataFrame) -> DataFrame:
     return newest_per_key(ticks.where(is_placed()), pages.PAGE_TICKS + DEFAULTS.lookback)
 
 
-def _settle_sentiment(posts: DataFrame, page: DataFrame) -> bool:
+def _settle_sentiment(page: DataFrame, posts: DataFrame) -> bool:
     """Whether posts begin before a page does, and have whole frames wherever they reach it."""
     start = page.select(F.min(bucket_number(TIME, DEFAULTS.sentiment_bucket))).scalar()
     earlier = posts.where(bucket_number(TIME, DEFAULTS.sentiment_bucket) < start)
@@ -96,7 +97,7 @@ def recent_panic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panic page: the newest 200 ticks across all assets, with their panic index."""
     measured = _measured_last_ticks(spark, data_dir).select(SEQ, TIME, ASSET, PRICE, DROP)
     page = materialize(newest(measured, pages.PAGE_TICKS))
-    posts = _read_enough(spark, data_dir, SENTIMENT_FEED, lambda rows: _settle_sentiment(rows, page))
+    posts = _read_enough(spark, data_dir, SENTIMENT_FEED, partial(_settle_sentiment, page))
     moods = bucket_moods(posts_in_reach(posts, page), series=Series())
     with_mood = interval_join(Series(), page, {SENTIMENT: moods}).fillna({SENTIMENT: 0.0})
     return pages.panic_page(with_mood.withColumn(PANIC, panic_score(DROP, SENTIMENT, DEFAULTS)))

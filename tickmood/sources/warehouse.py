@@ -110,8 +110,8 @@ class Release:
             if like is None:
                 raise MissingTableError(f"{self._warehouse.root} has no table {name}")
             return self.spark.read.schema(like.schema).parquet()
-        folders = self.folders(name, partitions)
-        return self.spark.read.schema(self._schema(name)).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self._schema(name))
+        return reader.parquet(*self.folders(name, partitions), recursiveFileLookup=True)
 
     def read_dated(self, name: str) -> DataFrame:
         """A table that is laid out by dates or shorter periods, with its ``event_date``.

@@ -48,7 +48,7 @@ class HoldingJob(StreamJob):
 
     @abstractmethod
     def why_set_aside(self, known: datetime) -> Column:
-        """Why a new row cannot be used when all landings before ``known`` were taken as complete."""
+        """Why a new row cannot be used once the landings before ``known`` count as complete."""
 
     @abstractmethod
     def advance(self, held: DataFrame, draft: Draft, since: datetime, until: datetime) -> None:

@@ -132,9 +132,9 @@ class StreamJob(ABC):
         with self.warehouse.drafting() as draft:
             position = draft.progress.setdefault(self.name, beginning)
             if position["stream"] != stream_id or number > position["batch"]:
-                raise RuntimeError(f"{self.name} began with another checkpoint or another warehouse")
+                raise RuntimeError(f"{self.name} began with another checkpoint or warehouse")
             if position["inputs"] != self._input_editions():
-                raise RuntimeError(f"an input of {self.name} was replaced; start in a new warehouse")
+                raise RuntimeError(f"an input of {self.name} was replaced; use a new warehouse")
             if number == position["batch"]:
                 self.apply(batch, draft)
                 position["batch"] += 1

@@ -65,7 +65,8 @@ class LiveScorecard(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         tick_state, post_state, ahead = (f"{self.name}_{of}" for of in ("ticks", "posts", "ahead"))
-        frame, bucket = self.settings.frame_rows, bucket_number(TIME, self.settings.sentiment_bucket)
+        frame = self.settings.frame_rows
+        bucket = bucket_number(TIME, self.settings.sentiment_bucket)
         slotted = batch.withColumn("slot", F.when(F.col(FEED) != PRICE_FEED, bucket))
         trimmed = newest_per_key(slotted, max(2, frame), (FEED, ASSET, "slot")).drop("slot")
         new_ticks, new_posts = split_feeds(materialize(trimmed))
@@ -79,7 +80,8 @@ class LiveScorecard(StreamJob):
         def those(posts: DataFrame, condition: Column) -> DataFrame:
             return posts.join(last_buckets, ASSET, "left").where(condition).select(posts.columns)
 
-        waiting = draft.read(ahead, _dates_ahead(draft, ahead, old_ticks, new_ticks), like=new_posts)
+        dates = _dates_ahead(draft, ahead, old_ticks, new_ticks)
+        waiting = draft.read(ahead, dates, like=new_posts)
         reached = those(draft.plus(post_state, stack(new_posts, waiting)), is_reached)
         draft.write(
             {

@@ -91,7 +91,9 @@ class MoodWindows(StreamJob):
         )
 
 
-def read_moods(release: Release, settings: Settings = DEFAULTS, dates: list | None = None) -> DataFrame:
+def read_moods(
+    release: Release, settings: Settings = DEFAULTS, dates: list | None = None
+) -> DataFrame:
     """The posts, mean score and label of all windows, or of those that start on some dates."""
     return (
         release.read(MoodWindows.name, dates)
