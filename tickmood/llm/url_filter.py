@@ -13,7 +13,6 @@ from tickmood.functions.columns import ColumnOrName
 from tickmood.llm.components import union_find
 from tickmood.llm.steps import stored
 from tickmood.llm.texts import ascii_lower, whole_text
-from tickmood.operators.unions import stack
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
