@@ -1,5 +1,6 @@
 """MinHash bands and exact Jaccard similarity of the character shingles of lines."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -7,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tickmood.llm.arrays import SubstringHashes, flat_characters, scrambled
+from tickmood.llm.arrays import SubstringHashes, flat_characters, run_bounds, scrambled
 
 _EMPTY = np.uint64(2**64 - 1)
 _HALF = np.uint64(32)
@@ -51,19 +52,30 @@ class LineSimilarity:
         """
         sizes = bounds[1:] - bounds[:-1]
         roots = np.arange(len(sizes))
-        for probe in range(min(probes, len(sizes) - 1)):
-            rest, start = slice(probe + 1, len(sizes)), bounds[probe + 1]
+        for probe in self._hopeful(shingles, bounds, min(probes, len(sizes) - 1)):
+            rest = slice(probe + 1, None)
             if probe and (roots[rest] == roots[probe]).all():
                 break
-            own, others = shingles[bounds[probe] : start], shingles[start : bounds[-1]]
-            found = own.take(own.searchsorted(others), mode="clip") == others
-            shared = np.add.reduceat(found, bounds[rest] - start, dtype=np.int32)
+            shared = _found_in(shingles[bounds[probe] : bounds[probe + 1]], shingles, bounds[rest])
             similar = shared / (sizes[probe] + sizes[rest] - shared) >= self.threshold
             merged = np.zeros(len(sizes), bool)
             merged[roots[probe]] = merged[roots[rest][similar]] = True
             roots[merged[roots]] = merged.argmax()
         return roots
 
+    def _hopeful(self, shingles: np.ndarray, bounds: np.ndarray, probes: int) -> Iterable[int]:
+        """The probes, but for those that share too little even with all other sets together.
+
+        This settles lines that merely quote one passage in a single pass over them.
+        """
+        if probes <= 2:
+            return range(probes)
+        ordered = np.sort(shingles[bounds[0] : bounds[-1]])
+        repeated = np.append(ordered[1:][ordered[1:] == ordered[:-1]], _EMPTY)
+        bounds = bounds[: probes + 1]
+        shared = _found_in(repeated[run_bounds(repeated)[:-1]], shingles, bounds)
+        return np.flatnonzero(shared / np.diff(bounds) >= self.threshold).tolist()
+
     def _shingles(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hash of the shingle at each character of the joined lines, and the lines' bounds.
 
@@ -105,3 +117,10 @@ class LineSimilarity:
     def _multipliers(self) -> np.ndarray:
         drawn = np.random.default_rng(2).integers(2**64, size=(self.bands, self.rows), dtype="u8")
         return drawn | np.uint64(1)
+
+
+def _found_in(known: np.ndarray, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many shingles of each set between the bounds are among the sorted ``known`` ones."""
+    sought = shingles[bounds[0] : bounds[-1]]
+    found = known.take(known.searchsorted(sought), mode="clip") == sought
+    return np.add.reduceat(found, bounds[:-1] - bounds[0], dtype=np.int32)
