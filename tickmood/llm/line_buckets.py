@@ -36,17 +36,19 @@ def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFram
 
     Near copies share most bands, so buckets with the same members are given as one.
     """
-    routes = shuffle_partitions(documents.sparkSession) * _ROUTES_PER_PARTITION
+    partitions = shuffle_partitions(documents.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = (part for batch in batches for part in _signed_lines(batch["text"], similarity))
         for lines in gathered(signed, _BYTES_PER_SORT):
-            yield _routed(lines, routes)
+            yield _routed(lines, partitions * _ROUTES_PER_PARTITION)
 
     texts = ids_and_texts(documents).select("text")
     blocks = texts.mapInArrow(sign, "route long, salt long, block binary")
-    members = blocks.groupBy("route", "salt").applyInArrow(_members, "bucket long, tag long")
-    return members.distinct()
+    turn = F.pmod(F.col("route").bitwiseXOR(F.col("salt")), F.lit(partitions)).cast("int")
+    dealt = blocks.withColumn("turn", turn).repartitionById(partitions, "turn")
+    routes = dealt.groupBy("turn", "route", "salt")
+    return routes.applyInArrow(_members, "bucket long, tag long").distinct()
 
 
 def _signed_lines(texts: pa.Array, similarity: LineSimilarity) -> Iterator[np.ndarray]:
