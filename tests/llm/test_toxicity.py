@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_ROWS, documents, executed_plan, prose, tuples
 from tests.support import by_key, records
 from tickmood.llm.queries import toxicity_scores
 from tickmood.llm.tables import training_labels
-from tickmood.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tickmood.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 from tickmood.sources.tables import literal_table
 
 INSULTS = ("blorfhead", "snarglewit", "dümmling")
@@ -79,6 +79,15 @@ def test_the_model_does_not_depend_on_partitioning(training, model):
     assert (again.bias, again.weights.tolist()) == (model.bias, model.weights.tolist())
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    model.to_table(spark).write.parquet(f"{tmp_path}/model")
+    loaded = ToxicityModel.from_table(spark.read.parquet(f"{tmp_path}/model"))
+    given = documents(spark, [(1, "a blorfhead"), (2, "a blorfhead blorfhead"), (3, "a friend")])
+    scores = by_key(score_toxicity(given, loaded), "doc_id", "score")
+    assert scores == by_key(score_toxicity(given, model), "doc_id", "score")
+    assert scores[1] == scores[2] > 0.5 > scores[3]
+
+
 @pytest.mark.parametrize("marks", [[], [(4, 0)], [(3, 1), (4, 0)]])
 def test_without_toxic_words_nothing_is_toxic(spark, marks):
     given = documents(spark, ODD_ROWS)

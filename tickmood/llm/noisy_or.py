@@ -5,12 +5,14 @@ document is clean only if all its sentences are. The fit maximises the likelihoo
 with weights that are never negative and an L1 penalty that leaves most of them at zero.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
 from tickmood.llm.arrays import bounds_of, run_bounds
-from tickmood.llm.sentences import Sentences
+from tickmood.llm.sentences import FEATURE_BITS, Sentences
 
 LEAST_BIAS = -16.0
 
@@ -22,20 +24,62 @@ _PASSES = 4
 _STEPS_PER_PASS = 60
 _STEP_SIZE = 0.5
 
+_SENTENCE_BITS = 63 - FEATURE_BITS
+
+
+@dataclass(frozen=True)
+class FeatureIndex:
+    """Which sentences of some texts hold each feature.
+
+    The sentences with ``features[i]`` are ``holders[bounds[i]:bounds[i + 1]]``, and ``owners`` has
+    the number of each sentence's text.
+    """
+
+    features: np.ndarray
+    bounds: np.ndarray
+    holders: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, parts: Iterable[Sentences]) -> Self:
+        """Index consecutive parts of the texts, in one buffer of a number per use of a feature."""
+        packed, owners, texts = bytearray(), np.empty(0, np.int64), 0
+        for part in parts:
+            uses = np.sort(part.features << _SENTENCE_BITS | part.holders + len(owners))
+            packed += uses[run_bounds(uses)[:-1]].data
+            owners, texts = np.append(owners, part.owners + texts), texts + part.texts
+        if len(owners) >> _SENTENCE_BITS:
+            raise ValueError(f"{len(owners)} sentences are too many for one fit")
+        uses = np.frombuffer(packed, np.int64)
+        uses.sort()
+        holders = uses.astype(np.int32)
+        holders &= (1 << _SENTENCE_BITS) - 1
+        uses >>= _SENTENCE_BITS
+        bounds = run_bounds(uses)
+        return cls(uses[bounds[:-1]], bounds, holders, owners)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the values of its sentences."""
+        return np.add.reduceat(values.astype(np.float32)[self.holders], self.bounds[:-1])
+
+    def uses(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each use of a chosen feature: its sentence, and the feature's place among the chosen."""
+        counts = self.bounds[chosen + 1] - self.bounds[chosen]
+        columns = np.repeat(np.arange(len(chosen)), counts)
+        places = np.arange(len(columns)) + (self.bounds[chosen] - bounds_of(counts)[:-1])[columns]
+        return self.holders[places].astype(np.int64), columns
+
 
 def fit_noisy_or(
-    parts: Sequence[Sentences], toxic: np.ndarray, importance: np.ndarray
+    index: FeatureIndex, toxic: np.ndarray, importance: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """The bias, and the sorted features that have a weight with those weights.
 
-    ``toxic`` and ``importance`` describe the texts of all parts. Each pass checks the gradient of
-    every feature, and then takes steps in those that have a weight or would gain from one.
+    ``toxic`` and ``importance`` describe the indexed texts. Each pass checks the gradient of every
+    feature, and then takes steps in those that have a weight or would gain from one.
     """
-    text_bounds = bounds_of([part.texts for part in parts])
-    owners = np.concatenate([part.owners + first for part, first in zip(parts, text_bounds)])
-    features, holders, bounds = _by_feature(parts)
-    clean_uses = np.add.reduceat((~toxic[owners]).astype(np.float32)[holders], bounds[:-1])
-    penalties = _PENALTY * np.sqrt(1 + clean_uses)
+    owners = index.owners
+    penalties = _PENALTY * np.sqrt(1 + index.totals(~toxic[owners]))
 
     def slopes(odds: np.ndarray) -> np.ndarray:
         """The derivative of the negative log-likelihood by each sentence's log-odds."""
@@ -44,14 +88,14 @@ def fit_noisy_or(
         by_total = importance * np.where(toxic, -1 / np.expm1(totals), 1)
         return by_total[owners] * -np.expm1(-hazards)
 
-    weights = np.zeros(len(features))
+    weights = np.zeros(len(index.features))
     bias = np.log(importance[toxic].sum() / (importance[owners].sum() + importance.sum()))
     for _ in range(_PASSES):
-        rows, columns = _uses(np.flatnonzero(weights), holders, bounds)
+        rows, columns = index.uses(np.flatnonzero(weights))
         odds = bias + np.bincount(rows, weights[weights > 0][columns], len(owners))
-        gains = -np.add.reduceat(slopes(odds).astype(np.float32)[holders], bounds[:-1])
+        gains = -index.totals(slopes(odds))
         moving = np.flatnonzero((weights > 0) | (gains > _ENTRY_GAIN * penalties))
-        rows, columns = _uses(moving, holders, bounds)
+        rows, columns = index.uses(moving)
         point = np.append(weights[moving], bias)
         floor = np.append(np.zeros(len(moving)), LEAST_BIAS)
         momentum, scale = np.zeros(len(point)), np.ones(len(point))
@@ -63,26 +107,4 @@ def fit_noisy_or(
             momentum = 0.8 * momentum + 0.2 * gradient / scale
             point = np.maximum(point - _STEP_SIZE * momentum, floor)
         weights[moving], bias = point[:-1], point[-1]
-    return float(bias), features[weights > 0], weights[weights > 0]
-
-
-def _by_feature(parts: Sequence[Sentences]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct features, the sentences that hold one after another, and each one's bounds."""
-    sentence_bounds = bounds_of([len(part.owners) for part in parts])
-    entry_bounds = bounds_of([len(part.features) for part in parts])
-    entries = np.empty((entry_bounds[-1], 2), "<u4")
-    for part, first, start in zip(parts, sentence_bounds, entry_bounds):
-        pairs = np.column_stack([part.holders + first, part.features])
-        entries[start : start + len(pairs)] = pairs
-    entries.view("<u8").sort(axis=0)
-    holders, features = entries.T
-    bounds = run_bounds(features)
-    return features[bounds[:-1]], holders, bounds
-
-
-def _uses(chosen: np.ndarray, holders: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each use of a chosen feature: its sentence, and the feature's position among the chosen."""
-    counts = bounds[chosen + 1] - bounds[chosen]
-    columns = np.repeat(np.arange(len(chosen)), counts)
-    places = np.arange(len(columns)) + (bounds[chosen] - bounds_of(counts)[:-1])[columns]
-    return holders[places].astype(np.int64), columns
+    return float(bias), index.features[weights > 0], weights[weights > 0]

@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickmood.llm.arrays import SubstringHashes, flat_characters, run_bounds, scrambled
+from tickmood.llm.arrays import SubstringHashes, flat_characters, scrambled
+
+FEATURE_BITS = 40
 
 _STEM_LENGTHS = (4, 5)
 _OTHER, _WORD, _FULL_STOP, _SPACE, _BREAK = range(5)
@@ -19,7 +21,7 @@ class Sentences:
     """The sentences of so many ``texts``.
 
     Each has the number of its text in ``owners`` and its span there in ``starts`` and ``ends``.
-    ``holders`` and ``features`` list each sentence's number with each of its distinct features.
+    ``holders`` and ``features`` list each use of a feature: the sentence's number and the hash.
     """
 
     texts: int
@@ -30,13 +32,12 @@ class Sentences:
     features: np.ndarray
 
 
-def read_sentences(texts: pa.Array, screen: np.ndarray | None = None) -> Sentences:
+def read_sentences(texts: pa.Array) -> Sentences:
     """The sentences that have words, which are runs of letters and digits, in lower case.
 
     A sentence ends at a line break, an ideographic stop, or ``.``, ``!`` or ``?`` before white
-    space. Its features are 32-bit hashes of its words, of their beginnings, which carry over to
-    other inflections, and of its pairs of neighbouring words. A ``screen`` tells by their low bits
-    which features matter.
+    space. Its features are hashes of its words, of its pairs of neighbouring words, and of the
+    words' beginnings, which carry over to inflections that no labelled text has.
     """
     characters, bounds = flat_characters(pc.utf8_lower(texts))
     kinds = _character_kinds().take(characters)
@@ -57,15 +58,14 @@ def read_sentences(texts: pa.Array, screen: np.ndarray | None = None) -> Sentenc
         longer = np.flatnonzero(ends - starts > length)
         stems = hashes.between(starts[longer], starts[longer] + length)
         found.append((sentence_of[longer], stems))
-    entries = np.sort(np.concatenate([_entries(*part, screen) for part in found]))
-    entries = entries[run_bounds(entries)[:-1]]
+    holders, features = map(np.concatenate, zip(*found))
     return Sentences(
         texts=len(texts),
         owners=owners,
         starts=starts[firsts[:-1]] - bounds[owners],
         ends=ends[firsts[1:] - 1] - bounds[owners],
-        holders=(entries >> 32).astype(np.int32),
-        features=entries.astype(np.uint32),
+        holders=holders,
+        features=(features >> 64 - FEATURE_BITS).view(np.int64),
     )
 
 
@@ -85,12 +85,3 @@ def _word_spans(in_word: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np
     continues[1:-1] = in_word[:-1] & in_word[1:]
     continues[bounds] = False
     return np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:]) + 1
-
-
-def _entries(sentences: np.ndarray, hashes: np.ndarray, screen: np.ndarray | None) -> np.ndarray:
-    """Each sentence number in the high half of an integer, and its feature in the low half."""
-    features = (hashes >> np.uint64(32)).view(np.int64)
-    if screen is not None:
-        wanted = np.flatnonzero(screen.take(features & (len(screen) - 1)))
-        sentences, features = sentences[wanted], features[wanted]
-    return sentences << 32 | features

@@ -6,19 +6,21 @@ noise, and no amount of padding excuses an insult.
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
 from tickmood.llm.arrays import bounds_of, in_slices
-from tickmood.llm.noisy_or import LEAST_BIAS, fit_noisy_or
+from tickmood.llm.noisy_or import LEAST_BIAS, FeatureIndex, fit_noisy_or
 from tickmood.llm.sentences import Sentences, read_sentences
 from tickmood.llm.texts import for_python, ids_and_texts, whole_text
 from tickmood.operators.unions import stack
 from tickmood.scratch import materialize_measuring
+from tickmood.sources.tables import literal_table
 
 MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_BYTES = 20 << 20
@@ -27,7 +29,7 @@ THRESHOLD = 0.5
 _PARAMETERS = "bias double, features array<long>, weights array<double>"
 _VERDICT = "score double, offending array<struct<start: long, end: long, score: double>>"
 _SLICE_BYTES = 1 << 17
-_SCREEN_SIZE = 1 << 20
+_LOW_BITS = (1 << 18) - 1
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,17 @@ class ToxicityModel:
     features: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def from_table(cls, parameters: DataFrame) -> Self:
+        """The model in the one row of :meth:`to_table`; without a row, one that flags nothing."""
+        bias, features, weights = next(iter(parameters.collect()), (LEAST_BIAS, [], []))
+        return cls(bias, np.array(features, np.int64), np.array(weights, float))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be saved and applied to other corpora."""
+        row = self.bias, self.features.tolist(), self.weights.tolist()
+        return literal_table(spark, [row], _PARAMETERS)
+
     def verdict(self, text: ColumnOrName = "text", threshold: float = THRESHOLD) -> Column:
         """A struct of the text's ``score`` from 0 to 1 and its ``offending`` sentences.
 
@@ -48,18 +61,23 @@ class ToxicityModel:
 
         @F.arrow_udf(_VERDICT)
         def judge(texts: pa.Array) -> pa.Array:
-            screen = np.zeros(_SCREEN_SIZE, bool)
-            screen[self.features % _SCREEN_SIZE] = True
-            parts = (read_sentences(part, screen) for part in in_slices(texts, _SLICE_BYTES))
+            parts = map(read_sentences, in_slices(texts, _SLICE_BYTES))
             return pa.concat_arrays([self._judged(part, threshold) for part in parts])
 
         return judge(whole_text(text))
 
+    def _log_odds(self, read: Sentences) -> np.ndarray:
+        """Each sentence's log-odds. Most features have no weight, which their low bits tell."""
+        screen = np.zeros(_LOW_BITS + 1, bool)
+        screen[self.features & _LOW_BITS] = True
+        uses = np.flatnonzero(screen.take(read.features & _LOW_BITS))
+        uses = uses[np.isin(read.features[uses], self.features)]
+        holders, places = read.holders[uses], np.searchsorted(self.features, read.features[uses])
+        _, once = np.unique(holders * len(self.features) + places, return_index=True)
+        return self.bias + np.bincount(holders[once], self.weights[places[once]], len(read.owners))
+
     def _judged(self, read: Sentences, threshold: float) -> pa.Array:
-        known = np.isin(read.features, self.features)
-        weights = self.weights[np.searchsorted(self.features, read.features[known])]
-        odds = self.bias + np.bincount(read.holders[known], weights, len(read.owners))
-        hazards = np.logaddexp(0, odds)
+        hazards = np.logaddexp(0, self._log_odds(read))
         alone = -np.expm1(-hazards)
         scores = np.abs(np.expm1(-np.bincount(read.owners, hazards, read.texts)))
         worst = np.zeros(read.texts)
@@ -90,9 +108,7 @@ def train_toxicity(
     Without a toxic example that has words, the model finds nothing toxic.
     """
     examples = _sample(documents, labels, max_examples // 2, max_example_bytes // 2)
-    fitted = examples.groupBy().applyInArrow(_fit, _PARAMETERS).collect()
-    bias, features, weights = fitted[0] if fitted else (LEAST_BIAS, [], [])
-    return ToxicityModel(bias, np.array(features, np.uint32), np.array(weights, float))
+    return ToxicityModel.from_table(examples.groupBy().applyInArrow(_fit, _PARAMETERS))
 
 
 def score_toxicity(
@@ -137,8 +153,8 @@ def _fit(examples: pa.Table) -> pa.Table:
     label = examples["toxic"].to_numpy()
     importance = examples["total"].to_numpy() / np.bincount(label)[label]
     slices = (part for chunk in examples["text"].chunks for part in in_slices(chunk, _SLICE_BYTES))
-    parts = list(map(read_sentences, slices))
-    if not label.any() or not any(len(part.owners) for part in parts):
+    index = FeatureIndex.of(map(read_sentences, slices))
+    if not label.any() or not len(index.features):
         return pa.table({})
-    bias, features, weights = fit_noisy_or(parts, label == 1, importance / importance.min())
-    return pa.table({"bias": [bias], "features": [features.astype(np.int64)], "weights": [weights]})
+    bias, features, weights = fit_noisy_or(index, label == 1, importance / importance.min())
+    return pa.table({"bias": [bias], "features": [features], "weights": [weights]})
