@@ -7,7 +7,13 @@ import pyarrow.parquet as pq
 from tests.llm.corpus import tuples, with_clashing_columns
 from tickmood.llm.queries import URL_RULES, url_verdicts
 from tickmood.llm.tables import CORPUS_SCHEMAS
-from tickmood.llm.url_filter import RULE_SCHEMA, customary_redirects, declared_aliases, judge_urls
+from tickmood.llm.url_filter import (
+    RULE_SCHEMA,
+    customary_redirects,
+    declared_aliases,
+    drop_blocked_pages,
+    judge_urls,
+)
 from tickmood.sources.tables import literal_table
 
 JUDGED = "page_id", "host", "path", "rule", "verdict"
@@ -108,6 +114,18 @@ def test_customary_spellings_share_a_class_and_cannot_evade_a_block(spark):
     }
 
 
+def test_a_site_with_many_rules_and_a_hub_of_many_aliases_are_filtered(strained):
+    rules = [("big.test", f"/{n}/", "block") for n in range(0, 2000, 2)]
+    rules.append(("big.test", "/4/page", "allow"))
+    rows = [(n, f"http://big.test/{n}/page", None) for n in range(2000)]
+    rows += [(n, f"http://{n}.test/", canonical("http://big.test/0/")) for n in range(2000, 3000)]
+    given = pages(strained, rows)
+    table = literal_table(strained, rules, RULE_SCHEMA)
+    kept = drop_blocked_pages(given, table, declared_aliases(given))
+    assert kept.columns == given.columns
+    assert tuples(kept, "page_id") == {(n,): 1 for n in (4, *range(1, 2000, 2))}
+
+
 def test_only_real_tags_declare_aliases(spark):
     hidden = f"<!-- {canonical('/comment')} --><script>'{canonical('/script')}'</script>"
     others = '<link rel="icon" href="/canonical"><meta http-equiv="refresh" content="30">'

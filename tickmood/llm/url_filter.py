@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
+from tickmood.llm.bloom import without
 from tickmood.llm.components import union_find
 from tickmood.llm.steps import stored
-from tickmood.llm.texts import ascii_lower, whole_text
+from tickmood.llm.texts import ascii_lower, for_python, whole_text
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "host string, path string, verdict string"
@@ -35,7 +36,8 @@ _TRACKING = r"[?&](?:utm_\w+|gclid|fbclid)=[^&]*"
 def customary_redirects(pages: DataFrame) -> DataFrame:
     """A link from each page's ``url`` to its plain form, as ``target``, if the two differ.
 
-    These stand in where a crawl kept no redirects, and stop ``host:80`` from evading a rule.
+    Servers treat both as one page, so without these links ``host:80`` or ``user@host`` would evade
+    the rules for ``host``. A URL without a host gives none.
     """
     host, path = _host_and_path("url")
     query = F.regexp_replace(F.regexp_extract("url", _URL, 3), _TRACKING, "")
@@ -64,7 +66,7 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
             )
 
     found = declaring.select(whole_text("url").alias("url"), tags.alias("tags"))
-    resolved = found.mapInArrow(resolve, "url string, targets array<string>")
+    resolved = for_python(found).mapInArrow(resolve, "url string, targets array<string>")
     return resolved.select("url", F.explode("targets").alias("target"))
 
 
@@ -107,6 +109,14 @@ def judge_urls(
     )
 
 
+def drop_blocked_pages(
+    pages: DataFrame, rules: DataFrame, aliases: DataFrame, default: str = ALLOW
+) -> DataFrame:
+    """The pages, with all columns, but for the ids that :func:`judge_urls` blocks."""
+    judged = judge_urls(pages, rules, aliases, default)
+    return without(pages, judged.where(F.col("verdict") == BLOCK), "page_id")
+
+
 def _host_and_path(url: ColumnOrName) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(whole_text(url), _URL, part) for part in (1, 2))
     return ascii_lower(host).alias("host"), path.alias("path")
@@ -120,11 +130,20 @@ def _address(url: str) -> Column:
 
 
 def _with_ruling(urls: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """Add the ``ruling`` of the longest rule that fits ``host`` and ``path``, if any does."""
+    """Add the ``ruling`` of the longest rule that fits ``host`` and ``path``, if any does.
+
+    A URL is looked up once for each length of path among its domains' rules, so a site with very
+    many pages and very many rules does not pair them all.
+    """
     domains = [F.substring_index("host", ".", -labels) for labels in range(1, depth + 1)]
     domain = F.explode(F.array_distinct(F.array(domains))).alias("domain")
-    spread = urls.select("host", "path", domain)
-    fitting = spread.join(rules, "domain").where(F.startswith("path", "prefix"))
+    lengths = rules.select("domain", F.length("prefix").alias("prefix_length")).distinct()
+    fitting = (
+        urls.select("host", "path", domain)
+        .join(lengths, "domain")
+        .withColumn("prefix", F.left("path", "prefix_length"))
+        .join(rules, ["domain", "prefix"])
+    )
     rule = F.concat("domain", "prefix")
     ruling = F.struct(
         F.length(rule).alias("length"),
