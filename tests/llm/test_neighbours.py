@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import tuples, with_clashing_columns
 from tests.support import by_key
-from tickmood.llm.neighbours import build_index, search_index
+from tickmood.llm.neighbours import build_index, measure_recall, search_index
 from tickmood.llm.proximity_graph import robust_prune
 from tickmood.llm.queries import nearest_neighbours
 from tickmood.sources.tables import literal_table
@@ -58,6 +58,14 @@ def test_shards_and_blocks_keep_recall_high_and_index_every_row(strained, shape)
     assert recall(result, vectors) >= 0.95
 
 
+def test_measured_recall_is_that_of_brute_force_and_shows_a_narrow_beam(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(1000, 48)).tolist()))
+    given = embeddings(spark, vectors.items())
+    index, queries = build_index(given, degree=4), given.where("vec_id % 20 = 0")
+    expected = recall(search_index(index, queries, 20, width=21), vectors)
+    assert measure_recall(index, queries, 20, width=21) == expected < 0.9
+
+
 def test_pruning_prefers_edges_in_new_directions():
     points = np.array([[0, 0], [1, 0], [1.1, 0], [0, 3], [0.6, -1.9]], np.float32)
     owner, candidates = np.array([0]), np.array([[2, 3, -1, 1, 4]])

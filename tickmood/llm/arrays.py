@@ -78,6 +78,16 @@ def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), bounds_of(lengths)
 
 
+def cut_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+    """Consecutive values as lists of the given lengths."""
+    return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
+
+
+def row_lists(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as a list."""
+    return cut_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
 def flat_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts one after another, and the bounds of each text in them."""
     wide = str(flat_bytes(texts)[0], "utf-8").encode("utf-32-le")

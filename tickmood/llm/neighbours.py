@@ -1,19 +1,21 @@
 """Approximate nearest neighbours by inner product, from a robust-pruned graph per shard."""
 
 import math
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmood.llm.arrays import bounds_of, flat_lists
+from tickmood.llm.arrays import cut_lists, flat_lists, row_lists
 from tickmood.llm.proximity_graph import beam_search, build_graph
 from tickmood.llm.steps import stored
 from tickmood.settings import shuffle_partitions
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 8192
+BEAM_WIDTH = 128
 
 INDEX_SCHEMA = (
     "dimensions int, shard int, node long, vec_ids array<long>, "
@@ -54,9 +56,9 @@ def build_index(
                 "dimensions": rows["dimensions"][: len(distinct)],
                 "shard": rows["shard"][: len(distinct)],
                 "node": np.arange(len(distinct)),
-                "vec_ids": _lists(ids, np.bincount(node_of)),
-                "embedding": _lists(distinct.ravel(), np.full(*distinct.shape)),
-                "edges": _lists(edges[edges >= 0], (edges >= 0).sum(axis=1)),
+                "vec_ids": cut_lists(ids, np.bincount(node_of)),
+                "embedding": row_lists(distinct),
+                "edges": cut_lists(edges[edges >= 0], (edges >= 0).sum(axis=1)),
             }
         )
 
@@ -72,20 +74,21 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    width: int = 128,
+    width: int | None = BEAM_WIDTH,
     exclude_self: bool = True,
     block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Queries are rows like those of :func:`build_index`, under the same rules. Each block of them
-    searches each shard with a beam of ``width``. What the beam holds is scored exactly, in double
-    precision on the original vectors, and ties go to the smaller id. With ``exclude_self``, the row
-    that has a query's id is no candidate for it.
+    Queries are rows like those of :func:`build_index`, under the same rules; those that share an
+    id share one ranking. Each block of them searches each shard with a beam of ``width``, or by
+    brute force if that is None. What the beam holds is scored exactly, in double precision on the
+    original vectors, and ties go to the smaller id. With ``exclude_self``, the row that has a
+    query's id is no candidate for it.
     """
 
     def search(nodes: pa.Table, asked: pa.Table) -> pa.Table:
-        found = _search_shard(nodes.sort_by("node"), asked, k, max(width, k + 1), exclude_self)
+        found = _search_shard(nodes.sort_by("node"), asked, k, width, exclude_self)
         return pa.Table.from_pylist(found, _FOUND)
 
     usable = _usable(queries).distinct()
@@ -105,6 +108,15 @@ def search_index(
     )
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, width: int = BEAM_WIDTH
+) -> float | None:
+    """The share of the queries' true ``k`` nearest that a beam finds; None if they have none."""
+    found = search_index(index, queries, k, width).withColumn("is_found", F.lit(True))
+    true = search_index(index, queries, k, width=None).join(found, ["query_id", "vec_id"], "left")
+    return true.agg(F.try_divide(F.count("is_found"), F.count("*"))).first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
@@ -131,8 +143,12 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return values.astype(np.float64).reshape(len(rows), -1)
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
+def _padded_edges(nodes: pa.Table) -> np.ndarray:
+    targets, bounds = flat_lists(nodes["edges"].combine_chunks())
+    degrees = np.diff(bounds)
+    edges = np.full((len(nodes), degrees.max()), -1, np.int32)
+    edges[np.arange(degrees.max()) < degrees[:, None]] = targets
+    return edges
 
 
 def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -155,16 +171,16 @@ def _longest_first(vectors: np.ndarray) -> np.ndarray:
 
 
 def _search_shard(
-    nodes: pa.Table, asked: pa.Table, k: int, width: int, exclude_self: bool
+    nodes: pa.Table, asked: pa.Table, k: int, width: int | None, exclude_self: bool
 ) -> list[dict]:
     if not len(nodes) or not len(asked):
         return []
     vectors, queries = _matrix(nodes), _matrix(asked)
-    targets, edge_bounds = flat_lists(nodes["edges"].combine_chunks())
-    degrees = np.diff(edge_bounds)
-    edges = np.full((len(nodes), degrees.max()), -1, np.int32)
-    edges[np.arange(degrees.max()) < degrees[:, None]] = targets
-    beams = beam_search(_scaled(vectors), edges, _scaled(queries, axis=1), width)
+    if width is None:
+        beams = repeat(np.arange(len(nodes)))
+    else:
+        directions = _scaled(queries, axis=1)
+        beams = beam_search(_scaled(vectors), _padded_edges(nodes), directions, max(width, k + 1))
     all_ids, id_bounds = flat_lists(nodes["vec_ids"].combine_chunks())
     # Ties go to the smaller id, so a node's later ids can never be among the nearest.
     eligible = np.minimum(np.diff(id_bounds), k + 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmood.functions.columns import ColumnOrName
-from tickmood.llm.arrays import bounds_of, in_slices
+from tickmood.llm.arrays import cut_lists, in_slices
 from tickmood.llm.noisy_or import LEAST_BIAS, FeatureIndex, fit_noisy_or
 from tickmood.llm.sentences import Sentences, read_sentences
 from tickmood.llm.texts import for_python, ids_and_texts, whole_text
@@ -87,8 +87,7 @@ class ToxicityModel:
         spans = pa.StructArray.from_arrays(
             [read.starts[named], read.ends[named], alone[named]], ["start", "end", "score"]
         )
-        offsets = bounds_of(np.bincount(read.owners[named], minlength=read.texts))
-        offending = pa.ListArray.from_arrays(offsets.astype(np.int32), spans)
+        offending = cut_lists(spans, np.bincount(read.owners[named], minlength=read.texts))
         return pa.StructArray.from_arrays([pa.array(scores), offending], ["score", "offending"])
 
 
