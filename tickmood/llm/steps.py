@@ -1,6 +1,8 @@
 """Storing the result of a step, so that later steps neither repeat it nor depend on an executor."""
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tickmood.scratch import materialize
 from tickmood.session import session_setting
@@ -8,11 +10,12 @@ from tickmood.session import session_setting
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """The rows, read back from the shared scratch folder.
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """A block whose writes free their shuffle files at once, not at a later garbage collection."""
+    return session_setting(spark, _RELEASE_SHUFFLES, True)
 
-    Spark is told to release the shuffle files behind them at once. It would otherwise keep those
-    of all steps until the next full garbage collection.
-    """
-    with session_setting(rows.sparkSession, _RELEASE_SHUFFLES, True):
+
+def stored(rows: DataFrame) -> DataFrame:
+    """The rows, read back from the shared scratch folder."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
