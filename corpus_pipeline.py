@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
-All but the last return the columns that they were given. The operators' docstrings say what
-becomes of null, empty and repeated rows.
+All but the last return the columns that they were given, whatever their names. Every text is read
+whole, and no documents give no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +15,31 @@ from tickmood.llm.line_dedup import drop_repeated_lines
 from tickmood.llm.packing import pack_documents
 from tickmood.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS
 from tickmood.llm.simhash import drop_near_copies
-from tickmood.llm.steps import stored
+from tickmood.llm.steps import releasing_shuffles
 from tickmood.llm.tables import read_corpus_table, training_labels
 from tickmood.llm.toxicity import drop_toxic, train_toxicity
 from tickmood.llm.vocabulary import tokenizer_file
+from tickmood.session import open_session
 from tickmood.sources.tables import on_all_cores
+from tickmood.sources.warehouse import Warehouse, Write
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the folder's labels, and drop the documents that are likely toxic."""
+    """Learn toxicity from the folder's labels, and drop the documents that are likely toxic.
+
+    Each row is judged by its text alone. Null and empty texts stay, and so does everything if no
+    document is labelled toxic.
+    """
     return drop_toxic(on_all_cores(docs), train_toxicity(docs, training_labels(spark, sf_dir)))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of similar lines, and drop the documents that this leaves blank.
+    """Keep the first of each class of similar lines, and drop the documents that this leaves blank.
 
-    ``n_chars`` is counted anew where the text changes.
+    ``n_chars`` is counted anew where the text changes. Texts that were null or blank before stay,
+    rows without an id come last, and repeated rows share one result.
     """
+    # The other columns travel in a struct, where the operator's own cannot replace any.
     others = F.struct("*").withField("text", F.lit("")).alias("given")
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", others))
     is_changed = F.col("removed_lines") > 0
@@ -41,12 +52,20 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near SimHash fingerprints."""
+    """Keep the document with the least id of each class of near SimHash fingerprints.
+
+    Null, empty and blank texts are one class. Rows without an id stay, and rows that share an id
+    stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences: one row per piece, with its token ids and their CRC."""
+    """Lay the documents out in sequences: one row per piece, with its token ids and their CRC.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is a piece
+    of only the closing token.
+    """
     pieces = pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -59,9 +78,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents; each result is written and read back."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents; each result is written and read back.
+
+    The results are tables of the warehouse ``target``, named after their stages. If it holds a run
+    on the same folder that stopped, this one goes on after the last finished stage.
+    """
+    warehouse = Warehouse.at(spark, target)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with releasing_shuffles(spark), warehouse.drafting() as draft:
+            if draft.progress.setdefault("corpus", sf_dir) != sf_dir:
+                raise ValueError(f"{target} holds the results for {draft.progress['corpus']}")
+            if not draft.has(name):
+                draft.write({name: Write(stage(spark, docs, sf_dir))})
+        docs = warehouse.read(name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as the command line says."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and their labels")
+    parser.add_argument("--warehouse", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+    run(open_session(), options.data, options.warehouse)
+
+
+if __name__ == "__main__":
+    main()
