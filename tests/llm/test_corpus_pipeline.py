@@ -1,6 +1,7 @@
 """The stages from raw documents to packed sequences."""
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
@@ -8,6 +9,7 @@ from tests.support import by_key, records
 from tickmood.llm.steps import stored
 from tickmood.llm.tables import CORPUS_SCHEMAS, read_corpus_table
 from tickmood.sources.tables import literal_table
+from tickmood.sources.warehouse import Warehouse
 
 
 def results_of_stages(spark, docs, folder):
@@ -50,6 +52,26 @@ def test_odd_rows_pass_and_each_stage_drops_its_own_case(spark, tmp_path):
     assert lost == [{n for n, _ in rude}, {21}, {2, 3, 22}, set()]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def drop_the_first(spark, docs, folder):
+        return docs.orderBy("doc_id").offset(1)
+
+    def stop(spark, docs, folder):
+        raise InterruptedError
+
+    folder = corpus_folder(spark, tmp_path, documents=[(n, "a", "en", "web", 1) for n in range(3)])
+    target = f"{tmp_path}/results"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", drop_the_first), ("two", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, target)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", stop), ("two", drop_the_first)])
+    corpus_pipeline.main(["--data", folder, "--warehouse", target])
+    assert tuples(Warehouse(spark, target).read("two"), "doc_id") == {(2,): 1}
+    other = corpus_folder(spark, tmp_path / "other", documents=[])
+    with pytest.raises(ValueError, match="holds the results"):
+        corpus_pipeline.run(spark, other, target)
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     folder = corpus_folder(spark, tmp_path, documents=[], labels=[])
     assert not tuples(corpus_pipeline.run(spark, folder), "doc_id", "sequence_id")
