@@ -76,7 +76,7 @@ class Series:
     ) -> Series:
         """Choose cuts for frames that reach ``before`` and ``after`` rows.
 
-        This scans the key and order columns now, once.
+        This scans the key and order columns now, once, unless all rows are too few to be cut.
         """
         whole = cls(keys, order)
         return replace(whole, cuts=whole._choose_cuts(rows, before, after))
@@ -187,9 +187,11 @@ class Series:
         Sampled positions are real rows, so the stretch that starts ``before`` samples ahead of a
         cut is certain to hold the ``before`` rows that precede it.
         """
-        spark, reach = rows.sparkSession, before + after
+        spark, reach, size = rows.sparkSession, before + after, _estimated_rows(rows)
+        if size <= min_split_rows(spark):
+            return None
         segments = min(MAX_SEGMENTS, _SEGMENTS_PER_PARTITION * shuffle_partitions(spark))
-        share = _estimated_rows(rows) // segments
+        share = size // segments
         target = max(1, share, min_split_rows(spark) // _SEGMENTS_PER_PARTITION)
         wanted = max(_MIN_SAMPLES_PER_SEGMENT, _ROWS_PER_COPIED_ROW * reach)
         stride = max(min(wanted, target), reach + 1)
