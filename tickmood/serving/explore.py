@@ -68,7 +68,7 @@ def busiest_asset(ticks: DataFrame) -> str | None:
 
 
 def price_history(ticks: DataFrame, asset: str | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """One asset's whole series of prices and volatility, numbered from its oldest tick."""
+    """One asset's whole series of prices and volatility, in order and numbered from the oldest."""
     chosen = query(
         ticks.sparkSession,
         "SELECT * FROM {ticks} WHERE asset_ticker = :asset AND fact_timestamp IS NOT NULL",
@@ -81,6 +81,7 @@ def price_history(ticks: DataFrame, asset: str | None, settings: Settings = DEFA
         series.running(measured, {"position": count_of()})
         .select("position", SEQ, TIME, ASSET, *VOLATILITY_NAMES)
         .withColumnsRenamed(VOLATILITY_NAMES)
+        .orderBy("position")
     )
 
 
