@@ -32,6 +32,10 @@ class Settings:
 
     # Streams set a row aside if its event time and its landing time differ by more than this.
     clock_tolerance: timedelta = timedelta(minutes=5)
+    # How far a stream of both feeds lets one fall behind. Beyond that it goes on with the other,
+    # and sets the overtaken rows aside when they come.
+    max_feed_lag: timedelta = timedelta.max
+
     gate_interval: timedelta = timedelta(minutes=5)
     mood_window: timedelta = timedelta(minutes=5)
     reaction_span: timedelta = timedelta(minutes=1)

@@ -94,7 +94,8 @@ class HoldingJob(StreamJob):
 
     def _step(self, draft: Draft) -> bool:
         """Advance towards the slower feed's last landing, and tell whether that is still ahead."""
-        known, target = self._known(draft), min(self._last_landings(draft))
+        known, lasts = self._known(draft), self._last_landings(draft)
+        target = max(lasts) - min(max(lasts) - min(lasts), self.settings.max_feed_lag)
         until, rows = target, 0
         for parcel in (parcel for parcel in self._parcels(draft) if parcel.last_landing > known):
             rows += parcel.rows
