@@ -11,12 +11,12 @@ from typing import Self
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmood.models.staging import read_post_texts, valid_score
+from tickmood.models.staging import read_posts, valid_score
 from tickmood.schemas import ASSET, SENTIMENT_MODEL, SEQ, TEXT, TIME
-from tickmood.sources.tables import read_table
+from tickmood.sources.tables import on_all_cores, read_table
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 
@@ -60,9 +60,12 @@ class Classifier:
                 codes, distinct = pd.factorize(texts.fillna(""))
                 yield pd.Series(_score_texts(list(distinct), tokenizer, model)[codes])
 
-        return posts.select(
-            SEQ, ASSET, TIME, valid_score().alias("given_score"), score(TEXT).alias("model_score")
-        )
+        return _with_scores(posts, score(TEXT))
+
+
+def _with_scores(posts: DataFrame, model_score: Column) -> DataFrame:
+    given = valid_score().alias("given_score")
+    return posts.select(SEQ, ASSET, TIME, given, model_score.alias("model_score"))
 
 
 def _load(weights: bytes, definition: bytes, window_tokens: int):
@@ -112,5 +115,11 @@ def _expected_scores(windows: list, model) -> np.ndarray:
 def score_posts_with_language_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Every post's given score, and its score under a fine-tuned transformer."""
-    return Classifier.load(spark, data_dir, model_dir).score(read_post_texts(spark, data_dir))
+    """Every post's given score, and its score under a fine-tuned transformer.
+
+    A missing model is an error, unless there is no post to score.
+    """
+    posts = read_posts(spark, data_dir)
+    if posts.isEmpty():
+        return _with_scores(posts, F.lit(None).cast("double"))
+    return Classifier.load(spark, data_dir, model_dir).score(on_all_cores(posts))
