@@ -2,7 +2,6 @@
 
 from collections import Counter
 from hashlib import sha256
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,7 +12,7 @@ from tests.llm.corpus import ODD_ROWS, documents, packed, prose, tuples
 from tickmood.llm import vocabulary
 from tickmood.llm.bpe import concatenate, decoded, encode_texts
 from tickmood.llm.queries import bpe_round_trip
-from tickmood.llm.vocabulary import ByteBpe, token_spellings, tokenizer_file
+from tickmood.llm.vocabulary import shared_encoder, tokenizer_file
 from tickmood.sources.tables import literal_table
 
 FRAGMENTS = [*" \n\t.,'!as0é🙂  ", "'ll", "the", " of", "<|endoftext|>", "<|endoftext", "|>"]
@@ -22,8 +21,8 @@ TRICKY_TEXTS = st.lists(RUNS | st.text(max_size=3), max_size=20).map("".join)
 
 
 @pytest.fixture(scope="module")
-def encoder():
-    return ByteBpe(Path(tokenizer_file()).read_bytes(), token_spellings(tokenizer_file()))
+def encoder(spark):
+    return shared_encoder(spark, tokenizer_file())()
 
 
 def test_the_sample_has_the_digests_of_the_library(spark, sample_dir, sample_texts, library_ids):
@@ -42,6 +41,18 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder, library_ids, text
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("abest éßΩя×\n.", max_size=40), max_size=8))
+def test_words_of_letters_are_merged_as_by_the_library(encoder, library_ids, texts):
+    expected = [packed(library_ids(text)) for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_no_character_is_wrongly_taken_for_a_letter(encoder, library_ids):
+    text = "".join("the{0}s  {0}{0}.\n\n{0}  ".format(chr(code)) for code in range(0x800))
+    assert encoder.encode(pa.array([text])).to_pylist() == [packed(library_ids(text))]
+
+
 def test_a_full_memo_is_emptied_without_harm(encoder, library_ids, monkeypatch):
     monkeypatch.setattr(vocabulary, "_MEMO_BYTES", 1000)
     for seed in (1, 2, 1):

@@ -8,6 +8,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 from pathlib import Path
 from typing import TypeVar
@@ -17,8 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tickmood.llm.arrays import SubstringHashes, bounds_of, cut_bytes, flat_bytes, in_slices
+from tickmood.llm.merges import MASKED_BYTES, Merges
 
 Built = TypeVar("Built")
 
@@ -29,6 +32,9 @@ _MEMO_BYTES = 24 << 20
 _SLOT_BITS = 21
 _WORDS_PER_STRING = 128
 _STRINGS_PER_CALL = 256
+# Latin, Greek and Cyrillic letters, which every version of Unicode knows as such.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-žΑ-ΡΣ-ώА-я]"
+_PLAIN_WORD = f"^ ?{_LETTER}{{1,32}}$"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -63,6 +69,7 @@ def is_plain_byte_bpe(path: str) -> bool:
     variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         "merges" in model
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(map(model.get, variations))
         and spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
@@ -83,13 +90,10 @@ def token_spellings(path: str) -> pa.Array:
     if not is_plain_byte_bpe(path):
         raise ValueError(f"{path} is not a byte-level BPE without normaliser and prefix space")
     spec = json.loads(Path(path).read_bytes())
-    # The file writes visible Latin-1 bytes as themselves, and the others as U+0100 onwards.
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    unmask = dict(enumerate(hidden, 256))
     spelled = {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
     for token, number in spec["model"]["vocab"].items():
         if number not in spelled:
-            spelled[number] = token.translate(unmask).encode("latin-1")
+            spelled[number] = token.translate(MASKED_BYTES).encode("latin-1")
     return pa.array([spelled.get(n, b"") for n in range(max(spelled) + 1)], pa.large_binary())
 
 
@@ -104,18 +108,22 @@ def spell_out(spellings: pa.Array, packed: pa.Array) -> pa.Array:
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], "ByteBpe"]:
     """A function that gives tasks the encoder of a byte-level BPE file."""
-    return once_per_worker(spark, ByteBpe, Path(path).read_bytes(), token_spellings(path))
+    definition, spellings = Path(path).read_bytes(), token_spellings(path)
+    merges = Merges(json.loads(definition)["model"])
+    return once_per_worker(spark, ByteBpe, definition, spellings, merges)
 
 
 class ByteBpe:
-    """Gives the ids that the ``tokenizers`` library gives, but asks it about each word only once.
+    """Gives the ids that the ``tokenizers`` library gives, but encodes each word only once.
 
     Texts are cut only where the byte-level split pattern always cuts, so each word has the same
-    ids alone as in its text. The memo of words is emptied when it outgrows a fixed size.
+    ids alone as in its text. Plain words of letters go straight to the merges; the library does
+    those that need more splitting. The memo of words is emptied when it outgrows a fixed size.
     """
 
-    def __init__(self, definition: bytes, spellings: pa.Array):
+    def __init__(self, definition: bytes, spellings: pa.Array, merges: Merges):
         self.spellings = spellings
+        self._merges = merges
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -157,11 +165,13 @@ class ByteBpe:
         slots = SubstringHashes(data).between(bounds[:-1], bounds[1:]) >> 64 - _SLOT_BITS
         places = self._places[slots]
         new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
-        if len(new):
-            places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
-            unknown = words.take(new)
-            self._ids = pa.concat_arrays([self._ids, self._ask(unknown).cast(pa.binary())])
-            self._words = pa.concat_arrays([self._words, unknown.cast(pa.binary())])
+        is_plain = np.array(pc.match_substring_regex(words.take(new).cast("string"), _PLAIN_WORD))
+        plain, others = new[is_plain], new[~is_plain]
+        learned = self._merges.encode(words.take(plain)), self._ask(words.take(others))
+        new = np.concatenate([plain, others])
+        places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, *(ids.cast("binary") for ids in learned)])
+        self._words = pa.concat_arrays([self._words, words.take(new).cast("binary")])
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> pa.Array:
@@ -186,15 +196,28 @@ def _is_visible(data: np.ndarray) -> np.ndarray:
     return (data > ord(" ")) & (data <= ord("~"))
 
 
+@cache
+def _letter_heads() -> np.ndarray:
+    """For every two bytes, whether a text that begins with them begins with a letter."""
+    heads = (pair.to_bytes(2).decode(errors="replace") for pair in range(1 << 16))
+    return np.fromiter(map(bool, map(re.compile(_LETTER).match, heads)), bool)
+
+
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Byte positions at which the split pattern cuts, whatever stands further away."""
-    letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
-    space = data == ord(" ")
+    heads = data.astype(np.uint16) << 8
+    heads[:-1] |= data[1:]
+    starts_letter = _letter_heads()[heads]
+    ends_letter = starts_letter & (data < 128)
+    ends_letter[1:] |= starts_letter[:-1] & (data[:-1] >= 128)
+    line_break = data == ord("\n")
+    blank, stop = line_break | (data == ord(" ")), (data == ord(".")) | (data == ord(","))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = _is_visible(data[:-1]) & (space[1:] | (data[1:] == ord("\n")))
-    cuts[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    cuts[:-2] |= space[:-1] & letter[1:]
-    # The letter after a text's last space belongs to the next text.
+    cuts[1:-1] = (_is_visible(data) | ends_letter)[:-1] & blank[1:]
+    cuts[1:-1] |= ends_letter[:-1] & stop[1:]
+    cuts[1:-1] |= line_break[:-1] & starts_letter[1:]
+    cuts[:-2] |= blank[:-1] & starts_letter[1:]
+    # The letter after a text's last blank belongs to the next text.
     cuts[text_bounds - 1] = False
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
