@@ -12,7 +12,6 @@ from tests.support import records
 from tickmood.llm.packing import BestFit, assemble_sequences, pack_documents, pack_pieces
 from tickmood.llm.queries import best_fit_packing
 from tickmood.llm.vocabulary import tokenizer_file
-from tickmood.settings import shuffle_partitions
 from tickmood.sources.tables import literal_table
 
 
@@ -62,16 +61,15 @@ def test_an_item_that_fits_nowhere_is_refused():
 def test_longer_pieces_go_first_and_other_columns_stay(spark):
     lengths = [(doc_id, 0, length, -1) for doc_id, length in enumerate([2, 5, 4, 7, 1, 3, 5])]
     given = literal_table(spark, lengths, "doc_id long, piece int, length long, offset long")
-    placed = pack_pieces(with_clashing_columns(given), capacity=10, shards=1)
+    placed = pack_pieces(with_clashing_columns(given), capacity=10)
     places = [(2, 4), (1, 0), (2, 0), (0, 0), (2, 6), (0, 7), (1, 5)]
-    step = shuffle_partitions(spark)
-    expected = {(n, step * bin, offset, "shard"): 1 for n, (bin, offset) in enumerate(places)}
+    expected = {(doc_id, *place, "shard"): 1 for doc_id, place in enumerate(places)}
     assert tuples(placed, "doc_id", "sequence_id", "offset", "shard") == expected
 
 
 def test_odd_and_long_documents_come_out_of_their_sequences_again(spark, library_ids):
     rows = [*ODD_ROWS, (20, " a" * 15), (21, " a" * 16), (22, prose(30_000, 1))]
-    placed = pack_documents(documents(spark, rows), tokenizer_file(), 16, 2, documents_per_shard=4)
+    placed = pack_documents(documents(spark, rows), tokenizer_file(), 16, 2, shard_pieces=4)
     found = Counter()
     for sequence in records(assemble_sequences(placed)):
         ids, starts = sequence["ids"], [4 * offset for offset in sequence["offsets"]]

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickmood.llm.bpe import encode_texts, id_count
+from tickmood.llm.steps import stored
 from tickmood.llm.texts import for_python
 from tickmood.llm.vocabulary import ID_BYTES
-from tickmood.settings import shuffle_partitions
+from tickmood.operators.unions import stack
 
-DOCUMENTS_PER_SHARD = 32_768
+SHARD_PIECES = 32_768
+
+_PLACE = ("sequence_id", "offset")
 
 
 def pack_documents(
@@ -25,18 +28,17 @@ def pack_documents(
     capacity: int,
     end_id: int,
     content: Callable[[Column], Column] = lambda ids: ids,
-    documents_per_shard: int = DOCUMENTS_PER_SHARD,
+    shard_pieces: int = SHARD_PIECES,
 ) -> DataFrame:
     """Encode, cut and pack: the columns of :func:`cut_pieces` and of :func:`pack_pieces`.
 
     Every document ends with ``end_id``, so a null or empty text is a piece of that one id.
-    ``content`` may turn a piece's packed ids into a smaller, named column before the shuffle.
+    ``content`` may turn a piece's packed ids into a smaller, named column before it is stored.
     """
-    shards = max(1, math.ceil(documents.count() / documents_per_shard))
     ended = F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids")
     pieces = cut_pieces(encode_texts(documents, tokenizer).select("doc_id", ended), capacity)
     carried = pieces.select("doc_id", "piece", "start", "length", content(F.col("ids")))
-    return pack_pieces(carried, capacity, shards)
+    return pack_pieces(carried, capacity, shard_pieces)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
@@ -63,22 +65,18 @@ def cut_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """The pieces with their ``sequence_id`` and ``offset``, which replace columns of those names.
 
-    Pieces are dealt to shards by ``doc_id`` and ``piece``. Each shard takes them from the longest
-    down, ties by those two columns, and puts each into the sequence with the least room that holds
-    its ``length``. A task keeps only the numbers of its open sequences, and a shard of some ten
-    thousand documents wastes hardly more than packing everything at once. Full pieces need no
-    partner and are spread over all partitions, so long documents cannot overload a shard.
+    A piece whose ``length`` is the capacity is a sequence of its own and is not shuffled. The rest
+    are dealt by ``doc_id`` and ``piece`` to shards of about ``shard_pieces``. Each shard takes them
+    from the longest down, ties by those two columns, and puts each into the sequence with the least
+    room that holds it. A task keeps only the numbers of its open sequences, and a shard of some ten
+    thousand pieces wastes hardly more than packing everything at once.
     """
-    spread = max(shards, shuffle_partitions(pieces.sparkSession))
-    choices = F.when(F.col("length") < capacity, shards).otherwise(spread)
-    keyed = for_python(pieces).select(
-        F.pmod(F.xxhash64("doc_id", "piece"), choices).alias("shard"),
-        "length",
-        F.struct("*").dropFields("sequence_id", "offset").alias("row"),
-    )
+    rows = stored(pieces.select("length", F.struct("*").dropFields(*_PLACE).alias("row")))
+    full, short = rows.where(F.col("length") == capacity), rows.where(F.col("length") != capacity)
+    shards = max(1, math.ceil(short.count() / shard_pieces))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = bins = None
@@ -88,16 +86,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
                 if shard != current:
                     current, bins = shard, BestFit(capacity)
                 number, offset = bins.place(length)
-                sequences.append(number * spread + shard)
+                sequences.append(number * shards + shard)
                 offsets.append(offset)
-            places = {"sequence_id": sequences, "offset": offsets}
-            yield pa.record_batch({"row": batch["row"], **places})
-
-    schema = keyed.select("row").schema.add("sequence_id", "long").add("offset", "long")
-    ordered = keyed.repartition("shard").sortWithinPartitions(
-        "shard", F.desc("length"), "row.doc_id", "row.piece"
+            yield pa.record_batch([batch["row"], sequences, offsets], ["row", *_PLACE])
+
+    # Negative numbers keep these apart from the sequences of the shards.
+    alone = full.select("row", -1 - F.monotonically_increasing_id(), F.lit(0).cast("long"))
+    alone = alone.toDF("row", *_PLACE)
+    shard = F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(shards))
+    ordered = (
+        for_python(short.withColumn("shard", shard))
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
     )
-    return ordered.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    return stack(alone, ordered.mapInArrow(pack, alone.schema)).select("row.*", *_PLACE)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
