@@ -11,6 +11,8 @@ from tickmood.llm.arrays import run_bounds
 _ENTRY_POINTS = 32
 _POINTS_PER_BATCH = 256
 _EXPANSIONS_PER_STEP = 4
+# An entry of a beam that sorts last, counts as expanded and stands for the point -1.
+_VACANT = np.iinfo(np.int64).max
 
 
 def build_graph(points: np.ndarray, degree: int, width: int, slack: float) -> np.ndarray:
@@ -48,36 +50,50 @@ def beam_search(
 
 
 def _walk(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
-    beam = np.full((len(queries), width), -1, np.int32)
-    scores = np.full(beam.shape, -np.inf, np.float32)
-    waiting = scores.copy()
-    # The extra column is what the padding points to.
-    seen = np.zeros((len(queries), len(points) + 1), np.uint16)
-    seen[:, -1] = 1
-    expansions = min(width, _EXPANSIONS_PER_STEP)
-    active = np.arange(len(queries))
-    reached = np.tile(np.arange(min(_ENTRY_POINTS, len(points)), dtype=np.int32), (len(queries), 1))
-    while len(active):
-        rows, slots = np.nonzero(seen[active[:, None], reached] == 0)
-        askers, fresh = active[rows], reached[rows, slots]
-        # Of several edges to one point, only that counts whose mark stays.
-        seen[askers, fresh] = slots + 1
-        counts = np.flatnonzero(seen[askers, fresh] == slots + 1)
-        rows, slots, askers, fresh = (values[counts] for values in (rows, slots, askers, fresh))
-        found = np.full(reached.shape, -np.inf, np.float32)
-        found[rows, slots] = np.einsum("ij,ij->i", points.take(fresh, 0), queries.take(askers, 0))
-        merged = np.hstack([scores[active], found])
-        best = np.argpartition(merged, -width, axis=1)[:, -width:]
-        best += np.arange(len(active))[:, None] * merged.shape[1]
-        scores[active] = merged.take(best)
-        beam[active] = np.hstack([beam[active], reached]).take(best)
-        waiting[active] = np.hstack([waiting[active], found]).take(best)
-        best = active[:, None], np.argpartition(waiting[active], -expansions)[:, -expansions:]
-        is_open = waiting[best] > -np.inf
-        waiting[best] = -np.inf
-        reached = np.where(is_open[..., None], edges[beam[best]], -1).reshape(len(active), -1)
-        active, reached = (values[is_open.any(axis=1)] for values in (active, reached))
-    return np.where(scores > -np.inf, beam, -1)
+    beams = np.full((len(queries), width), _VACANT)
+    # Each query has a stretch of marks, of which the first is what the padding points to.
+    stretch = len(points) + 1
+    seen = np.zeros(len(queries) * stretch, bool)
+    seen[::stretch] = True
+    askers, reached = np.arange(len(queries)), np.arange(min(_ENTRY_POINTS, len(points)))
+    while len(askers):
+        marks = (askers[:, None] * stretch + 1 + reached).ravel()
+        marks = np.sort(marks.compress(~seen.take(marks)))
+        seen[marks] = True
+        askers, fresh = np.divmod(marks[run_bounds(marks)[:-1]] - 1, stretch)
+        scores = np.einsum("ij,ij->i", points.take(fresh, 0), queries.take(askers, 0))
+        beams = _merged(beams, askers, _beam_entries(scores, fresh))
+        waiting = beams & 1 == 0
+        chosen = waiting & (waiting.cumsum(axis=1) <= _EXPANSIONS_PER_STEP)
+        askers, reached = np.flatnonzero(chosen) // width, edges[_points_in(beams[chosen])]
+        beams |= chosen
+    return _points_in(beams)
+
+
+def _beam_entries(scores: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Integers that sort from the best score down. Expanding a point sets its lowest bit."""
+    bits = np.negative(scores, dtype=np.float32).view(np.int32)
+    # The bits of negative floats sort the wrong way round.
+    ranks = np.where(bits < 0, bits ^ 0x7FFFFFFF, bits)
+    return ranks.astype(np.int64) << 32 | points << 1
+
+
+def _points_in(entries: np.ndarray) -> np.ndarray:
+    return entries.astype(np.int32) >> 1
+
+
+def _merged(beams: np.ndarray, askers: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """The sorted beams with the best of their own entries and of those offered to them."""
+    better = np.flatnonzero(entries < beams[askers, -1])
+    columns = _places_in_runs(askers[better])
+    offers = np.full((len(beams), columns.max(initial=0) + 1), _VACANT)
+    offers[askers[better], columns] = entries[better]
+    return np.sort(np.hstack([beams, offers]))[:, : beams.shape[1]]
+
+
+def _places_in_runs(keys: np.ndarray) -> np.ndarray:
+    bounds = run_bounds(keys)
+    return np.arange(len(keys)) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
 def robust_prune(
@@ -118,9 +134,7 @@ def _link_back(
     order = np.argsort(edges[new[rows], slots], kind="stable")
     targets, owners = new[rows[order]], edges[new[rows], slots][order]
     while len(owners):
-        bounds = run_bounds(owners)
-        turn = np.arange(len(owners)) - np.repeat(bounds[:-1], np.diff(bounds))
-        slots = (edges[owners] >= 0).sum(axis=1) + turn
+        slots = (edges[owners] >= 0).sum(axis=1) + _places_in_runs(owners)
         fits = slots < edges.shape[1]
         edges[owners[fits], slots[fits]] = targets[fits]
         owners, targets = owners[~fits], targets[~fits]
