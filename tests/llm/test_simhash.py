@@ -5,12 +5,16 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, prose, tuples
+from tickmood.llm.pivots import Pivots, near_fingerprints
 from tickmood.llm.queries import simhash_near_dedup
-from tickmood.llm.simhash import drop_near_copies, near_fingerprints, simhash_classes
+from tickmood.llm.simhash import drop_near_copies, simhash_classes
 from tickmood.sources.tables import literal_table
 
 
@@ -48,11 +52,24 @@ def test_no_link_is_lost_or_invented_in_crowds(strained, max_distance, cell_size
         flips = chance.sample(range(64), chance.randint(1, 4))
         values.append(chance.choice(values[:40]) ^ sum(1 << bit for bit in flips))
     prints = {signed(value): value for value in values}
-    given = literal_table(strained, [*zip(map(signed, values))], "fingerprint long")
-    links = tuples(near_fingerprints(given, max_distance, cell_size), "*")
+    table = literal_table(strained, [*zip(map(signed, values))], "fingerprint long")
+    links = tuples(near_fingerprints(table, max_distance, cell_size), "*")
     assert least_reachable(prints, links) == plain_classes(prints, max_distance)
 
 
+@given(st.integers(0, 2**64 - 1), st.sets(st.integers(0, 63), max_size=4))
+def test_near_fingerprints_share_a_cell_and_have_near_tables(value, flips):
+    pair = np.array([signed(value), signed(value ^ sum(1 << bit for bit in flips))])
+    pivots = Pivots(max_distance=len(flips))
+    assert np.equal(*pivots.cells(pair)).any()
+    assert np.abs(np.subtract(*pivots.tables(pair))).max() <= len(flips)
+
+
+def test_unrelated_fingerprints_hardly_ever_share_a_cell():
+    cells = Pivots(2).cells(np.random.default_rng(1).integers(-(2**63), 2**63, 50_000))
+    assert cells.size - len(np.unique(cells)) < 50
+
+
 def test_odd_rows_have_their_stated_classes(spark):
     long = prose(70_000, 1)
     rows = [*ODD_ROWS, (None, "ONE"), (20, long), (21, long + " more")]

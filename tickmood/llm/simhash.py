@@ -1,36 +1,24 @@
-"""Near duplicates by SimHash, compared through their distances to reference fingerprints.
+"""Near duplicates by SimHash: similar texts get fingerprints that differ in few bits."""
 
-A fingerprint's *pivot table* lists its Hamming distance to each reference. By the triangle
-inequality, two fingerprints are at least as far apart as their tables differ in any coordinate.
-
-The table also tells which fingerprints need to meet at all. The 64 bits are cut into two more
-parts than bits may differ, so two linked fingerprints agree on two whole parts. For each two parts
-there is a family of references that are zero elsewhere. Such fingerprints have the same distances
-to that family, once their distance to zero is subtracted, and these name their *cell*.
-"""
-
-import random
 from collections.abc import Iterator
-from itertools import combinations, count, islice, repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tickmood.llm.arrays import whole_groups
-from tickmood.llm.bloom import BloomFilter, without
-from tickmood.llm.components import star_links, union_find, unite
+from tickmood.llm.bloom import without
+from tickmood.llm.components import union_find
+from tickmood.llm.pivots import CELL_SIZE, near_fingerprints
 from tickmood.llm.steps import stored
 from tickmood.llm.texts import ids_and_texts
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
-CELL_SIZE = 2048
 
 _SEED = 42
-_PIVOTS_PER_FAMILY = 16
 _HASHES_PER_VOTE = 65_535
 
 
@@ -45,9 +33,7 @@ def simhash_classes(
     Fingerprints are linked if at most ``max_distance`` bits differ (0 to 4), and no link is missed.
     ``component_id`` is the least id that a document reaches, its own included; it is null only if
     none of them has an id. Texts without words have the fingerprint zero and link like any other.
-
-    Equal fingerprints are compared as one. A cell of more than ``cell_size`` distinct ones is
-    replaced by small cells that lose no link, so the work stays linear in a crowd of near copies.
+    ``cell_size`` is that of :func:`near_fingerprints`, and affects only the balance of the work.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be between 0 and 4")
@@ -72,7 +58,10 @@ def simhash_classes(
 def drop_near_copies(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The documents, with all columns, that have the least id of their class or no id."""
+    """The documents, with all columns, that have the least id of their class or no id.
+
+    Rows that share an id count as one document: they all stay or all go.
+    """
     classes = simhash_classes(documents, shingle_words, max_distance)
     return without(documents, classes.where("doc_id <> component_id"), "doc_id")
 
@@ -91,79 +80,3 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
         bits = np.unpackbits(part.view(np.uint8)).reshape(-1, 64)
         lead += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(part)
     return int(np.packbits(lead > 0).view("<i8")[0])
-
-
-def near_fingerprints(
-    prints: DataFrame, max_distance: int, cell_size: int = CELL_SIZE
-) -> DataFrame:
-    """Pairs of values of ``fingerprint`` that connect the same classes as all near pairs do."""
-    families = _pivot_families(max_distance)
-    pivots = np.array([0, *(pivot for family in families for pivot in family)]).view(np.uint64)
-    cells = F.array([_cell(number, family) for number, family in enumerate(families)])
-    distinct = stored(prints.select("fingerprint").distinct())
-    placed = distinct.select("fingerprint", F.explode(cells).alias("cell"))
-    shared = stored(placed.groupBy("cell").count().where("count > 1"))
-    members = BloomFilter.of_keys(shared, "cell").possible(placed, "cell").join(shared, "cell")
-    meeting_places = F.when(F.col("count") > cell_size, _midpoints(max_distance))
-    dealt = members.select(
-        "fingerprint", F.explode(meeting_places.otherwise(F.array("cell"))).alias("cell")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in whole_groups(batches, "cell"):
-            yield _links_in_cells(rows, pivots, max_distance)
-
-    ordered = dealt.repartition("cell").distinct()
-    ordered = ordered.sortWithinPartitions("cell", F.bit_count("fingerprint"), "fingerprint")
-    return stored(ordered.mapInArrow(compare, "node long, root long"))
-
-
-def _pivot_families(max_distance: int) -> list[list[int]]:
-    parts = max_distance + 2
-    chance = random.Random(_SEED)
-
-    def pivot(within: tuple[int, int]) -> int:
-        bits = sum(chance.getrandbits(1) << bit for bit in range(64) if bit % parts in within)
-        return _signed(bits)
-
-    pairs = combinations(range(parts), 2)
-    return [[pivot(within) for _ in range(_PIVOTS_PER_FAMILY)] for within in pairs]
-
-
-def _cell(number: int, family: list[int]) -> Column:
-    offsets = (f"bit_count(fingerprint ^ {pivot}L) - bit_count(fingerprint)" for pivot in family)
-    return F.xxhash64(F.lit(number), *map(F.expr, offsets))
-
-
-def _midpoints(max_distance: int) -> Column:
-    """Every value within half the distance: linked fingerprints share one, and few others do."""
-    flips = [
-        _signed(sum(1 << bit for bit in bits))
-        for flipped in range((max_distance + 1) // 2 + 1)
-        for bits in combinations(range(64), flipped)
-    ]
-    masks = F.expr(f"array({', '.join(f'{flip}L' for flip in flips)})")
-    return F.transform(masks, lambda mask: mask.bitwiseXOR(F.col("fingerprint")))
-
-
-def _signed(bits: int) -> int:
-    return bits - (bits >> 63 << 64)
-
-
-def _links_in_cells(rows: pa.RecordBatch, pivots: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare each row with the next, then the next but one, while the first coordinate allows."""
-    cells, values = rows["cell"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64)
-    table = np.bitwise_count(values[:, None] ^ pivots).astype(np.int8)
-    left = roots = np.arange(len(values))
-    for gap in count(1):
-        left = left[left + gap < len(values)]
-        in_reach = table[left + gap, 0] - table[left, 0] <= max_distance
-        left = left[in_reach & (cells[left + gap] == cells[left])]
-        if not len(left):
-            return star_links(rows["fingerprint"], roots)
-        pending = left[roots[left] != roots[left + gap]]
-        lower_bounds = np.abs(table[pending] - table[pending + gap]).max(axis=1)
-        survivors = pending[lower_bounds <= max_distance]
-        distances = np.bitwise_count(values[survivors] ^ values[survivors + gap])
-        near = survivors[distances <= max_distance]
-        roots = unite(roots, near, near + gap)
