@@ -3,6 +3,10 @@
 Nearly all of a corpus's band keys are unique, and there are many per line. As rows of their own
 they would cost more to shuffle than the text, so they travel in packed blocks of 12 bytes each.
 The high half of a key chooses its *route*, and all entries of a route meet in one task.
+
+A bucket with many members in one batch is a *crowd*, and may be far too large for one task. Those
+members need no partner to count as shared, so a salt sends them elsewhere. They leave a *stand-in*
+on their route, which tells the bucket's stray members in other batches that they are not alone.
 """
 
 from collections.abc import Iterator
@@ -17,7 +21,9 @@ from xxhash import xxh64_intdigest
 
 from tickmood.llm.arrays import cut_bytes, flat_bytes, gathered, in_slices, run_bounds
 from tickmood.llm.minhash import LineSimilarity
+from tickmood.llm.steps import stored
 from tickmood.llm.texts import ids_and_texts
+from tickmood.session import session_setting
 from tickmood.settings import shuffle_partitions
 
 # The seed of Spark's xxhash64, so that both sides give a line the same tag.
@@ -27,10 +33,13 @@ _BYTES_PER_SORT = 4 << 20
 _BYTES_PER_SIGNING = 1 << 17
 _ENTRY = np.dtype([("key", "<u4"), ("tag", "<i8")])
 
-# So many members of a bucket in one sort are a crowd; one tag then stands in for them all.
 _CROWD = 8
 _STAND_IN = 0
 
+# A task that is repeated may get its rows in another order and find other crowds. With this
+# setting Spark notices that, and also repeats the tasks that read the first attempt.
+_REDO_IF_CHANGED = "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch"
+
 
 def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``tag``, a line's ``xxhash64``, of each member of each ``bucket`` that has several.
@@ -46,10 +55,11 @@ def shared_buckets(documents: DataFrame, similarity: LineSimilarity) -> DataFram
 
     texts = ids_and_texts(documents).select("text")
     blocks = texts.mapInArrow(sign, "route long, salt long, block binary")
-    turn = F.pmod(F.col("route").bitwiseXOR(F.col("salt")), F.lit(partitions)).cast("int")
-    dealt = blocks.withColumn("turn", turn).repartitionById(partitions, "turn")
-    routes = dealt.groupBy("turn", "route", "salt")
-    return routes.applyInArrow(_members, "bucket long, tag long").distinct()
+    partition = F.pmod(F.col("route").bitwiseXOR(F.col("salt")), F.lit(partitions)).cast("int")
+    dealt = blocks.withColumn("partition", partition).repartitionById(partitions, "partition")
+    routes = dealt.groupBy("partition", "route", "salt")
+    with session_setting(documents.sparkSession, _REDO_IF_CHANGED, True):
+        return stored(routes.applyInArrow(_members, "bucket long, tag long").distinct())
 
 
 def _signed_lines(texts: pa.Array, similarity: LineSimilarity) -> Iterator[np.ndarray]:
@@ -105,5 +115,6 @@ def _members(blocks: pa.Table) -> pa.Table:
 
 
 def _in_company(entries: np.ndarray) -> np.ndarray:
+    """Of entries that are sorted by key, those that share theirs."""
     sizes = np.diff(run_bounds(entries["key"]))
     return entries[np.repeat(sizes > 1, sizes)]

@@ -1,4 +1,13 @@
-"""Removing the lines that repeat across a corpus, exactly or nearly."""
+"""Removing the lines that repeat across a corpus, exactly or nearly.
+
+A line is known by its *tag*, a hash of its text, so that equal lines are compared as one.
+
+1. Lines whose MinHash signatures agree in a band share a *bucket*.
+2. Every line's place is noted, and its text if it is in a bucket.
+3. Buckets are cut into *tiles* of bounded size. A task compares a tile's *probes* with its other
+   lines by their exact Jaccard similarity, and union-find joins the links of all tiles to classes.
+4. Each class keeps its first place, and the documents with other places are rewritten.
+"""
 
 from collections.abc import Iterator
 from itertools import pairwise
@@ -36,9 +45,9 @@ def drop_repeated_lines(
     first line in the corpus stays, by ``doc_id`` and then by line number. Blank lines always stay,
     and lines shorter than a shingle are removed only as exact copies.
 
-    Equal lines are compared as one; they are known by a 64-bit hash, which confuses about one line
-    in 10^8 of 10^11. Lines that share a MinHash band are verified exactly, in blocks of about
-    ``block_lines``, and no bucket is capped.
+    No bucket is capped; ``block_lines`` only sets the size of a tile. Tags have 64 bits, so among
+    10^11 lines about one in 10^8 is confused with another. The documents are read four times, so
+    pass a stored table.
 
     A null text stays null, and one that loses all lines becomes empty. Rows without an id come
     last. Rows that agree in id and text are one document, and all get its result. A column named
@@ -48,7 +57,7 @@ def drop_repeated_lines(
         documents.select("doc_id", F.struct("*").dropFields("removed_lines").alias("row")),
         doc_key=F.xxhash64("doc_id", "row.text"),
     )
-    buckets = stored(shared_buckets(documents, similarity))
+    buckets = shared_buckets(documents, similarity)
     occurrences = stored(_occurrences(keyed, BloomFilter.of_keys(buckets, "tag")))
     lines = stored(
         occurrences.groupBy("tag")
@@ -70,6 +79,7 @@ def _occurrences(keyed: DataFrame, suspects: BloomFilter) -> DataFrame:
 
 
 def _place() -> Column:
+    """Where a line stands, as a struct that sorts in the order of the corpus."""
     return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "doc_key", "line_no")
 
 
