@@ -152,7 +152,7 @@ def _with_ruling(urls: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
         "verdict",
     )
     rulings = fitting.groupBy("host", "path").agg(F.max(ruling).alias("ruling"))
-    return urls.join(stored(rulings), ["host", "path"], "left")
+    return urls.join(_never_broadcast(rulings), ["host", "path"], "left")
 
 
 def _class_rulings(forest: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
@@ -162,10 +162,15 @@ def _class_rulings(forest: DataFrame, rules: DataFrame, depth: int) -> DataFrame
     located = members.select("*", *_host_and_path(F.concat(F.lit("://"), "address")))
     ruled = _with_ruling(located, rules, depth).where(F.col("ruling").isNotNull())
     strongest = F.max(F.struct("ruling.allows", "ruling.length", "ruling.rule", "ruling.verdict"))
-    classes = stored(ruled.groupBy("alias_class").agg(strongest.alias("inherited")))
+    classes = _never_broadcast(ruled.groupBy("alias_class").agg(strongest.alias("inherited")))
     return members.join(classes, "alias_class", "left")
 
 
+def _never_broadcast(rows: DataFrame) -> DataFrame:
+    """The stored rows. URLs compress so well that Spark would take far too many of them for few."""
+    return stored(rows).hint("merge")
+
+
 class _AliasTags(HTMLParser):
     """Finds the absolute ``targets`` in a page's link, meta and base tags."""
 
