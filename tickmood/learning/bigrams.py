@@ -5,8 +5,9 @@ one of bullish and one of bearish posts, to which a post contributes by the stre
 (count merging; Bacchiani and Roark, "Unsupervised language model adaptation", 2003). A text's
 evidence is its log-likelihood ratio under the two, and a fitted line turns that into a score.
 
-The model is one table of every word and pair that was seen, and is applied by one join. A word's
-row holds its ratio, and a pair's row what its context changes about that.
+The model is one table of every word and pair that was seen. A word's row holds its ratio, and a
+pair's row what its context changes about that. The most frequent terms make up most of any text,
+so they are broadcast and summed where a post is read. Only the uses of other terms are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from tickmood.models.staging import has_valid_score, last_landing_midnight, read
 from tickmood.operators.unions import stack
 from tickmood.schemas import ASSET, LANDED, SEQ, TEXT, TIME
 from tickmood.scratch import materialize
+from tickmood.settings import max_broadcast_rows
 from tickmood.sources.tables import on_all_cores
 from tickmood.sources.warehouse import Draft, Release, Warehouse, Write
 
@@ -69,7 +71,7 @@ def _with_pairs(posts: DataFrame) -> DataFrame:
 
 
 def _term_ratios(pairs: DataFrame) -> DataFrame:
-    """What each ``term`` adds to the ``net`` and to the ``gross`` log-likelihood ratio."""
+    """How often each ``term`` was ``seen``, and what it adds to the ``net`` and ``gross`` ratio."""
     totals = pairs.agg(*[F.sum(name).alias(name) for name in ("seen", *_MOODS)]).fillna(0).first()
 
     def chance_of_word(mood: str) -> Column:
@@ -80,47 +82,54 @@ def _term_ratios(pairs: DataFrame) -> DataFrame:
         smoothed = F.col(mood) + _BACKOFF_WEIGHT * F.col(f"{mood}_word")
         return smoothed / (F.col(f"{mood}_context") + _BACKOFF_WEIGHT)
 
-    singles = materialize(
-        pairs.groupBy("word").agg(*[chance_of_word(mood).alias(f"{mood}_word") for mood in _MOODS])
-    )
+    chances = [chance_of_word(mood).alias(f"{mood}_word") for mood in _MOODS]
+    singles = materialize(pairs.groupBy("word").agg(F.sum("seen").alias("seen_word"), *chances))
     contexts = materialize(
         pairs.groupBy("previous").agg(*[F.sum(mood).alias(f"{mood}_context") for mood in _MOODS])
     )
     alone = F.log(F.col("bullish_word") / F.col("bearish_word"))
     in_context = F.log(chance_in_context("bullish") / chance_in_context("bearish"))
-    of_words = singles.select(F.xxhash64("word"), alone, F.abs(alone))
+    of_words = singles.select(F.xxhash64("word"), "seen_word", alone, F.abs(alone))
     changes = in_context - alone, F.abs(in_context) - F.abs(alone)
     known = pairs.join(singles, "word").join(contexts, "previous")
-    of_pairs = known.select(F.xxhash64("previous", "word"), *changes)
-    return stack(*[terms.toDF("term", "net", "gross") for terms in (of_words, of_pairs)])
-
+    of_pairs = known.select(F.xxhash64("previous", "word"), "seen", *changes)
+    return stack(*[terms.toDF("term", "seen", "net", "gross") for terms in (of_words, of_pairs)])
 
-def _term_counts(posts: DataFrame) -> DataFrame:
-    """The ``uses`` of each ``term`` in each post, counted within its row, without a shuffle."""
-    of_words = F.transform("pairs", lambda pair: F.xxhash64(pair.word))
-    of_pairs = F.transform("pairs", lambda pair: F.xxhash64(pair.previous, pair.word))
-    ordered = evaluate_once(_with_pairs(posts), terms=F.sort_array(F.concat(of_words, of_pairs)))
 
-    def end_of_run(term: Column, index: Column) -> Column:
-        return F.when(~term.eqNullSafe(F.get("terms", index + 1)), index)
+def _term_uses(posts: DataFrame) -> DataFrame:
+    """A row for each use of a ``term`` in a post. A post without words has one null term."""
+    terms = F.array(F.xxhash64("word"), F.xxhash64("previous", "word"))
+    return (
+        _with_pairs(posts)
+        .select(*_POST, F.inline_outer("pairs"))
+        .select(*_POST, F.explode_outer(F.when(F.col("word").isNotNull(), terms)).alias("term"))
+    )
 
-    def run(last: Column, number: Column) -> Column:
-        uses = last - F.coalesce(F.get("ends", number - 1), F.lit(-1))
-        return F.struct(F.get("terms", last).alias("term"), uses.alias("uses"))
 
-    runs = evaluate_once(ordered, ends=F.array_compact(F.transform("terms", end_of_run)))
-    return runs.select(*_POST, F.inline_outer(F.transform("ends", run)))
+def _split_by_frequency(ratios: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The most frequent terms, no more than may be broadcast, and the others if there are any."""
+    if "seen" not in ratios.columns:
+        # In a model that was stored without counts, all terms rank alike.
+        ratios = ratios.withColumn("seen", F.lit(1))
+    room = max_broadcast_rows(ratios.sparkSession)
+    # The number of different counts grows at most with the square root of the words learned from.
+    for seen, terms in sorted(ratios.groupBy("seen").count().collect(), reverse=True):
+        room -= terms
+        if room < 0:
+            return ratios.where(F.col("seen") > seen), ratios.where(F.col("seen") <= seen)
+    return ratios, None
 
 
 def _weigh_evidence(posts: DataFrame, release: Release) -> DataFrame:
     """Per post the net log-likelihood ratio over the gross, so that length does not inflate it."""
-    net, gross = (F.sum(F.col(name) * F.col("uses")) for name in ("net", "gross"))
-    return (
-        _term_counts(posts)
-        .join(release.read(TERM_RATIOS), "term", "left")
-        .groupBy(*_POST)
-        .agg(F.coalesce(net / (gross + 1), F.lit(0.0)).alias("evidence"))
-    )
+    frequent, rare = _split_by_frequency(release.read(TERM_RATIOS))
+    uses = _term_uses(posts)
+    weighed = uses.join(F.broadcast(frequent), "term", "left")
+    if rare is not None:
+        missed = uses.where("term IS NOT NULL").join(F.broadcast(frequent), "term", "left_anti")
+        weighed = stack(weighed, missed.join(rare, "term", "left"))
+    evidence = F.coalesce(F.sum("net") / (F.sum("gross") + 1), F.lit(0.0))
+    return weighed.groupBy(*_POST).agg(evidence.alias("evidence"))
 
 
 def score_posts_with_bigram_model(
